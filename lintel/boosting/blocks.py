@@ -1,0 +1,271 @@
+"""What a task does in a training pass: sum, over its own rows, the statistics that trees need.
+
+Labels and leaf values are whole multiples of a tiny unit. Their sums are then exact in any order,
+so the model does not depend on how rows are partitioned or on which tasks had to be repeated.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from lintel.boosting.trees import Trees
+from lintel.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Histograms take residuals in coarser steps, each packed with a count of one into a single double.
+# With at most BLOCK_ROWS rows of at most MAX_STEPS steps, the packed sums stay exact.
+BLOCK_ROWS = 2**14
+UNITS_PER_STEP = 2**12
+MAX_STEPS = 2**22
+_COUNT_BITS = 15
+
+# For each wave, rows are hashed into this many strata, and each tree samples whole strata.
+N_STRATA = 100
+
+# Blocks and statistics both travel as one binary column.
+PAYLOAD_SCHEMA = StructType([StructField("payload", BinaryType())])
+
+Statistics = list[np.ndarray]
+
+
+@dataclass(frozen=True)
+class Block:
+    """Up to `BLOCK_ROWS` training rows in columnar form.
+
+    `bins` is [feature, row], `slots` lists each row's histogram slots, and `fitted` is the
+    [model, row] sum of the trees that have been folded into the block so far.
+    """
+
+    key_hashes: np.ndarray
+    folds: np.ndarray
+    labels: np.ndarray
+    bins: np.ndarray
+    slots: np.ndarray
+    fitted: np.ndarray
+
+    @classmethod
+    def of(cls, key_hashes, folds, labels, bins, slot_of_bin: np.ndarray) -> Block:
+        """A block that no tree has been fitted to yet."""
+        no_slot = slot_of_bin.max()
+        slots = np.sort(np.take_along_axis(slot_of_bin, bins, axis=1).T.copy(), axis=1)
+        width = (slots < no_slot).sum(axis=1).max()
+        with_total = np.pad(slots[:, :width], ((0, 0), (1, 0)))
+        return cls(key_hashes, folds, labels, bins, with_total, np.zeros((1, 1)))
+
+    @classmethod
+    def from_bytes(cls, payload) -> Block:
+        """The inverse of `to_bytes`."""
+        return cls(**pickle.loads(payload))
+
+    def to_bytes(self) -> bytes:
+        """The block as the value of a binary column."""
+        return pickle.dumps(vars(self), pickle.HIGHEST_PROTOCOL)
+
+    def with_trees(self, trees: Trees) -> Block:
+        """The block with [tree, model] trees added to `fitted`."""
+        added = [trees[:, model].total(self.bins) for model in range(trees.value.shape[1])]
+        return replace(self, fitted=self.fitted + np.array(added))
+
+
+@dataclass(frozen=True)
+class Wave:
+    """Consecutive trees that started in the same pass and grow one level per pass.
+
+    `draft` holds their splits so far as [tree, model] trees with provisional values, in steps.
+    `in_sample` is [tree, stratum]. The rows in a draft's `largest` leaf, usually most of them, are
+    never visited for that tree: their sums follow from totals that the whole wave shares.
+    """
+
+    seed: int
+    in_sample: np.ndarray
+    draft: Trees
+    largest: np.ndarray
+    is_grown: bool = False
+
+
+@dataclass(frozen=True)
+class Request:
+    """What one pass asks for, for several models at once.
+
+    `finished` holds the trees that are not yet part of the blocks; for the last `n_unscored` of
+    them the error is still to be measured. Each model starts from its base and leaves out a fold.
+    """
+
+    bases: np.ndarray
+    held_out_folds: np.ndarray
+    finished: Trees
+    n_unscored: int
+    waves: Sequence[Wave]
+    n_slots: int
+
+    @property
+    def answer_bytes(self) -> int:
+        """About how large one packed answer is."""
+        nodes = sum(wave.draft.value.size for wave in self.waves if not wave.is_grown)
+        return 1 + 6 * nodes * self.n_slots
+
+
+@dataclass(frozen=True)
+class _Routed:
+    """One model's wave on one block: the [tree, row] `leaves`, and which rows each tree samples."""
+
+    draft: Trees
+    leaves: np.ndarray
+    largest: np.ndarray
+    stratum: np.ndarray
+    in_sample: np.ndarray
+
+    def visited(self, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tree's sampled rows outside its largest leaf, and their leaves."""
+        rows = (self.leaves[tree] != self.largest[tree]).nonzero()[0]
+        rows = rows.compress(self.in_sample[tree].take(self.stratum.take(rows)))
+        return rows, self.leaves[tree].take(rows).astype(np.intp)
+
+    def sampled(self, by_stratum: np.ndarray) -> np.ndarray:
+        """Sums per stratum as sums over each tree's sample."""
+        return self.in_sample.astype(float) @ by_stratum
+
+
+def block_statistics(block: Block, request: Request) -> Statistics:
+    """The squared errors after each unscored tree, then two arrays per wave; all by model first."""
+    n_scored = len(request.finished) - request.n_unscored
+    fitted = block.with_trees(request.finished[:n_scored]).fitted
+    strata = [_strata(block.key_hashes, wave.seed) for wave in request.waves]
+
+    def of_model(model: int) -> Statistics:
+        is_training = block.folds != request.held_out_folds[model]
+        residuals = block.labels - request.bases[model] - fitted[model]
+        found = [_apply_and_score(block, request.finished[n_scored:, model], residuals, is_training)]
+        steps = np.rint(residuals / UNITS_PER_STEP)
+        for wave, all_strata in zip(request.waves, strata):
+            # Held-out rows go to one more stratum, which no tree samples.
+            stratum = np.where(is_training, all_strata, N_STRATA)
+            in_sample = np.pad(wave.in_sample, ((0, 0), (0, 1)))
+            draft = wave.draft[:, model]
+            routed = _Routed(draft, draft.leaves(block.bins), wave.largest[:, model], stratum, in_sample)
+            if wave.is_grown:
+                found += _leaf_statistics(routed, residuals)
+                for values, leaf in zip(draft.value, routed.leaves):
+                    steps -= values.take(leaf)
+            else:
+                found += _node_histograms(routed, steps, block.slots, request.n_slots)
+        return found
+
+    by_model = [of_model(model) for model in range(len(request.bases))]
+    return [np.stack(arrays) for arrays in zip(*by_model)]
+
+
+def add_up(parts: Iterable[Statistics]) -> Statistics:
+    """The statistics of all rows from those of their parts; empty without any part."""
+
+    def add(total: Statistics, part: Statistics) -> Statistics:
+        if not total:
+            return [array.astype(np.result_type(array, np.int64), copy=False) for array in part]
+        return [np.add(sums, array, out=sums) for sums, array in zip(total, part, strict=True)]
+
+    return reduce(add, parts, [])
+
+
+def pack(statistics: Statistics) -> bytes:
+    """Statistics as the value of a binary column, with integers in the narrowest type that fits."""
+
+    def narrowed(array: np.ndarray) -> np.ndarray:
+        if array.dtype.kind != "i":
+            return array
+        return array.astype(np.min_scalar_type(min(array.min(), -array.max() - 1)))
+
+    return pickle.dumps([narrowed(array) for array in statistics], pickle.HIGHEST_PROTOCOL)
+
+
+def unpack(payload) -> Statistics:
+    """The inverse of `pack`."""
+    return pickle.loads(payload)
+
+
+def as_batch(payload: bytes) -> pa.RecordBatch:
+    """One row of `PAYLOAD_SCHEMA`."""
+    return pa.record_batch({"payload": pa.array([payload], pa.binary())})
+
+
+def payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
+    """The values in batches of `PAYLOAD_SCHEMA`, without copying them."""
+    return (payload.as_buffer() for batch in batches for payload in batch["payload"])
+
+
+def _strata(key_hashes: np.ndarray, seed: int) -> np.ndarray:
+    """A fresh assignment of rows to strata for each seed, by multiply-shift hashing."""
+    mixed = (key_hashes.view(np.uint64) * np.uint64(seed | 1)) >> np.uint64(32)
+    return ((mixed * np.uint64(N_STRATA)) >> np.uint64(32)).astype(np.intp)
+
+
+def _apply_and_score(
+    block: Block, trees: Trees, residuals: np.ndarray, is_training: np.ndarray
+) -> np.ndarray:
+    """Take each tree off the residuals in place; [tree, (training, held out)] squared errors."""
+    sides = np.array([is_training, ~is_training], float)
+    errors = np.empty((len(trees), 2))
+    for tree, leaf in enumerate(trees.leaves(block.bins)):
+        residuals -= trees.value[tree].take(leaf)
+        errors[tree] = sides @ (residuals * residuals)
+    return errors
+
+
+def _node_histograms(routed: _Routed, steps: np.ndarray, slots: np.ndarray, n_slots: int) -> Statistics:
+    """[tree, node, slot] counts and sums, taking each draft off `steps` in place as it goes.
+
+    In place of the largest node stands the tree's whole sample, as it was before the wave.
+    """
+    n_trees, n_nodes = routed.draft.value.shape
+    whole = routed.sampled(_histograms(slots, steps, routed.stratum, N_STRATA + 1, n_slots))
+    packed = np.empty((n_trees, n_nodes, n_slots), np.int64)
+    for tree in range(n_trees if n_nodes > 1 else 0):
+        rows, node = routed.visited(tree)
+        packed[tree] = _histograms(slots.take(rows, axis=0), steps.take(rows), node, n_nodes, n_slots)
+        steps -= routed.draft.value[tree].take(routed.leaves[tree])
+    packed[np.arange(n_trees), routed.largest] = whole
+    return [packed & (2**_COUNT_BITS - 1), packed >> _COUNT_BITS]
+
+
+def _histograms(
+    slots: np.ndarray, steps: np.ndarray, group: np.ndarray, n_groups: int, n_slots: int
+) -> np.ndarray:
+    """The packed [group, slot] count and sum of the rows' steps."""
+    packed = np.minimum(np.maximum(steps, -MAX_STEPS), MAX_STEPS) * 2**_COUNT_BITS + 1
+    cells = (slots + (group * (n_slots + 1))[:, None]).ravel()
+    sums = np.bincount(cells, packed.repeat(slots.shape[1]), n_groups * (n_slots + 1))
+    return sums.reshape(n_groups, n_slots + 1)[:, :n_slots]
+
+
+def _leaf_statistics(routed: _Routed, residuals: np.ndarray) -> Statistics:
+    """How many sampled rows each leaf shares with every leaf up to its tree, and its residual sum.
+
+    The shared counts come as one [leaf, leaves so far] matrix per tree, flattened and joined.
+    """
+    n_trees, n_leaves = routed.draft.value.shape
+    numbered = (routed.leaves + np.arange(n_trees, dtype=np.uint16)[:, None] * n_leaves).T.copy()
+    whole_counts = routed.sampled(_cross_counts(routed.stratum, N_STRATA + 1, numbered, n_trees * n_leaves))
+    whole_sums = routed.sampled(np.bincount(routed.stratum, residuals, N_STRATA + 1))
+    shared, sums = [], np.empty((n_trees, n_leaves))
+    for tree, largest in enumerate(routed.largest):
+        rows, leaf = routed.visited(tree)
+        so_far = (tree + 1) * n_leaves
+        counts = _cross_counts(leaf, n_leaves, numbered.take(rows, axis=0)[:, : tree + 1], so_far)
+        counts[largest] = whole_counts[tree, :so_far] - counts.sum(axis=0)
+        shared.append(counts.ravel())
+        sums[tree] = np.bincount(leaf, residuals.take(rows), n_leaves)
+        sums[tree, largest] = whole_sums[tree] - sums[tree].sum()
+    return [np.concatenate(shared), sums]
+
+
+def _cross_counts(group: np.ndarray, n_groups: int, members: np.ndarray, n_members: int) -> np.ndarray:
+    """[group, member] counts, where each row has one group and lists several members."""
+    cells = np.ascontiguousarray(members).ravel() + (group * n_members).repeat(members.shape[1])
+    return np.bincount(cells, minlength=n_groups * n_members).reshape(n_groups, n_members)
