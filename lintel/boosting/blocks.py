@@ -10,6 +10,7 @@ import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ UNITS_PER_STEP = 2**12
 MAX_STEPS = 2**22
 _COUNT_BITS = 15
 
+# Short rows are padded with spare slots; several, because adding to one cell in a row is slow.
+_SPARE_SLOTS = 4
+
 # For each wave, rows are hashed into this many strata, and each tree samples whole strata.
 N_STRATA = 100
 
@@ -54,10 +58,12 @@ class Block:
     @classmethod
     def of(cls, key_hashes, folds, labels, bins, slot_of_bin: np.ndarray) -> Block:
         """A block that no tree has been fitted to yet."""
-        no_slot = slot_of_bin.max()
+        no_slot = int(slot_of_bin.max())
         slots = np.sort(np.take_along_axis(slot_of_bin, bins, axis=1).T.copy(), axis=1)
         width = (slots < no_slot).sum(axis=1).max()
-        with_total = np.pad(slots[:, :width], ((0, 0), (1, 0)))
+        spare = (no_slot + np.arange(width) % _SPARE_SLOTS).astype(np.min_scalar_type(no_slot + _SPARE_SLOTS))
+        padded = np.where(slots[:, :width] < no_slot, slots[:, :width], spare)
+        with_total = np.pad(padded, ((0, 0), (1, 0)))
         return cls(key_hashes, folds, labels, bins, with_total, np.zeros((1, 1)))
 
     @classmethod
@@ -126,8 +132,8 @@ class _Routed:
     def visited(self, tree: int) -> tuple[np.ndarray, np.ndarray]:
         """The tree's sampled rows outside its largest leaf, and their leaves."""
         rows = (self.leaves[tree] != self.largest[tree]).nonzero()[0]
-        rows = rows.compress(self.in_sample[tree].take(self.stratum.take(rows)))
-        return rows, self.leaves[tree].take(rows).astype(np.intp)
+        rows = rows.compress(self.in_sample[tree][self.stratum[rows]])
+        return rows, self.leaves[tree][rows]
 
     def sampled(self, by_stratum: np.ndarray) -> np.ndarray:
         """Sums per stratum as sums over each tree's sample."""
@@ -153,11 +159,11 @@ def block_statistics(block: Block, request: Request) -> Statistics:
             routed = _Routed(draft, draft.leaves(block.bins), wave.largest[:, model], stratum, in_sample)
             if wave.is_grown:
                 found += _leaf_statistics(routed, residuals)
-                for values, leaf in zip(draft.value, routed.leaves):
-                    steps -= values.take(leaf)
+                for tree, leaf in enumerate(routed.leaves):
+                    steps -= draft.values_at(tree, leaf)
             else:
                 found += _node_histograms(routed, steps, block.slots, request.n_slots)
-        return found
+        return [_narrowed(array) for array in found]
 
     by_model = [of_model(model) for model in range(len(request.bases))]
     return [np.stack(arrays) for arrays in zip(*by_model)]
@@ -166,28 +172,35 @@ def block_statistics(block: Block, request: Request) -> Statistics:
 def add_up(parts: Iterable[Statistics]) -> Statistics:
     """The statistics of all rows from those of their parts; empty without any part."""
 
-    def add(total: Statistics, part: Statistics) -> Statistics:
-        if not total:
-            return [array.astype(np.result_type(array, np.int64), copy=False) for array in part]
-        return [np.add(sums, array, out=sums) for sums, array in zip(total, part, strict=True)]
+    def add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        if first.dtype.kind != "i":
+            return first + second
+        return np.add(first, second, dtype=_integer_type(_magnitude(first) + _magnitude(second)))
+
+    return reduce(lambda total, part: list(map(add, total, part)) if total else part, parts, [])
 
-    return reduce(add, parts, [])
 
+def pack(content: Any) -> bytes:
+    """Arrays, or plain containers of them, as the compressed value of a binary column."""
+    plain = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
+    return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(plain, asbytes=True)
 
-def pack(statistics: Statistics) -> bytes:
-    """Statistics as the value of a binary column, with integers in the narrowest type that fits."""
 
-    def narrowed(array: np.ndarray) -> np.ndarray:
-        if array.dtype.kind != "i":
-            return array
-        return array.astype(np.min_scalar_type(min(array.min(), -array.max() - 1)))
+def unpack(payload: pa.Buffer) -> Any:
+    """The inverse of `pack`."""
+    return pickle.loads(pa.Codec("zstd").decompress(payload[8:], int.from_bytes(payload[:8], "little")))
 
-    return pickle.dumps([narrowed(array) for array in statistics], pickle.HIGHEST_PROTOCOL)
 
+def _magnitude(integers: np.ndarray) -> int:
+    return max(-int(integers.min()), int(integers.max()))
 
-def unpack(payload) -> Statistics:
-    """The inverse of `pack`."""
-    return pickle.loads(payload)
+
+def _integer_type(magnitude: int) -> np.dtype:
+    return np.min_scalar_type(-magnitude - 1)
+
+
+def _narrowed(array: np.ndarray) -> np.ndarray:
+    return array.astype(_integer_type(_magnitude(array))) if array.dtype.kind == "i" else array
 
 
 def as_batch(payload: bytes) -> pa.RecordBatch:
@@ -213,7 +226,7 @@ def _apply_and_score(
     sides = np.array([is_training, ~is_training], float)
     errors = np.empty((len(trees), 2))
     for tree, leaf in enumerate(trees.leaves(block.bins)):
-        residuals -= trees.value[tree].take(leaf)
+        residuals -= trees.values_at(tree, leaf)
         errors[tree] = sides @ (residuals * residuals)
     return errors
 
@@ -228,8 +241,8 @@ def _node_histograms(routed: _Routed, steps: np.ndarray, slots: np.ndarray, n_sl
     packed = np.empty((n_trees, n_nodes, n_slots), np.int64)
     for tree in range(n_trees if n_nodes > 1 else 0):
         rows, node = routed.visited(tree)
-        packed[tree] = _histograms(slots.take(rows, axis=0), steps.take(rows), node, n_nodes, n_slots)
-        steps -= routed.draft.value[tree].take(routed.leaves[tree])
+        packed[tree] = _histograms(slots.take(rows, axis=0), steps[rows], node, n_nodes, n_slots)
+        steps -= routed.draft.values_at(tree, routed.leaves[tree])
     packed[np.arange(n_trees), routed.largest] = whole
     return [packed & (2**_COUNT_BITS - 1), packed >> _COUNT_BITS]
 
@@ -239,9 +252,7 @@ def _histograms(
 ) -> np.ndarray:
     """The packed [group, slot] count and sum of the rows' steps."""
     packed = np.minimum(np.maximum(steps, -MAX_STEPS), MAX_STEPS) * 2**_COUNT_BITS + 1
-    cells = (slots + (group * (n_slots + 1))[:, None]).ravel()
-    sums = np.bincount(cells, packed.repeat(slots.shape[1]), n_groups * (n_slots + 1))
-    return sums.reshape(n_groups, n_slots + 1)[:, :n_slots]
+    return _tabulate(group, n_groups, slots, n_slots + _SPARE_SLOTS, packed)[:, :n_slots]
 
 
 def _leaf_statistics(routed: _Routed, residuals: np.ndarray) -> Statistics:
@@ -251,21 +262,25 @@ def _leaf_statistics(routed: _Routed, residuals: np.ndarray) -> Statistics:
     """
     n_trees, n_leaves = routed.draft.value.shape
     numbered = (routed.leaves + np.arange(n_trees, dtype=np.uint16)[:, None] * n_leaves).T.copy()
-    whole_counts = routed.sampled(_cross_counts(routed.stratum, N_STRATA + 1, numbered, n_trees * n_leaves))
+    whole_counts = routed.sampled(_tabulate(routed.stratum, N_STRATA + 1, numbered, n_trees * n_leaves))
     whole_sums = routed.sampled(np.bincount(routed.stratum, residuals, N_STRATA + 1))
     shared, sums = [], np.empty((n_trees, n_leaves))
     for tree, largest in enumerate(routed.largest):
         rows, leaf = routed.visited(tree)
         so_far = (tree + 1) * n_leaves
-        counts = _cross_counts(leaf, n_leaves, numbered.take(rows, axis=0)[:, : tree + 1], so_far)
+        counts = _tabulate(leaf, n_leaves, numbered.take(rows, axis=0)[:, : tree + 1], so_far)
         counts[largest] = whole_counts[tree, :so_far] - counts.sum(axis=0)
         shared.append(counts.ravel())
-        sums[tree] = np.bincount(leaf, residuals.take(rows), n_leaves)
+        sums[tree] = np.bincount(leaf, residuals[rows], n_leaves)
         sums[tree, largest] = whole_sums[tree] - sums[tree].sum()
     return [np.concatenate(shared), sums]
 
 
-def _cross_counts(group: np.ndarray, n_groups: int, members: np.ndarray, n_members: int) -> np.ndarray:
-    """[group, member] counts, where each row has one group and lists several members."""
-    cells = np.ascontiguousarray(members).ravel() + (group * n_members).repeat(members.shape[1])
-    return np.bincount(cells, minlength=n_groups * n_members).reshape(n_groups, n_members)
+def _tabulate(
+    group: np.ndarray, n_groups: int, members: np.ndarray, n_members: int, weights: np.ndarray | None = None
+) -> np.ndarray:
+    """[group, member] counts or sums of weights, where a row has one group and lists several members."""
+    n_cells = n_groups * n_members
+    cells = members + (group.astype(np.min_scalar_type(n_cells)) * n_members)[:, None]
+    repeated = None if weights is None else weights.repeat(members.shape[1])
+    return np.bincount(cells.ravel(), repeated, n_cells).reshape(n_groups, n_members)

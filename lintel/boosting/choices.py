@@ -1,0 +1,161 @@
+"""Turning the totals of a training pass into splits and leaf values, for several models at once.
+
+A set of n rows whose residuals sum to G has the weight G / (n + l2) and the score G^2 / (n + l2),
+with G shrunk by l1. A split's gain is half the rise in score (Chen and Guestrin, 2016).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+from lintel.boosting.bins import TOTAL_SLOT, Bins
+from lintel.boosting.blocks import UNITS_PER_STEP, Statistics, Wave
+from lintel.boosting.settings import Settings
+from lintel.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# What is chosen for a wave, as [tree, model, ...] arrays. For a growing wave: each node's
+# candidate, and each child's size and change in value. For a grown one: leaf values and gains.
+Choice = tuple[np.ndarray, ...]
+
+
+class Chooser:
+    """Chooses for models that share their settings.
+
+    `may_split` is [model, feature], and `unit` the size of a unit of residual on the label's scale.
+    """
+
+    def __init__(self, settings: Settings, bins: Bins, may_split: np.ndarray, unit: float) -> None:
+        self._rate, self._min_leaf, self._min_gain = settings.learning_rate, settings.min_leaf, settings.min_gain
+        self._penalties, self._unit = (settings.l1, settings.l2), unit
+        self._step_penalties = settings.l1 / unit / UNITS_PER_STEP, settings.l2
+        self._after, self._last = bins.candidates.after_slot.copy(), bins.candidates.last_slot.copy()
+        self._range_is_left = bins.candidates.range_is_left.copy()
+        self._is_allowed = may_split[:, None, bins.candidates.feature].copy()
+        self._feature_starts = np.unique(bins.slot_feature, return_index=True)[1]
+        self._feature_sizes = np.diff(self._feature_starts, append=bins.n_slots)
+        share = self._in_range(bins.slot_share)
+        self._variance = share * (1 - share)
+
+    def choose(self, waves: Sequence[Wave], totals: Statistics) -> list[Choice]:
+        """The choice for each wave, oldest first, from its two arrays of totals."""
+        # How far this pass's splits so far lift the rows in each slot, on average.
+        claimed = np.zeros((len(self._is_allowed), 1, self._feature_sizes.sum()))
+        return [
+            self._leaves(counts, sums) if wave.is_grown else self._splits(wave, counts, sums, claimed)
+            for wave, counts, sums in zip(waves, totals[::2], totals[1::2], strict=True)
+        ]
+
+    def _splits(self, wave: Wave, all_counts: np.ndarray, all_sums: np.ndarray, claimed: np.ndarray) -> Choice:
+        """Split the nodes tree by tree, each tree on what the splits before it have not claimed."""
+        found = []
+        for counts, sums in _histograms_by_tree(wave, all_counts, all_sums):
+            self._discount(counts, sums, claimed)
+            found.append((*self._best(counts, sums), counts[..., TOTAL_SLOT].copy()))
+            self._claim(*found[-1], claimed)
+        chosen, inside, lead, size = map(np.array, zip(*found))
+        n_left = np.where(self._range_is_left[chosen], inside, size - inside)
+        left_lead = np.where(self._range_is_left[chosen], lead, -lead) / np.maximum(size, 1)
+        sizes = np.stack([n_left, size - n_left], axis=-1)
+        changes = left_lead[..., None] * sizes[..., ::-1] * [1, -1]
+        return chosen, *(sides.reshape(*size.shape[:2], -1) for sides in (sizes, changes))
+
+    def _best(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: the best candidate, the rows in its range, and their lead over the others."""
+        n_in, sum_in = self._in_range(counts), self._in_range(sums)
+        n_out, sum_out = counts[..., TOTAL_SLOT, None] - n_in, sums[..., TOTAL_SLOT, None] - sum_in
+        weight_in, score = _weight_and_score(n_in, sum_in, *self._step_penalties)
+        weight_out, score_out = _weight_and_score(n_out, sum_out, *self._step_penalties)
+        score += score_out
+        # Without any admissible candidate, the first one wins and leaves the node unsplit.
+        score *= (np.minimum(n_in, n_out, out=n_out) >= self._min_leaf) & self._is_allowed
+        best = score.argmax(axis=-1)
+        at_best = best + np.arange(0, score.size, score.shape[-1]).reshape(best.shape)
+        return best, n_in.take(at_best), self._rate * (weight_in.take(at_best) - weight_out.take(at_best))
+
+    def _in_range(self, histograms: np.ndarray) -> np.ndarray:
+        through = histograms.cumsum(axis=-1)
+        in_range = through.take(self._last, axis=-1)
+        in_range -= through.take(self._after, axis=-1)
+        return in_range
+
+    def _claim(
+        self, chosen: np.ndarray, inside: np.ndarray, lead: np.ndarray, size: np.ndarray, claimed: np.ndarray
+    ) -> None:
+        """Add a tree's new splits to the claims, each weighted by its node's share of the contrast."""
+        variation = inside * (size - inside) / np.maximum(size, 1)
+        whole_variation = size.sum(axis=-1, keepdims=True) * self._variance[chosen]
+        lifts = lead * variation / np.maximum(np.maximum(whole_variation, variation), 0.5)
+        for model, candidates, model_lifts in zip(claimed[:, 0], chosen.tolist(), lifts.tolist()):
+            for candidate, lift in zip(candidates, model_lifts):
+                model[self._after[candidate] + 1 : self._last[candidate] + 1] += lift
+
+    def _discount(self, counts: np.ndarray, sums: np.ndarray, claimed: np.ndarray) -> None:
+        """Take the claims off the sums. They only move residual between the bins of one feature."""
+        mean_claim = np.add.reduceat(counts * claimed, self._feature_starts, axis=-1)
+        mean_claim /= np.maximum(counts[..., TOTAL_SLOT, None], 1)
+        correction = mean_claim.repeat(self._feature_sizes, axis=-1)
+        correction -= claimed
+        correction *= counts
+        sums += correction
+
+    def _leaves(self, shared: np.ndarray, sums: np.ndarray) -> Choice:
+        """Fit and prune a grown wave tree by tree, each on what the trees before it leave over."""
+        n_models, n_trees, n_leaves = sums.shape
+        values, gains = np.zeros(sums.shape), np.zeros((n_trees, n_models, n_leaves - 1))
+        ends = np.cumsum(np.arange(1, n_trees) * n_leaves**2)
+        for tree, flat in enumerate(np.split(shared, ends, axis=1)):
+            overlap = flat.reshape(n_models, n_leaves, -1).astype(float)
+            explained = overlap @ values[:, : tree + 1].reshape(n_models, -1, 1)
+            left_over = (sums[:, tree] - explained[..., 0]) * self._unit
+            weights, gains[tree] = self._prune(overlap[..., -n_leaves:].sum(axis=-1), left_over)
+            values[:, tree] = np.trunc(weights * (self._rate / self._unit))
+        return values.swapaxes(0, 1), gains
+
+    def _prune(self, sizes: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From [model, leaf] sizes and residual sums, the leaf weights and the inner nodes' gains.
+
+        A pruned node has no gain, and all the leaves under it share its weight.
+        """
+        weights, scores = _weight_and_score(sizes, totals, *self._penalties)
+        has_split, gains, span = np.zeros(sizes.shape, bool), [], 1
+        while sizes.shape[-1] > 1:
+            sizes, totals, split_scores, split_below = (
+                pairs[:, ::2] + pairs[:, 1::2] for pairs in (sizes, totals, scores, has_split)
+            )
+            merged, scores = _weight_and_score(sizes, totals, *self._penalties)
+            gain, span = (split_scores - scores) / 2, 2 * span
+            has_split = split_below | (gain > self._min_gain)
+            gains.insert(0, gain * has_split)
+            weights = np.where(has_split.repeat(span, axis=-1), weights, merged.repeat(span, axis=-1))
+        return weights, np.concatenate(gains, axis=-1)
+
+
+def _weight_and_score(size: np.ndarray, total: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    shrunk = total - np.clip(total, -l1, l1) if l1 else total
+    weight = size + l2 if l2 else np.maximum(size, 1)
+    np.divide(shrunk, weight, out=weight)
+    return weight, weight * shrunk
+
+
+def _histograms_by_tree(
+    wave: Wave, all_counts: np.ndarray, all_sums: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each tree's [model, node, slot] counts and sums; the largest node is the sample less the others.
+
+    The whole sample's sums date from before the wave, so the mean of the wave's earlier drafts in
+    each slot is taken off them first.
+    """
+    models, drafted = np.arange(len(all_counts)), 0.0
+    signs = np.where(np.arange(all_counts.shape[2]) == wave.largest[..., None, None], 1.0, -1.0)
+    for tree, largest in enumerate(wave.largest):
+        counts, sums = all_counts[:, tree].astype(float), all_sums[:, tree].astype(float)
+        if wave.draft.depth:
+            whole_counts = counts[models, largest]
+            counts[models, largest] = (signs[tree] @ counts)[:, 0]
+            sums[models, largest] = (signs[tree] @ sums)[:, 0] - drafted * whole_counts
+            drafted += (wave.draft.value[tree, :, None] @ counts)[:, 0] / np.maximum(whole_counts, 1)
+        yield counts, sums

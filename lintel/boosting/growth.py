@@ -1,11 +1,12 @@
-"""Turning the totals of a training pass into splits and leaf values.
+"""The order in which trees grow.
 
 Boosting one tree after another takes a pass over the data for every level of every tree: 5,600
 passes for 1,400 trees of depth 3. Here each pass starts a new wave of trees and deepens the waves
-before it by one level, so that the same model takes about 35.
+before it by one level, so that a model of the same size and accuracy takes about 30.
 
-- A split is chosen on all of the tree's rows. Its residuals are net of the finished trees, of the
-  drafts of the unfinished trees before it, and of what their newest splits have just claimed.
+- A split is chosen on all of the tree's rows. Their residuals are net of the finished trees, of the
+  drafts of the unfinished trees before it, and of an estimate of what those trees' newest splits
+  take. A split can therefore differ from the one that sequential boosting would choose.
 - A leaf value is exact: the one that sequential boosting gives a tree of that shape. Residuals are
   linear in the earlier leaves, so it follows from the number of rows that leaves share.
 
@@ -14,13 +15,14 @@ No tree depends on a later one, so the first n trees of a model are the model wi
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
 
-from lintel.boosting.bins import TOTAL_SLOT, Bins
-from lintel.boosting.blocks import N_STRATA, UNITS_PER_STEP, Statistics, Wave
+from lintel.boosting.bins import Bins
+from lintel.boosting.blocks import N_STRATA, Wave
+from lintel.boosting.choices import Choice
 from lintel.boosting.settings import Settings
 from lintel.boosting.trees import NO_CUT, Trees
 
@@ -34,23 +36,18 @@ MAX_WAVE_TREES = 64
 MAX_WAVE_LEAVES = 1024
 MAX_WAVE_CELLS = 2**22
 
-# The [model, node, slot] counts and residual sums of one tree.
-Histograms = tuple[np.ndarray, np.ndarray]
-
 
 class Growth:
     """The trees of several models with the same settings, which grow in step.
 
-    `may_split` is [model, feature], and `unit` the size of one unit of residual on the label's
-    scale. `trees` and `gains` are [tree, model], in units and on the label's scale.
+    `trees` holds the finished [tree, model] trees, valued in units, and `gains` their splits' gains.
     """
 
-    def __init__(self, settings: Settings, bins: Bins, may_split: np.ndarray, unit: float) -> None:
-        self._settings, self._unit, self._n_slots = settings, unit, bins.n_slots
-        self._search = _SplitSearch(settings, bins, may_split, settings.l1 / unit / UNITS_PER_STEP)
-        self._growing: list[Wave] = []
+    def __init__(self, settings: Settings, bins: Bins, n_models: int) -> None:
+        self._settings, self._bins, self._n_models = settings, bins, n_models
+        self._waves: list[Wave] = []
         self._n_started = 0
-        self.trees = Trees.unsplit((0, len(may_split)), settings.max_depth)
+        self.trees = Trees.unsplit((0, n_models), settings.max_depth)
         self.gains = np.zeros(self.trees.cut.shape)
 
     def next_waves(self) -> list[Wave]:
@@ -60,179 +57,42 @@ class Growth:
             seed = int(random.integers(2**64, dtype=np.uint64))
             turns = random.random((size, N_STRATA)).argsort(axis=1)
             in_sample = turns < round(self._settings.subsample * N_STRATA)
-            shape = size, self.trees.value.shape[1]
-            roots = Trees.unsplit(shape)
-            self._growing.append(Wave(seed, in_sample, roots, np.zeros(shape, np.uint8)))
+            shape = size, self._n_models
+            self._waves.append(Wave(seed, in_sample, Trees.unsplit(shape), np.zeros(shape, np.uint8)))
             self._n_started += size
-        return self._growing
+        return list(self._waves)
 
-    def advance(self, totals: Statistics) -> None:
-        """Take the totals of a pass, two arrays per wave, and deepen or finish each wave."""
-        still_growing = []
-        self._search.start_pass()
-        for wave, counts, sums in zip(self._growing, totals[::2], totals[1::2], strict=True):
+    def advance(self, choices: Sequence[Choice]) -> None:
+        """Deepen or finish each wave as was chosen for it."""
+        waves, self._waves = self._waves, []
+        for wave, choice in zip(waves, choices, strict=True):
             if wave.is_grown:
-                self._finish(wave.draft, counts, sums)
+                self._finish(wave.draft, *choice)
             else:
-                still_growing.append(self._deepen(wave, counts, sums))
-        self._growing = still_growing
+                self._waves.append(self._deepen(wave, *choice))
 
     def _wave_size(self) -> int:
         if not self._settings.overlap:
-            return 0 if self._growing else 1
+            return 0 if self._waves else 1
         fewest, most = (round(rate / self._settings.learning_rate) for rate in WAVE_RATE_RANGE)
-        most_leaves = min(MAX_WAVE_LEAVES, MAX_WAVE_CELLS // self._n_slots)
+        most_leaves = min(MAX_WAVE_LEAVES, MAX_WAVE_CELLS // self._bins.n_slots)
         room = min(most, MAX_WAVE_TREES, most_leaves >> self._settings.max_depth)
         return max(1, min(room, max(fewest, self._n_started // WAVE_GROWTH)))
 
-    def _deepen(self, wave: Wave, counts: np.ndarray, sums: np.ndarray) -> Wave:
-        chosen, sizes, changes = self._search.choose(_histograms_by_tree(wave, counts, sums))
+    def _deepen(self, wave: Wave, chosen: np.ndarray, sizes: np.ndarray, changes: np.ndarray) -> Wave:
+        splits = self._bins.candidates[chosen]
         draft = Trees(
             *(
-                np.concatenate([getattr(wave.draft, name), chosen[name]], axis=-1)
+                np.concatenate([getattr(wave.draft, name), splits[name]], axis=-1)
                 for name in ("feature", "cut", "missing_left")
             ),
-            value=_children(wave.draft.value[..., None] + np.rint(changes)),
+            value=wave.draft.value.repeat(2, axis=-1) + np.rint(changes),
         )
-        largest = _children(sizes).argmax(axis=-1).astype(np.uint8)
+        largest = sizes.argmax(axis=-1).astype(np.uint8)
         return replace(wave, draft=draft, largest=largest, is_grown=draft.depth == self._settings.max_depth)
 
-    def _finish(self, draft: Trees, shared: np.ndarray, sums: np.ndarray) -> None:
-        """Fit and prune a grown wave tree by tree, each on what the trees before it leave over."""
-        n_trees, n_models, n_leaves = draft.value.shape
-        values, gains = np.zeros((n_models, n_trees, n_leaves)), np.zeros(draft.cut.shape)
-        ends = np.cumsum(np.arange(1, n_trees) * n_leaves**2)
-        for tree, flat in enumerate(np.split(shared, ends, axis=1)):
-            overlap = flat.reshape(n_models, n_leaves, -1).astype(float)
-            explained = overlap @ values[:, : tree + 1].reshape(n_models, -1, 1)
-            left_over = (sums[:, tree] - explained[..., 0]) * self._unit
-            sizes = overlap[..., -n_leaves:].sum(axis=-1)
-            weights, gains[tree] = _prune(sizes, left_over, self._settings)
-            values[:, tree] = np.trunc(weights * (self._settings.learning_rate / self._unit))
+    def _finish(self, draft: Trees, values: np.ndarray, gains: np.ndarray) -> None:
         is_split = gains != 0
         cut = np.where(is_split, draft.cut, np.uint8(NO_CUT))
-        self.trees += Trees(draft.feature, cut, draft.missing_left | ~is_split, values.swapaxes(0, 1))
+        self.trees += Trees(draft.feature, cut, draft.missing_left | ~is_split, values)
         self.gains = np.concatenate([self.gains, gains])
-
-
-class _SplitSearch:
-    """Chooses each node's best candidate from its histogram."""
-
-    def __init__(self, settings: Settings, bins: Bins, may_split: np.ndarray, l1: float) -> None:
-        self._settings, self._l1, self._candidates = settings, l1, bins.candidates
-        self._after, self._last = bins.candidates.after_slot.copy(), bins.candidates.last_slot.copy()
-        self._is_barred = ~may_split[:, None, bins.candidates.feature]
-        self._feature_starts = np.unique(bins.slot_feature, return_index=True)[1]
-        self._feature_slots = np.diff(self._feature_starts, append=bins.n_slots)
-        self._slots = np.arange(bins.n_slots)
-        share = self._in_range(bins.slot_share)
-        self._variance = share * (1 - share)
-        self._claimed = np.zeros((len(may_split), 1, bins.n_slots))
-
-    def choose(self, histograms: Iterable[Histograms]) -> tuple[np.recarray, np.ndarray, np.ndarray]:
-        """For the histograms of consecutive trees, the [tree, model, node] candidates to split on.
-
-        With them come each side's size and how far its provisional value moves, left side first.
-        """
-        choices = []
-        for counts, sums in histograms:
-            choices.append((*self._best(counts, self._unclaimed(counts, sums)), counts[..., TOTAL_SLOT].copy()))
-            self._claim(*choices[-1])
-        chosen, inside, contrasts, size = map(np.array, zip(*choices))
-        splits = self._candidates[chosen]
-        n_left = np.where(splits.range_is_left, inside, size - inside)
-        left_lead = np.where(splits.range_is_left, contrasts, -contrasts) / np.maximum(size, 1)
-        sizes = np.stack([n_left, size - n_left], axis=-1)
-        return splits, sizes, left_lead[..., None] * sizes[..., ::-1] * [1, -1]
-
-    def start_pass(self) -> None:
-        """Forget the claims, which the next histograms already reflect."""
-        self._claimed.fill(0)
-
-    def _best(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per node: the best candidate, the rows in its range, and their lead over the others."""
-        settings = self._settings
-        n_in, sum_in = self._in_range(counts), self._in_range(sums)
-        n_out, sum_out = counts[..., [TOTAL_SLOT]] - n_in, sums[..., [TOTAL_SLOT]] - sum_in
-        score = _score(n_in, sum_in, self._l1, settings.l2)
-        score += _score(n_out, sum_out, self._l1, settings.l2)
-        # Without any admissible candidate, the first one wins and leaves the node unsplit.
-        np.putmask(score, (np.minimum(n_in, n_out) < settings.min_leaf) | self._is_barred, -1.0)
-        best = score.argmax(axis=-1)
-        at_best = best + np.arange(0, score.size, score.shape[-1]).reshape(best.shape)
-        n_in, sum_in, n_out, sum_out = (array.take(at_best) for array in (n_in, sum_in, n_out, sum_out))
-        lead = _weight(n_in, sum_in, self._l1, settings.l2) - _weight(n_out, sum_out, self._l1, settings.l2)
-        return best, n_in, settings.learning_rate * lead
-
-    def _in_range(self, histograms: np.ndarray) -> np.ndarray:
-        through = histograms.cumsum(axis=-1)
-        return through.take(self._last, axis=-1) - through.take(self._after, axis=-1)
-
-    def _claim(self, chosen: np.ndarray, inside: np.ndarray, contrast: np.ndarray, size: np.ndarray) -> None:
-        """Note by how much a tree's new splits lift their slots, averaged over all of its rows."""
-        variation = inside * (size - inside) / np.maximum(size, 1)
-        whole_variation = size.sum(axis=-1, keepdims=True) * self._variance[chosen]
-        lift = contrast * variation / np.maximum(np.maximum(whole_variation, variation), 0.5)
-        in_range = (self._slots > self._after[chosen, None]) & (self._slots <= self._last[chosen, None])
-        self._claimed += lift[:, None] @ in_range
-
-    def _unclaimed(self, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """The sums less the claims. Claims only move residual between the bins of one feature."""
-        taken = np.add.reduceat(counts * self._claimed, self._feature_starts, axis=-1)
-        mean_claim = taken / np.maximum(counts[..., [TOTAL_SLOT]], 1)
-        return sums - counts * (self._claimed - mean_claim.repeat(self._feature_slots, axis=-1))
-
-
-def _shrunk(total: np.ndarray, l1: float) -> np.ndarray:
-    return total - np.clip(total, -l1, l1) if l1 else total
-
-
-def _weight(size: np.ndarray, total: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    return _shrunk(total, l1) / (size + l2 if l2 else np.maximum(size, 1))
-
-
-def _score(size: np.ndarray, total: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    return _weight(size, total, l1, l2) * _shrunk(total, l1)
-
-
-def _children(sides: np.ndarray) -> np.ndarray:
-    """[..., node, side] as [..., child]."""
-    return sides.reshape(*sides.shape[:-2], -1)
-
-
-def _histograms_by_tree(wave: Wave, all_counts: np.ndarray, all_sums: np.ndarray) -> Iterator[Histograms]:
-    """Each tree's histograms, with the largest node worked out as the whole sample less the others.
-
-    The whole sample's sums date from before the wave, so the mean of the wave's earlier drafts in
-    each slot is taken off them first.
-    """
-    models, drafted = np.arange(len(all_counts)), 0.0
-    for tree, largest in enumerate(wave.largest):
-        counts, sums = all_counts[:, tree].astype(float), all_sums[:, tree].astype(float)
-        whole_counts, whole_sums = counts[models, largest], sums[models, largest]
-        counts[models, largest] = sums[models, largest] = 0
-        counts[models, largest] = whole_counts - counts.sum(axis=1)
-        sums[models, largest] = whole_sums - drafted * whole_counts - sums.sum(axis=1)
-        drafted += (wave.draft.value[tree, :, None] @ counts)[:, 0] / np.maximum(whole_counts, 1)
-        yield counts, sums
-
-
-def _prune(sizes: np.ndarray, totals: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """From [model, leaf] sizes and residual sums, the leaf weights and the inner nodes' gains.
-
-    A pruned node has no gain, and all the leaves under it share its weight.
-    """
-    penalties = settings.l1, settings.l2
-    weights, scores = _weight(sizes, totals, *penalties), _score(sizes, totals, *penalties)
-    has_split, gains, stride = np.zeros(sizes.shape, bool), [], 1
-    while sizes.shape[-1] > 1:
-        sizes, totals, split_scores, split_below = (
-            pairs[:, ::2] + pairs[:, 1::2] for pairs in (sizes, totals, scores, has_split)
-        )
-        scores, stride = _score(sizes, totals, *penalties), 2 * stride
-        gain = (split_scores - scores) / 2
-        has_split = split_below | (gain > settings.min_gain)
-        gains.insert(0, gain * has_split)
-        merged = _weight(sizes, totals, *penalties).repeat(stride, axis=-1)
-        weights = np.where(has_split.repeat(stride, axis=-1), weights, merged)
-    return weights, np.concatenate(gains, axis=-1)

@@ -8,7 +8,7 @@ blocks are checkpointed, and a lost executor costs only the reading of its share
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -31,6 +31,7 @@ from lintel.boosting.blocks import (
     payloads,
     unpack,
 )
+from lintel.boosting.choices import Choice, Chooser
 from lintel.boosting.growth import Growth
 from lintel.boosting.model import Model
 from lintel.boosting.settings import Settings
@@ -47,9 +48,10 @@ RESOLUTION = 2.0**-26
 # A partition holds at most the second number of rows, and is not split below the first.
 PARTITION_ROWS = (4_000, 250_000)
 
-# One task merges the sums of at most this many others, and at most this many bytes are collected.
+# One task merges the sums of at most this many others. The last sums are collected if they are
+# within this size; larger ones go to one more task, which returns only the choices.
 MERGE_FAN_IN = 16
-COLLECT_BYTES = 64 * 2**20
+COLLECT_BYTES = 8 * 2**20
 
 # Finished trees are replayed in every pass until that takes a task this many tree-rows; they are
 # then folded into the cached blocks, and every few such times the lineage is cut.
@@ -58,6 +60,8 @@ FOLDINGS_PER_CHECKPOINT = 12
 
 _NO_FOLD = -1
 
+Batches = Iterable[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -116,7 +120,8 @@ class TrainingData:
         sums = [math.fsum(s for f, s in self.fold_sums.items() if f != fold) for fold in held_out]
         bases = np.rint(np.array(sums) / sizes[:, 0] / self.unit)
         may_split = [features is None or name in features for name in self.feature_names]
-        growth = Growth(settings, self.bins, np.tile(may_split, (len(held_out), 1)), self.unit)
+        chooser = Chooser(settings, self.bins, np.tile(may_split, (len(held_out), 1)), self.unit)
+        growth = Growth(settings, self.bins, len(held_out))
 
         rmse = np.empty((len(held_out), 0, 2))
         with _Passes(self) as passes:
@@ -129,10 +134,10 @@ class TrainingData:
                     waves=growth.next_waves(),
                     n_slots=self.bins.n_slots,
                 )
-                errors, *totals = passes.run(request)
+                errors, choices = passes.run(request, chooser)
                 new_rmse = self.unit * np.sqrt(errors / sizes[:, None].clip(min=1))
                 rmse = np.concatenate([rmse, new_rmse], axis=1)
-                growth.advance(totals)
+                growth.advance(choices)
 
         def model(index: int) -> Model:
             trees = growth.trees[:, index]
@@ -217,34 +222,46 @@ class _Passes:
             self._blocks = folded
         return trees[self._n_folded :]
 
-    def run(self, request: Request) -> Statistics:
-        """The requested statistics, summed over all rows."""
+    def run(self, request: Request, chooser: Chooser) -> tuple[np.ndarray, list[Choice]]:
+        """One pass over all rows: the squared errors of the unscored trees, and each wave's choice."""
 
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sum_blocks(batches: Batches) -> Batches:
             blocks = map(Block.from_bytes, payloads(batches))
             if total := add_up(block_statistics(block, request) for block in blocks):
                 yield as_batch(pack(total))
 
-        def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def merge_sums(batches: Batches) -> Batches:
             if total := add_up(map(unpack, payloads(batches))):
                 yield as_batch(pack(total))
 
-        sums, n_parts = self._blocks.mapInArrow(sum_partition, PAYLOAD_SCHEMA), self._data.n_partitions
-        while n_parts > max(1, min(MERGE_FAN_IN, COLLECT_BYTES // request.answer_bytes)):
+        def conclude(batches: Batches) -> Batches:
+            errors, *totals = add_up(map(unpack, payloads(batches)))
+            yield as_batch(pack((errors, chooser.choose(request.waves, totals))))
+
+        sums, n_parts = self._blocks.mapInArrow(sum_blocks, PAYLOAD_SCHEMA), self._data.n_partitions
+        while n_parts > MERGE_FAN_IN:
             n_parts = math.ceil(n_parts / MERGE_FAN_IN)
-            merged = sums.repartitionById(n_parts, F.spark_partition_id())
-            sums = merged.mapInArrow(merge_partition, PAYLOAD_SCHEMA)
-        return add_up(map(unpack, payloads(sums.toArrow().to_batches())))
+            sums = _merged(sums, n_parts, merge_sums)
+        if n_parts * request.answer_bytes <= COLLECT_BYTES:
+            conclusion = conclude(sums.toArrow().to_batches())
+        else:
+            conclusion = _merged(sums, 1, conclude).toArrow().to_batches()
+        return unpack(next(payloads(conclusion)))
 
     def _release(self) -> None:
         if self._blocks is not self._data.blocks:
             self._blocks.unpersist()
 
 
+def _merged(sums: DataFrame, n_tasks: int, merge: Callable[[Batches], Batches]) -> DataFrame:
+    """One level of the merge tree: the sums, one per partition, dealt evenly to fewer tasks."""
+    return sums.repartitionById(n_tasks, F.spark_partition_id()).mapInArrow(merge, PAYLOAD_SCHEMA)
+
+
 def _as_blocks(rows: DataFrame, bins: Bins, unit: float) -> DataFrame:
     thresholds, slot_of_bin = bins.thresholds, bins.slot_of_bin
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), BLOCK_ROWS):
                 key_hashes, folds, labels, features = batch.slice(start, BLOCK_ROWS).columns
@@ -261,7 +278,7 @@ def _as_blocks(rows: DataFrame, bins: Bins, unit: float) -> DataFrame:
 
 
 def _with_trees(blocks: DataFrame, trees: Trees) -> DataFrame:
-    def fold_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold_in(batches: Batches) -> Batches:
         for payload in payloads(batches):
             yield as_batch(Block.from_bytes(payload).with_trees(trees).to_bytes())
 

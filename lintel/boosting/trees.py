@@ -83,11 +83,16 @@ class Trees:
             node += node + goes_right.view(np.uint8)
         return node
 
+    def values_at(self, tree: int, leaf: np.ndarray) -> np.ndarray:
+        """One tree's value for each row, from the leaves that the rows reach."""
+        # No leaf is out of range; this mode merely skips a check that would double the time.
+        return self.value[tree].take(leaf, mode="wrap")
+
     def total(self, bins: np.ndarray) -> np.ndarray:
         """The sum of all trees' values for each row."""
         total = np.zeros(bins.shape[1])
         for start in range(0, len(self), _TREES_AT_ONCE):
             some = self[start : start + _TREES_AT_ONCE]
-            for values, leaf in zip(some.value, some.leaves(bins)):
-                total += values.take(leaf)
+            for tree, leaf in enumerate(some.leaves(bins)):
+                total += some.values_at(tree, leaf)
         return total
