@@ -24,5 +24,6 @@ def box_cox(x: str, power: float) -> str:
     """((1 + x)^power - 1) / power, or ln(1 + x) at power 0; null where that is undefined."""
     if power == 0:
         return f"log1p({present(x)})"
-    base = f"1D + {x}" if power > 0 else f"nullif(1D + {x}, 0)"
-    return f"nanvl((pow({base}, {literal(float(power))}) - 1) / {literal(float(power))}, NULL)"
+    is_defined = f"{x} >= -1" if power > 0 else f"{x} > -1"
+    exponent = literal(float(power))
+    return f"IF({is_defined}, nanvl((pow(1D + {x}, {exponent}) - 1) / {exponent}, NULL), NULL)"

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import asdict
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lintel.boosting.model import Model
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
-from lintel.boosting.tuning import refit_on_top_features, tune_in_stages
+from lintel.boosting.tuning import Grid, refit_on_top_features, tune_in_stages
 from lintel.boosting.validation import Trial, Validator
 from lintel.operators.preparation import Preparation
 from lintel.operators.profile import table_shapes
@@ -44,17 +44,27 @@ def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns the size of every report and of the price file.
     """
     homes = Homes(spark, data_dir)
-    return Study(homes, homes.output("full_study_run", out_dir)).run()
+    return Study(homes, homes.output("full_study_run", out_dir), Design()).run()
+
+
+@dataclass(frozen=True)
+class Design:
+    """What a study tries: the tuning `stages` from a `start`, against `preset` and `milestones`."""
+
+    start: Settings = tuning.FIRST_STAGE
+    stages: Grid = field(default_factory=tuning.STAGES.copy)
+    preset: Settings = models.FINAL
+    milestones: Mapping[str, Settings] = field(default_factory=tuning.MILESTONES.copy)
 
 
 class Study:
     """The study's steps. Each takes what it needs from the outputs of those before it."""
 
-    def __init__(self, homes: Homes, out: Folder) -> None:
-        self._homes, self._out = homes, out
+    def __init__(self, homes: Homes, out: Folder, design: Design) -> None:
+        self._homes, self._out, self._design = homes, out, design
         self._spark, self._data_dir = homes.spark, homes.folder.path
         self._reports, self._prepared = out / "reports", out / "prepared"
-        self._inputs = fingerprint(homes.folder, TABLES)
+        self._inputs = f"{fingerprint(homes.folder, TABLES)} {design}"
         progress = out.read_json(PROGRESS_FILE) if out.has(PROGRESS_FILE) else {}
         self._finished: list[str] = progress.get(self._inputs, [])
 
@@ -97,14 +107,15 @@ class Study:
             self._step("select", partial(self._select, validator))
 
     def _tune(self, validator: Validator) -> None:
-        trials, winner = tune_in_stages(validator, tuning.FIRST_STAGE, tuning.STAGES)
+        trials, winner = tune_in_stages(validator, self._design.start, self._design.stages)
         self._reports.write_table("tuning_trials", trials)
         self._out.write_json("winning_settings.json", asdict(winner))
 
     def _compare(self, validator: Validator) -> None:
-        preset_model = validator.data.fit(models.FINAL)
+        preset_model = validator.data.fit(self._design.preset)
         preset_model.save(self._out / "preset_model")
-        self._reports.write_table("leaderboard", tuning.milestone_leaderboard(validator, preset_model))
+        board = tuning.milestone_leaderboard(validator, self._design.milestones, preset_model)
+        self._reports.write_table("leaderboard", board)
 
     def _select(self, validator: Validator) -> None:
         """Go on with the tuned settings if they beat the preset ones, and refit on the best features."""
