@@ -17,6 +17,9 @@ from lintel.operators.ordering import running_totals
 # Histogram slot 0 counts all rows of a node.
 TOTAL_SLOT = 0
 
+# Bounds the broadcast table of `Bins.spillover` to 16 MB. All slots remain candidates for splits.
+MAX_PAIRED_SLOTS = 2048
+
 _CANDIDATE = np.dtype(
     [
         ("feature", np.int32),
@@ -50,6 +53,26 @@ class Bins:
         """The length of a histogram; also the entry of `slot_of_bin` for a bin without a slot."""
         return len(self.slot_feature)
 
+    @property
+    def paired_slots(self) -> np.ndarray:
+        """The slots, in order, for which `spillover` is worked out: all, or the fullest of very many."""
+        return np.sort(np.argsort(-self.slot_share, kind="stable")[:MAX_PAIRED_SLOTS])
+
+    def spillover(self, pair_counts: np.ndarray) -> np.ndarray:
+        """How lifting the rows of some slots shows in the histograms of the other features.
+
+        Entry [a, b] is how much larger the share of rows in the paired slots up to a is in slot b
+        than in the rest of b's feature. It keeps trees that grow together from all taking the same
+        signal through different, correlated features.
+        """
+        features = self.slot_feature[self.paired_slots]
+        _, starts, feature_no = np.unique(features, return_index=True, return_inverse=True)
+        counts = pair_counts.astype(float)
+        in_rest = counts[:, [TOTAL_SLOT]] - np.add.reduceat(counts, starts, axis=1)
+        lead = counts / counts[TOTAL_SLOT] - (in_rest / in_rest[TOTAL_SLOT].clip(min=1))[:, feature_no]
+        lead[features[:, None] == features] = lead[:, TOTAL_SLOT] = 0
+        return lead.cumsum(axis=0).astype(np.float32)
+
     @classmethod
     def learn(cls, matrix: DataFrame, width: int, n_rows: int, max_bins: int) -> Bins:
         """Cut each of the `features` at exact quantiles of all rows, or at every value if few.

@@ -7,15 +7,12 @@ so the model does not depend on how rows are partitioned or on which tasks had t
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql.types import BinaryType, StructField, StructType
 
+from lintel.boosting.passes import Sums, narrowed
 from lintel.boosting.trees import Trees
 from lintel.runtime import ship_with_tasks
 
@@ -34,11 +31,6 @@ _SPARE_SLOTS = 4
 # For each wave, rows are hashed into this many strata, and each tree samples whole strata.
 N_STRATA = 100
 
-# Blocks and statistics both travel as one binary column.
-PAYLOAD_SCHEMA = StructType([StructField("payload", BinaryType())])
-
-Statistics = list[np.ndarray]
-
 
 @dataclass(frozen=True)
 class Block:
@@ -113,10 +105,10 @@ class Request:
     n_slots: int
 
     @property
-    def answer_bytes(self) -> int:
-        """About how large one packed answer is."""
+    def sums_bytes(self) -> int:
+        """About how large the sums of one partition are."""
         nodes = sum(wave.draft.value.size for wave in self.waves if not wave.is_grown)
-        return 1 + 6 * nodes * self.n_slots
+        return 6 * nodes * self.n_slots
 
 
 @dataclass(frozen=True)
@@ -140,13 +132,13 @@ class _Routed:
         return self.in_sample.astype(float) @ by_stratum
 
 
-def block_statistics(block: Block, request: Request) -> Statistics:
+def block_statistics(block: Block, request: Request) -> Sums:
     """The squared errors after each unscored tree, then two arrays per wave; all by model first."""
     n_scored = len(request.finished) - request.n_unscored
     fitted = block.with_trees(request.finished[:n_scored]).fitted
     strata = [_strata(block.key_hashes, wave.seed) for wave in request.waves]
 
-    def of_model(model: int) -> Statistics:
+    def of_model(model: int) -> Sums:
         is_training = block.folds != request.held_out_folds[model]
         residuals = block.labels - request.bases[model] - fitted[model]
         found = [_apply_and_score(block, request.finished[n_scored:, model], residuals, is_training)]
@@ -163,54 +155,19 @@ def block_statistics(block: Block, request: Request) -> Statistics:
                     steps -= draft.values_at(tree, leaf)
             else:
                 found += _node_histograms(routed, steps, block.slots, request.n_slots)
-        return [_narrowed(array) for array in found]
+        return [narrowed(array) for array in found]
 
     by_model = [of_model(model) for model in range(len(request.bases))]
     return [np.stack(arrays) for arrays in zip(*by_model)]
 
 
-def add_up(parts: Iterable[Statistics]) -> Statistics:
-    """The statistics of all rows from those of their parts; empty without any part."""
-
-    def add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        if first.dtype.kind != "i":
-            return first + second
-        return np.add(first, second, dtype=_integer_type(_magnitude(first) + _magnitude(second)))
-
-    return reduce(lambda total, part: list(map(add, total, part)) if total else part, parts, [])
-
-
-def pack(content: Any) -> bytes:
-    """Arrays, or plain containers of them, as the compressed value of a binary column."""
-    plain = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
-    return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(plain, asbytes=True)
-
-
-def unpack(payload: pa.Buffer) -> Any:
-    """The inverse of `pack`."""
-    return pickle.loads(pa.Codec("zstd").decompress(payload[8:], int.from_bytes(payload[:8], "little")))
-
-
-def _magnitude(integers: np.ndarray) -> int:
-    return max(-int(integers.min()), int(integers.max()))
-
-
-def _integer_type(magnitude: int) -> np.dtype:
-    return np.min_scalar_type(-magnitude - 1)
-
-
-def _narrowed(array: np.ndarray) -> np.ndarray:
-    return array.astype(_integer_type(_magnitude(array))) if array.dtype.kind == "i" else array
-
-
-def as_batch(payload: bytes) -> pa.RecordBatch:
-    """One row of `PAYLOAD_SCHEMA`."""
-    return pa.record_batch({"payload": pa.array([payload], pa.binary())})
-
-
-def payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
-    """The values in batches of `PAYLOAD_SCHEMA`, without copying them."""
-    return (payload.as_buffer() for batch in batches for payload in batch["payload"])
+def pair_counts(block: Block, slots: np.ndarray, n_slots: int) -> Sums:
+    """How many rows lie in both slots, for each pair of the given slots."""
+    column = np.full(n_slots + _SPARE_SLOTS, len(slots))
+    column[slots] = np.arange(len(slots))
+    is_in_slot = np.zeros((len(block.slots), len(slots) + 1), np.float32)
+    np.put_along_axis(is_in_slot, column[block.slots], 1, axis=1)
+    return [narrowed((is_in_slot.T @ is_in_slot)[:-1, :-1].astype(np.int32))]
 
 
 def _strata(key_hashes: np.ndarray, seed: int) -> np.ndarray:
@@ -231,7 +188,7 @@ def _apply_and_score(
     return errors
 
 
-def _node_histograms(routed: _Routed, steps: np.ndarray, slots: np.ndarray, n_slots: int) -> Statistics:
+def _node_histograms(routed: _Routed, steps: np.ndarray, slots: np.ndarray, n_slots: int) -> Sums:
     """[tree, node, slot] counts and sums, taking each draft off `steps` in place as it goes.
 
     In place of the largest node stands the tree's whole sample, as it was before the wave.
@@ -255,7 +212,7 @@ def _histograms(
     return _tabulate(group, n_groups, slots, n_slots + _SPARE_SLOTS, packed)[:, :n_slots]
 
 
-def _leaf_statistics(routed: _Routed, residuals: np.ndarray) -> Statistics:
+def _leaf_statistics(routed: _Routed, residuals: np.ndarray) -> Sums:
     """How many sampled rows each leaf shares with every leaf up to its tree, and its residual sum.
 
     The shared counts come as one [leaf, leaves so far] matrix per tree, flattened and joined.

@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark import Broadcast
 
 from lintel.boosting.bins import TOTAL_SLOT, Bins
-from lintel.boosting.blocks import UNITS_PER_STEP, Statistics, Wave
+from lintel.boosting.blocks import UNITS_PER_STEP, Wave
+from lintel.boosting.passes import Sums
 from lintel.boosting.settings import Settings
 from lintel.runtime import ship_with_tasks
 
@@ -26,9 +28,12 @@ class Chooser:
     """Chooses for models that share their settings.
 
     `may_split` is [model, feature], and `unit` the size of a unit of residual on the label's scale.
+    `spillover` is the result of `Bins.spillover`.
     """
 
-    def __init__(self, settings: Settings, bins: Bins, may_split: np.ndarray, unit: float) -> None:
+    def __init__(
+        self, settings: Settings, bins: Bins, spillover: Broadcast, may_split: np.ndarray, unit: float
+    ) -> None:
         self._rate, self._min_leaf, self._min_gain = settings.learning_rate, settings.min_leaf, settings.min_gain
         self._penalties, self._unit = (settings.l1, settings.l2), unit
         self._step_penalties = settings.l1 / unit / UNITS_PER_STEP, settings.l2
@@ -39,8 +44,10 @@ class Chooser:
         self._feature_sizes = np.diff(self._feature_starts, append=bins.n_slots)
         share = self._in_range(bins.slot_share)
         self._variance = share * (1 - share)
+        self._spillover, self._paired = spillover, bins.paired_slots
+        self._paired_range = np.searchsorted(self._paired, [self._after, self._last], side="right") - 1
 
-    def choose(self, waves: Sequence[Wave], totals: Statistics) -> list[Choice]:
+    def choose(self, waves: Sequence[Wave], totals: Sums) -> list[Choice]:
         """The choice for each wave, oldest first, from its two arrays of totals."""
         # How far this pass's splits so far lift the rows in each slot, on average.
         claimed = np.zeros((len(self._is_allowed), 1, self._feature_sizes.sum()))
@@ -92,6 +99,8 @@ class Chooser:
         for model, candidates, model_lifts in zip(claimed[:, 0], chosen.tolist(), lifts.tolist()):
             for candidate, lift in zip(candidates, model_lifts):
                 model[self._after[candidate] + 1 : self._last[candidate] + 1] += lift
+        before, through = self._spillover.value[self._paired_range[:, chosen]]
+        claimed[..., self._paired] += lifts[:, None] @ (through - before)
 
     def _discount(self, counts: np.ndarray, sums: np.ndarray, claimed: np.ndarray) -> None:
         """Take the claims off the sums. They only move residual between the bins of one feature."""

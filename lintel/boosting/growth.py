@@ -2,7 +2,7 @@
 
 Boosting one tree after another takes a pass over the data for every level of every tree: 5,600
 passes for 1,400 trees of depth 3. Here each pass starts a new wave of trees and deepens the waves
-before it by one level, so that a model of the same size and accuracy takes about 30.
+before it by one level, so that a model of the same size and accuracy takes about 25.
 
 - A split is chosen on all of the tree's rows. Their residuals are net of the finished trees, of the
   drafts of the unfinished trees before it, and of an estimate of what those trees' newest splits
@@ -26,13 +26,13 @@ from lintel.boosting.choices import Choice
 from lintel.boosting.settings import Settings
 from lintel.boosting.trees import NO_CUT, Trees
 
-# A wave is a third of the trees before it, since residuals change fastest at the start. Its
+# A wave is half as many as the trees before it, since residuals change fastest at the start. Its
 # learning rates add up to no less than the first of these and no more than the second.
-WAVE_GROWTH = 3
-WAVE_RATE_RANGE = (0.4, 2.0)
+WAVE_GROWTH = 2
+WAVE_RATE_RANGE = (0.6, 3.0)
 
 # Bounds on a wave that keep the statistics of a pass to a few megabytes per model.
-MAX_WAVE_TREES = 64
+MAX_WAVE_TREES = 96
 MAX_WAVE_LEAVES = 1024
 MAX_WAVE_CELLS = 2**22
 

@@ -1,0 +1,123 @@
+"""One pass over the training blocks, as a Spark aggregation.
+
+Rows never leave their partition. Each partition is mapped to a few megabytes of sums, and a tree of
+shuffles adds those up, so no task or collected result grows with the data or with the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from lintel.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# One task adds up the sums of at most this many others.
+MERGE_FAN_IN = 16
+
+# The last sums are collected if they are within this size, which saves a stage. Otherwise one more
+# task concludes from them, as it also does while another thread keeps this process busy.
+COLLECT_BYTES = 32 * 2**20
+_concluding_here = threading.Lock()
+
+# Blocks and sums both travel as one binary column.
+PAYLOAD_SCHEMA = StructType([StructField("payload", BinaryType())])
+
+Batches = Iterable[pa.RecordBatch]
+Sums = list[np.ndarray]
+
+
+def aggregate(
+    blocks: DataFrame,
+    n_partitions: int,
+    measure: Callable[[pa.Buffer], Sums],
+    conclude: Callable[[Sums], Any],
+    sums_bytes: int,
+) -> Any:
+    """What `conclude` makes of the total of `measure` over all blocks.
+
+    The conclusion must consist of arrays and plain containers. `sums_bytes` is about the size of
+    one partition's sums.
+    """
+
+    def sum_blocks(batches: Batches) -> Batches:
+        if total := _add_up(map(measure, payloads(batches))):
+            yield as_batch(_pack(total))
+
+    def merge(batches: Batches) -> Batches:
+        if total := _add_up(map(_unpack, payloads(batches))):
+            yield as_batch(_pack(total))
+
+    def merge_and_conclude(batches: Batches) -> Batches:
+        yield as_batch(_pack(conclude(_add_up(map(_unpack, payloads(batches))))))
+
+    sums = blocks.mapInArrow(sum_blocks, PAYLOAD_SCHEMA)
+    while n_partitions > MERGE_FAN_IN:
+        n_partitions = math.ceil(n_partitions / MERGE_FAN_IN)
+        sums = _dealt_to(n_partitions, sums).mapInArrow(merge, PAYLOAD_SCHEMA)
+    if n_partitions * sums_bytes <= COLLECT_BYTES and _concluding_here.acquire(blocking=False):
+        try:
+            return conclude(_add_up(_collect(sums)))
+        finally:
+            _concluding_here.release()
+    return next(_collect(_dealt_to(1, sums).mapInArrow(merge_and_conclude, PAYLOAD_SCHEMA)))
+
+
+def as_batch(payload: bytes) -> pa.RecordBatch:
+    """One row of `PAYLOAD_SCHEMA`."""
+    return pa.record_batch({"payload": pa.array([payload], pa.binary())})
+
+
+def payloads(batches: Batches) -> Iterator[pa.Buffer]:
+    """The values in batches of `PAYLOAD_SCHEMA`, without copying them."""
+    return (payload.as_buffer() for batch in batches for payload in batch["payload"])
+
+
+def narrowed(sums: np.ndarray) -> np.ndarray:
+    """Integers in the narrowest type that holds them; adding up widens them as needed."""
+    return sums.astype(_integer_type(_magnitude(sums))) if sums.dtype.kind == "i" else sums
+
+
+def _dealt_to(n_tasks: int, sums: DataFrame) -> DataFrame:
+    return sums.repartitionById(n_tasks, F.spark_partition_id())
+
+
+def _collect(packed: DataFrame) -> Iterator[Any]:
+    return map(_unpack, payloads(packed.toArrow().to_batches()))
+
+
+def _add_up(parts: Iterable[Sums]) -> Sums:
+    def add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        if first.dtype.kind != "i":
+            return first + second
+        return np.add(first, second, dtype=_integer_type(_magnitude(first) + _magnitude(second)))
+
+    return reduce(lambda total, part: list(map(add, total, part)) if total else part, parts, [])
+
+
+def _magnitude(integers: np.ndarray) -> int:
+    return max(-int(integers.min()), int(integers.max()))
+
+
+def _integer_type(magnitude: int) -> np.dtype:
+    return np.min_scalar_type(-magnitude - 1)
+
+
+def _pack(content: Any) -> bytes:
+    plain = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
+    return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(plain, asbytes=True)
+
+
+def _unpack(payload: pa.Buffer) -> Any:
+    return pickle.loads(pa.Codec("zstd").decompress(payload[8:], int.from_bytes(payload[:8], "little")))

@@ -1,39 +1,28 @@
-"""The Spark side of boosting: keep binned rows on the executors and aggregate over them in passes.
+"""The training loop: keep binned rows on the executors, and grow trees from passes over them.
 
-Rows never leave their partition. A pass maps each partition to a few megabytes of sums and merges
-those in a tree of shuffles, so what is collected does not grow with the data or the cluster. The
-blocks are checkpointed, and a lost executor costs only the reading of its share of them.
+The rows are binned once into blocks, which are checkpointed and cached. A lost executor costs only
+the reading of its share of them and the replay of the trees since the last checkpoint.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.boosting.bins import Bins
-from lintel.boosting.blocks import (
-    BLOCK_ROWS,
-    PAYLOAD_SCHEMA,
-    Block,
-    Request,
-    Statistics,
-    add_up,
-    as_batch,
-    block_statistics,
-    pack,
-    payloads,
-    unpack,
-)
+from lintel.boosting.blocks import BLOCK_ROWS, Block, Request, block_statistics, pair_counts
 from lintel.boosting.choices import Choice, Chooser
 from lintel.boosting.growth import Growth
 from lintel.boosting.model import Model
+from lintel.boosting.passes import PAYLOAD_SCHEMA, Batches, aggregate, as_batch, payloads
 from lintel.boosting.settings import Settings
 from lintel.boosting.trees import Trees, feature_columns, to_bins
 from lintel.operators.folds import FOLD
@@ -48,11 +37,6 @@ RESOLUTION = 2.0**-26
 # A partition holds at most the second number of rows, and is not split below the first.
 PARTITION_ROWS = (4_000, 250_000)
 
-# One task merges the sums of at most this many others. The last sums are collected if they are
-# within this size; larger ones go to one more task, which returns only the choices.
-MERGE_FAN_IN = 16
-COLLECT_BYTES = 8 * 2**20
-
 # Finished trees are replayed in every pass until that takes a task this many tree-rows; they are
 # then folded into the cached blocks, and every few such times the lineage is cut.
 REPLAY_LIMIT = 8_000_000
@@ -60,8 +44,6 @@ FOLDINGS_PER_CHECKPOINT = 12
 
 _NO_FOLD = -1
 
-Batches = Iterable[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -83,6 +65,7 @@ class TrainingData:
     n_partitions: int
     feature_names: list[str]
     bins: Bins
+    spillover: Broadcast
     unit: float
     fold_sizes: dict[int, int]
     fold_sums: dict[int, float]
@@ -120,11 +103,11 @@ class TrainingData:
         sums = [math.fsum(s for f, s in self.fold_sums.items() if f != fold) for fold in held_out]
         bases = np.rint(np.array(sums) / sizes[:, 0] / self.unit)
         may_split = [features is None or name in features for name in self.feature_names]
-        chooser = Chooser(settings, self.bins, np.tile(may_split, (len(held_out), 1)), self.unit)
+        chooser = Chooser(settings, self.bins, self.spillover, np.tile(may_split, (len(held_out), 1)), self.unit)
         growth = Growth(settings, self.bins, len(held_out))
 
         rmse = np.empty((len(held_out), 0, 2))
-        with _Passes(self) as passes:
+        with closing(_Passes(self)) as passes:
             while rmse.shape[1] < settings.n_trees and not (stop and stop(rmse[..., 1].mean(axis=0))):
                 request = Request(
                     bases=bases,
@@ -141,7 +124,7 @@ class TrainingData:
 
         def model(index: int) -> Model:
             trees = growth.trees[:, index]
-            scaled = Trees(trees.feature, trees.cut, trees.missing_left, trees.value * self.unit)
+            scaled = replace(trees, value=trees.value * self.unit)
             base, gains = float(bases[index] * self.unit), growth.gains[:, index]
             whole = Model(settings, self.feature_names, self.bins.thresholds, base, scaled, gains)
             return whole.first(rmse.shape[1])
@@ -167,8 +150,8 @@ def training_data(
     if not n_rows or not feature_names:
         raise ValueError("training needs at least one labelled row and one feature")
     fewest, most = PARTITION_ROWS
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(2, min(cores, n_rows // fewest), math.ceil(n_rows / most))
+    context = matrix.sparkSession.sparkContext
+    n_partitions = max(2, min(context.defaultParallelism, n_rows // fewest), math.ceil(n_rows / most))
 
     with cached(labelled.repartition(n_partitions, "key_hash")) as rows:
         summaries = rows.rollup(FOLD).agg(
@@ -189,6 +172,7 @@ def training_data(
             n_partitions=n_partitions,
             feature_names=list(feature_names),
             bins=bins,
+            spillover=context.broadcast(bins.spillover(_count_pairs(blocks, n_partitions, bins))),
             unit=unit,
             fold_sizes={fold: folds[fold].n for fold in sorted(folds)},
             fold_sums={fold: folds[fold].sum for fold in sorted(folds)},
@@ -203,12 +187,6 @@ class _Passes:
         self._data, self._blocks = data, data.blocks
         self._n_folded = self._n_foldings = 0
 
-    def __enter__(self) -> _Passes:
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._release()
-
     def still_to_replay(self, trees: Trees, n_scored: int) -> Trees:
         """The finished trees that the blocks lack, after folding in the scored ones if that pays."""
         scored = trees[self._n_folded : n_scored]
@@ -218,63 +196,58 @@ class _Passes:
             if self._n_foldings % FOLDINGS_PER_CHECKPOINT == 0:
                 folded = checkpoint(folded)
             folded.persist().count()
-            self._release()
+            self.close()
             self._blocks = folded
         return trees[self._n_folded :]
 
     def run(self, request: Request, chooser: Chooser) -> tuple[np.ndarray, list[Choice]]:
         """One pass over all rows: the squared errors of the unscored trees, and each wave's choice."""
+        return aggregate(
+            self._blocks,
+            self._data.n_partitions,
+            measure=lambda payload: block_statistics(Block.from_bytes(payload), request),
+            conclude=lambda totals: (totals[0], chooser.choose(request.waves, totals[1:])),
+            sums_bytes=request.sums_bytes,
+        )
 
-        def sum_blocks(batches: Batches) -> Batches:
-            blocks = map(Block.from_bytes, payloads(batches))
-            if total := add_up(block_statistics(block, request) for block in blocks):
-                yield as_batch(pack(total))
-
-        def merge_sums(batches: Batches) -> Batches:
-            if total := add_up(map(unpack, payloads(batches))):
-                yield as_batch(pack(total))
-
-        def conclude(batches: Batches) -> Batches:
-            errors, *totals = add_up(map(unpack, payloads(batches)))
-            yield as_batch(pack((errors, chooser.choose(request.waves, totals))))
-
-        sums, n_parts = self._blocks.mapInArrow(sum_blocks, PAYLOAD_SCHEMA), self._data.n_partitions
-        while n_parts > MERGE_FAN_IN:
-            n_parts = math.ceil(n_parts / MERGE_FAN_IN)
-            sums = _merged(sums, n_parts, merge_sums)
-        if n_parts * request.answer_bytes <= COLLECT_BYTES:
-            conclusion = conclude(sums.toArrow().to_batches())
-        else:
-            conclusion = _merged(sums, 1, conclude).toArrow().to_batches()
-        return unpack(next(payloads(conclusion)))
-
-    def _release(self) -> None:
+    def close(self) -> None:
+        """Release the fit's own copy of the blocks, if it has one."""
         if self._blocks is not self._data.blocks:
             self._blocks.unpersist()
 
 
-def _merged(sums: DataFrame, n_tasks: int, merge: Callable[[Batches], Batches]) -> DataFrame:
-    """One level of the merge tree: the sums, one per partition, dealt evenly to fewer tasks."""
-    return sums.repartitionById(n_tasks, F.spark_partition_id()).mapInArrow(merge, PAYLOAD_SCHEMA)
-
-
 def _as_blocks(rows: DataFrame, bins: Bins, unit: float) -> DataFrame:
     thresholds, slot_of_bin = bins.thresholds, bins.slot_of_bin
 
-    def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                key_hashes, folds, labels, features = batch.slice(start, BLOCK_ROWS).columns
-                block = Block.of(
-                    key_hashes.to_numpy(),
-                    folds.to_numpy(),
-                    np.rint(labels.to_numpy() / unit),
-                    to_bins(feature_columns(features, len(thresholds)), thresholds),
-                    slot_of_bin,
-                )
-                yield as_batch(block.to_bytes())
+    def encode(table: pa.Table) -> pa.RecordBatch:
+        key_hashes, folds, labels, features = (column.combine_chunks() for column in table.columns)
+        binned = to_bins(feature_columns(features, len(thresholds)), thresholds)
+        units = np.rint(labels.to_numpy() / unit)
+        return as_batch(Block.of(key_hashes.to_numpy(), folds.to_numpy(), units, binned, slot_of_bin).to_bytes())
 
-    return rows.mapInArrow(encode, PAYLOAD_SCHEMA)
+    def encode_partition(batches: Batches) -> Batches:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*waiting, batch])
+            while len(table) > BLOCK_ROWS:
+                yield encode(table[:BLOCK_ROWS])
+                table = table[BLOCK_ROWS:]
+            waiting = table.to_batches()
+        if waiting:
+            yield encode(pa.Table.from_batches(waiting))
+
+    return rows.mapInArrow(encode_partition, PAYLOAD_SCHEMA)
+
+
+def _count_pairs(blocks: DataFrame, n_partitions: int, bins: Bins) -> np.ndarray:
+    slots, n_slots = bins.paired_slots, bins.n_slots
+    return aggregate(
+        blocks,
+        n_partitions,
+        measure=lambda payload: pair_counts(Block.from_bytes(payload), slots, n_slots),
+        conclude=lambda totals: totals[0],
+        sums_bytes=2 * len(slots) ** 2,
+    )
 
 
 def _with_trees(blocks: DataFrame, trees: Trees) -> DataFrame:

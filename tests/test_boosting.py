@@ -101,6 +101,17 @@ def test_overlap_costs_no_accuracy(data):
     assert overlapping.rmse < 1.05 * sequential.rmse
 
 
+def test_overlap_costs_no_accuracy_on_near_copies_of_features(spark):
+    random = np.random.default_rng(11)
+    causes = random.normal(size=(3000, 2))
+    features = causes.repeat(12, axis=1) + random.normal(0, 0.25, (3000, 24))
+    matrix = as_matrix(spark, features, causes[:, 0] + np.sin(2 * causes[:, 1]))
+    settings = Settings(n_trees=40, learning_rate=0.2, max_depth=2)
+    with training_data(matrix, [f"copy_{number}" for number in range(24)]) as data:
+        overlapping, sequential = Validator(data).score([Trial(settings), Trial(replace(settings, overlap=False))])
+    assert overlapping.rmse < 1.05 * sequential.rmse
+
+
 def test_errors_per_tree_are_those_of_the_shorter_models(data, matrix, planted):
     settings, held_out = Settings(n_trees=40, subsample=0.6), np.arange(N_ROWS) % 3 == 1
     fit = data.fit_folds(settings, [0, 1])[1]
@@ -122,18 +133,18 @@ def test_held_out_labels_do_not_shape_the_model(spark, data, planted):
 
 
 def test_the_cluster_paths_give_the_same_model(data, matrix, monkeypatch):
-    settings = Settings(n_trees=16, subsample=0.5)
+    settings = Settings(n_trees=40, subsample=0.5)
     expected = data.fit(settings)
     limits = {
-        "PARTITION_ROWS": (1, 100),
-        "BLOCK_ROWS": 40,
-        "MERGE_FAN_IN": 2,
-        "COLLECT_BYTES": 0,
-        "REPLAY_LIMIT": 0,
-        "FOLDINGS_PER_CHECKPOINT": 2,
+        "training.PARTITION_ROWS": (1, 100),
+        "training.BLOCK_ROWS": 40,
+        "training.REPLAY_LIMIT": 0,
+        "training.FOLDINGS_PER_CHECKPOINT": 2,
+        "passes.MERGE_FAN_IN": 2,
+        "passes.COLLECT_BYTES": -1,
     }
     for name, value in limits.items():
-        monkeypatch.setattr(training, name, value)
+        monkeypatch.setattr(f"lintel.boosting.{name}", value)
     with training_data(matrix.orderBy("label"), NAMES) as spread_out:
         assert spread_out.n_partitions >= 9 and spread_out.signature == data.signature
         model = spread_out.fit(settings)
