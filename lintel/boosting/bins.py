@@ -37,7 +37,7 @@ class Bins:
     """Each feature's `thresholds`, the histogram slot of each bin, and all candidate splits.
 
     A feature's fullest bin gets no slot, so a row costs nothing for the dummies that it leaves at
-    zero. The slots run from the bin above that one, over the missing bin, round to the bin below
+    zero. The slots run from the bin above that one, over the missing bin, on to the bin below
     it. One side of every candidate is then a range of slots, from past `after_slot` to `last_slot`,
     and the other side is the rest of the node. Candidate 0 leaves a node unsplit.
     """

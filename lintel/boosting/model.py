@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -75,20 +75,23 @@ class Model:
 
         `feature_names` describes the matrix, and must be what the model was fitted on.
         """
+        score = self.scorer(feature_names)
+
+        @F.arrow_udf("double")
+        def boosted_trees(features: pa.Array) -> pa.Array:
+            return pa.array(score(features))
+
+        return matrix.withColumn("prediction", boosted_trees("features"))
+
+    def scorer(self, feature_names: Sequence[str]) -> Callable[[pa.ListArray], np.ndarray]:
+        """The function with which a task predicts a batch of rows; it holds only what that needs."""
         if list(feature_names) != self.feature_names:
             differing = sorted(set(feature_names) ^ set(self.feature_names))
             raise ValueError(f"the model's features differ from the matrix's: {differing or 'in order'}")
-
         used, positions = np.unique(self.trees.feature, return_inverse=True)
         trees, thresholds = replace(self.trees, feature=positions), [self.thresholds[f] for f in used]
         base, width = self.base, len(feature_names)
-
-        @F.arrow_udf("double")
-        def boosted_trees(features: pa.Array) -> pa.Array:
-            bins = to_bins(feature_columns(features, width)[used], thresholds)
-            return pa.array(base + trees.total(bins))
-
-        return matrix.withColumn("prediction", boosted_trees("features"))
+        return lambda features: base + trees.total(to_bins(feature_columns(features, width)[used], thresholds))
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's mean gain per split, scaled to add up to 1; best first, ties by name."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -146,14 +146,8 @@ def training_data(
         F.col("label").cast("double"),
         F.col("features").cast("array<double>"),
     )
-    n_rows = labelled.count()
-    if not n_rows or not feature_names:
-        raise ValueError("training needs at least one labelled row and one feature")
-    fewest, most = PARTITION_ROWS
     context = matrix.sparkSession.sparkContext
-    n_partitions = max(2, min(context.defaultParallelism, n_rows // fewest), math.ceil(n_rows / most))
-
-    with cached(labelled.repartition(n_partitions, "key_hash")) as rows:
+    with cached(labelled) as rows:
         summaries = rows.rollup(FOLD).agg(
             F.count("*").alias("n"),
             F.sum("label").alias("sum"),
@@ -161,22 +155,28 @@ def training_data(
             F.bit_xor(F.xxhash64(*rows.columns)).alias("digest"),
         )
         folds = {summary[FOLD]: summary for summary in summaries.collect()}
-        whole = folds.pop(None)
+        whole = folds.pop(None, None)
+        if not folds or not feature_names:
+            raise ValueError("training needs at least one labelled row and one feature")
+        fewest, most = PARTITION_ROWS
+        n_partitions = max(2, min(context.defaultParallelism, whole.n // fewest), math.ceil(whole.n / most))
         unit = RESOLUTION * 2.0 ** math.frexp(whole.spread)[1]
-        bins = Bins.learn(rows, len(feature_names), n_rows, max_bins)
-        blocks = checkpoint(_as_blocks(rows, bins, unit))
+        bins = Bins.learn(rows, len(feature_names), whole.n, max_bins)
+        blocks = checkpoint(_as_blocks(rows.repartition(n_partitions, "key_hash"), bins, unit))
 
-    with cached(blocks):
+    with cached(blocks), ExitStack() as on_exit:
+        spillover = context.broadcast(bins.spillover(_count_pairs(blocks, n_partitions, bins)))
+        on_exit.callback(spillover.destroy)
         yield TrainingData(
             blocks=blocks,
             n_partitions=n_partitions,
             feature_names=list(feature_names),
             bins=bins,
-            spillover=context.broadcast(bins.spillover(_count_pairs(blocks, n_partitions, bins))),
+            spillover=spillover,
             unit=unit,
             fold_sizes={fold: folds[fold].n for fold in sorted(folds)},
             fold_sums={fold: folds[fold].sum for fold in sorted(folds)},
-            signature=f"{n_rows}:{whole.digest}:{max_bins}",
+            signature=f"{whole.n}:{whole.digest}:{max_bins}",
         )
 
 

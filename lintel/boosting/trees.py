@@ -71,7 +71,7 @@ class Trees:
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The [tree, row] leaf that each row of a [feature, row] bin matrix reaches."""
-        # Subtracting one wraps the missing bin round to 255, which puts it right of every cut.
+        # Subtracting one wraps the missing bin to 255, which puts it right of every cut.
         wrap = (~self.missing_left).astype(np.uint8)[..., None]
         cut = self.cut[..., None] - wrap
         node = np.zeros((len(self), bins.shape[1]), np.uint8)

@@ -1,4 +1,4 @@
-"""Joins by key: looking values up for many rows, and comparing the keys of two tables."""
+"""Joins by key: looking values up for many rows, and filling in a template."""
 
 from __future__ import annotations
 
@@ -40,14 +40,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return frequent.unionByName(others)
 
 
-def keys_absent_from(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The keys of `rows` that `other` does not have."""
-    return rows.select(key).join(other.select(key), key, "left_anti")
-
-
-def fill_template(template: DataFrame, answers: DataFrame, key: str) -> DataFrame:
-    """One row per template key with its answer, null where there is none.
+def match_template(template: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """One row per key of either table, with its answer if any, and whether it is `in_template`.
 
     Rows pair by key, so the order of either table and the template's placeholders play no part.
     """
-    return template.select(key).join(answers, key, "left")
+    asked = template.select(key, F.lit(True).alias("in_template"))
+    return asked.join(answers, key, "full").fillna({"in_template": False})

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from lintel.functions.sql import literal
 from lintel.storage import checkpoint
 
-# The most rows that a single task is asked to sort.
-ROWS_PER_TASK = 2_000_000
+# Up to the first number of rows, a group is sorted in one task. Beyond it, rows are cut into ranges
+# of at most the second.
+WINDOW_ROWS = 250_000
+RANGE_ROWS = 2_000_000
 
 # The most places that one tied value expands into within a single row.
 PLACES_PER_RUN = 4096
@@ -28,16 +30,16 @@ def running_totals(
     """Add `<amount>_through`, the sum up to and including each row, and the group's `_total`.
 
     `order` must be unique within a group, as it is for counts of distinct values. A group of up to
-    `ROWS_PER_TASK` rows is one window. Beyond that, rows are cut into ordered ranges that are
+    `WINDOW_ROWS` rows is one window. Beyond that, rows are cut into ordered ranges that are
     summed on their own, and each range is told the sum of those before it. `range_no` names a
     row's range, so later steps can work per (`keys`, `range_no`) in bounded pieces too.
 
     The rows are checkpointed and counted first, unless the caller knows a bound `largest_group`.
     """
-    if largest_group is None or largest_group > ROWS_PER_TASK:
+    if largest_group is None or largest_group > WINDOW_ROWS:
         rows = checkpoint(rows)
         n_rows = rows.count()
-        if n_rows > ROWS_PER_TASK:
+        if n_rows > WINDOW_ROWS:
             return _totals_by_range(rows, keys, order, amounts, n_rows)
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -54,7 +56,7 @@ def _totals_by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], n_rows: int
 ) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_ranges = max(4 * cores, math.ceil(n_rows / ROWS_PER_TASK))
+    n_ranges = max(4 * cores, math.ceil(n_rows / RANGE_ROWS))
     # Range bounds are drawn at random; the checkpoint pins them for both readers below.
     ranged = checkpoint(
         rows.repartitionByRange(n_ranges, *keys, *order).withColumn(

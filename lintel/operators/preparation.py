@@ -133,20 +133,19 @@ class Preparation:
     def remaining_gaps(self, rows: DataFrame) -> DataFrame:
         """`n_missing` per column at the stages 'filled' and 'coded', both from one scan."""
         names = [*self.recipe.inputs, *self.recipe.sums]
-        codes = {
-            f"_coded_{name}": looked_up(quoted(name), table)
-            for name, table in self.recipe.level_codes.items()
-        }
-        counts = missing_counts(assign(self.filled(rows), codes), [*names, *codes])
-        gaps = dict(counts.select("col_name", "n_missing").collect())
-        report = [("filled", name, gaps[name]) for name in names]
-        report += [("coded", name, gaps.get(f"_coded_{name}", gaps[name])) for name in names]
-        return small_table(rows.sparkSession, report, "stage_name STRING, col_name STRING, n_missing BIGINT")
+        codes = self.recipe.level_codes
+        with_codes = assign(self.filled(rows), {f"coded {name}": looked_up(quoted(name), codes[name]) for name in codes})
+        counts = missing_counts(with_codes, [*names, *(f"coded {name}" for name in codes)])
+        report = [("filled", name, name) for name in names]
+        report += [("coded", name, f"coded {name}" if name in codes else name) for name in names]
+        lines = small_table(rows.sparkSession, report, "stage_name STRING, col_name STRING, counted STRING")
+        return lines.join(counts.selectExpr("col_name AS counted", "n_missing"), "counted").drop("counted")
 
     def feature_index(self, rows: DataFrame) -> DataFrame:
         """Every slot with its source, and how many of the rows leave it non-zero or missing."""
         counts = (
             melt_features(self.matrix(rows, keep=[]))
+            .where("value IS DISTINCT FROM 0")
             .groupBy("slot_no")
             .agg(F.expr("count_if(value <> 0)"), F.expr("count_if(value IS NULL)"))
         )

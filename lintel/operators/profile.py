@@ -10,11 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.sql import quoted
+from lintel.functions.sql import array_of, literal, quoted
 from lintel.operators.columns import (
     count_values,
     for_every_column,
-    melt,
     melt_numbers,
     melt_texts,
     numeric_columns,
@@ -40,15 +39,14 @@ def missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     """`n_rows`, `n_missing` and `missing_pct` per group and column. Works on streams too."""
     counts = ", ".join(f"count({without_nan(rows.schema[name])})" for name in columns)
     totals = rows.groupBy(*by).agg(
-        F.count("*").alias("n_rows"), F.expr(f"array({counts})").alias("n_present")
+        F.count("*").alias("n_rows"), F.expr(f"array({counts})").alias("counts")
     )
-    gaps = {name: f"n_rows - n_present[{index}]" for index, name in enumerate(columns)}
-    return melt(totals, gaps, "BIGINT", [*by, "n_rows"]).selectExpr(
+    return totals.selectExpr("*", "posexplode_outer(counts) AS (column_no, n_present)").selectExpr(
         *map(quoted, by),
-        "col_name",
+        f"{array_of(map(literal, columns), 'STRING')}[column_no] AS col_name",
         "n_rows",
-        "value AS n_missing",
-        "try_divide(100D * value, n_rows) AS missing_pct",
+        "n_rows - n_present AS n_missing",
+        "try_divide(100D * (n_rows - n_present), n_rows) AS missing_pct",
     )
 
 
@@ -61,17 +59,17 @@ def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact `n_present` and a sketched `approx_distinct`; only sketches are shuffled."""
-    values = {name: without_nan(rows.schema[name]) for name in columns}
-    hashes = {name: f"IF({sql} IS NULL, NULL, xxhash64({sql}))" for name, sql in values.items()}
-    found = (
-        melt(rows, hashes, "BIGINT")
-        .groupBy("col_name")
-        .agg(
-            F.count("value").alias("n_present"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)).alias("approx_distinct"),
+
+    def figures(name: str) -> str:
+        value = without_nan(rows.schema[name])
+        # The sketch takes no doubles and skips empty strings, so it is given hashes.
+        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
+        return (
+            f"named_struct('col_name', {literal(name)}, 'n_present', count({value}), "
+            f"'approx_distinct', hll_sketch_estimate({sketch}))"
         )
-    )
-    return for_every_column(found, columns, zeros=["n_present", "approx_distinct"])
+
+    return rows.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures").selectExpr("inline_outer(figures)")
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -30,7 +30,7 @@ texts AS (
            CASE WHEN unquoted NOT {_IS_TOKEN} THEN unquoted END AS text
     FROM records JOIN fields USING (file_id, line_no) JOIN names USING (file_id, col_no) WHERE has_shape)"""
 
-WITH_JUDGED_LINES = f"""{_WITH_FIELDS},
+WITH_SORTED_LINES = f"""{_WITH_FIELDS},
 contents AS (
     SELECT file_id, line_no, max(try_cast(text AS BIGINT)) FILTER (col_name = 'id') AS id,
            bool_or(text IS NOT NULL AND NOT CASE col_type
@@ -43,21 +43,21 @@ checked AS (
            CASE WHEN NOT has_shape THEN 'bad_shape' WHEN has_bad_number THEN 'bad_number'
                 WHEN id IS NULL THEN 'no_id' END AS fault
     FROM records LEFT JOIN contents USING (file_id, line_no)),
-judged AS (
+sorted_lines AS (
     SELECT *, coalesce(fault, CASE
         WHEN row_number() OVER (PARTITION BY origin, id, fault ORDER BY file_id, line_no) > 1
         THEN 'repeated_id' END) AS reason
     FROM checked)"""
 
-INGEST_HOME_CSV = f"""{WITH_JUDGED_LINES}
+INGEST_HOME_CSV = f"""{WITH_SORTED_LINES}
 SELECT origin, id, file_id, line_no,
        max(try_cast(text AS DOUBLE)) FILTER (treatment = 'target') AS sale_price,
        {VALUE_LISTS.format(number="try_cast(text AS DOUBLE)", text="text")}
-FROM judged JOIN column_rules ON treatment <> 'key' LEFT JOIN texts USING (file_id, line_no, col_name)
+FROM sorted_lines JOIN column_rules ON treatment <> 'key' LEFT JOIN texts USING (file_id, line_no, col_name)
 WHERE reason IS NULL GROUP BY ALL"""
 
-CSV_REJECTED_LINES = f"""{WITH_JUDGED_LINES}
-SELECT file_id, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL"""
+CSV_REJECTED_LINES = f"""{WITH_SORTED_LINES}
+SELECT file_id, line_no, reason, line_text FROM sorted_lines WHERE reason IS NOT NULL"""
 
 CSV_SCHEMA_INFERENCE = f"""{_WITH_FIELDS}
 SELECT file_id, col_no::INT AS col_no, col_name,

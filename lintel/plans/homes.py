@@ -35,6 +35,9 @@ FLOOR_SUMS = {"total_sf": ["total_bsmt_sf", "first_flr_sf", "second_flr_sf"]}
 # Of two versions of a home in the feed, the later is the one with the greater of these.
 FEED_VERSION = ("changed_at", "feed_id")
 
+# Where a home that was loaded from a delivery came from. These columns are no features.
+PROVENANCE = ("file_id", "line_no")
+
 TABLES = (
     "homes_train",
     "homes_score",
@@ -77,12 +80,12 @@ class Homes:
     @cached_property
     def sold(self) -> DataFrame:
         """All sold homes, outliers included."""
-        return self.table("homes_train")
+        return self.table("homes_train").drop(*PROVENANCE)
 
     @cached_property
     def unsold(self) -> DataFrame:
         """The homes to be priced."""
-        return self.table("homes_score")
+        return self.table("homes_score").drop(*PROVENANCE)
 
     @cached_property
     def kept(self) -> DataFrame:

@@ -108,7 +108,7 @@ def plain_boosting_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     with training_data(matrix, preparation.feature_names) as data:
         fits = dict(zip(data.fold_sizes, data.fit_folds(PLAIN, list(data.fold_sizes))))
     rmse = sum(fit.held_out_rmse[-1] for fit in fits.values()) / len(fits)
-    predictions = held_out_predictions(matrix, {fold: fit.model for fold, fit in fits.items()})
+    predictions = held_out_predictions(matrix, data.feature_names, {fold: fit.model for fold, fit in fits.items()})
     return predictions.drop("features").withColumn("rmse", F.lit(rmse))
 
 

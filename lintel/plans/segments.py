@@ -10,6 +10,7 @@ from lintel.boosting.training import training_data
 from lintel.functions.sql import array_of, quoted
 from lintel.operators.folds import FOLD, with_stable_fold
 from lintel.plans.homes import KEY, Homes
+from lintel.runtime import spread
 
 REGULARIZED = Settings(n_trees=100, learning_rate=0.1, max_depth=3, l1=0.1, l2=1.0, min_gain=0.01)
 
@@ -45,7 +46,7 @@ def regularized_boosting(spark: SparkSession, data_dir: str, out_dir: str | None
     matrix = with_stable_fold(homes.labelled, KEY).selectExpr(
         KEY, f"{FOLD} = 0 AS is_held_out", "label", f"{array_of(map(quoted, names), 'DOUBLE')} AS features"
     )
-    with training_data(matrix.where("NOT is_held_out"), names) as data:
+    with training_data(spread(matrix.where("NOT is_held_out")), names) as data:
         model = data.fit(REGULARIZED)
     out = homes.output("regularized_boosting", out_dir)
     model.save(out)

@@ -1,11 +1,11 @@
 """DuckDB SQL for the final results of the jobs in `streams`."""
 
-from lintel.plans.files_sql import WITH_JUDGED_LINES
+from lintel.plans.files_sql import WITH_SORTED_LINES
 from lintel.plans.homes_sql import CLASS_RANKS, SOLD_CELLS, WITH_HOMES, cells, with_prepared
 
 _FEED_CELLS = cells("(SELECT DISTINCT * FROM home_feed)", "feed_id, changed_at, sent_at, id")
 
-STREAM_INGEST_CSV = f"""{WITH_JUDGED_LINES}
+STREAM_INGEST_CSV = f"""{WITH_SORTED_LINES}
 SELECT file_id, headers.origin, count(checked.origin) - count(fault) AS n_loaded, count(fault) AS n_rejected,
        count(*) FILTER (line_no > 1 AND body = '') AS n_empty
 FROM lines JOIN headers USING (file_id) LEFT JOIN checked USING (file_id, line_no) GROUP BY ALL"""

@@ -45,9 +45,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    """Give every core a share of a small scan before costly work on each row; leave a large one be.
+
+    A scan of a few files counts as small even with a split per core, since all of a file's rows
+    may lie in one row group.
+    """
+    cores, n_splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    is_small = n_splits <= 2 * cores and 2 * min(n_splits, len(rows.inputFiles()) or n_splits) <= cores
+    return rows.repartition(cores) if is_small else rows
 
 
 @contextmanager

@@ -152,6 +152,15 @@ def test_the_cluster_paths_give_the_same_model(data, matrix, monkeypatch):
     assert np.array_equal(model.trees.cut, expected.trees.cut)
 
 
+def test_losing_every_cached_block_in_mid_fit_changes_nothing(spark, matrix, monkeypatch):
+    monkeypatch.setattr(training, "REPLAY_LIMIT", 0)
+    settings = Settings(n_trees=30)
+    with training_data(matrix, NAMES) as data:
+        (expected,) = data.fit_folds(settings, [0])
+        (disturbed,) = data.fit_folds(settings, [0], stop=lambda errors: spark.catalog.clearCache())
+    assert np.array_equal(disturbed.model.trees.value, expected.model.trees.value)
+
+
 def test_each_tree_samples_its_own_share_of_the_rows(data):
     (wave,) = Growth(Settings(learning_rate=0.01, subsample=0.6), data.bins, n_models=1).next_waves()
     assert set(wave.in_sample.mean(axis=1)) == {0.6}

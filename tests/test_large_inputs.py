@@ -31,7 +31,8 @@ def skewed(spark, rows):
 
 @pytest.fixture(autouse=True)
 def low_thresholds(monkeypatch):
-    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 20)
+    monkeypatch.setattr(ordering, "RANGE_ROWS", 20)
     monkeypatch.setattr(ordering, "PLACES_PER_RUN", 7)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
