@@ -2,8 +2,9 @@
 
 - `settings`: the parameters of a model.
 - `bins`: exact quantile thresholds per feature.
-- `training`: the Spark loop. Tasks sum statistics over their rows (`blocks`), Spark merges the
-  sums, and the totals decide the next splits and leaves (`growth`).
+- `training`: the loop over passes. In each, tasks sum statistics over their rows (`blocks`), Spark
+  merges the sums (`passes`), the totals decide splits and leaves (`choices`), and the trees advance
+  by a level (`growth`, which explains the method).
 - `model`, `trees`: the fitted model, its scoring and its storage.
 - `validation`, `tuning`: cross-validated trials that are recorded, and searches over them.
 - `exact`: small trees that try every distinct value as a threshold.

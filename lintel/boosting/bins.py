@@ -55,7 +55,7 @@ class Bins:
 
     @property
     def paired_slots(self) -> np.ndarray:
-        """The slots, in order, for which `spillover` is worked out: all, or the fullest of very many."""
+        """The slots that `spillover` covers, in order: all, or the fullest of very many."""
         return np.sort(np.argsort(-self.slot_share, kind="stable")[:MAX_PAIRED_SLOTS])
 
     def spillover(self, pair_counts: np.ndarray) -> np.ndarray:
@@ -69,7 +69,9 @@ class Bins:
         _, starts, feature_no = np.unique(features, return_index=True, return_inverse=True)
         counts = pair_counts.astype(float)
         in_rest = counts[:, [TOTAL_SLOT]] - np.add.reduceat(counts, starts, axis=1)
-        lead = counts / counts[TOTAL_SLOT] - (in_rest / in_rest[TOTAL_SLOT].clip(min=1))[:, feature_no]
+        lead = counts / counts[TOTAL_SLOT] - (in_rest / in_rest[TOTAL_SLOT].clip(min=1))[
+            :, feature_no
+        ]
         lead[features[:, None] == features] = lead[:, TOTAL_SLOT] = 0
         return lead.cumsum(axis=0).astype(np.float32)
 
@@ -124,11 +126,15 @@ class Bins:
                         below = top_slot + len(gaps)
                         side = (with_gaps, True, below - with_gaps, below + cut)
                     else:
-                        side = (not with_gaps, False, top_slot - len(bins) + cut, top_slot + with_gaps)
+                        side = (
+                            not with_gaps, False, top_slot - len(bins) + cut, top_slot + with_gaps
+                        )
                     candidates.append((feature, cut, *side))
 
         slot_feature, slot_bin, slot_size = np.array(slots).T
-        slot_of_bin = np.full((len(features), NO_CUT + 1), len(slots), np.min_scalar_type(len(slots)))
+        slot_of_bin = np.full(
+            (len(features), NO_CUT + 1), len(slots), np.min_scalar_type(len(slots))
+        )
         slot_of_bin[slot_feature[1:], slot_bin[1:]] = np.arange(1, len(slots))
         return cls(
             thresholds=[np.array([top for top, _ in bins[:-1]]) for bins in features],

@@ -2,6 +2,7 @@
 
 Labels and leaf values are whole multiples of a tiny unit. Their sums are then exact in any order,
 so the model does not depend on how rows are partitioned or on which tasks had to be repeated.
+(Beyond about a hundred million rows, a leaf's sum can be rounded in its last digits.)
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 
 from lintel.boosting.passes import Sums, narrowed
 from lintel.boosting.trees import Trees
@@ -37,7 +39,7 @@ class Block:
     """Up to `BLOCK_ROWS` training rows in columnar form.
 
     `bins` is [feature, row], `slots` lists each row's histogram slots, and `fitted` is the
-    [model, row] sum of the trees that have been folded into the block so far.
+    [model, row] sum of the trees that the block has absorbed so far.
     """
 
     key_hashes: np.ndarray
@@ -48,18 +50,26 @@ class Block:
     fitted: np.ndarray
 
     @classmethod
-    def of(cls, key_hashes, folds, labels, bins, slot_of_bin: np.ndarray) -> Block:
+    def of(
+        cls,
+        key_hashes: np.ndarray,
+        folds: np.ndarray,
+        labels: np.ndarray,
+        bins: np.ndarray,
+        slot_of_bin: np.ndarray,
+    ) -> Block:
         """A block that no tree has been fitted to yet."""
         no_slot = int(slot_of_bin.max())
         slots = np.sort(np.take_along_axis(slot_of_bin, bins, axis=1).T.copy(), axis=1)
         width = (slots < no_slot).sum(axis=1).max()
-        spare = (no_slot + np.arange(width) % _SPARE_SLOTS).astype(np.min_scalar_type(no_slot + _SPARE_SLOTS))
+        slot_type = np.min_scalar_type(no_slot + _SPARE_SLOTS)
+        spare = (no_slot + np.arange(width) % _SPARE_SLOTS).astype(slot_type)
         padded = np.where(slots[:, :width] < no_slot, slots[:, :width], spare)
         with_total = np.pad(padded, ((0, 0), (1, 0)))
         return cls(key_hashes, folds, labels, bins, with_total, np.zeros((1, 1)))
 
     @classmethod
-    def from_bytes(cls, payload) -> Block:
+    def from_bytes(cls, payload: pa.Buffer) -> Block:
         """The inverse of `to_bytes`."""
         return cls(**pickle.loads(payload))
 
@@ -141,14 +151,17 @@ def block_statistics(block: Block, request: Request) -> Sums:
     def of_model(model: int) -> Sums:
         is_training = block.folds != request.held_out_folds[model]
         residuals = block.labels - request.bases[model] - fitted[model]
-        found = [_apply_and_score(block, request.finished[n_scored:, model], residuals, is_training)]
+        unscored = request.finished[n_scored:, model]
+        found = [_apply_and_score(block, unscored, residuals, is_training)]
         steps = np.rint(residuals / UNITS_PER_STEP)
         for wave, all_strata in zip(request.waves, strata):
             # Held-out rows go to one more stratum, which no tree samples.
             stratum = np.where(is_training, all_strata, N_STRATA)
             in_sample = np.pad(wave.in_sample, ((0, 0), (0, 1)))
             draft = wave.draft[:, model]
-            routed = _Routed(draft, draft.leaves(block.bins), wave.largest[:, model], stratum, in_sample)
+            routed = _Routed(
+                draft, draft.leaves(block.bins), wave.largest[:, model], stratum, in_sample
+            )
             if wave.is_grown:
                 found += _leaf_statistics(routed, residuals)
                 for tree, leaf in enumerate(routed.leaves):
@@ -219,7 +232,9 @@ def _leaf_statistics(routed: _Routed, residuals: np.ndarray) -> Sums:
     """
     n_trees, n_leaves = routed.draft.value.shape
     numbered = (routed.leaves + np.arange(n_trees, dtype=np.uint16)[:, None] * n_leaves).T.copy()
-    whole_counts = routed.sampled(_tabulate(routed.stratum, N_STRATA + 1, numbered, n_trees * n_leaves))
+    whole_counts = routed.sampled(
+        _tabulate(routed.stratum, N_STRATA + 1, numbered, n_trees * n_leaves)
+    )
     whole_sums = routed.sampled(np.bincount(routed.stratum, residuals, N_STRATA + 1))
     shared, sums = [], np.empty((n_trees, n_leaves))
     for tree, largest in enumerate(routed.largest):
@@ -234,9 +249,13 @@ def _leaf_statistics(routed: _Routed, residuals: np.ndarray) -> Sums:
 
 
 def _tabulate(
-    group: np.ndarray, n_groups: int, members: np.ndarray, n_members: int, weights: np.ndarray | None = None
+    group: np.ndarray,
+    n_groups: int,
+    members: np.ndarray,
+    n_members: int,
+    weights: np.ndarray | None = None,
 ) -> np.ndarray:
-    """[group, member] counts or sums of weights, where a row has one group and lists several members."""
+    """[group, member] counts or sums of weights; a row has one group and several members."""
     n_cells = n_groups * n_members
     cells = members + (group.astype(np.min_scalar_type(n_cells)) * n_members)[:, None]
     repeated = None if weights is None else weights.repeat(members.shape[1])

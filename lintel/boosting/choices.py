@@ -32,12 +32,19 @@ class Chooser:
     """
 
     def __init__(
-        self, settings: Settings, bins: Bins, spillover: Broadcast, may_split: np.ndarray, unit: float
+        self,
+        settings: Settings,
+        bins: Bins,
+        spillover: Broadcast,
+        may_split: np.ndarray,
+        unit: float,
     ) -> None:
-        self._rate, self._min_leaf, self._min_gain = settings.learning_rate, settings.min_leaf, settings.min_gain
+        self._rate = settings.learning_rate
+        self._min_leaf, self._min_gain = settings.min_leaf, settings.min_gain
         self._penalties, self._unit = (settings.l1, settings.l2), unit
         self._step_penalties = settings.l1 / unit / UNITS_PER_STEP, settings.l2
-        self._after, self._last = bins.candidates.after_slot.copy(), bins.candidates.last_slot.copy()
+        self._after = bins.candidates.after_slot.copy()
+        self._last = bins.candidates.last_slot.copy()
         self._range_is_left = bins.candidates.range_is_left.copy()
         self._is_allowed = may_split[:, None, bins.candidates.feature].copy()
         self._feature_starts = np.unique(bins.slot_feature, return_index=True)[1]
@@ -45,18 +52,24 @@ class Chooser:
         share = self._in_range(bins.slot_share)
         self._variance = share * (1 - share)
         self._spillover, self._paired = spillover, bins.paired_slots
-        self._paired_range = np.searchsorted(self._paired, [self._after, self._last], side="right") - 1
+        self._paired_range = np.searchsorted(
+            self._paired, [self._after, self._last], side="right"
+        ) - 1
 
     def choose(self, waves: Sequence[Wave], totals: Sums) -> list[Choice]:
         """The choice for each wave, oldest first, from its two arrays of totals."""
         # How far this pass's splits so far lift the rows in each slot, on average.
         claimed = np.zeros((len(self._is_allowed), 1, self._feature_sizes.sum()))
         return [
-            self._leaves(counts, sums) if wave.is_grown else self._splits(wave, counts, sums, claimed)
+            self._leaves(counts, sums) if wave.is_grown else self._splits(
+                wave, counts, sums, claimed
+            )
             for wave, counts, sums in zip(waves, totals[::2], totals[1::2], strict=True)
         ]
 
-    def _splits(self, wave: Wave, all_counts: np.ndarray, all_sums: np.ndarray, claimed: np.ndarray) -> Choice:
+    def _splits(
+        self, wave: Wave, all_counts: np.ndarray, all_sums: np.ndarray, claimed: np.ndarray
+    ) -> Choice:
         """Split the nodes tree by tree, each tree on what the splits before it have not claimed."""
         found = []
         for counts, sums in _histograms_by_tree(wave, all_counts, all_sums):
@@ -70,7 +83,9 @@ class Chooser:
         changes = left_lead[..., None] * sizes[..., ::-1] * [1, -1]
         return chosen, *(sides.reshape(*size.shape[:2], -1) for sides in (sizes, changes))
 
-    def _best(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _best(
+        self, counts: np.ndarray, sums: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per node: the best candidate, the rows in its range, and their lead over the others."""
         n_in, sum_in = self._in_range(counts), self._in_range(sums)
         n_out, sum_out = counts[..., TOTAL_SLOT, None] - n_in, sums[..., TOTAL_SLOT, None] - sum_in
@@ -81,7 +96,9 @@ class Chooser:
         score *= (np.minimum(n_in, n_out, out=n_out) >= self._min_leaf) & self._is_allowed
         best = score.argmax(axis=-1)
         at_best = best + np.arange(0, score.size, score.shape[-1]).reshape(best.shape)
-        return best, n_in.take(at_best), self._rate * (weight_in.take(at_best) - weight_out.take(at_best))
+        return best, n_in.take(at_best), self._rate * (
+            weight_in.take(at_best) - weight_out.take(at_best)
+        )
 
     def _in_range(self, histograms: np.ndarray) -> np.ndarray:
         through = histograms.cumsum(axis=-1)
@@ -90,9 +107,14 @@ class Chooser:
         return in_range
 
     def _claim(
-        self, chosen: np.ndarray, inside: np.ndarray, lead: np.ndarray, size: np.ndarray, claimed: np.ndarray
+        self,
+        chosen: np.ndarray,
+        inside: np.ndarray,
+        lead: np.ndarray,
+        size: np.ndarray,
+        claimed: np.ndarray,
     ) -> None:
-        """Add a tree's new splits to the claims, each weighted by its node's share of the contrast."""
+        """Add a tree's new splits to the claims, weighted by their nodes' share of the contrast."""
         variation = inside * (size - inside) / np.maximum(size, 1)
         whole_variation = size.sum(axis=-1, keepdims=True) * self._variance[chosen]
         lifts = lead * variation / np.maximum(np.maximum(whole_variation, variation), 0.5)
@@ -139,11 +161,15 @@ class Chooser:
             gain, span = (split_scores - scores) / 2, 2 * span
             has_split = split_below | (gain > self._min_gain)
             gains.insert(0, gain * has_split)
-            weights = np.where(has_split.repeat(span, axis=-1), weights, merged.repeat(span, axis=-1))
+            weights = np.where(
+                has_split.repeat(span, axis=-1), weights, merged.repeat(span, axis=-1)
+            )
         return weights, np.concatenate(gains, axis=-1)
 
 
-def _weight_and_score(size: np.ndarray, total: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
+def _weight_and_score(
+    size: np.ndarray, total: np.ndarray, l1: float, l2: float
+) -> tuple[np.ndarray, np.ndarray]:
     shrunk = total - np.clip(total, -l1, l1) if l1 else total
     weight = size + l2 if l2 else np.maximum(size, 1)
     np.divide(shrunk, weight, out=weight)
@@ -153,7 +179,7 @@ def _weight_and_score(size: np.ndarray, total: np.ndarray, l1: float, l2: float)
 def _histograms_by_tree(
     wave: Wave, all_counts: np.ndarray, all_sums: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each tree's [model, node, slot] counts and sums; the largest node is the sample less the others.
+    """Each tree's [model, node, slot] counts and sums, the largest node's by subtraction.
 
     The whole sample's sums date from before the wave, so the mean of the wave's earlier drafts in
     each slot is taken off them first.
@@ -166,5 +192,7 @@ def _histograms_by_tree(
             whole_counts = counts[models, largest]
             counts[models, largest] = (signs[tree] @ counts)[:, 0]
             sums[models, largest] = (signs[tree] @ sums)[:, 0] - drafted * whole_counts
-            drafted += (wave.draft.value[tree, :, None] @ counts)[:, 0] / np.maximum(whole_counts, 1)
+            drafted += (wave.draft.value[tree, :, None] @ counts)[:, 0] / np.maximum(
+                whole_counts, 1
+            )
         yield counts, sums

@@ -29,7 +29,9 @@ TIE = 1e-9
 def best_split_per_feature(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """For each feature with two distinct values, the candidate that explains most of the label."""
     mean = rows.agg(F.avg(label)).first()[0]
-    residuals = rows.selectExpr("*", "1 AS node_no", f"{quoted(label)} - {literal(mean)} AS residual")
+    residuals = rows.selectExpr(
+        "*", "1 AS node_no", f"{quoted(label)} - {literal(mean)} AS residual"
+    )
     return _best(_candidates(residuals, features), per="feature").select(
         "feature", "threshold", "missing_left", "n_left", "n_right", "gain"
     )
@@ -79,7 +81,9 @@ def boosted_stumps(
     """Boost one-split trees from the mean label; one row per stump, with the error it leaves."""
     stumps = []
     with cached(_training_rows(rows, features, label)) as training:
-        n_rows, mean, variance = training.selectExpr("count(*)", "avg(_label)", "var_pop(_label)").first()
+        n_rows, mean, variance = training.selectExpr(
+            "count(*)", "avg(_label)", "var_pop(_label)"
+        ).first()
         residual = f"_label - {literal(mean)}"
         for number in range(1, n_stumps + 1):
             residuals = training.selectExpr("*", "1 AS node_no", f"{residual} AS residual")
@@ -93,7 +97,9 @@ def boosted_stumps(
                 values.append(value)
             residual += f" - IF({_goes_left(split)}, {literal(values[0])}, {literal(values[1])})"
             rmse = math.sqrt(max(variance, 0.0))
-            stumps.append((number, split.feature, split.threshold, split.missing_left, *values, rmse))
+            stumps.append(
+                (number, split.feature, split.threshold, split.missing_left, *values, rmse)
+            )
     return small_table(
         rows.sparkSession,
         stumps,
@@ -107,7 +113,8 @@ def _training_rows(rows: DataFrame, features: Sequence[str], label: str) -> Data
 
 
 def _goes_left(split: Row) -> str:
-    return f"coalesce({present(quoted(split.feature))} <= {literal(split.threshold)}, {split.missing_left})"
+    value = present(quoted(split.feature))
+    return f"coalesce({value} <= {literal(split.threshold)}, {split.missing_left})"
 
 
 def _candidates(
@@ -118,7 +125,9 @@ def _candidates(
         melt_numbers(residuals, features, keep=["node_no", "residual"])
         .groupBy("node_no", "col_name", "value")
         .agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS sum"))
-        .selectExpr("*", "IF(value IS NULL, n, 0) AS n_missing", "IF(value IS NULL, sum, 0) AS sum_missing")
+        .selectExpr(
+            "*", "IF(value IS NULL, n, 0) AS n_missing", "IF(value IS NULL, sum, 0) AS sum_missing"
+        )
     )
     # Null sorts first, so the running totals count the missing values on the left.
     amounts = ["n", "sum", "n_missing", "sum_missing"]
@@ -160,7 +169,8 @@ def _best(candidates: DataFrame, per: str) -> DataFrame:
         .groupBy("node_no", "feature", "gain")
         .agg(F.expr(f"min({choice}) AS choice"))
     )
-    return near_best(nominees, per).groupBy(per).agg(F.expr("min(choice) AS choice")).select("choice.*")
+    winners = near_best(nominees, per).groupBy(per).agg(F.expr("min(choice) AS choice"))
+    return winners.select("choice.*")
 
 
 def _nodes(splits: Mapping[int, Row], n_rows: int) -> list[tuple]:
@@ -172,7 +182,8 @@ def _nodes(splits: Mapping[int, Row], n_rows: int) -> list[tuple]:
     def describe(node_no: int) -> tuple:
         n, total = totals[node_no]
         split = splits.get(node_no)
-        rule = (split.feature, split.threshold, split.missing_left, split.gain) if split else (None,) * 4
+        fields = ("feature", "threshold", "missing_left", "gain")
+        rule = [split[field] if split else None for field in fields]
         return (node_no, split is None, n, total / (n + L2), *rule)
 
     return [describe(node_no) for node_no in sorted(totals)]

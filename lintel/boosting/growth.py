@@ -40,7 +40,8 @@ MAX_WAVE_CELLS = 2**22
 class Growth:
     """The trees of several models with the same settings, which grow in step.
 
-    `trees` holds the finished [tree, model] trees, valued in units, and `gains` their splits' gains.
+    `trees` holds the finished [tree, model] trees, valued in units, and `gains` their splits'
+    gains.
     """
 
     def __init__(self, settings: Settings, bins: Bins, n_models: int) -> None:
@@ -58,7 +59,9 @@ class Growth:
             turns = random.random((size, N_STRATA)).argsort(axis=1)
             in_sample = turns < round(self._settings.subsample * N_STRATA)
             shape = size, self._n_models
-            self._waves.append(Wave(seed, in_sample, Trees.unsplit(shape), np.zeros(shape, np.uint8)))
+            self._waves.append(
+                Wave(seed, in_sample, Trees.unsplit(shape), np.zeros(shape, np.uint8))
+            )
             self._n_started += size
         return list(self._waves)
 
@@ -79,7 +82,9 @@ class Growth:
         room = min(most, MAX_WAVE_TREES, most_leaves >> self._settings.max_depth)
         return max(1, min(room, max(fewest, self._n_started // WAVE_GROWTH)))
 
-    def _deepen(self, wave: Wave, chosen: np.ndarray, sizes: np.ndarray, changes: np.ndarray) -> Wave:
+    def _deepen(
+        self, wave: Wave, chosen: np.ndarray, sizes: np.ndarray, changes: np.ndarray
+    ) -> Wave:
         splits = self._bins.candidates[chosen]
         draft = Trees(
             *(
@@ -89,7 +94,9 @@ class Growth:
             value=wave.draft.value.repeat(2, axis=-1) + np.rint(changes),
         )
         largest = sizes.argmax(axis=-1).astype(np.uint8)
-        return replace(wave, draft=draft, largest=largest, is_grown=draft.depth == self._settings.max_depth)
+        return replace(
+            wave, draft=draft, largest=largest, is_grown=draft.depth == self._settings.max_depth
+        )
 
     def _finish(self, draft: Trees, values: np.ndarray, gains: np.ndarray) -> None:
         is_split = gains != 0

@@ -49,7 +49,9 @@ class Model:
             feature_names=state["feature_names"],
             thresholds=[np.array(edges) for edges in state["thresholds"]],
             base=state["base"],
-            trees=Trees(**{name: np.array(state["trees"][name], kind) for name, kind in _TREE_TYPES.items()}),
+            trees=Trees(
+                **{name: np.array(state["trees"][name], kind) for name, kind in _TREE_TYPES.items()}
+            ),
             gains=np.array(state["gains"]),
         )
 
@@ -68,7 +70,9 @@ class Model:
     def first(self, n_trees: int) -> Model:
         """The model as it was after that many trees."""
         settings = replace(self.settings, n_trees=min(n_trees, len(self.trees)))
-        return replace(self, settings=settings, trees=self.trees[:n_trees], gains=self.gains[:n_trees])
+        return replace(
+            self, settings=settings, trees=self.trees[:n_trees], gains=self.gains[:n_trees]
+        )
 
     def predict(self, matrix: DataFrame, feature_names: Sequence[str]) -> DataFrame:
         """Add a `prediction`, never missing, for each row's `features`. Works on streams too.
@@ -84,14 +88,20 @@ class Model:
         return matrix.withColumn("prediction", boosted_trees("features"))
 
     def scorer(self, feature_names: Sequence[str]) -> Callable[[pa.ListArray], np.ndarray]:
-        """The function with which a task predicts a batch of rows; it holds only what that needs."""
+        """The function with which a task predicts a batch of rows, holding only what it needs."""
         if list(feature_names) != self.feature_names:
             differing = sorted(set(feature_names) ^ set(self.feature_names))
-            raise ValueError(f"the model's features differ from the matrix's: {differing or 'in order'}")
+            raise ValueError(
+                f"the model's features differ from the matrix's: {differing or 'in order'}"
+            )
         used, positions = np.unique(self.trees.feature, return_inverse=True)
-        trees, thresholds = replace(self.trees, feature=positions), [self.thresholds[f] for f in used]
+        trees, thresholds = replace(self.trees, feature=positions), [
+            self.thresholds[f] for f in used
+        ]
         base, width = self.base, len(feature_names)
-        return lambda features: base + trees.total(to_bins(feature_columns(features, width)[used], thresholds))
+        return lambda features: base + trees.total(
+            to_bins(feature_columns(features, width)[used], thresholds)
+        )
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's mean gain per split, scaled to add up to 1; best first, ties by name."""
@@ -123,5 +133,9 @@ class Model:
             return [(tree_no + 1, node_no, None, None, None, None, tree.value[leftmost_leaf])]
         feature = tree.feature[inner]
         rule = self.feature_names[feature], self.thresholds[feature][tree.cut[inner] - 1]
-        split = (tree_no + 1, node_no, *rule, tree.missing_left[inner], self.gains[tree_no, inner], None)
-        return [split, *self._subtree(tree_no, 2 * node_no), *self._subtree(tree_no, 2 * node_no + 1)]
+        split = (
+            tree_no + 1, node_no, *rule, tree.missing_left[inner], self.gains[tree_no, inner], None
+        )
+        return [
+            split, *self._subtree(tree_no, 2 * node_no), *self._subtree(tree_no, 2 * node_no + 1)
+        ]

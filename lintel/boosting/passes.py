@@ -120,4 +120,6 @@ def _pack(content: Any) -> bytes:
 
 
 def _unpack(payload: pa.Buffer) -> Any:
-    return pickle.loads(pa.Codec("zstd").decompress(payload[8:], int.from_bytes(payload[:8], "little")))
+    return pickle.loads(
+        pa.Codec("zstd").decompress(payload[8:], int.from_bytes(payload[:8], "little"))
+    )

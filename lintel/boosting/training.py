@@ -35,12 +35,15 @@ MAX_BINS = 32
 RESOLUTION = 2.0**-26
 
 # A partition holds at most the second number of rows, and is not split below the first.
-PARTITION_ROWS = (4_000, 250_000)
+PARTITION_ROWS = (4_000, 1_000_000)
 
-# Finished trees are replayed in every pass until that takes a task this many tree-rows; they are
-# then folded into the cached blocks, and every few such times the lineage is cut.
-REPLAY_LIMIT = 8_000_000
-FOLDINGS_PER_CHECKPOINT = 12
+# Finished trees are replayed in every pass until that costs more than absorbing them into the
+# cached blocks, which is about as much as replaying this many trees per row plus this many per
+# task.
+ABSORBING_COST = (400, 10_000_000)
+
+# Each absorption lengthens the lineage of the blocks; after this many it is cut.
+ABSORPTIONS_PER_CHECKPOINT = 12
 
 _NO_FOLD = -1
 
@@ -97,28 +100,28 @@ class TrainingData:
         `stop` sees the mean held-out RMSE after each tree so far, and can end the fit early.
         """
         n_held_out = np.array([self.fold_sizes.get(fold, 0) for fold in held_out])
-        sizes = np.stack([self.n_rows - n_held_out, n_held_out], axis=-1)
-        if not sizes[:, 0].all():
-            raise ValueError("holding out a fold leaves no labelled rows to train on")
-        sums = [math.fsum(s for f, s in self.fold_sums.items() if f != fold) for fold in held_out]
-        bases = np.rint(np.array(sums) / sizes[:, 0] / self.unit)
-        may_split = [features is None or name in features for name in self.feature_names]
-        chooser = Chooser(settings, self.bins, self.spillover, np.tile(may_split, (len(held_out), 1)), self.unit)
+        sizes = np.stack([self.n_rows - n_held_out, n_held_out.clip(min=1)], axis=-1)
+        bases = np.array([self._mean_label_without(fold) for fold in held_out])
+        may_split = np.tile(self.is_among(features), (len(held_out), 1))
+        chooser = Chooser(settings, self.bins, self.spillover, may_split, self.unit)
         growth = Growth(settings, self.bins, len(held_out))
 
+        # [model, tree, (training rows, held-out rows)]
         rmse = np.empty((len(held_out), 0, 2))
         with closing(_Passes(self)) as passes:
-            while rmse.shape[1] < settings.n_trees and not (stop and stop(rmse[..., 1].mean(axis=0))):
+            while (n_scored := rmse.shape[1]) < settings.n_trees:
+                if stop and stop(rmse[..., 1].mean(axis=0)):
+                    break
                 request = Request(
                     bases=bases,
                     held_out_folds=np.array(held_out),
-                    finished=passes.still_to_replay(growth.trees, n_scored=rmse.shape[1]),
-                    n_unscored=len(growth.trees) - rmse.shape[1],
+                    finished=passes.still_to_replay(growth.trees, n_scored),
+                    n_unscored=len(growth.trees) - n_scored,
                     waves=growth.next_waves(),
                     n_slots=self.bins.n_slots,
                 )
-                errors, choices = passes.run(request, chooser)
-                new_rmse = self.unit * np.sqrt(errors / sizes[:, None].clip(min=1))
+                squared_errors, choices = passes.run(request, chooser)
+                new_rmse = self.unit * np.sqrt(squared_errors / sizes[:, None])
                 rmse = np.concatenate([rmse, new_rmse], axis=1)
                 growth.advance(choices)
 
@@ -127,10 +130,25 @@ class TrainingData:
             scaled = replace(trees, value=trees.value * self.unit)
             base, gains = float(bases[index] * self.unit), growth.gains[:, index]
             whole = Model(settings, self.feature_names, self.bins.thresholds, base, scaled, gains)
-            return whole.first(rmse.shape[1])
+            return whole.first(n_scored)
 
         return [Fit(model(index), *curves.T.tolist()) for index, curves in enumerate(rmse)]
 
+    def is_among(self, features: Collection[str] | None) -> list[bool]:
+        """For each slot, whether it is one of the named features; None names them all."""
+        named = set(self.feature_names if features is None else features)
+        if unknown := named.difference(self.feature_names):
+            raise ValueError(f"the training data lacks the feature(s) {', '.join(sorted(unknown))}")
+        return [name in named for name in self.feature_names]
+
+    def _mean_label_without(self, held_out: int) -> int:
+        """The mean label of the other folds, in units."""
+        folds = [fold for fold in self.fold_sizes if fold != held_out]
+        if not folds:
+            raise ValueError(f"holding out fold {held_out} leaves no labelled rows to train on")
+        n_rows = sum(self.fold_sizes[fold] for fold in folds)
+        return round(math.fsum(self.fold_sums[fold] for fold in folds) / n_rows / self.unit)
+
 
 @contextmanager
 def training_data(
@@ -158,8 +176,7 @@ def training_data(
         whole = folds.pop(None, None)
         if not folds or not feature_names:
             raise ValueError("training needs at least one labelled row and one feature")
-        fewest, most = PARTITION_ROWS
-        n_partitions = max(2, min(context.defaultParallelism, whole.n // fewest), math.ceil(whole.n / most))
+        n_partitions = _partition_count(whole.n, context.defaultParallelism)
         unit = RESOLUTION * 2.0 ** math.frexp(whole.spread)[1]
         bins = Bins.learn(rows, len(feature_names), whole.n, max_bins)
         blocks = checkpoint(_as_blocks(rows.repartition(n_partitions, "key_hash"), bins, unit))
@@ -185,23 +202,25 @@ class _Passes:
 
     def __init__(self, data: TrainingData) -> None:
         self._data, self._blocks = data, data.blocks
-        self._n_folded = self._n_foldings = 0
+        self._n_absorbed = self._n_absorptions = 0
+        per_row, per_task = ABSORBING_COST
+        self._most_replayed = per_row + per_task * data.n_partitions / data.n_rows
 
     def still_to_replay(self, trees: Trees, n_scored: int) -> Trees:
-        """The finished trees that the blocks lack, after folding in the scored ones if that pays."""
-        scored = trees[self._n_folded : n_scored]
-        if scored.value[..., 0].size * self._data.n_rows > REPLAY_LIMIT * self._data.n_partitions:
-            self._n_folded, self._n_foldings = n_scored, self._n_foldings + 1
-            folded = _with_trees(self._blocks, scored)
-            if self._n_foldings % FOLDINGS_PER_CHECKPOINT == 0:
-                folded = checkpoint(folded)
-            folded.persist().count()
+        """The finished trees that the blocks lack, after absorbing the scored ones if it pays."""
+        scored = trees[self._n_absorbed : n_scored]
+        if scored.value[..., 0].size > self._most_replayed:
+            self._n_absorbed, self._n_absorptions = n_scored, self._n_absorptions + 1
+            blocks = _with_trees(self._blocks, scored)
+            if self._n_absorptions % ABSORPTIONS_PER_CHECKPOINT == 0:
+                blocks = checkpoint(blocks)
+            blocks.persist().count()
             self.close()
-            self._blocks = folded
-        return trees[self._n_folded :]
+            self._blocks = blocks
+        return trees[self._n_absorbed :]
 
     def run(self, request: Request, chooser: Chooser) -> tuple[np.ndarray, list[Choice]]:
-        """One pass over all rows: the squared errors of the unscored trees, and each wave's choice."""
+        """One pass over all rows: the unscored trees' squared errors, and each wave's choice."""
         return aggregate(
             self._blocks,
             self._data.n_partitions,
@@ -216,6 +235,11 @@ class _Passes:
             self._blocks.unpersist()
 
 
+def _partition_count(n_rows: int, cores: int) -> int:
+    fewest_rows, most_rows = PARTITION_ROWS
+    return max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / most_rows))
+
+
 def _as_blocks(rows: DataFrame, bins: Bins, unit: float) -> DataFrame:
     thresholds, slot_of_bin = bins.thresholds, bins.slot_of_bin
 
@@ -223,7 +247,8 @@ def _as_blocks(rows: DataFrame, bins: Bins, unit: float) -> DataFrame:
         key_hashes, folds, labels, features = (column.combine_chunks() for column in table.columns)
         binned = to_bins(feature_columns(features, len(thresholds)), thresholds)
         units = np.rint(labels.to_numpy() / unit)
-        return as_batch(Block.of(key_hashes.to_numpy(), folds.to_numpy(), units, binned, slot_of_bin).to_bytes())
+        block = Block.of(key_hashes.to_numpy(), folds.to_numpy(), units, binned, slot_of_bin)
+        return as_batch(block.to_bytes())
 
     def encode_partition(batches: Batches) -> Batches:
         waiting: list[pa.RecordBatch] = []

@@ -53,7 +53,9 @@ class Trees:
         """Trees that give zero for every row."""
         inner = (*shape, 2**depth - 1)
         cut = np.full(inner, NO_CUT, np.uint8)
-        return cls(np.zeros(inner, np.int32), cut, np.ones(inner, bool), np.zeros((*shape, 2**depth)))
+        return cls(
+            np.zeros(inner, np.int32), cut, np.ones(inner, bool), np.zeros((*shape, 2**depth))
+        )
 
     def __len__(self) -> int:
         return len(self.value)

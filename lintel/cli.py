@@ -70,7 +70,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=known, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input tables")
-    parser.add_argument("--out", metavar="OUT_DIR", help="the folder for the job's outputs and result")
+    parser.add_argument(
+        "--out", metavar="OUT_DIR", help="the folder for the job's outputs and result"
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
 

@@ -21,7 +21,7 @@ def unless_missing(text: str, tokens: Sequence[str] = MISSING_TOKENS) -> str:
 
 
 def parsed(text: str, column_type: str) -> str:
-    """The text as a value of the type; null unless it is a finite number within the type's range."""
+    """The text as a value of the type. A number must be finite and in range, or it is null."""
     if column_type in ("tinyint", "smallint", "int", "bigint"):
         return f"IF({text} RLIKE {_INTEGER}, try_cast({text} AS {column_type}), NULL)"
     value = f"try_cast({text} AS {column_type})"

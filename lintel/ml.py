@@ -37,7 +37,7 @@ class FeaturePreparer(Estimator):
 
 
 class BoostedTreeRegressor(Estimator):
-    """Fits boosted trees to `label` from `features`. Each field of `Settings` is a tunable param."""
+    """Fits boosted trees to `label` from `features`. Each field of `Settings` is a param."""
 
     def __init__(self, key: str = "id", **settings: float) -> None:
         super().__init__()
@@ -47,7 +47,9 @@ class BoostedTreeRegressor(Estimator):
         self._set(**asdict(Settings(**settings)))
 
     def _fit(self, dataset: DataFrame) -> BoostedTreeModel:
-        settings = Settings(**{field.name: self.getOrDefault(field.name) for field in fields(Settings)})
+        settings = Settings(
+            **{field.name: self.getOrDefault(field.name) for field in fields(Settings)}
+        )
         with training_data(dataset, _feature_names(dataset), self.key) as data:
             return BoostedTreeModel(data.fit(settings))
 

@@ -50,7 +50,9 @@ def unseen_levels(known: DataFrame, new: DataFrame, columns: Sequence[str], key:
         holders.unionByName(seen, allowMissingColumns=True)
         .where("value IS NOT NULL")
         .groupBy("col_name", "value")
-        .agg(F.count(key).alias("n_rows"), F.min(key).alias("first_key"), F.count("*").alias("n_all"))
+        .agg(
+            F.count(key).alias("n_rows"), F.min(key).alias("first_key"), F.count("*").alias("n_all")
+        )
         .where("n_rows = n_all")
         .drop("n_all")
     )
@@ -85,8 +87,10 @@ def target_totals(rows: DataFrame, keys: Sequence[str], target: str) -> DataFram
 
 
 def rank_by_mean(totals: DataFrame, level: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add to `target_totals` the `mean_target` and its ascending `rank`, ties to the smaller level."""
-    ranked = rank_within(totals.selectExpr("*", _MEAN_TARGET), within, ["mean_target", level], "rank")
+    """Add to `target_totals` the `mean_target` and its rising `rank`, ties to the smaller level."""
+    ranked = rank_within(
+        totals.selectExpr("*", _MEAN_TARGET), within, ["mean_target", level], "rank"
+    )
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

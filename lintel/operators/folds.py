@@ -45,7 +45,9 @@ def with_balanced_fold(
 
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(shuffle, key))
     fold = ((F.col("_before") + place - 1) % n_folds).cast("int").alias(FOLD)
-    return bucketed.join(F.broadcast(offsets), "_bucket").select("*", fold).drop("_bucket", "_before")
+    return bucketed.join(F.broadcast(offsets), "_bucket").select("*", fold).drop(
+        "_bucket", "_before"
+    )
 
 
 def from_other_folds(

@@ -13,7 +13,8 @@ from lintel.storage import checkpoint
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 32 * 2**20
 
-# Once this many of the most frequent keys are set aside, no other key holds a thousandth of the rows.
+# Once this many of the most frequent keys are set aside, no other key holds a thousandth of the
+# rows.
 HOT_KEYS = 1000
 
 
@@ -32,7 +33,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     # As a struct, a null key equals itself and can be recognised as frequent.
     key = F.struct(*keys)
     frequencies = rows.groupBy(key.alias("_hot_key")).count()
-    hot = F.broadcast(checkpoint(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS).drop("count")))
+    hot = F.broadcast(
+        checkpoint(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS).drop("count"))
+    )
     is_hot = key == F.col("_hot_key")
     hot_entries = F.broadcast(table.join(hot, is_hot, "left_semi"))
     frequent = rows.join(hot, is_hot, "left_semi").join(hot_entries, list(keys), "left")

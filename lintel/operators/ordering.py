@@ -132,7 +132,9 @@ def sorted_places(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         "value",
         "n_through",
         "n_total",
-        F.expr(f"explode(sequence(n_through - n + 1, n_through, {PLACES_PER_RUN}L)) AS first_place"),
+        F.expr(
+            f"explode(sequence(n_through - n + 1, n_through, {PLACES_PER_RUN}L)) AS first_place"
+        ),
     )
     n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_place = f"least(n_through, first_place + {PLACES_PER_RUN - 1})"

@@ -95,7 +95,9 @@ def out_of_fold_power(
         (*key, groups[key].n_values if key in groups else 0, best.get(key))
         for key in product(range(n_folds), columns)
     ]
-    return small_table(spark, estimates, "fold INT, col_name STRING, n_values BIGINT, best_lambda DOUBLE")
+    return small_table(
+        spark, estimates, "fold INT, col_name STRING, n_values BIGINT, best_lambda DOUBLE"
+    )
 
 
 def _possible_excess(curve: np.ndarray, peak: int) -> float:

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from lintel.functions.sql import Value, array_of, literal, looked_up, quoted
 from lintel.functions.transforms import box_cox, present
-from lintel.operators.columns import assign, count_values, melt_features, melt_texts, require_columns
+from lintel.operators.columns import (
+    assign,
+    count_values,
+    melt_features,
+    melt_texts,
+    require_columns,
+)
 from lintel.operators.encode import apply_codes, dummy_levels
 from lintel.operators.impute import fill_constants, group_medians, learn_modes
 from lintel.operators.profile import missing_counts, most_frequent, skewed_columns
@@ -55,7 +61,9 @@ class Preparation:
         """Learn from exactly the rows given; pass training rows alone to keep the others unseen."""
         _require_inputs(rows, recipe)
         (modes, levels), medians = concurrently(
-            rows.sparkSession, lambda learn: learn(rows, recipe), [_learn_categories, _learn_medians]
+            rows.sparkSession, lambda learn: learn(rows, recipe), [
+                _learn_categories, _learn_medians
+            ]
         )
         learned = cls(recipe, modes, medians, levels, recipe.quantities)
         if recipe.skew_threshold is None:
@@ -76,7 +84,9 @@ class Preparation:
         rules = [ColumnRule(**rule) for rule in recipe.pop("rules")]
         loaded = cls(Recipe(rules, **recipe), **state)
         if loaded.feature_names != saved_order:
-            raise ValueError(f"{folder.child(STATE_FILE)} lists features that its levels do not give")
+            raise ValueError(
+                f"{folder.child(STATE_FILE)} lists features that its levels do not give"
+            )
         return loaded
 
     def save(self, folder: Folder) -> None:
@@ -100,17 +110,20 @@ class Preparation:
         return [feature.name for feature in self.features]
 
     def filled(self, rows: DataFrame) -> DataFrame:
-        """The rows with their gaps filled and the sums added; a missing term makes a sum missing."""
+        """The rows with gaps filled and sums added; a missing term makes a sum missing."""
         _require_inputs(rows, self.recipe)
         by_group = {
-            name: f"coalesce({present(quoted(name))}, {looked_up(quoted(self.recipe.median_group), medians)})"
+            name: f"coalesce({present(quoted(name))}, "
+            f"{looked_up(quoted(self.recipe.median_group), medians)})"
             for name, medians in self.medians.items()
         }
         sums = {
             name: " + ".join(present(quoted(term)) for term in terms)
             for name, terms in self.recipe.sums.items()
         }
-        return assign(fill_constants(assign(rows, by_group), self.recipe.constants | self.modes), sums)
+        return assign(
+            fill_constants(assign(rows, by_group), self.recipe.constants | self.modes), sums
+        )
 
     def coded(self, rows: DataFrame) -> DataFrame:
         """The `filled` rows with codes in place of the coded columns' levels."""
@@ -134,12 +147,18 @@ class Preparation:
         """`n_missing` per column at the stages 'filled' and 'coded', both from one scan."""
         names = [*self.recipe.inputs, *self.recipe.sums]
         codes = self.recipe.level_codes
-        with_codes = assign(self.filled(rows), {f"coded {name}": looked_up(quoted(name), codes[name]) for name in codes})
+        with_codes = assign(
+            self.filled(rows),
+            {f"coded {name}": looked_up(quoted(name), codes[name]) for name in codes},
+        )
         counts = missing_counts(with_codes, [*names, *(f"coded {name}" for name in codes)])
         report = [("filled", name, name) for name in names]
         report += [("coded", name, f"coded {name}" if name in codes else name) for name in names]
-        lines = small_table(rows.sparkSession, report, "stage_name STRING, col_name STRING, counted STRING")
-        return lines.join(counts.selectExpr("col_name AS counted", "n_missing"), "counted").drop("counted")
+        lines = small_table(
+            rows.sparkSession, report, "stage_name STRING, col_name STRING, counted STRING"
+        )
+        gaps = counts.selectExpr("col_name AS counted", "n_missing")
+        return lines.join(gaps, "counted").drop("counted")
 
     def feature_index(self, rows: DataFrame) -> DataFrame:
         """Every slot with its source, and how many of the rows leave it non-zero or missing."""
@@ -164,7 +183,9 @@ def _require_inputs(rows: DataFrame, recipe: Recipe) -> None:
     require_columns(rows, needed, "the table to prepare")
 
 
-def _learn_categories(rows: DataFrame, recipe: Recipe) -> tuple[dict[str, Value], dict[str, list[str]]]:
+def _learn_categories(
+    rows: DataFrame, recipe: Recipe
+) -> tuple[dict[str, Value], dict[str, list[str]]]:
     """The modes and dummy levels, sharing one count of the category columns."""
     dummies, by_mode = recipe.treated("dummy"), recipe.filled_by("mode")
     text_modes = [name for name in by_mode if recipe.types[name] == "string"]
@@ -176,7 +197,9 @@ def _learn_categories(rows: DataFrame, recipe: Recipe) -> tuple[dict[str, Value]
     counts: dict[str, dict[str, int]] = defaultdict(dict)
     for top in collect_at_most(tops, MAX_LEVELS, "levels in the dummy columns"):
         counts[top.col_name][top.value] = top.n_top
-    modes = {name: max(sorted(counts[name]), key=counts[name].get) for name in text_modes if counts[name]}
+    modes = {
+        name: max(sorted(counts[name]), key=counts[name].get) for name in text_modes if counts[name]
+    }
     numeric_modes = learn_modes(rows, [name for name in by_mode if name not in text_modes])
     return modes | numeric_modes, {name: dummy_levels(counts[name]) for name in dummies}
 

@@ -69,7 +69,9 @@ def approx_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame
             f"'approx_distinct', hll_sketch_estimate({sketch}))"
         )
 
-    return rows.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures").selectExpr("inline_outer(figures)")
+    return rows.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures").selectExpr(
+        "inline_outer(figures)"
+    )
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -93,7 +95,9 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def skewness(rows: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
     """`n_values` and `skew`, and whether the column `is_skewed` beyond the threshold either way."""
     is_skewed = F.coalesce(F.abs("skew") > threshold, F.lit(False))
-    return moments(rows, columns).select("col_name", "n_values", "skew", is_skewed.alias("is_skewed"))
+    return moments(rows, columns).select(
+        "col_name", "n_values", "skew", is_skewed.alias("is_skewed")
+    )
 
 
 def skewed_columns(rows: DataFrame, columns: Sequence[str], threshold: float) -> list[str]:
@@ -124,7 +128,7 @@ def most_frequent(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def dominant_values(rows: DataFrame) -> DataFrame:
-    """Each column's mode, as `top_text` or `top_number`, and its `top_share` of the present values."""
+    """Each column's mode, as `top_text` or `top_number`, and its `top_share` of the values."""
 
     def tops(long: DataFrame, name: str) -> DataFrame:
         return most_frequent(count_values(long), ["col_name"]).withColumnRenamed("value", name)

@@ -28,8 +28,12 @@ class ColumnRule:
         choices = ((self.type, COLUMN_TYPES), (self.fill, FILL_RULES), (self.treatment, TREATMENTS))
         for given, allowed in choices:
             if given not in allowed:
-                raise ValueError(f"column {self.name}: {given!r} is not one of {', '.join(allowed)}")
-        if self.fill == "group_median" and (self.type == "string" or self.treatment in ("coded", "dummy")):
+                raise ValueError(
+                    f"column {self.name}: {given!r} is not one of {', '.join(allowed)}"
+                )
+        if self.fill == "group_median" and (
+            self.type == "string" or self.treatment in ("coded", "dummy")
+        ):
             raise ValueError(f"column {self.name}: a category cannot be filled with a median")
 
 
@@ -81,7 +85,9 @@ class Recipe:
     @property
     def constants(self) -> dict[str, Value]:
         """The fill value of each column whose rule stands for a constant."""
-        return {name: CONSTANT_FILLS[fill] for fill in CONSTANT_FILLS for name in self.filled_by(fill)}
+        return {
+            name: CONSTANT_FILLS[fill] for fill in CONSTANT_FILLS for name in self.filled_by(fill)
+        }
 
     @property
     def level_codes(self) -> dict[str, dict[str, float]]:

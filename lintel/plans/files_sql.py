@@ -15,8 +15,10 @@ WITH lines AS (
     FROM home_csv_lines),
 fields AS (
     SELECT file_id, line_no, col_no,
-           CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END AS unquoted
-    FROM (SELECT file_id, line_no, unnest(fields) AS field, generate_subscripts(fields, 1) AS col_no FROM lines)),
+           CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""',
+               '"') ELSE field END AS unquoted
+    FROM (SELECT file_id, line_no, unnest(fields) AS field,
+        generate_subscripts(fields, 1) AS col_no FROM lines)),
 names AS (SELECT file_id, col_no, unquoted AS col_name FROM fields WHERE line_no = 1),
 headers AS (
     SELECT file_id, any_value(body) AS header, count(*) AS width,
@@ -28,7 +30,8 @@ records AS (
 texts AS (
     SELECT file_id, line_no, col_no, col_name, body = header AS in_header_copy,
            CASE WHEN unquoted NOT {_IS_TOKEN} THEN unquoted END AS text
-    FROM records JOIN fields USING (file_id, line_no) JOIN names USING (file_id, col_no) WHERE has_shape)"""
+    FROM records JOIN fields USING (file_id, line_no) JOIN names USING (file_id, col_no)
+    WHERE has_shape)"""
 
 WITH_SORTED_LINES = f"""{_WITH_FIELDS},
 contents AS (
@@ -53,7 +56,8 @@ INGEST_HOME_CSV = f"""{WITH_SORTED_LINES}
 SELECT origin, id, file_id, line_no,
        max(try_cast(text AS DOUBLE)) FILTER (treatment = 'target') AS sale_price,
        {VALUE_LISTS.format(number="try_cast(text AS DOUBLE)", text="text")}
-FROM sorted_lines JOIN column_rules ON treatment <> 'key' LEFT JOIN texts USING (file_id, line_no, col_name)
+FROM sorted_lines JOIN column_rules ON treatment <> 'key' LEFT
+JOIN texts USING (file_id, line_no, col_name)
 WHERE reason IS NULL GROUP BY ALL"""
 
 CSV_REJECTED_LINES = f"""{WITH_SORTED_LINES}
@@ -61,7 +65,8 @@ SELECT file_id, line_no, reason, line_text FROM sorted_lines WHERE reason IS NOT
 
 CSV_SCHEMA_INFERENCE = f"""{_WITH_FIELDS}
 SELECT file_id, col_no::INT AS col_no, col_name,
-       CASE WHEN bool_and({_IS_INTEGER} AND try_cast(text AS BIGINT) IS NOT NULL) FILTER (text IS NOT NULL)
+       CASE WHEN bool_and({_IS_INTEGER} AND try_cast(text AS BIGINT) IS NOT NULL)
+           FILTER (text IS NOT NULL)
                  THEN 'bigint'
             WHEN bool_or(NOT {_IS_DECIMAL}) FILTER (text IS NOT NULL) THEN 'string'
             ELSE 'double' END AS inferred_type,

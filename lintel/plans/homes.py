@@ -72,10 +72,12 @@ class Homes:
         return read_table(self.folder, name)
 
     def output(self, job: str, out_dir: str | None) -> Folder:
-        """Where a job writes. The default changes with the inputs, so old state is never resumed."""
+        """Where a job writes. The default follows the inputs, so stale state is never resumed."""
         if out_dir:
             return Folder(self.spark, str(out_dir))
-        return shared_folder(self.spark) / f"lintel-{__version__}" / fingerprint(self.folder, TABLES) / job
+        return shared_folder(self.spark) / f"lintel-{__version__}" / fingerprint(
+            self.folder, TABLES
+        ) / job
 
     @cached_property
     def sold(self) -> DataFrame:
@@ -120,20 +122,24 @@ class Homes:
 
     @cached_property
     def rules(self) -> Recipe:
-        """The recipe as far as `column_rules` gives it: types, fills and treatments, but no codes."""
+        """The recipe as far as `column_rules` gives it: types, fills and treatments, no codes."""
         rows = self._settings("column_rules", "col_name", "col_type", "fill_rule", "treatment")
-        return Recipe([ColumnRule(*row) for row in rows], sums=FLOOR_SUMS, median_group=NEIGHBORHOOD)
+        return Recipe(
+            [ColumnRule(*row) for row in rows], sums=FLOOR_SUMS, median_group=NEIGHBORHOOD
+        )
 
     @cached_property
     def recipe(self) -> Recipe:
         """The whole recipe: `rules` with the codes of `level_codes`."""
         codes: dict[str, dict[str, float]] = {}
-        for column, level, code in self._settings("level_codes", "col_name", "raw_level", "code_value"):
+        for column, level, code in self._settings(
+            "level_codes", "col_name", "raw_level", "code_value"
+        ):
             codes.setdefault(column, {})[level] = code
         return replace(self.rules, codes=codes)
 
     def learn(self, recipe: Recipe | None = None) -> Preparation:
-        """Fit the recipe, or a part of it, on sold and unsold homes together, so they share all levels."""
+        """Fit the recipe, or a part of it, on sold and unsold homes, so they share all levels."""
         recipe = recipe or self.recipe
         require_columns(self.sold, [KEY, *recipe.inputs], "homes_train")
         require_columns(self.unsold, [KEY, *recipe.inputs], "homes_score")

@@ -4,12 +4,15 @@ The SQL works on one row per home and column, where the Spark jobs work on wide
 share no logic.
 """
 
-IS_OUTLIER = "coalesce(gr_liv_area > 4000 AND NOT isnan(gr_liv_area) AND sale_price < 300000, false)"
+IS_OUTLIER = (
+    "coalesce(gr_liv_area > 4000 AND NOT isnan(gr_liv_area) AND sale_price < 300000, false)"
+)
 STABLE_FOLD = "(('0x' || substr(md5('241:' || id), 1, 8))::BIGINT % 5)::INT"
 
 # A home's features as two lists ordered by column name; an aggregate over its cells.
 VALUE_LISTS = """
-    list({number} ORDER BY col_name) FILTER (col_type <> 'string' AND treatment <> 'target') AS numeric_values,
+    list({number} ORDER BY col_name) FILTER (col_type <> 'string' AND treatment <> 'target')
+        AS numeric_values,
     list({text} ORDER BY col_name) FILTER (col_type = 'string') AS text_values"""
 UNCHANGED_VALUE_LISTS = VALUE_LISTS.format(number="try_cast(raw AS DOUBLE)", text="raw")
 
@@ -22,7 +25,8 @@ SKEW = """CASE WHEN min(x) < max(x)
 def cells(table: str, keys: str) -> str:
     """One row per row and other column: its `raw` text, and as `text` and `number` if present."""
     return f"""
-    SELECT *, CASE WHEN col_type = 'string' OR NOT isnan(try_cast(raw AS DOUBLE)) THEN raw END AS text,
+    SELECT *, CASE WHEN col_type = 'string' OR NOT isnan(try_cast(raw AS DOUBLE)) THEN raw END
+           AS text,
            CASE WHEN col_type <> 'string' THEN try_cast(text AS DOUBLE) END AS number
     FROM (
         FROM (SELECT {keys}, COLUMNS(* EXCLUDE ({keys}))::VARCHAR FROM {table})
@@ -60,7 +64,8 @@ modes AS (
     FROM (SELECT col_name, text, count(*) AS n FROM learning WHERE text IS NOT NULL GROUP BY ALL)
     GROUP BY col_name),
 fills AS (
-    SELECT col_name, CASE fill_rule WHEN 'zero' THEN '0' WHEN 'typ' THEN 'Typ' WHEN 'mode' THEN mode END AS fill
+    SELECT col_name, CASE fill_rule WHEN 'zero' THEN '0' WHEN 'typ' THEN 'Typ' WHEN 'mode'
+           THEN mode END AS fill
     FROM column_rules LEFT JOIN modes USING (col_name)),
 medians AS (
     SELECT lot.col_name, place.text AS neighborhood, quantile_cont(lot.number, 0.5) AS median
@@ -77,18 +82,21 @@ filled AS (
     UNION ALL
     SELECT {keys}, 'total_sf', 'double', 'numeric',
            CASE WHEN count(text) = 3 THEN sum(try_cast(text AS DOUBLE))::VARCHAR END
-    FROM filled_inputs WHERE col_name IN ('total_bsmt_sf', 'first_flr_sf', 'second_flr_sf') GROUP BY {keys}),
+    FROM filled_inputs WHERE col_name IN ('total_bsmt_sf', 'first_flr_sf', 'second_flr_sf')
+    GROUP BY {keys}),
 coded AS (
     SELECT {keys}, filled.col_name, treatment,
            CASE WHEN treatment = 'coded' THEN code_value::VARCHAR ELSE filled.text END AS text
-    FROM filled LEFT JOIN level_codes ON level_codes.col_name = filled.col_name AND raw_level = filled.text),
+    FROM filled LEFT JOIN level_codes ON level_codes.col_name = filled.col_name
+        AND raw_level = filled.text),
 quantities AS (
     SELECT {keys}, col_name, try_cast(text AS DOUBLE) AS x,
            CASE WHEN x >= -1 THEN (pow(1 + x, 0.3) - 1) / 0.3 END AS transformed
     FROM coded WHERE treatment IN ('numeric', 'coded')),
 slots AS (
     SELECT col_name AS feature, col_name, NULL::VARCHAR AS raw_level
-    FROM (SELECT col_name FROM column_rules WHERE treatment IN ('numeric', 'coded') UNION SELECT 'total_sf')
+    FROM (SELECT col_name FROM column_rules WHERE treatment IN ('numeric', 'coded')
+        UNION SELECT 'total_sf')
     UNION ALL
     SELECT col_name || '_' || raw_level, col_name, raw_level
     FROM (SELECT DISTINCT col_name, coalesce(text, fill) AS raw_level

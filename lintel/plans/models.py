@@ -56,10 +56,14 @@ def fit_selected(matrix: DataFrame, preparation: Preparation) -> Model:
         return refit_on_top_features(data, data.fit(FINAL), KEPT_FEATURES)
 
 
-def price_homes(rows: DataFrame, preparation: Preparation, model: Model, keep: list[str]) -> DataFrame:
+def price_homes(
+    rows: DataFrame, preparation: Preparation, model: Model, keep: list[str]
+) -> DataFrame:
     """The kept columns of raw homes with their `log_prediction` and price."""
     predicted = model.predict(preparation.matrix(spread(rows), keep), preparation.feature_names)
-    return predicted.selectExpr(*keep, "prediction AS log_prediction", f"{from_log_label('prediction')} AS {PRICE}")
+    return predicted.selectExpr(
+        *keep, "prediction AS log_prediction", f"{from_log_label('prediction')} AS {PRICE}"
+    )
 
 
 def importance_table(spark: SparkSession, model: Model) -> DataFrame:
@@ -69,7 +73,7 @@ def importance_table(spark: SparkSession, model: Model) -> DataFrame:
 
 
 def boosted_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the final model on all features; the reloaded model predicts the labelled homes."""
+    """Fit and save the final model on all features; reloaded, it predicts the labelled homes."""
     homes = Homes(spark, data_dir)
     out, preparation = homes.output("boosted_fit", out_dir), homes.learn()
     fit_final(homes, preparation).save(out)
@@ -77,8 +81,10 @@ def boosted_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Model.load(out).predict(matrix, preparation.feature_names).drop("features")
 
 
-def predict_from_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price the unsold homes with the model that `boosted_fit` saved, fitting one only if there is none."""
+def predict_from_saved_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Price the unsold homes with the model that `boosted_fit` saved, fitting it if need be."""
     homes = Homes(spark, data_dir)
     out, preparation = homes.output("boosted_fit", out_dir), homes.learn()
     if not Model.is_saved(out):
@@ -96,7 +102,10 @@ def cv_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold cross-validated error of the final settings on the log price."""
     with folded_data(Homes(spark, data_dir)) as data:
         (score,) = Validator(data).score([Trial(FINAL)])
-    rows = [(*fold, curve[-1], score.rmse) for fold, curve in zip(data.fold_sizes.items(), score.held_out)]
+    rows = [
+        (*fold, curve[-1], score.rmse)
+        for fold, curve in zip(data.fold_sizes.items(), score.held_out)
+    ]
     return small_table(spark, rows, "fold INT, n_homes BIGINT, fold_rmse DOUBLE, rmse DOUBLE")
 
 
@@ -108,12 +117,14 @@ def plain_boosting_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     with training_data(matrix, preparation.feature_names) as data:
         fits = dict(zip(data.fold_sizes, data.fit_folds(PLAIN, list(data.fold_sizes))))
     rmse = sum(fit.held_out_rmse[-1] for fit in fits.values()) / len(fits)
-    predictions = held_out_predictions(matrix, data.feature_names, {fold: fit.model for fold, fit in fits.items()})
+    predictions = held_out_predictions(
+        matrix, data.feature_names, {fold: fit.model for fold, fit in fits.items()}
+    )
     return predictions.drop("features").withColumn("rmse", F.lit(rmse))
 
 
 def leak_free_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the whole recipe: fills, levels, thresholds and features are learned per fold."""
+    """Cross-validate the whole recipe, learning fills, levels, bins and features in each fold."""
     homes = Homes(spark, data_dir)
     recipe, folded = homes.recipe, with_stable_fold(homes.labelled, KEY)
 
@@ -121,7 +132,9 @@ def leak_free_cv(spark: SparkSession, data_dir: str) -> DataFrame:
         others, own = folded.where(F.col(FOLD) != fold), folded.where(F.col(FOLD) == fold)
         preparation = Preparation.learn(others, recipe)
         model = fit_selected(preparation.matrix(others, keep=[KEY, "label"]), preparation)
-        predicted = model.predict(preparation.matrix(own, keep=[FOLD, "label"]), preparation.feature_names)
+        predicted = model.predict(
+            preparation.matrix(own, keep=[FOLD, "label"]), preparation.feature_names
+        )
         return predicted.withColumn("n_features", F.lit(len(preparation.features)))
 
     folds = [row.fold for row in folded.select(FOLD).distinct().collect()]

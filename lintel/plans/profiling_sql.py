@@ -4,13 +4,16 @@ from lintel.plans.homes_sql import PEARSON, WITH_HOMES
 
 MISSING_RATIO = f"""{WITH_HOMES}
 SELECT *, row_number() OVER (ORDER BY n_missing DESC, col_name)::INT AS place
-FROM (SELECT col_name, count(*) - count(text) AS n_missing, 100 * n_missing / count(*) AS missing_pct
+FROM (SELECT col_name, count(*) - count(text) AS n_missing,
+    100 * n_missing / count(*) AS missing_pct
       FROM stacked_cells GROUP BY col_name)
 WHERE n_missing > 0 QUALIFY place <= 30"""
 
 NEAR_CONSTANT_COLUMNS = f"""{WITH_HOMES}
-SELECT *, (sum(n_top) OVER (PARTITION BY col_name))::BIGINT AS n_present, n_top / n_present AS top_share
-FROM (SELECT col_name, CASE WHEN col_type = 'string' THEN text END AS top_text, number AS top_number,
+SELECT *, (sum(n_top) OVER (PARTITION BY col_name))::BIGINT AS n_present,
+       n_top / n_present AS top_share
+FROM (SELECT col_name, CASE WHEN col_type = 'string' THEN text END AS top_text,
+    number AS top_number,
              count(*) AS n_top
       FROM stacked_cells WHERE text IS NOT NULL GROUP BY ALL)
 QUALIFY top_share >= 0.99"""
@@ -33,7 +36,8 @@ CORRELATION_MATRIX = f"{_WITH_MATRIX} SELECT * FROM matrix"
 
 PRICE_CORRELATED_FEATURES = f"""{_WITH_MATRIX},
 chosen AS (SELECT col_a, r AS price_r FROM matrix WHERE col_b = 'sale_price' AND abs(r) > 0.5)
-SELECT col_a, col_b, r, price_r FROM matrix JOIN chosen USING (col_a) WHERE col_b IN (SELECT col_a FROM chosen)"""
+SELECT col_a, col_b, r, price_r FROM matrix JOIN chosen USING (col_a)
+WHERE col_b IN (SELECT col_a FROM chosen)"""
 
 COLLINEAR_PAIRS = f"""{_WITH_MATRIX}
 SELECT * FROM matrix WHERE col_a < col_b AND abs(r) > 0.5 AND 'sale_price' NOT IN (col_a, col_b)"""

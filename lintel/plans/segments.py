@@ -25,7 +25,12 @@ def pruned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable price segments: one regularised tree, grown to depth 5 and pruned backwards."""
     homes = Homes(spark, data_dir)
     tree = exact.pruned_tree(
-        homes.labelled, homes.numeric_features, "label", max_depth=5, min_leaf=3, min_gain_per_row=1 / 5000
+        homes.labelled,
+        homes.numeric_features,
+        "label",
+        max_depth=5,
+        min_leaf=3,
+        min_gain_per_row=1 / 5000,
     )
     return tree.withColumnRenamed("n_rows", "n_homes")
 
@@ -33,10 +38,14 @@ def pruned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """An additive price model of 25 one-split trees, which can be read and reproduced exactly."""
     homes = Homes(spark, data_dir)
-    return exact.boosted_stumps(homes.labelled, homes.numeric_features, "label", n_stumps=25, learning_rate=0.2)
+    return exact.boosted_stumps(
+        homes.labelled, homes.numeric_features, "label", n_stumps=25, learning_rate=0.2
+    )
 
 
-def regularized_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def regularized_boosting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Boost with L1 and L2 penalties and pruning, holding out one fold; predict every home.
 
     Saves the model, and its `trees` as a table that shows where each split sends missing values.
@@ -44,7 +53,10 @@ def regularized_boosting(spark: SparkSession, data_dir: str, out_dir: str | None
     homes = Homes(spark, data_dir)
     names = sorted(homes.numeric_features)
     matrix = with_stable_fold(homes.labelled, KEY).selectExpr(
-        KEY, f"{FOLD} = 0 AS is_held_out", "label", f"{array_of(map(quoted, names), 'DOUBLE')} AS features"
+        KEY,
+        f"{FOLD} = 0 AS is_held_out",
+        "label",
+        f"{array_of(map(quoted, names), 'DOUBLE')} AS features",
     )
     with training_data(spread(matrix.where("NOT is_held_out")), names) as data:
         model = data.fit(REGULARIZED)

@@ -6,13 +6,15 @@ BEST_SPLIT_PER_FEATURE = f"""{WITH_HOMES},
 per_value AS (
     SELECT col_name AS feature, number AS threshold, count(*) AS n,
            sum(label - (SELECT avg(label) FROM labelled)) AS g
-    FROM kept_numbers JOIN labelled USING (id) WHERE col_name <> 'sale_price' GROUP BY col_name, number),
+    FROM kept_numbers JOIN labelled USING (id) WHERE col_name <> 'sale_price'
+    GROUP BY col_name, number),
 sides AS (
     SELECT feature, threshold, missing_left, sum(n) OVER upto AS n_left, sum(g) OVER upto AS g_left,
            sum(n) OVER whole - n_left AS n_right, sum(g) OVER whole - g_left AS g_right
     FROM (SELECT *, unnest([true, false]) AS missing_left FROM per_value)
     WINDOW whole AS (PARTITION BY feature, missing_left),
-           upto AS (PARTITION BY feature, missing_left ORDER BY (threshold IS NULL) <> missing_left, threshold)
+           upto AS (PARTITION BY feature,
+               missing_left ORDER BY (threshold IS NULL) <> missing_left, threshold)
     QUALIFY threshold < max(threshold) OVER whole),
 near_best AS (
     SELECT feature, threshold, missing_left, n_left::BIGINT AS n_left, n_right::BIGINT AS n_right,

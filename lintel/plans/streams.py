@@ -21,12 +21,16 @@ from lintel.streaming.scoring import feature_writer, score_writer
 def stream_ingest_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load CSV deliveries as they arrive, with a tally of good and bad lines per file."""
     homes = Homes(spark, data_dir)
-    loader = DeliveryLoader(homes.output("stream_ingest_csv", out_dir) / "delivered", homes.rules.types, KEY, PRICE)
+    loader = DeliveryLoader(
+        homes.output("stream_ingest_csv", out_dir) / "delivered", homes.rules.types, KEY, PRICE
+    )
     catch_up(spark, loader.writer(stream_table(homes.folder, "home_csv_lines")))
     return loader.tallies()
 
 
-def stream_prepare_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_prepare_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn each arriving version of a home into a feature row with the saved preparation."""
     homes = Homes(spark, data_dir)
     out = homes.output("stream_prepare_feed", out_dir) / "feed_features"
@@ -52,7 +56,9 @@ def stream_score_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     return prices.read().select(KEY, "feed_id", PRICE)
 
 
-def stream_daily_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_missing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Watch each feature's daily share of gaps, to notice when a sender stops filling a field."""
     homes = Homes(spark, data_dir)
     out = homes.output("stream_daily_missing", out_dir) / "daily_missing"
@@ -65,13 +71,17 @@ def stream_daily_missing(spark: SparkSession, data_dir: str, out_dir: str | None
     return gaps.withColumnRenamed("n_rows", "n_versions")
 
 
-def stream_class_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_class_ranking(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the mean price and rank code of each dwelling class current as sales arrive."""
     homes = Homes(spark, data_dir)
     codes = LiveTable(homes.output("stream_class_ranking", out_dir) / "class_codes")
     sales = without_outliers(stream_table(homes.folder, "homes_train"))
     catch_up(spark, ranking_writer(sales, CLASS, PRICE, codes))
-    return codes.read().selectExpr(CLASS, "n_rows AS n_homes", "mean_target AS mean_price", "rank AS class_code")
+    return codes.read().selectExpr(
+        CLASS, "n_rows AS n_homes", "mean_target AS mean_price", "rank AS class_code"
+    )
 
 
 def _saved_preparation(homes: Homes, out: Folder) -> Preparation:

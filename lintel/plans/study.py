@@ -16,7 +16,16 @@ from lintel.boosting.tuning import Grid, refit_on_top_features, tune_in_stages
 from lintel.boosting.validation import Trial, Validator
 from lintel.operators.preparation import Preparation
 from lintel.operators.profile import table_shapes
-from lintel.plans import distributions, features, folding, models, pricing, profiling, tables, tuning
+from lintel.plans import (
+    distributions,
+    features,
+    folding,
+    models,
+    pricing,
+    profiling,
+    tables,
+    tuning,
+)
 from lintel.plans.homes import KEY, PRICE, TABLES, Homes
 from lintel.runtime import concurrently
 from lintel.sources.csv import read_export
@@ -99,7 +108,9 @@ class Study:
         folding.kfold_assign(self._spark, self._data_dir, self._prepared.path)
 
     def _model(self) -> None:
-        matrix = self._prepared.read_table("train_matrix").join(self._prepared.read_table("folds"), KEY)
+        matrix = self._prepared.read_table("train_matrix").join(
+            self._prepared.read_table("folds"), KEY
+        )
         with training_data(matrix, Preparation.load(self._prepared).feature_names) as data:
             validator = Validator(data, self._out / "trials")
             self._step("tune", partial(self._tune, validator))
@@ -118,14 +129,16 @@ class Study:
         self._reports.write_table("leaderboard", board)
 
     def _select(self, validator: Validator) -> None:
-        """Go on with the tuned settings if they beat the preset ones, and refit on the best features."""
+        """Take the tuned settings if they beat the preset ones, and refit on the best features."""
         model = Model.load(self._out / "preset_model")
         tuned = Settings(**self._out.read_json("winning_settings.json"))
         preset_score, tuned_score = validator.score([Trial(model.settings), Trial(tuned)])
         if tuned_score.rmse < preset_score.rmse:
             model = validator.data.fit(tuned)
         self._reports.write_table("feature_importance", models.importance_table(self._spark, model))
-        self._reports.write_table("feature_cutoffs", tuning.choose_features(validator, model, self._out))
+        self._reports.write_table(
+            "feature_cutoffs", tuning.choose_features(validator, model, self._out)
+        )
         refit_on_top_features(validator.data, model, models.KEPT_FEATURES).save(self._out)
 
     def _predict(self) -> None:

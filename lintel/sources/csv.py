@@ -36,7 +36,8 @@ def read_csv(
     Without `types`, one extra scan infers bigint, double or string from all of a column's values.
     `options` go to Spark's reader; fields that hold line breaks need `multiLine=True`.
     """
-    raw = spark.read.options(**{**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", **options}).csv(path)
+    strictly = {"enforceSchema": False, "mode": "FAILFAST"}
+    raw = spark.read.options(**(_DIALECT | strictly | options)).csv(path)
     texts = assign(raw, {name: unless_missing(quoted(name), missing) for name in raw.columns})
     if types is None:
         inferred = melt_texts(texts, texts.columns).groupBy("col_name")

@@ -45,7 +45,9 @@ class LiveTable:
         in_use = self._parts()
         part = next(name for number in count() if (name := f"rows-{number}") not in in_use)
         self.folder.write_table(part, rows)
-        self.folder.write_json(MANIFEST, {"parts": [*beside, part], "schema": rows.schema.jsonValue()})
+        self.folder.write_json(
+            MANIFEST, {"parts": [*beside, part], "schema": rows.schema.jsonValue()}
+        )
 
 
 @dataclass(frozen=True)

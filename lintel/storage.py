@@ -70,7 +70,9 @@ class Folder:
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`write_table` for several tables side by side."""
-        written = concurrently(self.spark, lambda name: self.write_table(name, tables[name]), tables)
+        written = concurrently(
+            self.spark, lambda name: self.write_table(name, tables[name]), tables
+        )
         return dict(zip(tables, written))
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:

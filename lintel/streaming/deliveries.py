@@ -45,12 +45,15 @@ class DeliveryLoader:
         folder = Folder(lines.sparkSession, self.folder.path)
         partition = f"batch_no={batch_no}"
         if batch_no:
-            lines = lines.union((folder / "waiting").read_table(f"batch_no={batch_no - 1}", lines.schema))
+            lines = lines.union(
+                (folder / "waiting").read_table(f"batch_no={batch_no - 1}", lines.schema)
+            )
         new_headers = (folder / "headers").write_table(partition, headers_of(lines))
         headers = folder.read_table("headers", new_headers.schema).join(
             lines.select("file_id").distinct(), "file_id", "left_semi"
         )
-        with cached(parse_lines(spread(lines), headers, self.types, self.key, self.target)) as parsed:
+        parsed = parse_lines(spread(lines), headers, self.types, self.key, self.target)
+        with cached(parsed):
             ready = parsed.where("origin IS NOT NULL")
             outputs = {
                 "rows": valid_rows(ready),

@@ -15,11 +15,13 @@ from lintel.streaming.runner import resumable
 
 
 def missing_table(folder: Folder, period: str) -> KeyedTable:
-    """The table that `missing_writer` keeps. A period's row count only grows, so it is the version."""
+    """The table that `missing_writer` keeps. A period's growing row count is its version."""
     return KeyedTable(folder, keys=[period, "col_name"], version=["n_rows"])
 
 
-def missing_writer(rows: DataFrame, columns: Sequence[str], period: str, folder: Folder) -> DataStreamWriter:
+def missing_writer(
+    rows: DataFrame, columns: Sequence[str], period: str, folder: Folder
+) -> DataStreamWriter:
     """Keep `missing_counts` per period current. A period never closes, so late rows count too."""
     table = missing_table(folder, period)
 

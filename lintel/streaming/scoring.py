@@ -14,7 +14,11 @@ from lintel.streaming.runner import resumable
 
 
 def feature_writer(
-    versions: DataFrame, preparation: Preparation, version_key: str, keep: Sequence[str], folder: Folder
+    versions: DataFrame,
+    preparation: Preparation,
+    version_key: str,
+    keep: Sequence[str],
+    folder: Folder,
 ) -> DataStreamWriter:
     """Append one feature row per distinct version to the folder's table `features`.
 

@@ -45,7 +45,9 @@ def shapiro_wilk(x) -> tuple:
     else:
         size = math.log(n)
         mean = -1.5861 - 0.31082 * size - 0.083751 * size**2 + 0.0038915 * size**3
-        p = _upper_tail((math.log(1 - w) - mean) / math.exp(-0.4803 - 0.082676 * size + 0.0030302 * size**2))
+        p = _upper_tail(
+            (math.log(1 - w) - mean) / math.exp(-0.4803 - 0.082676 * size + 0.0030302 * size**2)
+        )
     return w, p if p >= 1e-9 else 0.0
 
 
@@ -60,7 +62,9 @@ def _shapiro_weights(n: int) -> np.ndarray:
     ]
     k = 2 if n > 5 else 1
     outer, inner = m[-k:] / np.linalg.norm(m) + corrections[-k:], m[k:-k]
-    return np.concatenate([-outer[::-1], inner / np.linalg.norm(inner) * math.sqrt(1 - 2 * outer @ outer), outer])
+    return np.concatenate(
+        [-outer[::-1], inner / np.linalg.norm(inner) * math.sqrt(1 - 2 * outer @ outer), outer]
+    )
 
 
 def _upper_tail(z: float) -> float:
@@ -94,7 +98,9 @@ def goes_left(values, threshold: float, missing_left: bool) -> np.ndarray:
     return np.where(np.isnan(values), missing_left, values <= threshold)
 
 
-def best_split(columns: dict, residuals, min_leaf: int = 1, l1: float = 0.0, l2: float = 1.0, thresholds=None):
+def best_split(
+    columns: dict, residuals, min_leaf: int = 1, l1: float = 0.0, l2: float = 1.0, thresholds=None
+):
     """(feature, threshold, missing_left, gain) of the best of all candidates, or None."""
 
     def score(part) -> float:
@@ -112,10 +118,14 @@ def best_split(columns: dict, residuals, min_leaf: int = 1, l1: float = 0.0, l2:
     return next((split for split in found if split[3] >= best - 1e-9 * abs(best)), None)
 
 
-def tree(columns: dict, residuals, depth: int, min_gain: float, node_no: int = 1, **options) -> tuple[list, np.ndarray]:
+def tree(
+    columns: dict, residuals, depth: int, min_gain: float, node_no: int = 1, **options
+) -> tuple[list, np.ndarray]:
     """A pruned tree's rows (node_no, is_leaf, n, weight, *split) and each row's leaf weight."""
     own = weight(residuals, options.get("l1", 0.0), options.get("l2", 1.0))
-    leaf = [(node_no, True, len(residuals), own, None, None, None, None)], np.full(len(residuals), own)
+    leaf = [(node_no, True, len(residuals), own, None, None, None, None)], np.full(
+        len(residuals), own
+    )
     split = best_split(columns, residuals, **options) if depth else None
     if split is None:
         return leaf

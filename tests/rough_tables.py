@@ -70,9 +70,12 @@ def write(source: str, target: Path) -> str:
     rows["homes_train"], rows["homes_score"] = rows["homes_train"][:300], rows["homes_score"][:120]
     _roughen_homes(rows["homes_train"], rows["homes_score"])
     _roughen_feed(rows["home_feed"])
-    for file_id, lines in ((90, ODD_FILE), (91, ["id,sale_price"]), (92, ["sale_price,id", "5,900001"])):
+    for file_id, lines in (
+        (90, ODD_FILE), (91, ["id,sale_price"]), (92, ["sale_price,id", "5,900001"])
+    ):
         rows["home_csv_lines"] += [
-            {"file_id": file_id, "line_no": line_no, "line_text": text} for line_no, text in enumerate(lines, 1)
+            {"file_id": file_id, "line_no": line_no, "line_text": text}
+            for line_no, text in enumerate(lines, 1)
         ]
     for name, table in tables.items():
         changed = pa.Table.from_pylist(rows[name][::-1], table.schema)
@@ -83,9 +86,14 @@ def write(source: str, target: Path) -> str:
 
 def _roughen_homes(sold: list[dict], unsold: list[dict]) -> None:
     for index, home in enumerate(sold + unsold):
-        # Columns without values, with one value, with two values, and constant wherever another is present.
-        home.update(electrical=None, utilities=None, misc_val=math.nan if index % 2 else None, kitchens=0.1)
-        home.update(pool_area={20: 5.0, 21: 7.0}.get(index), deck_sf=float(index) if index % 3 else None)
+        # Columns without values, with one value, with two values, and constant wherever another is
+        # present.
+        home.update(
+            electrical=None, utilities=None, misc_val=math.nan if index % 2 else None, kitchens=0.1
+        )
+        home.update(
+            pool_area={20: 5.0, 21: 7.0}.get(index), deck_sf=float(index) if index % 3 else None
+        )
         home.update(half_bath=0.3 if index % 3 else float(index), elevation_ft=1e6 + index % 17 / 8)
     areas_and_prices = [
         (4001.0, 299999.0),
@@ -106,14 +114,29 @@ def _roughen_homes(sold: list[dict], unsold: list[dict]) -> None:
         home.update(porch_sf=area)
     sold[60].update(id=2**62)
     sold[61].update(id=-5)
-    unsold[0].update(id=sold[70]["id"], ms_sub_class=150, neighborhood="only unsold", lot_frontage=None)
+    unsold[0].update(
+        id=sold[70]["id"], ms_sub_class=150, neighborhood="only unsold", lot_frontage=None
+    )
     unsold[1].update(dict.fromkeys(set(unsold[1]) - {"id"}))
     unsold[2].update(ms_sub_class=999, mo_sold=13, foundation="!only unsold")
 
 
 def _roughen_feed(feed: list[dict]) -> None:
     noon = datetime(2024, 1, 31, 12)
-    for feed_id, changed_at in enumerate((noon, noon, None, datetime(2024, 1, 30, 23, 59, 59)), 800001):
-        feed.append({**feed[0], "feed_id": feed_id, "id": 77, "changed_at": changed_at, "lot_area": math.nan})
-    feed += [{**feed[1], "feed_id": feed_id, "id": 78, "changed_at": None} for feed_id in (800011, 800012)]
+    for feed_id, changed_at in enumerate(
+        (noon, noon, None, datetime(2024, 1, 30, 23, 59, 59)), 800001
+    ):
+        feed.append(
+            {
+                **feed[0],
+                "feed_id": feed_id,
+                "id": 77,
+                "changed_at": changed_at,
+                "lot_area": math.nan,
+            }
+        )
+    feed += [
+        {**feed[1], "feed_id": feed_id, "id": 78, "changed_at": None}
+        for feed_id in (800011, 800012)
+    ]
     feed += feed[-3:]

@@ -13,7 +13,9 @@ def run_sql(data_dir: str, sql: str):
     """The result of DuckDB SQL over the tables, as an Arrow table."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+            connection.execute(
+                f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')"
+            )
         return connection.sql(sql).to_arrow_table()
 
 
@@ -61,7 +63,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_same(found, wanted, tolerance: float) -> bool:
     if isinstance(found, (tuple, list)) and isinstance(wanted, (tuple, list)):
-        return len(found) == len(wanted) and all(_is_same(*pair, tolerance) for pair in zip(found, wanted))
+        return len(found) == len(wanted) and all(
+            _is_same(*pair, tolerance) for pair in zip(found, wanted)
+        )
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000)

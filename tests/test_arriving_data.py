@@ -17,13 +17,17 @@ class Arrivals:
 
     def __init__(self, source: str, folder: Path, table: str, n_parts: int) -> None:
         name = f"{table}.parquet"
-        self.data_dir = str(shutil.copytree(source, folder / "data", ignore=shutil.ignore_patterns(name)))
+        self.data_dir = str(
+            shutil.copytree(source, folder / "data", ignore=shutil.ignore_patterns(name))
+        )
         self._target, self._rows = folder / "data" / name, pq.read_table(f"{source}/{name}")
         self._target.mkdir()
         self._parts = np.array_split(np.random.default_rng(1).permutation(len(self._rows)), n_parts)
 
     def deliver(self) -> None:
-        pq.write_table(self._rows.take(self._parts.pop()), self._target / f"part-{len(self._parts)}.parquet")
+        pq.write_table(
+            self._rows.take(self._parts.pop()), self._target / f"part-{len(self._parts)}.parquet"
+        )
 
 
 def stop_after_writing(monkeypatch, n_tables: int) -> None:
@@ -48,7 +52,9 @@ def stop_after_writing(monkeypatch, n_tables: int) -> None:
     ],
     ids=["class_ranking", "daily_missing", "merge"],
 )
-def test_a_table_kept_current_survives_a_stop(spark, rough_dir, tmp_path, out, monkeypatch, job, table, sql):
+def test_a_table_kept_current_survives_a_stop(
+    spark, rough_dir, tmp_path, out, monkeypatch, job, table, sql
+):
     arrivals = Arrivals(rough_dir, tmp_path, table, n_parts=3)
     arrivals.deliver()
     job(spark, arrivals.data_dir, out.path)
@@ -60,7 +66,9 @@ def test_a_table_kept_current_survives_a_stop(spark, rough_dir, tmp_path, out, m
     assert_same_rows(job(spark, arrivals.data_dir, out.path), run_sql(rough_dir, sql))
 
 
-def test_lines_wait_for_their_header_and_are_loaded_once(spark, rough_dir, tmp_path, out, monkeypatch):
+def test_lines_wait_for_their_header_and_are_loaded_once(
+    spark, rough_dir, tmp_path, out, monkeypatch
+):
     arrivals = Arrivals(rough_dir, tmp_path, "home_csv_lines", n_parts=3)
     arrivals.deliver()
     streams.stream_ingest_csv(spark, arrivals.data_dir, out.path)
@@ -73,7 +81,9 @@ def test_lines_wait_for_their_header_and_are_loaded_once(spark, rough_dir, tmp_p
     expected = run_sql(rough_dir, streams_sql.STREAM_INGEST_CSV)
     assert_same_rows(streams.stream_ingest_csv(spark, arrivals.data_dir, out.path), expected)
     assert (out / "delivered").read_table("rows").count() == sum(expected["n_loaded"].to_pylist())
-    assert (out / "delivered").read_table("quarantine").count() == sum(expected["n_rejected"].to_pylist())
+    assert (out / "delivered").read_table("quarantine").count() == sum(
+        expected["n_rejected"].to_pylist()
+    )
 
 
 def test_a_version_repeated_after_a_restart_is_prepared_once(spark, rough_dir, tmp_path, out):
@@ -92,4 +102,6 @@ def test_deliveries_can_be_plain_files(spark, rough_dir, tmp_path, out):
         (data_dir / "deliveries" / f"{file_id:03}.csv").write_bytes("".join(texts + "\n").encode())
     expected = run_sql(rough_dir, files_sql.INGEST_HOME_CSV).drop_columns("file_id")
     for _ in range(2):
-        assert_same_rows(files.ingest_home_csv(spark, str(data_dir), out.path).drop("file_id"), expected)
+        assert_same_rows(
+            files.ingest_home_csv(spark, str(data_dir), out.path).drop("file_id"), expected
+        )

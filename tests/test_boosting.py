@@ -27,7 +27,9 @@ def planted() -> tuple[np.ndarray, np.ndarray]:
     flag = 1.0 * (random.random(N_ROWS) < 0.1)
     labels = 10 * np.sin(np.pi * a * b) + 8 * gappy + 4 * flag + random.normal(0, 0.5, N_ROWS)
     gappy[gappy > 0.8] = np.nan
-    return np.column_stack([a, b, gappy, flag, noise, np.ones(N_ROWS), np.full(N_ROWS, np.nan)]), labels
+    return np.column_stack(
+        [a, b, gappy, flag, noise, np.ones(N_ROWS), np.full(N_ROWS, np.nan)]
+    ), labels
 
 
 def as_matrix(spark, features, labels):
@@ -51,7 +53,8 @@ def data(matrix):
 
 
 def predictions(model: Model, matrix) -> np.ndarray:
-    return model.predict(matrix, model.feature_names).toPandas().sort_values("id").prediction.to_numpy()
+    predicted = model.predict(matrix, model.feature_names).toPandas()
+    return predicted.sort_values("id").prediction.to_numpy()
 
 
 def leaves_by_tree(spark, model: Model, features):
@@ -63,21 +66,28 @@ def leaves_by_tree(spark, model: Model, features):
             if node.feature is None:
                 leaves.append((node.leaf_value, rows))
                 continue
-            left = brute_force.goes_left(features[:, NAMES.index(node.feature)], node.threshold, node.missing_left)
+            left = brute_force.goes_left(
+                features[:, NAMES.index(node.feature)], node.threshold, node.missing_left
+            )
             reached.update({2 * node.node_no: rows & left, 2 * node.node_no + 1: rows & ~left})
         yield leaves
 
 
-@pytest.mark.parametrize("penalties", [{"l2": 0.0}, {"l1": 5.0, "l2": 3.0, "min_gain": 40.0, "min_leaf": 25}])
+@pytest.mark.parametrize(
+    "penalties", [{"l2": 0.0}, {"l1": 5.0, "l2": 3.0, "min_gain": 40.0, "min_leaf": 25}]
+)
 def test_without_overlap_it_is_sequential_boosting(data, matrix, planted, penalties):
     features, labels = planted
     settings = Settings(n_trees=4, learning_rate=0.5, overlap=False, **penalties)
     columns = dict(zip(NAMES, features.T))
     options = {name: getattr(settings, name) for name in ("min_gain", "min_leaf", "l1", "l2")}
-    thresholds = {name: np.unique(brute_force.present(values))[:-1] for name, values in columns.items()}
+    thresholds = {
+        name: np.unique(brute_force.present(values))[:-1] for name, values in columns.items()
+    }
     expected = np.full(N_ROWS, labels.mean())
     for _ in range(settings.n_trees):
-        expected += 0.5 * brute_force.tree(columns, labels - expected, 3, thresholds=thresholds, **options)[1]
+        _, step = brute_force.tree(columns, labels - expected, 3, thresholds=thresholds, **options)
+        expected += 0.5 * step
     assert predictions(data.fit(settings), matrix) == pytest.approx(expected, abs=1e-5)
 
 
@@ -89,7 +99,9 @@ def test_overlapping_trees_have_exactly_the_sequential_leaf_values(spark, data,
         sizes.append(len(leaves))
         for value, rows in leaves:
             assert rows.sum() >= 10
-            assert value == pytest.approx(0.1 * brute_force.weight((labels - fitted)[rows], l1=0.5), abs=1e-6)
+            assert value == pytest.approx(
+                0.1 * brute_force.weight((labels - fitted)[rows], l1=0.5), abs=1e-6
+            )
             fitted[rows] += value
     assert len(sizes) == 60 and min(sizes) < max(sizes) == 8
     assert predictions(model, matrix) == pytest.approx(fitted, abs=1e-6)
@@ -97,7 +109,9 @@ def test_overlapping_trees_have_exactly_the_sequential_leaf_values(spark, data,
 
 def test_overlap_costs_no_accuracy(data):
     settings = Settings(n_trees=30, learning_rate=0.2, max_depth=2)
-    overlapping, sequential = Validator(data).score([Trial(settings), Trial(replace(settings, overlap=False))])
+    overlapping, sequential = Validator(data).score(
+        [Trial(settings), Trial(replace(settings, overlap=False))]
+    )
     assert overlapping.rmse < 1.05 * sequential.rmse
 
 
@@ -108,7 +122,9 @@ def test_overlap_costs_no_accuracy_on_near_copies_of_features(spark):
     matrix = as_matrix(spark, features, causes[:, 0] + np.sin(2 * causes[:, 1]))
     settings = Settings(n_trees=40, learning_rate=0.2, max_depth=2)
     with training_data(matrix, [f"copy_{number}" for number in range(24)]) as data:
-        overlapping, sequential = Validator(data).score([Trial(settings), Trial(replace(settings, overlap=False))])
+        overlapping, sequential = Validator(data).score(
+            [Trial(settings), Trial(replace(settings, overlap=False))]
+        )
     assert overlapping.rmse < 1.05 * sequential.rmse
 
 
@@ -138,8 +154,8 @@ def test_the_cluster_paths_give_the_same_model(data, matrix, monkeypatch):
     limits = {
         "training.PARTITION_ROWS": (1, 100),
         "training.BLOCK_ROWS": 40,
-        "training.REPLAY_LIMIT": 0,
-        "training.FOLDINGS_PER_CHECKPOINT": 2,
+        "training.ABSORBING_COST": (0, 0),
+        "training.ABSORPTIONS_PER_CHECKPOINT": 2,
         "passes.MERGE_FAN_IN": 2,
         "passes.COLLECT_BYTES": -1,
     }
@@ -153,7 +169,7 @@ def test_the_cluster_paths_give_the_same_model(data, matrix, monkeypatch):
 
 
 def test_losing_every_cached_block_in_mid_fit_changes_nothing(spark, matrix, monkeypatch):
-    monkeypatch.setattr(training, "REPLAY_LIMIT", 0)
+    monkeypatch.setattr(training, "ABSORBING_COST", (0, 0))
     settings = Settings(n_trees=30)
     with training_data(matrix, NAMES) as data:
         (expected,) = data.fit_folds(settings, [0])
@@ -162,7 +178,8 @@ def test_losing_every_cached_block_in_mid_fit_changes_nothing(spark, matrix, mon
 
 
 def test_each_tree_samples_its_own_share_of_the_rows(data):
-    (wave,) = Growth(Settings(learning_rate=0.01, subsample=0.6), data.bins, n_models=1).next_waves()
+    growth = Growth(Settings(learning_rate=0.01, subsample=0.6), data.bins, n_models=1)
+    (wave,) = growth.next_waves()
     assert set(wave.in_sample.mean(axis=1)) == {0.6}
     assert len(np.unique(wave.in_sample, axis=0)) == len(wave.in_sample) > 1
     stumps = Settings(n_trees=40, learning_rate=1e-4, max_depth=1)
@@ -226,7 +243,9 @@ def test_recorded_trials_are_not_fitted_again(data, out, monkeypatch):
 
 
 def test_early_stopping_keeps_the_best_model(data):
-    curve, model = stop_early(data, Settings(n_trees=500, learning_rate=0.5, max_depth=4), fold=0, patience=5)
+    curve, model = stop_early(
+        data, Settings(n_trees=500, learning_rate=0.5, max_depth=4), fold=0, patience=5
+    )
     rows = curve.collect()
     (best,) = [row.round_no for row in rows if row.is_best]
     assert len(model.trees) == best == len(rows) - 5 < 100
@@ -238,7 +257,9 @@ def test_a_tie_is_no_improvement():
     assert stopping_point([3, 4, 2, 5, 1], patience=2) is None
 
 
-@pytest.mark.parametrize("setting", [{"n_trees": 0}, {"max_depth": 9}, {"subsample": 0}, {"l2": -1}])
+@pytest.mark.parametrize(
+    "setting", [{"n_trees": 0}, {"max_depth": 9}, {"subsample": 0}, {"l2": -1}]
+)
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         Settings(**setting)

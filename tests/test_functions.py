@@ -38,16 +38,26 @@ def test_literals_and_names_survive_the_parser(spark):
 
 def test_lookups_compare_exactly(evaluate):
     codes = {"GdWo": 3, "0": 0}
-    assert evaluate(looked_up("x", codes), ["GdWo", "0", "gdwo", "GdWo ", None], "STRING") == [3, 0, None, None, None]
+    assert evaluate(looked_up("x", codes), ["GdWo", "0", "gdwo", "GdWo ", None], "STRING") == [
+        3, 0, None, None, None
+    ]
     assert evaluate(looked_up("x", codes), [0, 1], "INT") == [0, None]
 
 
 def test_box_cox_at_its_edges(evaluate):
     values = [0.0, 1.0, 100.0, -1.0, -2.0, math.nan, None]
-    assert evaluate(box_cox("x", 0.3), values) == pytest.approx([0, 0.770481, 9.976578, -1 / 0.3, None, None, None])
-    assert evaluate(box_cox("x", 0), values) == pytest.approx([0, math.log(2), math.log(101), None, None, None, None])
-    assert evaluate(box_cox("x", -1), values) == pytest.approx([0, 0.5, 100 / 101, None, None, None, None])
-    assert evaluate(box_cox("x", 2), values) == pytest.approx([0, 1.5, 5100, -0.5, None, None, None])
+    assert evaluate(box_cox("x", 0.3), values) == pytest.approx(
+        [0, 0.770481, 9.976578, -1 / 0.3, None, None, None]
+    )
+    assert evaluate(box_cox("x", 0), values) == pytest.approx(
+        [0, math.log(2), math.log(101), None, None, None, None]
+    )
+    assert evaluate(box_cox("x", -1), values) == pytest.approx(
+        [0, 0.5, 100 / 101, None, None, None, None]
+    )
+    assert evaluate(box_cox("x", 2), values) == pytest.approx(
+        [0, 1.5, 5100, -0.5, None, None, None]
+    )
 
 
 def test_the_log_label_is_undone_exactly(evaluate):
@@ -85,4 +95,6 @@ def test_broken_quoting_gives_no_fields(evaluate):
 def test_numbers_are_read_strictly(evaluate):
     texts = ["+7", "-0.5e1", "7 ", "7\n", "1e999", "NaN", "2147483648"]
     assert evaluate(parsed("x", "int"), texts, "STRING") == [7, *[None] * 6]
-    assert evaluate(parsed("x", "double"), texts, "STRING") == [7, -5, None, None, None, None, 2**31]
+    assert evaluate(parsed("x", "double"), texts, "STRING") == [
+        7, -5, None, None, None, None, 2**31
+    ]

@@ -45,7 +45,10 @@ def test_sampled_shapiro_wilk(spark, medium_dir):
 
 def test_ks_normality(spark, data_dir):
     columns = numeric_values(kept_homes(data_dir))
-    expected = [(name, *brute_force.normal_fit(x), brute_force.ks_distance(x)) for name, x in columns.items()]
+    expected = [
+        (name, *brute_force.normal_fit(x), brute_force.ks_distance(x))
+        for name, x in columns.items()
+    ]
     assert_same_rows(distributions.ks_normality(spark, data_dir), expected, 1e-7)
 
 
@@ -56,7 +59,9 @@ def test_price_qq_points(spark, data_dir):
         shares[0], shares[-1] = 1 - 0.5 ** (1 / len(x)), 0.5 ** (1 / len(x))
         quantiles = [NORMAL.inv_cdf(share) for share in shares]
         line = np.polyfit(quantiles, x, 1)
-        expected += [(scale, place, *point, *line) for place, point in enumerate(zip(x, quantiles), 1)]
+        expected += [
+            (scale, place, *point, *line) for place, point in enumerate(zip(x, quantiles), 1)
+        ]
     assert_same_rows(distributions.price_qq_points(spark, data_dir), expected)
 
 
@@ -69,7 +74,9 @@ def test_profile_training_homes(spark, data_dir, out):
             continue
         x = present(values)
         shape = *brute_force.normal_fit(x)[1:], brute_force.skew(x), brute_force.shapiro_wilk(x)[0]
-        expected.append((name, "numeric", *counts, *shape, brute_force.pearson(values, homes.sale_price)))
+        expected.append(
+            (name, "numeric", *counts, *shape, brute_force.pearson(values, homes.sale_price))
+        )
     profiling.profile_training_homes(spark, data_dir, out.path)
     assert_same_rows(out.read_table("profile"), expected, 1e-6)
 
@@ -79,7 +86,9 @@ def test_collinear_prune(spark, data_dir):
     choices = profiling.collinear_prune(spark, data_dir).collect()
     assert len(choices) == 34 and not all(choice.is_kept for choice in choices)
     kept = []
-    for choice in sorted(choices, key=lambda c: (c.price_r is None, -abs(c.price_r or 0), c.feature)):
+    for choice in sorted(
+        choices, key=lambda c: (c.price_r is None, -abs(c.price_r or 0), c.feature)
+    ):
         values = homes[choice.feature]
         rivals = [name for name in kept if abs(brute_force.pearson(values, homes[name]) or 0) > 0.8]
         assert choice.price_r == pytest.approx(brute_force.pearson(values, homes.sale_price))
@@ -96,7 +105,8 @@ def test_fold_boxcox_lambda(spark, data_dir):
         x = present(homes[name][(folds != fold) & (homes[name] > -1)])
         assert n_values == len(x) and (power is not None) == brute_force.varies(x)
         if power is not None:
-            rivals = np.concatenate([np.linspace(-1, 2, 31), power + np.linspace(-0.02, 0.02, 41)]).clip(-1, 2)
+            near = (power + np.linspace(-0.02, 0.02, 41)).clip(-1, 2)
+            rivals = [*np.linspace(-1, 2, 31), *near]
             best = max(brute_force.log_likelihood(x, rival) for rival in rivals)
             assert -1 <= power <= 2 and best - brute_force.log_likelihood(x, power) <= len(x) / 1e6
 
@@ -104,7 +114,9 @@ def test_fold_boxcox_lambda(spark, data_dir):
 def test_pruned_tree(spark, data_dir):
     features, labels = labelled_homes(data_dir)
     columns = {name: values.to_numpy() for name, values in features.items()}
-    expected, _ = brute_force.tree(columns, (labels - labels.mean()).to_numpy(), 5, len(labels) / 5000, min_leaf=3)
+    expected, _ = brute_force.tree(
+        columns, (labels - labels.mean()).to_numpy(), 5, len(labels) / 5000, min_leaf=3
+    )
     assert_same_rows(segments.pruned_tree(spark, data_dir), expected)
 
 
@@ -117,7 +129,9 @@ def test_boosted_stumps(spark, rough_dir):
         left = brute_force.goes_left(columns[name], threshold, missing_left)
         values = [0.2 * brute_force.weight(residuals[side]) for side in (left, ~left)]
         residuals = residuals - np.where(left, *values)
-        expected.append((number, name, threshold, missing_left, *values, np.sqrt((residuals**2).mean())))
+        expected.append(
+            (number, name, threshold, missing_left, *values, np.sqrt((residuals**2).mean()))
+        )
     assert_same_rows(segments.boosted_stumps(spark, rough_dir), expected)
 
 
@@ -126,7 +140,9 @@ def test_kfold_assign_is_balanced_and_shuffled(spark, small_dir, out):
     folds = out.read_table("folds").toPandas().sort_values("id")
     labels = labelled_homes(small_dir)[1]
     assert list(folds.id) == sorted(labels.index)
-    assert list(np.bincount(folds.fold)) == [len(labels) // 5 + (k < len(labels) % 5) for k in range(5)]
+    assert list(np.bincount(folds.fold)) == [
+        len(labels) // 5 + (k < len(labels) % 5) for k in range(5)
+    ]
     assert 0.1 < (folds.fold.diff() == 0).mean() < 0.3
 
 
@@ -150,7 +166,9 @@ def test_approx_quantile_check(spark, sketched_dir):
     assert len(percentiles) == 99 * len(columns)
     for name, pct, n, value, normal_value in percentiles:
         x, p = columns[name], pct / 100
-        assert n == len(x) and (x < value).sum() <= (p + 0.001) * n + 1 and (x <= value).sum() >= (p - 0.001) * n - 1
+        assert n == len(x)
+        assert (x < value).sum() <= (p + 0.001) * n + 1
+        assert (x <= value).sum() >= (p - 0.001) * n - 1
         assert normal_value == pytest.approx(x.mean() + x.std() * NORMAL.inv_cdf(p))
 
 

@@ -17,7 +17,9 @@ def statement_of(job) -> str | None:
 
 
 def column_types(table) -> list[tuple[str, str]]:
-    return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
+    return [
+        (field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema
+    ]
 
 
 @pytest.mark.parametrize("job", [job for job in jobs().values() if statement_of(job)])

@@ -21,7 +21,10 @@ def rows() -> list[tuple]:
     """A third of the rows share one key, a third have none, and a third of the values are zero."""
     random = np.random.default_rng(5)
     values = np.where(random.random(600) < 1 / 3, 0, random.normal(size=600).round(3))
-    return [(index, ["hot", None, f"k{index % 40}"][index % 3], value) for index, value in enumerate(values)]
+    return [
+        (index, ["hot", None, f"k{index % 40}"][index % 3], value)
+        for index, value in enumerate(values)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +42,9 @@ def low_thresholds(monkeypatch):
 
 
 def test_running_totals_split_a_large_group_into_ranges(skewed, rows):
-    totals = ordering.running_totals(skewed.withColumn("n", F.lit(1)), ["key"], ["value", "id"], ["n"]).collect()
+    totals = ordering.running_totals(
+        skewed.withColumn("n", F.lit(1)), ["key"], ["value", "id"], ["n"]
+    ).collect()
     seen, sizes = Counter(), Counter(key for _, key, _ in rows)
     for row in sorted(totals, key=lambda row: (row.value, row.id)):
         seen[row.key] += 1
@@ -52,12 +57,16 @@ def test_quantiles_stay_exact(skewed, rows):
     shares = {"low": 0, "third": 1 / 3, "median": 0.5, "high": 1}
     groups = {key: [value for _, own, value in rows if own == key] for _, key, _ in rows}
     expected = [(key, len(x), *np.quantile(x, list(shares.values()))) for key, x in groups.items()]
-    assert_same_rows(ordering.exact_quantiles(count_values(skewed.drop("id")), ["key"], shares), expected)
+    assert_same_rows(
+        ordering.exact_quantiles(count_values(skewed.drop("id")), ["key"], shares), expected
+    )
 
 
 def test_tied_values_take_consecutive_places(skewed, rows):
     x = brute_force.present([value for *_, value in rows])
-    assert_same_rows(shapiro_wilk(skewed, ["value"]), [("value", len(x), *brute_force.shapiro_wilk(x))])
+    assert_same_rows(
+        shapiro_wilk(skewed, ["value"]), [("value", len(x), *brute_force.shapiro_wilk(x))]
+    )
 
 
 def test_the_best_split_is_found_across_ranges(skewed, rows):

@@ -32,12 +32,16 @@ def test_the_stages_are_tuned_saved_and_loaded_by_spark(homes, out):
     best = search.fit(rows).bestModel
     assert best.stages[-1].state.settings.learning_rate == 0.3
     best.save(out.path)
-    assert_same_rows(PipelineModel.load(out.path).transform(rows), best.transform(rows), tolerance=0)
+    assert_same_rows(
+        PipelineModel.load(out.path).transform(rows), best.transform(rows), tolerance=0
+    )
 
 
 def test_held_out_error_is_no_worse_than_that_of_sparks_own_trees(homes):
     matrix = checkpoint(FeaturePreparer(homes.recipe).fit(homes.labelled).transform(homes.labelled))
-    vectors = matrix.withColumn("features", array_to_vector(F.expr("transform(features, x -> nvl(x, -9))")))
+    vectors = matrix.withColumn(
+        "features", array_to_vector(F.expr("transform(features, x -> nvl(x, -9))"))
+    )
 
     def held_out_error(learner, rows) -> float:
         model = learner.fit(rows.where("pmod(hash(id), 4) > 0"))
@@ -45,4 +49,5 @@ def test_held_out_error_is_no_worse_than_that_of_sparks_own_trees(homes):
 
     # Spark's squared loss has twice the gradient, so half the step is the same learning rate.
     yardstick = held_out_error(GBTRegressor(maxIter=25, stepSize=0.1, maxDepth=3, seed=1), vectors)
-    assert held_out_error(BoostedTreeRegressor(n_trees=25, learning_rate=0.2), matrix) < 1.02 * yardstick
+    own = held_out_error(BoostedTreeRegressor(n_trees=25, learning_rate=0.2), matrix)
+    assert own < 1.02 * yardstick

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from lintel.boosting import exact
 from lintel.boosting.validation import fold_errors, mean_baseline
-from lintel.operators import columns, correlation, distribution, encode, impute, normality, power, preparation, profile
+from lintel.operators import (
+    columns,
+    correlation,
+    distribution,
+    encode,
+    impute,
+    normality,
+    power,
+    preparation,
+    profile,
+)
 from lintel.operators.preparation import Preparation
 from lintel.operators.recipe import ColumnRule, Recipe
 from lintel.operators.rows import stack, top_k, unstack
@@ -50,15 +60,22 @@ def table(spark):
 
 
 def test_columns_are_chosen_by_type_and_cast(table):
-    rows = table([(1, 2.9, "a", True), (2, math.nan, "b", False)], "id INT, x DOUBLE, s STRING, b BOOLEAN")
-    assert (columns.numeric_columns(rows, without=["id"]), columns.text_columns(rows)) == (["x"], ["s"])
-    assert_same_rows(columns.cast_columns(rows, {"x": "int"}).select("id", "x"), [(1, 2), (2, None)])
+    rows = table(
+        [(1, 2.9, "a", True), (2, math.nan, "b", False)], "id INT, x DOUBLE, s STRING, b BOOLEAN"
+    )
+    assert columns.numeric_columns(rows, without=["id"]) == ["x"]
+    assert columns.text_columns(rows) == ["s"]
+    assert_same_rows(
+        columns.cast_columns(rows, {"x": "int"}).select("id", "x"), [(1, 2), (2, None)]
+    )
     with pytest.raises(ValueError, match=r"homes lacks the column\(s\) y, z"):
         columns.require_columns(rows, ["x", "z", "y"], "homes")
 
 
 def test_stacking_matches_columns_by_name_and_can_be_undone(table):
-    both = stack({"a": table([(1, "x"), (1, "x")], "n INT, s STRING"), "b": table([("y",)], "s STRING")})
+    both = stack(
+        {"a": table([(1, "x"), (1, "x")], "n INT, s STRING"), "b": table([("y",)], "s STRING")}
+    )
     assert_same_rows(unstack(both, "a"), [(1, "x"), (1, "x")])
     assert_same_rows(unstack(both, "b"), [(None, "y")])
 
@@ -69,9 +86,13 @@ def test_top_k_puts_missing_values_last(table):
 
 
 def test_group_median_leaves_groups_without_one_alone(table):
-    given = [(1, "a", 1), (2, "a", 2), (3, "a", None), (4, "b", None), (5, None, 5), (6, None, None)]
+    given = [
+        (1, "a", 1), (2, "a", 2), (3, "a", None), (4, "b", None), (5, None, 5), (6, None, None)
+    ]
     filled = impute.fill_group_median(table(given, "id INT, g STRING, x INT"), "x", "g")
-    assert_same_rows(filled, [(3, "a", 1.5, True) if row[0] == 3 else (*row, False) for row in given])
+    assert_same_rows(
+        filled, [(3, "a", 1.5, True) if row[0] == 3 else (*row, False) for row in given]
+    )
 
 
 def test_a_tied_mode_is_the_smallest_value(table):
@@ -81,8 +102,12 @@ def test_a_tied_mode_is_the_smallest_value(table):
 
 
 def test_a_level_borrows_a_rank_only_without_its_own(table):
-    training = table([(1, 5.0), (2, 5.0), (3, 1.0), (4, math.nan), (None, 0.0)], "level INT, y DOUBLE")
-    coded = encode.rank_encode(training.drop("y"), training, "level", "y", "code", stand_ins={4: 2, 1: 3})
+    training = table(
+        [(1, 5.0), (2, 5.0), (3, 1.0), (4, math.nan), (None, 0.0)], "level INT, y DOUBLE"
+    )
+    coded = encode.rank_encode(
+        training.drop("y"), training, "level", "y", "code", stand_ins={4: 2, 1: 3}
+    )
     assert_same_rows(coded, [(1, 2), (2, 3), (3, 1), (4, 3), (None, None)])
 
 
@@ -96,7 +121,9 @@ def test_correlations_use_each_pair_of_columns_own_rows(table):
 
 
 def test_correlations_stay_precise_across_batches_far_from_zero(spark):
-    rows = spark.range(0, 45_000, 1, 2).selectExpr("1e9 + id % 7 + id / 9e3 AS x", "nullif(id % 14, 3) - 1e9 AS y")
+    rows = spark.range(0, 45_000, 1, 2).selectExpr(
+        "1e9 + id % 7 + id / 9e3 AS x", "nullif(id % 14, 3) - 1e9 AS y"
+    )
     local = rows.toPandas()
     (pair,) = correlation.collinear_pairs(rows, ["x", "y"], 0).collect()
     assert pair.r == pytest.approx(brute_force.pearson(local.x, local.y), rel=1e-7)
@@ -111,18 +138,26 @@ def test_shapiro_wilk_gives_the_published_example(table):
 
 def test_shapiro_wilk_at_every_small_size(table):
     values, sizes = np.random.default_rng(2).normal(size=13), range(14)
-    given = [[value if index < size else None for size in sizes] for index, value in enumerate(values)]
+    given = [
+        [value if index < size else None for size in sizes] for index, value in enumerate(values)
+    ]
     rows = table(given, ", ".join(f"first_{size} DOUBLE" for size in sizes))
-    expected = [(f"first_{size}", size, *brute_force.shapiro_wilk(np.sort(values[:size]))) for size in sizes]
+    expected = [
+        (f"first_{size}", size, *brute_force.shapiro_wilk(np.sort(values[:size]))) for size in sizes
+    ]
     assert_same_rows(normality.shapiro_wilk(rows, rows.columns), expected)
 
 
 def test_charts_of_mostly_and_wholly_constant_columns(table):
     rows = table([(x, 1) for x in [0] * 8 + [6]], "x INT, constant INT")
-    expected = [("x", 0, 0.0, 2.0, 8, 8 / 18), ("x", 1, 2.0, 4.0, 0, 0.0), ("x", 2, 4.0, 6.0, 1, 1 / 18)]
+    expected = [
+        ("x", 0, 0.0, 2.0, 8, 8 / 18), ("x", 1, 2.0, 4.0, 0, 0.0), ("x", 2, 4.0, 6.0, 1, 1 / 18)
+    ]
     assert_same_rows(distribution.histogram(rows, rows.columns), expected)
     assert distribution.density_curve(rows, ["constant"]).isEmpty()
-    middle = distribution.qq_points(rows, rows.columns).where("place = 5").select("col_name", "normal_quantile")
+    middle = distribution.qq_points(rows, rows.columns).where("place = 5").select(
+        "col_name", "normal_quantile"
+    )
     assert middle.collect() == [("x", 0.0)]
 
 
@@ -142,28 +177,40 @@ def test_trees_without_any_candidate(table):
     rows = table([(1.0, 1.0), (None, 3.0)], "x DOUBLE, y DOUBLE")
     assert exact.best_split_per_feature(rows, ["x"], "y").isEmpty()
     assert exact.boosted_stumps(rows, ["x"], "y", 3, 0.2).isEmpty()
-    assert_same_rows(exact.pruned_tree(rows, ["x"], "y", 3, 1, 0), [(1, True, 2, 0.0, None, None, None, None)])
+    assert_same_rows(
+        exact.pruned_tree(rows, ["x"], "y", 3, 1, 0), [(1, True, 2, 0.0, None, None, None, None)]
+    )
 
 
 def test_a_useless_split_survives_pruning_when_it_leads_to_good_ones(table):
-    rows = table([(a, b, float(a != b)) for a in (0, 1) for b in (0, 1)] * 5, "a INT, b INT, y DOUBLE")
+    rows = table(
+        [(a, b, float(a != b)) for a in (0, 1) for b in (0, 1)] * 5, "a INT, b INT, y DOUBLE"
+    )
     nodes = exact.pruned_tree(rows, ["b", "a"], "y", 2, 1, 0.01).orderBy("node_no").collect()
     assert [node.feature for node in nodes] == ["a", "b", "b", None, None, None, None]
     assert nodes[0].gain == 0
 
 
 def test_the_validation_error_is_the_mean_over_folds_not_the_pooled_one(table):
-    rows = table([(0, 1.0, 0.0), (0, -1.0, 0.0), (1, 3.0, 0.0)], "fold INT, label DOUBLE, prediction DOUBLE")
+    rows = table(
+        [(0, 1.0, 0.0), (0, -1.0, 0.0), (1, 3.0, 0.0)], "fold INT, label DOUBLE, prediction DOUBLE"
+    )
     assert_same_rows(fold_errors(rows), [(0, 2, 1.0, 2.0), (1, 1, 3.0, 2.0)])
-    assert_same_rows(mean_baseline(rows.where("fold = 0").drop("prediction")), [(0, 2, None, None, None)])
+    assert_same_rows(
+        mean_baseline(rows.where("fold = 0").drop("prediction")), [(0, 2, None, None, None)]
+    )
 
 
 def test_upserting_late_or_repeated_versions_changes_nothing(table):
     schema = "id INT, x STRING, version INT"
     changes = table([(2, "new", 5), (2, "new", 5), (3, None, 2), (3, "old", 1)], schema)
     merged = upsert(table([(1, "a"), (2, "b")], "id INT, x STRING"), changes, "id", ["version"])
-    assert_same_rows(merged, [(1, "a", None, "untouched"), (2, "new", 5, "updated"), (3, None, 2, "inserted")])
-    again = upsert(merged.drop("outcome"), changes.union(table([(2, "late", 4)], schema)), "id", ["version"])
+    assert_same_rows(
+        merged, [(1, "a", None, "untouched"), (2, "new", 5, "updated"), (3, None, 2, "inserted")]
+    )
+    again = upsert(
+        merged.drop("outcome"), changes.union(table([(2, "late", 4)], schema)), "id", ["version"]
+    )
     assert_same_rows(again.drop("outcome"), merged.drop("outcome"))
 
 
@@ -184,7 +231,9 @@ def test_a_preparation_fills_sums_codes_and_makes_dummies(table, out):
 
 
 def test_a_skew_threshold_limits_the_power_transform(table):
-    learned = Preparation.learn(table(RECIPE_ROWS, RECIPE_SCHEMA), replace(RECIPE, skew_threshold=0.75))
+    learned = Preparation.learn(
+        table(RECIPE_ROWS, RECIPE_SCHEMA), replace(RECIPE, skew_threshold=0.75)
+    )
     assert learned.transformed == ["area", "both", "grade"]
 
 

@@ -17,7 +17,9 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "homes.csv"
     path.write_text("whole,1st.floor,kind,gaps\n5,1,None,NA\nnan,2.5,7,\n,N/A,null,NaN\n")
     rows = read_csv(spark, str(path))
-    assert rows.dtypes == [("whole", "bigint"), ("1st.floor", "double"), ("kind", "string"), ("gaps", "double")]
+    assert rows.dtypes == [
+        ("whole", "bigint"), ("1st.floor", "double"), ("kind", "string"), ("gaps", "double")
+    ]
     assert_same_rows(rows, [(5, 1.0, "None", None), (None, 2.5, "7", None), (None,) * 4])
 
 
@@ -41,7 +43,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_bytes("\n".join(lines).encode())
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    expected = [(file_id, *line) for file_id, lines in enumerate(files, 1) for line in enumerate(lines, 1)]
+    expected = [
+        (file_id, *line) for file_id, lines in enumerate(files, 1) for line in enumerate(lines, 1)
+    ]
     assert_same_rows(read_lines(splitting, str(tmp_path)).drop("file_path"), expected)
 
 
@@ -58,13 +62,19 @@ def test_a_failed_replacement_leaves_a_live_table_whole(spark, out):
     table.replace(spark.range(3))
     table.replace(table.read().where("id > 0"))
     with pytest.raises(Exception, match="stopped on purpose"):
-        table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped on purpose").isNull()))
+        table.replace(
+            spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped on purpose").isNull())
+        )
     assert_same_rows(table.read(), [(1,), (2,)])
 
 
 def test_a_keyed_table_keeps_the_latest_versions_in_bounded_space(spark, out):
     table = KeyedTable(out, keys=["id"], version=["version"], max_parts=2)
     for version in (3, None, 5, 4, 5, 1):
-        table.upsert(small_table(spark, [(0, version), (version or 9, 0), (version or 9, 0)], "id INT, version INT"))
+        table.upsert(
+            small_table(
+                spark, [(0, version), (version or 9, 0), (version or 9, 0)], "id INT, version INT"
+            )
+        )
     assert_same_rows(table.read(), [(0, 5), (1, 0), (3, 0), (4, 0), (5, 0), (9, 0)])
     assert len(list(Path(out.path).glob("rows-*"))) <= 4
