@@ -71,6 +71,12 @@ def pack_values(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def select_features(matrix: DataFrame, names: Sequence[str], chosen: Sequence[str]) -> DataFrame:
+    """Cut the `features` array, which `names` describes, to the chosen ones in the order given."""
+    values = (f"features[{names.index(name)}]" for name in chosen)
+    return assign(matrix, {"features": array_of(values, "DOUBLE")})
+
+
 def melt(
     rows: DataFrame, expressions: Mapping[str, str], value_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:

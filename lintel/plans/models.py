@@ -14,9 +14,11 @@ from lintel.boosting.training import TrainingData, training_data
 from lintel.boosting.tuning import refit_on_top_features
 from lintel.boosting.validation import Trial, Validator, fold_errors, held_out_predictions
 from lintel.functions.transforms import from_log_label
+from lintel.operators.columns import select_features
 from lintel.operators.folds import FOLD, N_FOLDS, with_balanced_fold, with_stable_fold
 from lintel.operators.preparation import Preparation
-from lintel.plans.homes import KEY, PRICE, Homes
+from lintel.operators.rows import ORIGIN
+from lintel.plans.homes import KEY, PRICE, Homes, with_label
 from lintel.runtime import concurrently, small_table, spread
 from lintel.storage import checkpoint
 
@@ -98,6 +100,19 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance_table(spark, fit_final(homes, homes.learn()))
 
 
+def selected_feature_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write all homes' 130 most important features, best first, for use with any other learner."""
+    homes = Homes(spark, data_dir)
+    out, preparation = homes.output("selected_feature_matrix", out_dir), homes.learn()
+    kept = fit_final(homes, preparation).top_features(KEPT_FEATURES)
+    out.write_json("kept_features.json", kept)
+    matrix = preparation.matrix(spread(with_label(homes.stacked)), keep=[ORIGIN, KEY, "label"])
+    selected = select_features(matrix, preparation.feature_names, kept)
+    return out.write_table("selected_matrix", selected)
+
+
 def cv_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold cross-validated error of the final settings on the log price."""
     with folded_data(Homes(spark, data_dir)) as data:

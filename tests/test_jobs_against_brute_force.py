@@ -25,6 +25,13 @@ def test_shapiro_wilk(spark, data_dir):
     assert_same_rows(distributions.shapiro_wilk(spark, data_dir), expected, 1e-7)
 
 
+def test_price_shapiro_wilk(spark, rough_dir):
+    prices = present(kept_homes(rough_dir).sale_price)
+    scales = {"raw": prices, "log": np.log1p(prices[prices > -1])}
+    expected = [(name, len(x), *brute_force.shapiro_wilk(x)) for name, x in scales.items()]
+    assert_same_rows(distributions.price_shapiro_wilk(spark, rough_dir), expected, 1e-7)
+
+
 def test_normal_columns(spark, small_dir):
     columns = numeric_values(read(small_dir, "homes_train").set_index("id"))
     tested = [(name, len(x), *brute_force.shapiro_wilk(x)) for name, x in columns.items()]
