@@ -8,4 +8,12 @@
 - `model`, `trees`: the fitted model, its scoring and its storage.
 - `validation`, `tuning`: cross-validated trials that are recorded, and searches over them.
 - `exact`: small trees that try every distinct value as a threshold.
+
+Shapes of arrays are written as [tree, model, node]. The modules share these words:
+
+- model: one of the ensembles that are fitted in the same passes, usually one per held-out fold;
+- bin: a range of one feature's values; slot: the place of a bin in a node's histogram;
+- unit, step: the fine and the coarse whole-number scale of residuals;
+- wave: consecutive trees that grow together; draft: such a tree before its leaves are fitted;
+- claim: the residual that a split just chosen is going to take, which later trees leave alone.
 """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,9 +69,8 @@ class Bins:
         _, starts, feature_no = np.unique(features, return_index=True, return_inverse=True)
         counts = pair_counts.astype(float)
         in_rest = counts[:, [TOTAL_SLOT]] - np.add.reduceat(counts, starts, axis=1)
-        lead = counts / counts[TOTAL_SLOT] - (in_rest / in_rest[TOTAL_SLOT].clip(min=1))[
-            :, feature_no
-        ]
+        share_in_rest = in_rest / in_rest[TOTAL_SLOT].clip(min=1)
+        lead = counts / counts[TOTAL_SLOT] - share_in_rest[:, feature_no]
         lead[features[:, None] == features] = lead[:, TOTAL_SLOT] = 0
         return lead.cumsum(axis=0).astype(np.float32)
 
@@ -116,20 +115,11 @@ class Bins:
             sizes = [n_rows - sum(n for _, n in bins), *(n for _, n in bins)]
             fullest = 1 + int(np.argmax(sizes[1:]))
             gaps = [MISSING_BIN] if sizes[MISSING_BIN] else []
-            top_slot = len(slots) - 1 + len(bins) - fullest
+            offset = len(slots) - 1
+            for *split, after, last in _ranges(len(bins), fullest, len(gaps)):
+                candidates.append((feature, *split, offset + after, offset + last))
             order = [*range(fullest + 1, len(sizes)), *gaps, *range(1, fullest)]
             slots += [(feature, bin_no, sizes[bin_no]) for bin_no in order]
-            for cut in range(1, len(bins)):
-                # Missing values first join the fullest bin, which makes that the choice on a tie.
-                for with_gaps in range(len(gaps) + 1):
-                    if cut < fullest:
-                        below = top_slot + len(gaps)
-                        side = (with_gaps, True, below - with_gaps, below + cut)
-                    else:
-                        side = (
-                            not with_gaps, False, top_slot - len(bins) + cut, top_slot + with_gaps
-                        )
-                    candidates.append((feature, cut, *side))
 
         slot_feature, slot_bin, slot_size = np.array(slots).T
         slot_of_bin = np.full(
@@ -143,3 +133,21 @@ class Bins:
             slot_share=slot_size / n_rows,
             candidates=np.rec.array(candidates, _CANDIDATE),
         )
+
+
+def _ranges(
+    n_bins: int, fullest: int, n_gap_slots: int
+) -> Iterator[tuple[int, bool, bool, int, int]]:
+    """A feature's candidates, with ranges over its own slots, which count from 1.
+
+    The range is always the side without the fullest bin. Missing values first stay with the fullest
+    bin, which makes that their side on a tie, and then join the range.
+    """
+    n_above = n_bins - fullest
+    before_lowest = n_above + n_gap_slots
+    for cut in range(1, n_bins):
+        for with_gaps in range(n_gap_slots + 1):
+            if cut < fullest:
+                yield cut, bool(with_gaps), True, before_lowest - with_gaps, before_lowest + cut
+            else:
+                yield cut, not with_gaps, False, cut - fullest, n_above + with_gaps

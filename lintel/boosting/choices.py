@@ -52,18 +52,17 @@ class Chooser:
         share = self._in_range(bins.slot_share)
         self._variance = share * (1 - share)
         self._spillover, self._paired = spillover, bins.paired_slots
-        self._paired_range = np.searchsorted(
-            self._paired, [self._after, self._last], side="right"
-        ) - 1
+        ends = [self._after, self._last]
+        self._paired_range = np.searchsorted(self._paired, ends, side="right") - 1
 
     def choose(self, waves: Sequence[Wave], totals: Sums) -> list[Choice]:
         """The choice for each wave, oldest first, from its two arrays of totals."""
         # How far this pass's splits so far lift the rows in each slot, on average.
         claimed = np.zeros((len(self._is_allowed), 1, self._feature_sizes.sum()))
         return [
-            self._leaves(counts, sums) if wave.is_grown else self._splits(
-                wave, counts, sums, claimed
-            )
+            self._leaves(counts, sums)
+            if wave.is_grown
+            else self._splits(wave, counts, sums, claimed)
             for wave, counts, sums in zip(waves, totals[::2], totals[1::2], strict=True)
         ]
 
@@ -96,9 +95,8 @@ class Chooser:
         score *= (np.minimum(n_in, n_out, out=n_out) >= self._min_leaf) & self._is_allowed
         best = score.argmax(axis=-1)
         at_best = best + np.arange(0, score.size, score.shape[-1]).reshape(best.shape)
-        return best, n_in.take(at_best), self._rate * (
-            weight_in.take(at_best) - weight_out.take(at_best)
-        )
+        lead = weight_in.take(at_best) - weight_out.take(at_best)
+        return best, n_in.take(at_best), self._rate * lead
 
     def _in_range(self, histograms: np.ndarray) -> np.ndarray:
         through = histograms.cumsum(axis=-1)
@@ -192,7 +190,6 @@ def _histograms_by_tree(
             whole_counts = counts[models, largest]
             counts[models, largest] = (signs[tree] @ counts)[:, 0]
             sums[models, largest] = (signs[tree] @ sums)[:, 0] - drafted * whole_counts
-            drafted += (wave.draft.value[tree, :, None] @ counts)[:, 0] / np.maximum(
-                whole_counts, 1
-            )
+            own_draft = (wave.draft.value[tree, :, None] @ counts)[:, 0]
+            drafted += own_draft / np.maximum(whole_counts, 1)
         yield counts, sums

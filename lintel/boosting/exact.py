@@ -81,9 +81,8 @@ def boosted_stumps(
     """Boost one-split trees from the mean label; one row per stump, with the error it leaves."""
     stumps = []
     with cached(_training_rows(rows, features, label)) as training:
-        n_rows, mean, variance = training.selectExpr(
-            "count(*)", "avg(_label)", "var_pop(_label)"
-        ).first()
+        labels = training.selectExpr("count(*)", "avg(_label)", "var_pop(_label)")
+        n_rows, mean, variance = labels.first()
         residual = f"_label - {literal(mean)}"
         for number in range(1, n_stumps + 1):
             residuals = training.selectExpr("*", "1 AS node_no", f"{residual} AS residual")
@@ -93,6 +92,7 @@ def boosted_stumps(
             split, values = found[0], []
             for n, total in ((split.n_left, split.sum_left), (split.n_right, split.sum_right)):
                 value = learning_rate * total / (n + L2)
+                # The fall in squared error follows from the side's sums, without another pass.
                 variance -= value * (2 * total - n * value) / n_rows
                 values.append(value)
             residual += f" - IF({_goes_left(split)}, {literal(values[0])}, {literal(values[1])})"

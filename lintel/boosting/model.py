@@ -95,13 +95,14 @@ class Model:
                 f"the model's features differ from the matrix's: {differing or 'in order'}"
             )
         used, positions = np.unique(self.trees.feature, return_inverse=True)
-        trees, thresholds = replace(self.trees, feature=positions), [
-            self.thresholds[f] for f in used
-        ]
+        trees = replace(self.trees, feature=positions)
+        thresholds = [self.thresholds[feature] for feature in used]
         base, width = self.base, len(feature_names)
-        return lambda features: base + trees.total(
-            to_bins(feature_columns(features, width)[used], thresholds)
-        )
+
+        def score(features: pa.ListArray) -> np.ndarray:
+            return base + trees.total(to_bins(feature_columns(features, width)[used], thresholds))
+
+        return score
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's mean gain per split, scaled to add up to 1; best first, ties by name."""

@@ -61,9 +61,9 @@ class Preparation:
         """Learn from exactly the rows given; pass training rows alone to keep the others unseen."""
         _require_inputs(rows, recipe)
         (modes, levels), medians = concurrently(
-            rows.sparkSession, lambda learn: learn(rows, recipe), [
-                _learn_categories, _learn_medians
-            ]
+            rows.sparkSession,
+            lambda learn: learn(rows, recipe),
+            [_learn_categories, _learn_medians],
         )
         learned = cls(recipe, modes, medians, levels, recipe.quantities)
         if recipe.skew_threshold is None:
@@ -121,9 +121,8 @@ class Preparation:
             name: " + ".join(present(quoted(term)) for term in terms)
             for name, terms in self.recipe.sums.items()
         }
-        return assign(
-            fill_constants(assign(rows, by_group), self.recipe.constants | self.modes), sums
-        )
+        filled = fill_constants(assign(rows, by_group), self.recipe.constants | self.modes)
+        return assign(filled, sums)
 
     def coded(self, rows: DataFrame) -> DataFrame:
         """The `filled` rows with codes in place of the coded columns' levels."""

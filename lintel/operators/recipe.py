@@ -31,9 +31,8 @@ class ColumnRule:
                 raise ValueError(
                     f"column {self.name}: {given!r} is not one of {', '.join(allowed)}"
                 )
-        if self.fill == "group_median" and (
-            self.type == "string" or self.treatment in ("coded", "dummy")
-        ):
+        is_category = self.type == "string" or self.treatment in ("coded", "dummy")
+        if self.fill == "group_median" and is_category:
             raise ValueError(f"column {self.name}: a category cannot be filled with a median")
 
 

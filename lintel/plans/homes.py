@@ -75,9 +75,8 @@ class Homes:
         """Where a job writes. The default follows the inputs, so stale state is never resumed."""
         if out_dir:
             return Folder(self.spark, str(out_dir))
-        return shared_folder(self.spark) / f"lintel-{__version__}" / fingerprint(
-            self.folder, TABLES
-        ) / job
+        own_folder = shared_folder(self.spark) / f"lintel-{__version__}"
+        return own_folder / fingerprint(self.folder, TABLES) / job
 
     @cached_property
     def sold(self) -> DataFrame:
@@ -132,9 +131,8 @@ class Homes:
     def recipe(self) -> Recipe:
         """The whole recipe: `rules` with the codes of `level_codes`."""
         codes: dict[str, dict[str, float]] = {}
-        for column, level, code in self._settings(
-            "level_codes", "col_name", "raw_level", "code_value"
-        ):
+        rows = self._settings("level_codes", "col_name", "raw_level", "code_value")
+        for column, level, code in rows:
             codes.setdefault(column, {})[level] = code
         return replace(self.rules, codes=codes)
 

@@ -25,8 +25,8 @@ SKEW = """CASE WHEN min(x) < max(x)
 def cells(table: str, keys: str) -> str:
     """One row per row and other column: its `raw` text, and as `text` and `number` if present."""
     return f"""
-    SELECT *, CASE WHEN col_type = 'string' OR NOT isnan(try_cast(raw AS DOUBLE)) THEN raw END
-           AS text,
+    SELECT *,
+           CASE WHEN col_type = 'string' OR NOT isnan(try_cast(raw AS DOUBLE)) THEN raw END AS text,
            CASE WHEN col_type <> 'string' THEN try_cast(text AS DOUBLE) END AS number
     FROM (
         FROM (SELECT {keys}, COLUMNS(* EXCLUDE ({keys}))::VARCHAR FROM {table})
@@ -64,8 +64,9 @@ modes AS (
     FROM (SELECT col_name, text, count(*) AS n FROM learning WHERE text IS NOT NULL GROUP BY ALL)
     GROUP BY col_name),
 fills AS (
-    SELECT col_name, CASE fill_rule WHEN 'zero' THEN '0' WHEN 'typ' THEN 'Typ' WHEN 'mode'
-           THEN mode END AS fill
+    SELECT col_name,
+           CASE fill_rule WHEN 'zero' THEN '0' WHEN 'typ' THEN 'Typ' WHEN 'mode' THEN mode END
+           AS fill
     FROM column_rules LEFT JOIN modes USING (col_name)),
 medians AS (
     SELECT lot.col_name, place.text AS neighborhood, quantile_cont(lot.number, 0.5) AS median

@@ -1,4 +1,4 @@
-"""The whole study from one entry point, resumable at every output and every trial."""
+"""The whole study from one entry point, resumable at every step and every trial."""
 
 from __future__ import annotations
 
@@ -108,9 +108,8 @@ class Study:
         folding.kfold_assign(self._spark, self._data_dir, self._prepared.path)
 
     def _model(self) -> None:
-        matrix = self._prepared.read_table("train_matrix").join(
-            self._prepared.read_table("folds"), KEY
-        )
+        folds = self._prepared.read_table("folds")
+        matrix = self._prepared.read_table("train_matrix").join(folds, KEY)
         with training_data(matrix, Preparation.load(self._prepared).feature_names) as data:
             validator = Validator(data, self._out / "trials")
             self._step("tune", partial(self._tune, validator))

@@ -51,10 +51,10 @@ def spread(rows: DataFrame) -> DataFrame:
     may lie in one row group.
     """
     cores, n_splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    is_small = n_splits <= 2 * cores and 2 * min(
-        n_splits, len(rows.inputFiles()) or n_splits
-    ) <= cores
-    return rows.repartition(cores) if is_small else rows
+    if n_splits > 2 * cores:
+        return rows
+    n_busy = min(n_splits, len(rows.inputFiles()) or n_splits)
+    return rows.repartition(cores) if 2 * n_busy <= cores else rows
 
 
 @contextmanager

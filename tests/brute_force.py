@@ -123,9 +123,8 @@ def tree(
 ) -> tuple[list, np.ndarray]:
     """A pruned tree's rows (node_no, is_leaf, n, weight, *split) and each row's leaf weight."""
     own = weight(residuals, options.get("l1", 0.0), options.get("l2", 1.0))
-    leaf = [(node_no, True, len(residuals), own, None, None, None, None)], np.full(
-        len(residuals), own
-    )
+    no_split = (None,) * 4
+    leaf = [(node_no, True, len(residuals), own, *no_split)], np.full(len(residuals), own)
     split = best_split(columns, residuals, **options) if depth else None
     if split is None:
         return leaf

@@ -70,9 +70,8 @@ def write(source: str, target: Path) -> str:
     rows["homes_train"], rows["homes_score"] = rows["homes_train"][:300], rows["homes_score"][:120]
     _roughen_homes(rows["homes_train"], rows["homes_score"])
     _roughen_feed(rows["home_feed"])
-    for file_id, lines in (
-        (90, ODD_FILE), (91, ["id,sale_price"]), (92, ["sale_price,id", "5,900001"])
-    ):
+    odd_files = {90: ODD_FILE, 91: ["id,sale_price"], 92: ["sale_price,id", "5,900001"]}
+    for file_id, lines in odd_files.items():
         rows["home_csv_lines"] += [
             {"file_id": file_id, "line_no": line_no, "line_text": text}
             for line_no, text in enumerate(lines, 1)
@@ -123,9 +122,8 @@ def _roughen_homes(sold: list[dict], unsold: list[dict]) -> None:
 
 def _roughen_feed(feed: list[dict]) -> None:
     noon = datetime(2024, 1, 31, 12)
-    for feed_id, changed_at in enumerate(
-        (noon, noon, None, datetime(2024, 1, 30, 23, 59, 59)), 800001
-    ):
+    times = (noon, noon, None, datetime(2024, 1, 30, 23, 59, 59))
+    for feed_id, changed_at in enumerate(times, 800001):
         feed.append(
             {
                 **feed[0],

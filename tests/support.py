@@ -63,9 +63,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_same(found, wanted, tolerance: float) -> bool:
     if isinstance(found, (tuple, list)) and isinstance(wanted, (tuple, list)):
-        return len(found) == len(wanted) and all(
-            _is_same(*pair, tolerance) for pair in zip(found, wanted)
-        )
+        same_items = all(_is_same(*pair, tolerance) for pair in zip(found, wanted))
+        return same_items and len(found) == len(wanted)
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000)

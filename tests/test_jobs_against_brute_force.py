@@ -93,9 +93,8 @@ def test_collinear_prune(spark, data_dir):
     choices = profiling.collinear_prune(spark, data_dir).collect()
     assert len(choices) == 34 and not all(choice.is_kept for choice in choices)
     kept = []
-    for choice in sorted(
-        choices, key=lambda c: (c.price_r is None, -abs(c.price_r or 0), c.feature)
-    ):
+    choices.sort(key=lambda c: (c.price_r is None, -abs(c.price_r or 0), c.feature))
+    for choice in choices:
         values = homes[choice.feature]
         rivals = [name for name in kept if abs(brute_force.pearson(values, homes[name]) or 0) > 0.8]
         assert choice.price_r == pytest.approx(brute_force.pearson(values, homes.sale_price))

@@ -197,7 +197,7 @@ def test_the_validation_error_is_the_mean_over_folds_not_the_pooled_one(table):
     )
     assert_same_rows(fold_errors(rows), [(0, 2, 1.0, 2.0), (1, 1, 3.0, 2.0)])
     assert_same_rows(
-        mean_baseline(rows.where("fold = 0").drop("prediction")), [(0, 2, None, None, None)]
+        mean_baseline(rows.where("fold = 0").drop("prediction")), [(0, None, 2, None, None)]
     )
 
 
