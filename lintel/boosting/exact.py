@@ -2,7 +2,8 @@
 
 A candidate sends values up to its threshold left and the others right, and all missing values to
 one side. A set of n rows scores (sum of residuals)^2 / (n + L2), and a candidate's gain is half of
-what its two sides score above the unsplit set (Chen and Guestrin, 2016).
+what its two sides score above the unsplit set (Chen and Guestrin, 2016). Every row must have a
+label.
 """
 
 from __future__ import annotations
@@ -83,8 +84,11 @@ def boosted_stumps(
     with cached(_training_rows(rows, features, label)) as training:
         labels = training.selectExpr("count(*)", "avg(_label)", "var_pop(_label)")
         n_rows, mean, variance = labels.first()
-        residual = f"_label - {literal(mean)}"
+        terms = [f"double({literal(mean)})"]
         for number in range(1, n_stumps + 1):
+            # Unlike a plain sum, this stays out of the aggregation's generated code, which is then
+            # the same for every stump and is compiled once.
+            residual = f"aggregate(array({', '.join(terms)}), _label, (rest, term) -> rest - term)"
             residuals = training.selectExpr("*", "1 AS node_no", f"{residual} AS residual")
             found = _best(_candidates(residuals, features, n_rows=n_rows), per="node_no").collect()
             if not found:
@@ -95,7 +99,7 @@ def boosted_stumps(
                 # The fall in squared error follows from the side's sums, without another pass.
                 variance -= value * (2 * total - n * value) / n_rows
                 values.append(value)
-            residual += f" - IF({_goes_left(split)}, {literal(values[0])}, {literal(values[1])})"
+            terms.append(f"IF({_goes_left(split)}, {literal(values[0])}, {literal(values[1])})")
             rmse = math.sqrt(max(variance, 0.0))
             stumps.append(
                 (number, split.feature, split.threshold, split.missing_left, *values, rmse)
@@ -109,7 +113,7 @@ def boosted_stumps(
 
 
 def _training_rows(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return spread(rows.selectExpr(*map(quoted, features), f"{quoted(label)} AS _label"))
+    return spread(rows.selectExpr(*map(quoted, features), f"double({quoted(label)}) AS _label"))
 
 
 def _goes_left(split: Row) -> str:

@@ -23,6 +23,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file whose fields may hold line breaks cannot be split on reading, so none is left to grow
+# large.
+ROWS_PER_FILE = 500_000
+
 
 def read_csv(
     spark: SparkSession,
@@ -47,12 +51,12 @@ def read_csv(
 
 
 def write_csv(rows: DataFrame, folder: Folder, name: str) -> None:
-    """Replace the export `name` with the rows, one file with a header per partition.
+    """Replace the export `name` with the rows, in files that each have a header.
 
     Missing values are written as empty fields. Spark marks a complete export with `_SUCCESS`.
     """
     writer = nan_to_null(rows).write.mode("overwrite").options(**_DIALECT, lineSep="\n")
-    writer.csv(folder.child(name))
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder.child(name))
 
 
 def read_export(folder: Folder, name: str, types: Mapping[str, str] | None = None) -> DataFrame:
