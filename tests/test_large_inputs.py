@@ -11,9 +11,10 @@ from lintel.operators import joins, ordering
 from lintel.operators.columns import count_values
 from lintel.operators.folds import with_balanced_fold
 from lintel.operators.normality import shapiro_wilk
+from lintel.plans import encoding, encoding_sql, files, files_sql, filling, filling_sql
 from lintel.runtime import small_table
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,17 @@ def test_balanced_folds_ignore_row_order_and_cluster_size(spark, skewed):
     wider = spark.newSession()
     wider.conf.set("spark.sql.shuffle.partitions", "100")
     assert_same_rows(with_balanced_fold(wider.range(599, -1, -1, 3), "id"), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (files.ingest_home_csv, files_sql.INGEST_HOME_CSV),
+        (filling.out_of_fold_impute, filling_sql.OUT_OF_FOLD_IMPUTE),
+        (encoding.target_rank_encode, encoding_sql.TARGET_RANK_ENCODE),
+    ],
+    ids=["ingest", "impute", "rank"],
+)
+def test_whole_jobs_give_the_same_rows(spark, rough_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_same_rows(job(spark, rough_dir), run_sql(rough_dir, sql))
