@@ -9,16 +9,21 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lintel.runtime import concurrently
+from lintel.runtime import concurrently, configured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -117,15 +122,43 @@ def shared_folder(spark: SparkSession) -> Folder:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lintel-"))
-    return Folder(spark, configured or context.getCheckpointDir())
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="lintel-"))
+    return Folder(spark, named or context.getCheckpointDir())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where a lost executor cannot take them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A place in the shared folder that no other run uses."""
+    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Write the rows as a new table in the shared folder, and free the shuffle files behind them.
+
+    Unlike a checkpoint, the table has a true size and prunable columns. A join with it is therefore
+    broadcast only if it is small, and otherwise has its frequent keys split by adaptive execution.
+    """
+    spark = rows.sparkSession
+    with configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return (folder or shared_folder(spark)).write_table(f"table-{uuid.uuid4().hex}", rows)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """`stored` for intermediate tables, in a folder that is made for the block and goes with it."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = folder._resolve(folder.path)
+    file_system.mkdirs(path)
+    try:
+        yield partial(stored, folder=folder)
+    finally:
+        file_system.delete(path, True)
