@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import string
+import struct
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,13 @@ from tokenizers import Tokenizer
 from lintel.llm.workers import ids_and_texts, in_portions, per_worker
 from lintel.storage import stored
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
 # One task packs about this many pieces: enough that its last, part-filled sequences hardly count.
 GROUP_PIECES = 2**15
 
-# A worker remembers the ids of this many words, and looks up new ones for so many texts at once.
+# A worker remembers the ids of this many words.
 KEPT_WORDS = 1_000_000
-TEXTS_AT_ONCE = 16
 
 
 def tokenize_pieces(
@@ -37,15 +37,15 @@ def tokenize_pieces(
     null or repeated. Other columns are ignored, and an empty table gives an empty one.
     """
     encoder = per_worker(documents.sparkSession, tokenizer_path, WordEncoder)
-    ending, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    ending = _packed([end_id])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
             texts = batch["text"].cast(pa.binary()).to_pylist()
-            ids = [ids + ending for ids in encoder().encode(texts)]
+            ids = [encoder().encode(text) + ending for text in texts]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
-    step = capacity * width
+    step = capacity * ID_BYTES
     return (
         ids_and_texts(documents)
         .mapInArrow(encoded, "doc_id long, ids binary")
@@ -58,7 +58,7 @@ def tokenize_pieces(
             "doc_id",
             "piece",
             f"piece * {capacity}L AS start",
-            f"length(ids) DIV {width} AS length",
+            f"length(ids) DIV {ID_BYTES} AS length",
             "ids",
         )
     )
@@ -138,39 +138,50 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, n
     return bins, offsets
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of texts. A tokenizer that drops white space is asked once per distinct word."""
 
     def __init__(self, content: bytes):
+        super().__init__()
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " One two,  3\n\n'll\t.\r\x0bfour\x0cfive "
-        added = self._tokenizer.get_added_tokens_decoder().values()
         self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split())) and all(
-            token.content.split() == [token.content] for token in added
+            token.split() == [token] for token in added
+        )
+        # A tokenizer that only lower-cases plain letters and splits stops off them allows shortcuts.
+        letters = string.ascii_letters
+        self._is_plain = not any(token[-1] in f"{letters}.," for token in added) and all(
+            self._ids(letters + stop) == self._model_ids(letters) + self._ids(stop) for stop in ".,"
         )
 
-    def encode(self, texts: Sequence[bytes]) -> Iterator[bytes]:
-        """The ids of each UTF-8 text."""
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text."""
         if not self._by_word:
-            yield from (self._ids(text.decode()) for text in texts)
-            return
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            if len(self._known) > KEPT_WORDS:
-                self._known.clear()
-            split = [text.split() for text in texts[at : at + TEXTS_AT_ONCE]]
-            self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-            yield from (b"".join(map(self._known.__getitem__, words)) for words in split)
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        found = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
+            return self._ids(text.decode())
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self._is_plain and word.isalpha():
+            ids = self._model_ids(word.decode()) if word.islower() else self[word.lower()]
+        elif self._is_plain and word.endswith((b".", b",")) and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self._ids(word.decode())
+        self[word] = ids
+        return ids
+
+    def _model_ids(self, letters: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(letters.lower())])
 
     def _ids(self, text: str) -> bytes:
-        found = self._tokenizer.encode(text, add_special_tokens=False)
-        return np.array(found.ids, ID_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -30,8 +30,8 @@ SYMBOL_MASK = 2**SYMBOL_BITS - 1
 CHUNK = 120
 LOOK_BACK = 20
 
-# Beyond this many states, a worker forgets them and compiles anew what it meets.
-KEPT_STATES = 500_000
+# Beyond this many states and encodings, a worker forgets them and compiles anew what it meets.
+KEPT_ENTRIES = 1_200_000
 
 # The endings that byte-level tokenizers split off as words of their own.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -80,7 +80,7 @@ class CountingTransducer:
 
     def count(self, texts: Sequence[str]) -> np.ndarray:
         """The number of tokens in each of the texts."""
-        if len(self._states) > KEPT_STATES:
+        if len(self._states) + len(self._encodings) > KEPT_ENTRIES:
             self._forget()
         padded = [self._symbols(text) for text in texts]
         n_chunks = np.array([len(symbols) // (4 * CHUNK) for symbols in padded])
@@ -136,6 +136,7 @@ class CountingTransducer:
     def _forget(self) -> None:
         self._states, self._numbers = [START], {START: 0}
         self._characters: dict[str, tuple[str, str]] = {}
+        self._encodings: dict[str, tuple[int, ...]] = {}
         self._transitions = Memo(self._compile)
 
     def _compile(self, key: int) -> int:
@@ -186,14 +187,18 @@ class CountingTransducer:
             return (kind, pending, held), 0
         cuts = (n for n in range(1, len(pending) + 1) if pending[n:] in self._unfinished)
         final = commonprefix([self._tokens(pending[:n]) for n in cuts])
-        return (kind, pending[sum(map(len, final)) :], held), len(final)
+        return (kind, pending[sum(final) :], held), len(final)
 
     def _finish(self, state: State) -> int:
         kind, pending, held = state
         return len(held) if kind == "apostrophe" else len(self._tokens(pending + held))
 
-    def _tokens(self, spelled: str) -> list[str]:
-        return merge_pairs(spelled, lambda *pair: self._ranks.get(pair, math.inf))
+    def _tokens(self, spelled: str) -> tuple[int, ...]:
+        """The lengths of the tokens that these bytes have as a whole word."""
+        if spelled not in self._encodings:
+            tokens = merge_pairs(spelled, lambda *pair: self._ranks.get(pair, math.inf))
+            self._encodings[spelled] = tuple(map(len, tokens))
+        return self._encodings[spelled]
 
     def _describe(self, character: str) -> tuple[str, str]:
         """A character's kind, by the tokenizer's own Unicode tables, and its spelling in bytes."""
