@@ -26,9 +26,9 @@ TEXT, ARTICLE_TEXT, ELEMENT, BOX = range(4)
 TOKEN_COLUMNS = ("host", "page", "token", "parent", "kind", "place", "n", "n_blocks", "prose")
 
 # Articles share lines too. Text among varying text is taken for template only on this many pages,
-# and only while it is at most this share of the blocks at its path.
+# and only while it is at most this share of the prose at its path.
 SURE_PAGES = 8
-MAX_INSERT_SHARE = 0.25
+MAX_INSERT_SHARE = 0.1
 
 # Repeating classes are lists of records, such as comments. This much of their prose is discounted.
 RECORD_DISCOUNT = 0.75
@@ -146,15 +146,7 @@ def _template(table: pa.Table) -> pa.Table:
     tokens = {row["token"]: SimpleNamespace(**row) for row in table.sort_by("place").to_pylist()}
     fixed, slots, records = [], [], set()
     for members in _valid_classes(tokens):
-        texts = [token for token in members if token.kind <= ARTICLE_TEXT]
-        n_constant: Counter[int] = Counter()
-        for text in texts:
-            n_constant[text.parent] += text.n
-        for text in texts:
-            share = n_constant[text.parent] / tokens[text.parent].n_blocks
-            is_sure = text.pages >= SURE_PAGES and (share == 1 or share <= MAX_INSERT_SHARE)
-            if is_sure or (share == 1 and text.kind == TEXT):
-                fixed.append(text.token)
+        fixed += _fixed_texts(members, tokens)
         top = members[0]
         if top.n == top.pages:
             slots += [token.token for token in members if token.kind == BOX]
@@ -180,6 +172,21 @@ def _template(table: pa.Table) -> pa.Table:
     )
 
 
+def _fixed_texts(members: Sequence[SimpleNamespace], tokens: dict[int, SimpleNamespace]) -> list[int]:
+    """The texts of a valid class that can be taken for part of the template."""
+    by_path, fixed = defaultdict(list), []
+    for token in members:
+        if token.kind <= ARTICLE_TEXT:
+            by_path[token.parent].append(token)
+    for path, texts in by_path.items():
+        never_varies = sum(text.n for text in texts) == tokens[path].n_blocks
+        is_insert = sum(text.prose for text in texts) <= MAX_INSERT_SHARE * tokens[path].prose
+        is_sure = texts[0].pages >= SURE_PAGES and (never_varies or is_insert)
+        if is_sure or (never_varies and texts[0].kind == TEXT):
+            fixed += [text.token for text in texts]
+    return fixed
+
+
 def _valid_classes(tokens: dict[int, SimpleNamespace]) -> list[list[SimpleNamespace]]:
     """The equivalence classes that are ordered and nested, each from the top down.
 
@@ -189,13 +196,9 @@ def _valid_classes(tokens: dict[int, SimpleNamespace]) -> list[list[SimpleNamesp
     classes = defaultdict(list)
     for token in tokens.values():
         parent = tokens.get(token.parent)
-        if token.in_order:
-            token.label = (token.vector, None)
-        elif parent and parent.vector == token.vector and not parent.in_order:
-            token.label = parent.label
-        else:
-            token.label = (token.vector, token.token)
         token.within = parent.within | {parent.label} if parent else frozenset()
+        tops = (top for vector, top in token.within if top and vector == token.vector)
+        token.label = (token.vector, None if token.in_order else next(tops, token.token))
         classes[token.label].append(token)
     return [
         members
