@@ -1,3 +1,3 @@
 """Tabular profiling, feature preparation and boosted regression on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,19 +1,17 @@
 """Gradient-boosted regression trees, trained by aggregation over partitioned rows.
 
 - `settings`: the parameters of a model.
-- `bins`: exact quantile thresholds per feature.
-- `training`: the loop over passes. In each, tasks sum statistics over their rows (`blocks`), Spark
-  merges the sums (`passes`), the totals decide splits and leaves (`choices`), and the trees advance
-  by a level (`growth`, which explains the method).
+- `bins`: exact quantile thresholds per feature, for each model from its own rows alone.
+- `rows`: the binned rows, and the histograms that a task sums over them.
+- `splits`: the best split of a histogram, and pruning.
+- `sequential`: boosting one tree after another, with one aggregation per tree level.
+- `waves`: a faster, approximate way for models of very many trees, used only on request.
+- `training`: the entry point to both.
 - `model`, `trees`: the fitted model, its scoring and its storage.
+- `explain`: what each feature contributes to a prediction, and its mean effect.
 - `validation`, `tuning`: cross-validated trials that are recorded, and searches over them.
 - `exact`: small trees that try every distinct value as a threshold.
 
-Shapes of arrays are written as [tree, model, node]. The modules share these words:
-
-- model: one of the ensembles that are fitted in the same passes, usually one per held-out fold;
-- bin: a range of one feature's values; slot: the place of a bin in a node's histogram;
-- unit, step: the fine and the coarse whole-number scale of residuals;
-- wave: consecutive trees that grow together; draft: such a tree before its leaves are fitted;
-- claim: the residual that a split just chosen is going to take, which later trees leave alone.
+Shapes of arrays are written as [tree, node]. A bin is a range of one feature's values, and a slot
+the place of a bin in a node's histogram.
 """

@@ -1,9 +1,13 @@
-"""The thresholds that trees may split on, and the histogram layout that scores them."""
+"""The thresholds that trees may split on, and the histogram layout that scores them.
+
+Every model of a cross-validation cuts its features by its own training rows. The rows are binned
+once, on the union of all those thresholds, and each model sees them through its own `Layout`.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,142 +16,155 @@ from pyspark.sql import functions as F
 
 from lintel.boosting.trees import MISSING_BIN, NO_CUT
 from lintel.operators.columns import melt_features
+from lintel.operators.folds import FOLD
 from lintel.operators.ordering import running_totals
+from lintel.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Histogram slot 0 counts all rows of a node.
 TOTAL_SLOT = 0
 
-# Bounds the broadcast table of `Bins.spillover` to 16 MB. All slots remain candidates for splits.
-MAX_PAIRED_SLOTS = 2048
-
 _CANDIDATE = np.dtype(
     [
         ("feature", np.int32),
-        ("cut", np.uint8),
+        ("cut", np.uint16),
         ("missing_left", bool),
         ("range_is_left", bool),
-        ("after_slot", np.intp),
-        ("last_slot", np.intp),
+        ("after_slot", np.int32),
+        ("last_slot", np.int32),
     ]
 )
 
+# A feature's bins in order, each as its largest value and its number of rows.
+FeatureBins = Sequence[tuple[float, int]]
+
+
+def learn_bins(
+    matrix: DataFrame, width: int, n_training: Mapping[int, int], max_bins: int
+) -> dict[int, list[FeatureBins]]:
+    """For each held-out fold, cut the `features` at exact quantiles of the other folds' rows.
+
+    `n_training` gives the number of those rows. A feature with few values is cut at all of them. A
+    value counts for at most one bin's worth of rows, so that a mostly constant feature keeps bins
+    for its other values.
+    """
+    models = ", ".join(f"{fold:d}, {n // max_bins + 1:d}" for fold, n in n_training.items())
+    counts = (
+        melt_features(matrix, keep=[FOLD])
+        .where("NOT isnan(value) AND value IS NOT NULL")
+        .groupBy(FOLD, "slot_no", "value")
+        .count()
+        .selectExpr("*", f"explode(map({models})) AS (held_out, bin_rows)")
+        .where(f"held_out != {FOLD}")
+        .groupBy("held_out", "bin_rows", "slot_no", "value")
+        .agg(F.sum("count").alias("n"))
+        .selectExpr("*", "1 AS one", "least(n, bin_rows) AS weight")
+    )
+    bin_no = (
+        f"IF(one_total <= {max_bins:d}, one_through, "
+        f"{max_bins:d} * (weight_through - weight) DIV weight_total)"
+    )
+    feature, most_rows = ["held_out", "slot_no"], max(n_training.values())
+    found = (
+        running_totals(counts, feature, ["value"], ["one", "weight"], most_rows)
+        .groupBy(*feature, F.expr(bin_no))
+        .agg(F.max("value"), F.sum("n"))
+    )
+    bins = defaultdict(list)
+    for held_out, slot_no, _, top, n in sorted(found.collect()):
+        bins[held_out, slot_no].append((top, n))
+    return {fold: [bins[fold, slot_no] for slot_no in range(width)] for fold in n_training}
+
 
 @dataclass(frozen=True)
-class Bins:
-    """Each feature's `thresholds`, the histogram slot of each bin, and all candidate splits.
+class Grid:
+    """Each feature's `thresholds` for all models together. Its bins are numbered on as cells.
 
-    A feature's fullest bin gets no slot, so a row costs nothing for the dummies that it leaves at
-    zero. The slots run from the bin above that one, over the missing bin, on to the bin below
-    it. One side of every candidate is then a range of slots, from past `after_slot` to `last_slot`,
-    and the other side is the rest of the node. Candidate 0 leaves a node unsplit.
+    A row lists only its cells outside the bins that hold zero, so it pays nothing for the dummies
+    that it does not have. Cell 0 is padding.
     """
 
     thresholds: list[np.ndarray]
-    slot_of_bin: np.ndarray
+    first_cell: np.ndarray
+    zero_bin: np.ndarray
+
+    @classmethod
+    def of(cls, models: Sequence[Sequence[FeatureBins]]) -> Grid:
+        """The grid that has the thresholds of all these models."""
+        thresholds = [np.unique(np.concatenate(list(map(_edges, own)))) for own in zip(*models)]
+        if max(map(len, thresholds)) >= NO_CUT - 1:
+            raise ValueError("the folds have too many bins between them; lower max_bins")
+        first_cell = np.cumsum([1, *(len(edges) + 2 for edges in thresholds)])
+        return cls(thresholds, first_cell, np.array([_zero_bin(edges) for edges in thresholds]))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """One model's histogram slot for each cell of the grid, and all its candidate splits.
+
+    The bin that holds zero gets no slot. The slots run from the bin above it, over the missing bin,
+    on to the bin below it. One side of every candidate is then a range of slots, from past
+    `after_slot` to `last_slot`, and the other side is the rest of the node. A candidate's cut counts
+    the grid's thresholds. Candidate 0 leaves a node unsplit.
+    """
+
+    slot_of_cell: np.ndarray
     slot_feature: np.ndarray
     slot_share: np.ndarray
-    candidates: np.recarray
+    candidates: np.ndarray
 
     @property
     def n_slots(self) -> int:
-        """The length of a histogram; also the entry of `slot_of_bin` for a bin without a slot."""
+        """The length of a histogram."""
         return len(self.slot_feature)
 
-    @property
-    def paired_slots(self) -> np.ndarray:
-        """The slots that `spillover` covers, in order: all, or the fullest of very many."""
-        return np.sort(np.argsort(-self.slot_share, kind="stable")[:MAX_PAIRED_SLOTS])
-
-    def spillover(self, pair_counts: np.ndarray) -> np.ndarray:
-        """How lifting the rows of some slots shows in the histograms of the other features.
-
-        Entry [a, b] is how much larger the share of rows in the paired slots up to a is in slot b
-        than in the rest of b's feature. It keeps trees that grow together from all taking the same
-        signal through different, correlated features.
-        """
-        features = self.slot_feature[self.paired_slots]
-        _, starts, feature_no = np.unique(features, return_index=True, return_inverse=True)
-        counts = pair_counts.astype(float)
-        in_rest = counts[:, [TOTAL_SLOT]] - np.add.reduceat(counts, starts, axis=1)
-        share_in_rest = in_rest / in_rest[TOTAL_SLOT].clip(min=1)
-        lead = counts / counts[TOTAL_SLOT] - share_in_rest[:, feature_no]
-        lead[features[:, None] == features] = lead[:, TOTAL_SLOT] = 0
-        return lead.cumsum(axis=0).astype(np.float32)
-
     @classmethod
-    def learn(cls, matrix: DataFrame, width: int, n_rows: int, max_bins: int) -> Bins:
-        """Cut each of the `features` at exact quantiles of all rows, or at every value if few.
-
-        A value counts for at most one bin's worth of rows, so that a mostly constant feature keeps
-        bins for its other values.
-        """
-        if not 2 <= max_bins <= NO_CUT:
-            raise ValueError(f"max_bins must be 2 to {NO_CUT}")
-        counts = (
-            melt_features(matrix)
-            .where("NOT isnan(value) AND value IS NOT NULL")
-            .groupBy("slot_no", "value")
-            .agg(F.count("*").alias("n"))
-            .selectExpr("*", "1 AS one", f"least(n, {n_rows // max_bins + 1:d}) AS weight")
-        )
-        bin_no = (
-            f"IF(one_total <= {max_bins:d}, one_through, "
-            f"{max_bins:d} * (weight_through - weight) DIV weight_total)"
-        )
-        found = (
-            running_totals(counts, ["slot_no"], ["value"], ["one", "weight"], largest_group=n_rows)
-            .groupBy("slot_no", F.expr(bin_no))
-            .agg(F.max("value").alias("top"), F.sum("n").alias("n"))
-        )
-        sizes = defaultdict(dict)
-        for row in found.collect():
-            sizes[row.slot_no][row.top] = row.n
-        return cls.lay_out([sorted(sizes[feature].items()) for feature in range(width)], n_rows)
-
-    @classmethod
-    def lay_out(cls, features: Sequence[Sequence[tuple[float, int]]], n_rows: int) -> Bins:
-        """Build the layout from each feature's bins, given in order as (largest value, rows)."""
-        slots = [(-1, MISSING_BIN, n_rows)]
+    def of(cls, features: Sequence[FeatureBins], n_rows: int, grid: Grid) -> Layout:
+        """The layout of a model with these bins and that many rows."""
+        slot_of_cell = np.full(grid.first_cell[-1], TOTAL_SLOT, np.int32)
+        slots = [(-1, n_rows)]
         candidates = [(0, NO_CUT, True, False, TOTAL_SLOT, TOTAL_SLOT)]
-        for feature, bins in enumerate(features):
+        for feature, (bins, shared) in enumerate(zip(features, grid.thresholds)):
             if len(bins) < 2:
                 continue
-            sizes = [n_rows - sum(n for _, n in bins), *(n for _, n in bins)]
-            fullest = 1 + int(np.argmax(sizes[1:]))
+            edges, offset = _edges(bins), len(slots) - 1
+            sizes, zero = [n_rows - sum(n for _, n in bins), *(n for _, n in bins)], _zero_bin(edges)
+            cuts = np.searchsorted(shared, edges) + 1
+            for cut, *sides, after, last in _ranges(sizes, zero):
+                candidates.append((feature, cuts[cut - 1], *sides, offset + after, offset + last))
             gaps = [MISSING_BIN] if sizes[MISSING_BIN] else []
-            offset = len(slots) - 1
-            for *split, after, last in _ranges(len(bins), fullest, len(gaps)):
-                candidates.append((feature, *split, offset + after, offset + last))
-            order = [*range(fullest + 1, len(sizes)), *gaps, *range(1, fullest)]
-            slots += [(feature, bin_no, sizes[bin_no]) for bin_no in order]
-
-        slot_feature, slot_bin, slot_size = np.array(slots).T
-        slot_of_bin = np.full(
-            (len(features), NO_CUT + 1), len(slots), np.min_scalar_type(len(slots))
-        )
-        slot_of_bin[slot_feature[1:], slot_bin[1:]] = np.arange(1, len(slots))
-        return cls(
-            thresholds=[np.array([top for top, _ in bins[:-1]]) for bins in features],
-            slot_of_bin=slot_of_bin,
-            slot_feature=slot_feature,
-            slot_share=slot_size / n_rows,
-            candidates=np.rec.array(candidates, _CANDIDATE),
-        )
-
-
-def _ranges(
-    n_bins: int, fullest: int, n_gap_slots: int
-) -> Iterator[tuple[int, bool, bool, int, int]]:
-    """A feature's candidates, with ranges over its own slots, which count from 1.
-
-    The range is always the side without the fullest bin. Missing values first stay with the fullest
-    bin, which makes that their side on a tie, and then join the range.
+            order = [*range(zero + 1, len(sizes)), *gaps, *range(1, zero)]
+            slot_of_bin = np.full(len(sizes), TOTAL_SLOT)
+            slot_of_bin[order] = len(slots) + np.arange(len(order))
+            own_bins = [MISSING_BIN, *np.searchsorted(edges, shared) + 1, len(bins)]
+            slot_of_cell[slice(*grid.first_cell[feature : feature + 2])] = slot_of_bin[own_bins]
+            slots += [(feature, sizes[bin_no]) for bin_no in order]
+        slot_feature, slot_size = np.array(slots).T
+        narrow = slot_of_cell.astype(np.min_scalar_type(len(slots)))
+        return cls(narrow, slot_feature, slot_size / n_rows, np.array(candidates, _CANDIDATE))
+
+
+def _edges(bins: FeatureBins) -> np.ndarray:
+    return np.array([top for top, _ in bins[:-1]], float)
+
+
+def _zero_bin(edges: np.ndarray) -> int:
+    return int(np.searchsorted(edges, 0)) + 1
+
+
+def _ranges(sizes: Sequence[int], zero: int) -> Iterator[tuple[int, bool, bool, int, int]]:
+    """A feature's candidates from the sizes of its bins, with ranges over its own slots from 1.
+
+    Missing values first go with the fullest bin, which makes that their side on a tie.
     """
-    n_above = n_bins - fullest
+    n_gap_slots, fullest = int(sizes[MISSING_BIN] > 0), 1 + int(np.argmax(sizes[1:]))
+    n_above = len(sizes) - 1 - zero
     before_lowest = n_above + n_gap_slots
-    for cut in range(1, n_bins):
-        for with_gaps in range(n_gap_slots + 1):
-            if cut < fullest:
-                yield cut, bool(with_gaps), True, before_lowest - with_gaps, before_lowest + cut
+    for cut in range(1, len(sizes) - 1):
+        for missing_left in (cut >= fullest, cut < fullest)[: 1 + n_gap_slots]:
+            gaps_in_range = n_gap_slots * (missing_left == (cut < zero))
+            if cut < zero:
+                yield cut, missing_left, True, before_lowest - gaps_in_range, before_lowest + cut
             else:
-                yield cut, not with_gaps, False, cut - fullest, n_above + with_gaps
+                yield cut, missing_left, False, cut - zero, n_above + gaps_in_range

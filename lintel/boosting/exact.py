@@ -9,16 +9,17 @@ label.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lintel.functions.sql import literal, quoted
 from lintel.functions.transforms import present
+from lintel.operators import ordering
 from lintel.operators.columns import melt_numbers
-from lintel.operators.ordering import running_totals
 from lintel.runtime import cached, small_table, spread
+from lintel.storage import checkpoint
 
 L2 = 1.0
 
@@ -26,6 +27,9 @@ L2 = 1.0
 # goes to the smaller feature name, then the smaller threshold, then to missing values on the left.
 TIE = 1e-9
 
+# Takes the rows, keys, order and amounts of `ordering.running_totals`.
+Totals = Callable[..., DataFrame]
+
 
 def best_split_per_feature(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """For each feature with two distinct values, the candidate that explains most of the label."""
@@ -55,8 +59,9 @@ def pruned_tree(
     with cached(_training_rows(rows, features, label)) as training:
         n_rows, mean = training.selectExpr("count(*)", "avg(_label)").first()
         level = training.selectExpr("*", "1 AS node_no", f"_label - {literal(mean)} AS residual")
+        totals = _repeated_totals(training, features, n_rows)
         for _ in range(max_depth):
-            found = _best(_candidates(level, features, min_leaf, n_rows), per="node_no").collect()
+            found = _best(_candidates(level, features, min_leaf, totals), per="node_no").collect()
             if not found:
                 break
             splits.update({split.node_no: split for split in found})
@@ -85,12 +90,13 @@ def boosted_stumps(
         labels = training.selectExpr("count(*)", "avg(_label)", "var_pop(_label)")
         n_rows, mean, variance = labels.first()
         terms = [f"double({literal(mean)})"]
+        totals = _repeated_totals(training, features, n_rows)
         for number in range(1, n_stumps + 1):
             # Unlike a plain sum, this stays out of the aggregation's generated code, which is then
             # the same for every stump and is compiled once.
             residual = f"aggregate(array({', '.join(terms)}), _label, (rest, term) -> rest - term)"
             residuals = training.selectExpr("*", "1 AS node_no", f"{residual} AS residual")
-            found = _best(_candidates(residuals, features, n_rows=n_rows), per="node_no").collect()
+            found = _best(_candidates(residuals, features, totals=totals), per="node_no").collect()
             if not found:
                 break
             split, values = found[0], []
@@ -121,8 +127,29 @@ def _goes_left(split: Row) -> str:
     return f"coalesce({value} <= {literal(split.threshold)}, {split.missing_left})"
 
 
+def _repeated_totals(training: DataFrame, features: Sequence[str], n_rows: int) -> Totals:
+    """Running totals for many steps. The values never change, so their ranges are cut only once."""
+    n_values = n_rows
+    if n_rows > ordering.WINDOW_ROWS:
+        values = checkpoint(melt_numbers(training, features).distinct())
+        n_values = values.count()
+    if n_values <= ordering.WINDOW_ROWS:
+        return lambda *what: ordering.running_totals(*what, largest_group=n_values)
+    entry = F.struct("col_name", "value").alias("entry")
+    ranges = ordering.cut_into_ranges(values, values.columns, n_values).select(entry, "range_no")
+
+    def totals(per_value: DataFrame, *how: Sequence[str]) -> DataFrame:
+        ranged = per_value.select("*", entry).join(ranges.hint("merge"), "entry")
+        return ordering.totals_by_range(ranged, *how, n_values)
+
+    return totals
+
+
 def _candidates(
-    residuals: DataFrame, features: Sequence[str], min_leaf: int = 1, n_rows: int | None = None
+    residuals: DataFrame,
+    features: Sequence[str],
+    min_leaf: int = 1,
+    totals: Totals = ordering.running_totals,
 ) -> DataFrame:
     """Every candidate of every node with its gain, from running totals over distinct values."""
     per_value = (
@@ -135,13 +162,13 @@ def _candidates(
     )
     # Null sorts first, so the running totals count the missing values on the left.
     amounts = ["n", "sum", "n_missing", "sum_missing"]
-    totals = running_totals(per_value, ["node_no", "col_name"], ["value"], amounts, n_rows)
+    running = totals(per_value, ["node_no", "col_name"], ["value"], amounts)
 
     def score(side: str) -> str:
         return f"sum_{side} * sum_{side} / (n_{side} + {literal(L2)})"
 
     return (
-        totals.where("value IS NOT NULL AND n_through < n_total")
+        running.where("value IS NOT NULL AND n_through < n_total")
         .selectExpr("*", "explode(array(true, false)) AS missing_left")
         .selectExpr(
             "*",

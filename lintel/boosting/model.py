@@ -17,15 +17,14 @@ from lintel.storage import Folder
 
 MODEL_FILE = "model.json"
 
-_TREE_TYPES = {"feature": np.int32, "cut": np.uint8, "missing_left": bool, "value": np.float64}
+_TREE_TYPES = {name: array.dtype for name, array in vars(Trees.unsplit(0)).items()}
 
 
 @dataclass(frozen=True)
 class Model:
     """A prediction is `base` plus the values of the leaves that the row reaches in all `trees`.
 
-    A node's cut k stands for the k-th of its feature's `thresholds`. `gains` holds the fall in
-    training loss from each [tree, node] split.
+    A node's cut k stands for the k-th of its feature's `thresholds`.
     """
 
     settings: Settings
@@ -33,7 +32,6 @@ class Model:
     thresholds: list[np.ndarray]
     base: float
     trees: Trees
-    gains: np.ndarray
 
     @classmethod
     def is_saved(cls, folder: Folder) -> bool:
@@ -52,7 +50,6 @@ class Model:
             trees=Trees(
                 **{name: np.array(state["trees"][name], kind) for name, kind in _TREE_TYPES.items()}
             ),
-            gains=np.array(state["gains"]),
         )
 
     def save(self, folder: Folder) -> None:
@@ -63,16 +60,13 @@ class Model:
             "thresholds": [edges.tolist() for edges in self.thresholds],
             "base": self.base,
             "trees": {name: getattr(self.trees, name).tolist() for name in _TREE_TYPES},
-            "gains": self.gains.tolist(),
         }
         folder.write_json(MODEL_FILE, state)
 
     def first(self, n_trees: int) -> Model:
         """The model as it was after that many trees."""
         settings = replace(self.settings, n_trees=min(n_trees, len(self.trees)))
-        return replace(
-            self, settings=settings, trees=self.trees[:n_trees], gains=self.gains[:n_trees]
-        )
+        return replace(self, settings=settings, trees=self.trees[:n_trees])
 
     def predict(self, matrix: DataFrame, feature_names: Sequence[str]) -> DataFrame:
         """Add a `prediction`, never missing, for each row's `features`. Works on streams too.
@@ -87,13 +81,17 @@ class Model:
 
         return matrix.withColumn("prediction", boosted_trees("features"))
 
-    def scorer(self, feature_names: Sequence[str]) -> Callable[[pa.ListArray], np.ndarray]:
-        """The function with which a task predicts a batch of rows, holding only what it needs."""
+    def require_features(self, feature_names: Sequence[str]) -> None:
+        """Refuse a matrix with other features than the model was fitted on."""
         if list(feature_names) != self.feature_names:
             differing = sorted(set(feature_names) ^ set(self.feature_names))
             raise ValueError(
                 f"the model's features differ from the matrix's: {differing or 'in order'}"
             )
+
+    def scorer(self, feature_names: Sequence[str]) -> Callable[[pa.ListArray], np.ndarray]:
+        """The function with which a task predicts a batch of rows, holding only what it needs."""
+        self.require_features(feature_names)
         used, positions = np.unique(self.trees.feature, return_inverse=True)
         trees = replace(self.trees, feature=positions)
         thresholds = [self.thresholds[feature] for feature in used]
@@ -108,7 +106,7 @@ class Model:
         """Each feature's mean gain per split, scaled to add up to 1; best first, ties by name."""
         is_split, width = self.trees.cut != NO_CUT, len(self.feature_names)
         features = self.trees.feature[is_split]
-        gains = np.bincount(features, self.gains[is_split], width).clip(min=0)
+        gains = np.bincount(features, self.trees.gain[is_split], width).clip(min=0)
         means = gains / np.bincount(features, minlength=width).clip(min=1)
         shares = (means / (means.sum() or 1)).tolist()
         return sorted(zip(self.feature_names, shares), key=lambda item: (-item[1], item[0]))
@@ -134,9 +132,7 @@ class Model:
             return [(tree_no + 1, node_no, None, None, None, None, tree.value[leftmost_leaf])]
         feature = tree.feature[inner]
         rule = self.feature_names[feature], self.thresholds[feature][tree.cut[inner] - 1]
-        split = (
-            tree_no + 1, node_no, *rule, tree.missing_left[inner], self.gains[tree_no, inner], None
-        )
+        split = (tree_no + 1, node_no, *rule, tree.missing_left[inner], tree.gain[inner], None)
         return [
             split, *self._subtree(tree_no, 2 * node_no), *self._subtree(tree_no, 2 * node_no + 1)
         ]

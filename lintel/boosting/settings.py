@@ -12,12 +12,13 @@ class Settings:
     """How to boost.
 
     `min_leaf` is the fewest rows that a leaf may hold, and `subsample` the share of rows that each
-    tree is fitted on, to the nearest percent. A leaf's weight is G / (n + `l2`), where G is the sum
-    of its n residuals shrunk toward zero by `l1`. Trees grow to full depth and are then pruned from
-    the leaves up, wherever a split gains `min_gain` or less.
+    tree is fitted on. A leaf's weight is G / (n + `l2`), where G is the sum of its n residuals
+    shrunk toward zero by `l1`. Trees grow to full depth and are then pruned from the leaves up,
+    wherever a split gains `min_gain` or less. A feature is cut into at most `max_bins` bins.
 
-    With `overlap`, many trees grow in each pass over the data; see `growth`. Without it, a tree
-    starts only when the one before is finished, at the price of `max_depth` + 1 passes per tree.
+    With a `wave_size` of 1, every split is the best one on the true residuals, at `max_depth` passes
+    over the rows per tree. A larger one lets that many trees start in one pass, on estimated
+    residuals and with `subsample` rounded to a percent; see `waves`.
     """
 
     n_trees: int = 100
@@ -29,7 +30,8 @@ class Settings:
     l2: float = 1.0
     min_gain: float = 0.0
     seed: int = SEED
-    overlap: bool = True
+    max_bins: int = 32
+    wave_size: int = 1
 
     def __post_init__(self) -> None:
         requirements = {
@@ -38,6 +40,8 @@ class Settings:
             "max_depth must be 1 to 8": 1 <= self.max_depth <= 8,
             "min_leaf must be at least 1": self.min_leaf >= 1,
             "subsample must be 0.01 to 1": 0.01 <= self.subsample <= 1,
+            "max_bins must be 2 to 4096": 2 <= self.max_bins <= 4096,
+            "wave_size must be at least 1": self.wave_size >= 1,
             "l1, l2, min_gain and seed cannot be negative": (
                 min(self.l1, self.l2, self.min_gain, self.seed) >= 0
             ),

@@ -1,50 +1,40 @@
-"""The training loop: keep binned rows on the executors, and grow trees from passes over them.
+"""Fitting boosted trees to the rows of a feature matrix.
 
-The rows are binned once into blocks, which are checkpointed and cached. A lost executor costs only
-the reading of its share of them and the replay of the trees since the last checkpoint.
+The rows are binned once, checkpointed and cached. A lost executor costs only the reading of its
+share of them and the replay of the trees since the last checkpoint.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.boosting.bins import Bins
-from lintel.boosting.blocks import BLOCK_ROWS, Block, Request, block_statistics, pair_counts
-from lintel.boosting.choices import Choice, Chooser
-from lintel.boosting.growth import Growth
+from lintel.boosting.bins import Grid, Layout, learn_bins
 from lintel.boosting.model import Model
-from lintel.boosting.passes import PAYLOAD_SCHEMA, Batches, aggregate, as_batch, payloads
+from lintel.boosting.rows import FitRows, Target, binned
+from lintel.boosting.sequential import boost_in_turn
 from lintel.boosting.settings import Settings
-from lintel.boosting.trees import Trees, feature_columns, to_bins
+from lintel.boosting.splits import Splitter
+from lintel.boosting.trees import NO_CUT, Trees
+from lintel.boosting.waves import boost_in_waves
 from lintel.operators.folds import FOLD
 from lintel.runtime import cached
 from lintel.storage import checkpoint
 
-MAX_BINS = 32
-
 # Residuals are counted in units of about this fraction of the labels' standard deviation.
 RESOLUTION = 2.0**-26
 
-# A partition holds at most the second number of rows, and is not split below the first.
+# A partition holds about the second number of rows at most, and is not split below the first.
 PARTITION_ROWS = (4_000, 1_000_000)
 
-# Finished trees are replayed in every pass until that costs more than absorbing them into the
-# cached blocks, which is about as much as replaying this many trees per row plus this many per
-# task.
-ABSORBING_COST = (400, 10_000_000)
-
-# Each absorption lengthens the lineage of the blocks; after this many it is cut.
-ABSORPTIONS_PER_CHECKPOINT = 12
-
 _NO_FOLD = -1
 
 
@@ -57,32 +47,50 @@ class Fit:
     held_out_rmse: list[float]
 
 
-@dataclass(frozen=True)
-class TrainingData:
-    """Labelled rows, binned once and shared by any number of fits; see `training_data`.
+@contextmanager
+def training_data(
+    matrix: DataFrame, feature_names: Sequence[str], key: str = "id"
+) -> Iterator[TrainingData]:
+    """Hold the labelled rows of a matrix (key, `label`, `features`, optionally `fold`) for training.
 
-    `signature` identifies the rows, so that results recorded for other rows are never reused.
+    The key decides which trees sample a row, and is no feature.
     """
+    labelled = matrix.where("NOT isnan(label) AND label IS NOT NULL").select(
+        F.xxhash64(key).alias("key_hash"),
+        (F.col(FOLD) if FOLD in matrix.columns else F.lit(0)).cast("int").alias(FOLD),
+        F.col("label").cast("double"),
+        F.col("features").cast("array<double>"),
+    )
+    with ExitStack() as caches:
+        yield TrainingData(labelled, feature_names, caches)
 
-    blocks: DataFrame
-    n_partitions: int
-    feature_names: list[str]
-    bins: Bins
-    spillover: Broadcast
-    unit: float
-    fold_sizes: dict[int, int]
-    fold_sums: dict[int, float]
-    signature: str
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that holds the blocks."""
-        return self.blocks.sparkSession
+class TrainingData:
+    """Labelled rows that any number of fits share; see `training_data`.
+
+    Nothing about a model depends on the fold that it holds out: not its thresholds, its first
+    prediction or its unit.
+    """
 
-    @property
-    def n_rows(self) -> int:
-        """The number of labelled rows."""
-        return sum(self.fold_sizes.values())
+    def __init__(self, rows: DataFrame, feature_names: Sequence[str], caches: ExitStack) -> None:
+        self.spark, self.feature_names = rows.sparkSession, list(feature_names)
+        summaries = rows.groupBy(FOLD).agg(F.count("*"), F.avg("label"), F.var_pop("label"))
+        self._folds = {fold: moments for fold, *moments in sorted(summaries.collect())}
+        if not self._folds or not self.feature_names:
+            raise ValueError("training needs at least one labelled row and one feature")
+        self.fold_sizes = {fold: n for fold, (n, *_) in self._folds.items()}
+        self.n_rows = sum(self.fold_sizes.values())
+        fewest_rows, most_rows = PARTITION_ROWS
+        n_useful = min(self.spark.sparkContext.defaultParallelism, self.n_rows // fewest_rows)
+        self.n_partitions = max(2, n_useful, math.ceil(self.n_rows / most_rows))
+        self._rows, self._caches, self._lock = rows, caches, threading.Lock()
+        self._binnings: dict[int, tuple[DataFrame, Grid, dict[int, Target]]] = {}
+
+    @cached_property
+    def signature(self) -> str:
+        """Identifies the rows, so that results recorded for other rows are never reused."""
+        digest = self._rows.agg(F.bit_xor(F.xxhash64(*self._rows.columns))).first()[0]
+        return f"{self.n_rows}:{digest}"
 
     def fit(self, settings: Settings, features: Collection[str] | None = None) -> Model:
         """Fit one model on all rows, splitting on all features or only on those named."""
@@ -100,39 +108,26 @@ class TrainingData:
         `stop` sees the mean held-out RMSE after each tree so far, and can end the fit early.
         """
         n_held_out = np.array([self.fold_sizes.get(fold, 0) for fold in held_out])
-        sizes = np.stack([self.n_rows - n_held_out, n_held_out.clip(min=1)], axis=-1)
-        bases = np.array([self._mean_label_without(fold) for fold in held_out])
-        may_split = np.tile(self.is_among(features), (len(held_out), 1))
-        chooser = Chooser(settings, self.bins, self.spillover, may_split, self.unit)
-        growth = Growth(settings, self.bins, len(held_out))
-
-        # [model, tree, (training rows, held-out rows)]
+        if n_held_out.max() == self.n_rows:
+            raise ValueError("holding out the only fold leaves no labelled rows to train on")
+        may_split = self.is_among(features)
+        rows, grid, targets = self._binning(settings.max_bins)
+        chosen = [targets.get(fold, targets[_NO_FOLD]) for fold in held_out]
+        splitters = [Splitter(settings, target, may_split) for target in chosen]
+        boost = boost_in_turn if settings.wave_size == 1 else boost_in_waves
+
+        # Both are [model, tree, (training rows, held-out rows)].
+        sizes = np.stack([self.n_rows - n_held_out, n_held_out.clip(min=1)], axis=-1)[:, None]
         rmse = np.empty((len(held_out), 0, 2))
-        with closing(_Passes(self)) as passes:
-            while (n_scored := rmse.shape[1]) < settings.n_trees:
-                if stop and stop(rmse[..., 1].mean(axis=0)):
+        with FitRows(rows, self.n_rows, self.n_partitions, grid) as fit_rows:
+            for finished, squared_errors in boost(fit_rows, splitters):
+                rmse = np.concatenate([rmse, np.sqrt(squared_errors / sizes)], axis=1)
+                if rmse.shape[1] == settings.n_trees or (stop and stop(rmse[..., 1].mean(axis=0))):
                     break
-                request = Request(
-                    bases=bases,
-                    held_out_folds=np.array(held_out),
-                    finished=passes.still_to_replay(growth.trees, n_scored),
-                    n_unscored=len(growth.trees) - n_scored,
-                    waves=growth.next_waves(),
-                    n_slots=self.bins.n_slots,
-                )
-                squared_errors, choices = passes.run(request, chooser)
-                new_rmse = self.unit * np.sqrt(squared_errors / sizes[:, None])
-                rmse = np.concatenate([rmse, new_rmse], axis=1)
-                growth.advance(choices)
-
-        def model(index: int) -> Model:
-            trees = growth.trees[:, index]
-            scaled = replace(trees, value=trees.value * self.unit)
-            base, gains = float(bases[index] * self.unit), growth.gains[:, index]
-            whole = Model(settings, self.feature_names, self.bins.thresholds, base, scaled, gains)
-            return whole.first(n_scored)
-
-        return [Fit(model(index), *curves.T.tolist()) for index, curves in enumerate(rmse)]
+        return [
+            Fit(self._model(settings, target, grid, trees).first(len(curves)), *curves.T.tolist())
+            for target, trees, curves in zip(chosen, finished, rmse)
+        ]
 
     def is_among(self, features: Collection[str] | None) -> list[bool]:
         """For each slot, whether it is one of the named features; None names them all."""
@@ -141,143 +136,39 @@ class TrainingData:
             raise ValueError(f"the training data lacks the feature(s) {', '.join(sorted(unknown))}")
         return [name in named for name in self.feature_names]
 
-    def _mean_label_without(self, held_out: int) -> int:
-        """The mean label of the other folds, in units."""
-        folds = [fold for fold in self.fold_sizes if fold != held_out]
-        if not folds:
-            raise ValueError(f"holding out fold {held_out} leaves no labelled rows to train on")
-        n_rows = sum(self.fold_sizes[fold] for fold in folds)
-        return round(math.fsum(self.fold_sums[fold] for fold in folds) / n_rows / self.unit)
-
-
-@contextmanager
-def training_data(
-    matrix: DataFrame, feature_names: Sequence[str], key: str = "id", max_bins: int = MAX_BINS
-) -> Iterator[TrainingData]:
-    """Bin the labelled rows of a matrix (key, `label`, `features`, optionally `fold`) for training.
-
-    The key decides which trees sample a row, and is no feature.
-    """
-    labelled = matrix.where("NOT isnan(label) AND label IS NOT NULL").select(
-        F.xxhash64(key).alias("key_hash"),
-        (F.col(FOLD) if FOLD in matrix.columns else F.lit(0)).alias(FOLD),
-        F.col("label").cast("double"),
-        F.col("features").cast("array<double>"),
-    )
-    context = matrix.sparkSession.sparkContext
-    with cached(labelled) as rows:
-        summaries = rows.rollup(FOLD).agg(
-            F.count("*").alias("n"),
-            F.sum("label").alias("sum"),
-            F.stddev_pop("label").alias("spread"),
-            F.bit_xor(F.xxhash64(*rows.columns)).alias("digest"),
-        )
-        folds = {summary[FOLD]: summary for summary in summaries.collect()}
-        whole = folds.pop(None, None)
-        if not folds or not feature_names:
-            raise ValueError("training needs at least one labelled row and one feature")
-        n_partitions = _partition_count(whole.n, context.defaultParallelism)
-        unit = RESOLUTION * 2.0 ** math.frexp(whole.spread)[1]
-        bins = Bins.learn(rows, len(feature_names), whole.n, max_bins)
-        blocks = checkpoint(_as_blocks(rows.repartition(n_partitions, "key_hash"), bins, unit))
-
-    with cached(blocks), ExitStack() as on_exit:
-        spillover = context.broadcast(bins.spillover(_count_pairs(blocks, n_partitions, bins)))
-        on_exit.callback(spillover.destroy)
-        yield TrainingData(
-            blocks=blocks,
-            n_partitions=n_partitions,
-            feature_names=list(feature_names),
-            bins=bins,
-            spillover=spillover,
-            unit=unit,
-            fold_sizes={fold: folds[fold].n for fold in sorted(folds)},
-            fold_sums={fold: folds[fold].sum for fold in sorted(folds)},
-            signature=f"{whole.n}:{whole.digest}:{max_bins}",
-        )
-
-
-class _Passes:
-    """The passes of one fit, over its own cached copy of the blocks once it has many trees."""
-
-    def __init__(self, data: TrainingData) -> None:
-        self._data, self._blocks = data, data.blocks
-        self._n_absorbed = self._n_absorptions = 0
-        per_row, per_task = ABSORBING_COST
-        self._most_replayed = per_row + per_task * data.n_partitions / data.n_rows
-
-    def still_to_replay(self, trees: Trees, n_scored: int) -> Trees:
-        """The finished trees that the blocks lack, after absorbing the scored ones if it pays."""
-        scored = trees[self._n_absorbed : n_scored]
-        if scored.value[..., 0].size > self._most_replayed:
-            self._n_absorbed, self._n_absorptions = n_scored, self._n_absorptions + 1
-            blocks = _with_trees(self._blocks, scored)
-            if self._n_absorptions % ABSORPTIONS_PER_CHECKPOINT == 0:
-                blocks = checkpoint(blocks)
-            blocks.persist().count()
-            self.close()
-            self._blocks = blocks
-        return trees[self._n_absorbed :]
-
-    def run(self, request: Request, chooser: Chooser) -> tuple[np.ndarray, list[Choice]]:
-        """One pass over all rows: the unscored trees' squared errors, and each wave's choice."""
-        return aggregate(
-            self._blocks,
-            self._data.n_partitions,
-            measure=lambda payload: block_statistics(Block.from_bytes(payload), request),
-            conclude=lambda totals: (totals[0], chooser.choose(request.waves, totals[1:])),
-            sums_bytes=request.sums_bytes,
-        )
-
-    def close(self) -> None:
-        """Release the fit's own copy of the blocks, if it has one."""
-        if self._blocks is not self._data.blocks:
-            self._blocks.unpersist()
-
-
-def _partition_count(n_rows: int, cores: int) -> int:
-    fewest_rows, most_rows = PARTITION_ROWS
-    return max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / most_rows))
-
-
-def _as_blocks(rows: DataFrame, bins: Bins, unit: float) -> DataFrame:
-    thresholds, slot_of_bin = bins.thresholds, bins.slot_of_bin
-
-    def encode(table: pa.Table) -> pa.RecordBatch:
-        key_hashes, folds, labels, features = (column.combine_chunks() for column in table.columns)
-        binned = to_bins(feature_columns(features, len(thresholds)), thresholds)
-        units = np.rint(labels.to_numpy() / unit)
-        block = Block.of(key_hashes.to_numpy(), folds.to_numpy(), units, binned, slot_of_bin)
-        return as_batch(block.to_bytes())
-
-    def encode_partition(batches: Batches) -> Batches:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            table = pa.Table.from_batches([*waiting, batch])
-            while len(table) > BLOCK_ROWS:
-                yield encode(table[:BLOCK_ROWS])
-                table = table[BLOCK_ROWS:]
-            waiting = table.to_batches()
-        if waiting:
-            yield encode(pa.Table.from_batches(waiting))
-
-    return rows.mapInArrow(encode_partition, PAYLOAD_SCHEMA)
-
-
-def _count_pairs(blocks: DataFrame, n_partitions: int, bins: Bins) -> np.ndarray:
-    slots, n_slots = bins.paired_slots, bins.n_slots
-    return aggregate(
-        blocks,
-        n_partitions,
-        measure=lambda payload: pair_counts(Block.from_bytes(payload), slots, n_slots),
-        conclude=lambda totals: totals[0],
-        sums_bytes=2 * len(slots) ** 2,
-    )
-
-
-def _with_trees(blocks: DataFrame, trees: Trees) -> DataFrame:
-    def fold_in(batches: Batches) -> Batches:
-        for payload in payloads(batches):
-            yield as_batch(Block.from_bytes(payload).with_trees(trees).to_bytes())
-
-    return blocks.mapInArrow(fold_in, PAYLOAD_SCHEMA)
+    def _binning(self, max_bins: int) -> tuple[DataFrame, Grid, dict[int, Target]]:
+        """The binned rows, made on first use. Only they are ever shuffled, never the features."""
+        with self._lock:
+            if max_bins not in self._binnings:
+                left = {fold: self.n_rows - n for fold, n in self.fold_sizes.items()}
+                n_training = {fold: n for fold, n in left.items() if n} | {_NO_FOLD: self.n_rows}
+                bins = learn_bins(self._rows, len(self.feature_names), n_training, max_bins)
+                grid = Grid.of(list(bins.values()))
+                targets = {
+                    fold: self._target(fold, Layout.of(bins[fold], n, grid))
+                    for fold, n in n_training.items()
+                }
+                rows = checkpoint(binned(self._rows, grid))
+                if rows.rdd.getNumPartitions() < self.n_partitions:
+                    rows = rows.repartition(self.n_partitions, "key_hash")
+                rows = self._caches.enter_context(cached(rows.coalesce(self.n_partitions)))
+                self._binnings[max_bins] = rows, grid, targets
+            return self._binnings[max_bins]
+
+    def _target(self, held_out: int, layout: Layout) -> Target:
+        others = [moments for fold, moments in self._folds.items() if fold != held_out]
+        sizes, means, variances = np.array(others).T
+        mean = np.average(means, weights=sizes)
+        spread = math.sqrt(np.average(variances + (means - mean) ** 2, weights=sizes))
+        unit = RESOLUTION * 2.0 ** math.frexp(spread)[1]
+        return Target(held_out, round(mean / unit) * unit, unit, layout)
+
+    def _model(self, settings: Settings, target: Target, grid: Grid, trees: Trees) -> Model:
+        """The trees as a model that keeps only the thresholds which they use."""
+        cut, thresholds = trees.cut.copy(), []
+        for feature, edges in enumerate(grid.thresholds):
+            is_own = (trees.feature == feature) & (trees.cut != NO_CUT)
+            used, places = np.unique(trees.cut[is_own], return_inverse=True)
+            cut[is_own] = places + 1
+            thresholds.append(edges[used - 1])
+        return Model(settings, self.feature_names, thresholds, target.base, replace(trees, cut=cut))

@@ -14,7 +14,7 @@ ship_with_tasks(__name__)
 
 # Bin 0 holds the missing values. No bin lies above the last cut, so it marks an unsplit node.
 MISSING_BIN = 0
-NO_CUT = 255
+NO_CUT = 2**16 - 1
 
 _TREES_AT_ONCE = 32
 
@@ -29,7 +29,7 @@ def feature_columns(features: pa.ListArray, width: int) -> np.ndarray:
 
 def to_bins(columns: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
     """The [feature, row] bins of the values: k for a value up to the feature's k-th threshold."""
-    bins = np.empty(columns.shape, np.uint8)
+    bins = np.empty(columns.shape, np.uint16)
     for feature, (values, edges) in enumerate(zip(np.ascontiguousarray(columns), thresholds)):
         bins[feature] = np.where(np.isnan(values), MISSING_BIN, np.searchsorted(edges, values) + 1)
     return bins
@@ -40,21 +40,26 @@ class Trees:
     """Complete trees of one depth. The first axis counts trees, the last one nodes or leaves.
 
     Inner nodes are in level order. Bins 1 to `cut` of the node's `feature` go left, and so do
-    missing values if `missing_left`. An unsplit node sends every row left.
+    missing values if `missing_left`. An unsplit node sends every row left. `gain` is the fall in
+    training loss from a split.
     """
 
     feature: np.ndarray
     cut: np.ndarray
     missing_left: np.ndarray
+    gain: np.ndarray
     value: np.ndarray
 
     @classmethod
-    def unsplit(cls, shape: tuple[int, ...], depth: int = 0) -> Trees:
+    def unsplit(cls, n_trees: int, depth: int = 0) -> Trees:
         """Trees that give zero for every row."""
-        inner = (*shape, 2**depth - 1)
-        cut = np.full(inner, NO_CUT, np.uint8)
+        inner = (n_trees, 2**depth - 1)
         return cls(
-            np.zeros(inner, np.int32), cut, np.ones(inner, bool), np.zeros((*shape, 2**depth))
+            feature=np.zeros(inner, np.int32),
+            cut=np.full(inner, NO_CUT, np.uint16),
+            missing_left=np.ones(inner, bool),
+            gain=np.zeros(inner),
+            value=np.zeros((n_trees, 2**depth)),
         )
 
     def __len__(self) -> int:
@@ -71,10 +76,18 @@ class Trees:
         """The number of splits between the root and a leaf."""
         return self.value.shape[-1].bit_length() - 1
 
+    def deepened(self, splits: np.ndarray, value: np.ndarray) -> Trees:
+        """The trees with a level of [tree, leaf] splits added, and the new leaves' values."""
+        rules = (
+            np.concatenate([getattr(self, name), splits[name]], axis=1)
+            for name in ("feature", "cut", "missing_left")
+        )
+        return Trees(*rules, np.zeros((len(self), value.shape[1] - 1)), value)
+
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The [tree, row] leaf that each row of a [feature, row] bin matrix reaches."""
-        # Subtracting one wraps the missing bin to 255, which puts it right of every cut.
-        wrap = (~self.missing_left).astype(np.uint8)[..., None]
+        # Subtracting one wraps the missing bin around, which puts it right of every cut.
+        wrap = (~self.missing_left).astype(np.uint16)[..., None]
         cut = self.cut[..., None] - wrap
         node = np.zeros((len(self), bins.shape[1]), np.uint8)
         for level in range(self.depth):

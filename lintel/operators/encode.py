@@ -6,7 +6,7 @@ Integer columns match by their decimal digits.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,19 @@ _MEAN_TARGET = "target_sum / n_rows AS mean_target"
 
 def apply_codes(rows: DataFrame, codes: Codes) -> DataFrame:
     """Replace each coded column by the code of its level; a null or unlisted level gives null."""
-    return assign(rows, {name: looked_up(quoted(name), table) for name, table in codes.items()})
+    return assign(rows, {name: code_of(name, codes) for name in codes})
+
+
+def code_of(column: str, codes: Codes) -> str:
+    """An expression for the code of the column's level."""
+    return looked_up(quoted(column), codes[column])
 
 
 def unlisted_levels(rows: DataFrame, codes: Codes, keep: Sequence[str] = ()) -> DataFrame:
     """Counts (`*keep`, `col_name`, `value`, `n`) of the levels that `apply_codes` would blank."""
     unlisted = {
-        name: f"IF({looked_up(quoted(name), table)} IS NULL, CAST({quoted(name)} AS STRING), NULL)"
-        for name, table in codes.items()
+        name: f"IF({code_of(name, codes)} IS NULL, CAST({quoted(name)} AS STRING), NULL)"
+        for name in codes
     }
     return count_values(melt(rows, unlisted, "STRING", keep))
 
@@ -134,9 +139,10 @@ def rank_encode_out_of_fold(
     return encoded
 
 
-def dummy_levels(levels: Iterable[str]) -> list[str]:
-    """The levels that get a 0/1 feature: all but the base, `HAS_NONE` or else the smallest."""
-    return sorted(levels, key=lambda level: (level != HAS_NONE, level))[1:]
+def base_levels(levels: DataFrame) -> DataFrame:
+    """Per `col_name`, the `base` that gets no 0/1 feature: `HAS_NONE`, or else the least `value`."""
+    base = F.expr(f"min(struct(value <> {literal(HAS_NONE)}, value)).value").alias("base")
+    return levels.groupBy("col_name").agg(base)
 
 
 def dummy_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -144,8 +150,7 @@ def dummy_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
 
     Only each column's base level is collected, so there may be any number of levels.
     """
-    base = F.expr(f"min(struct(value <> {literal(HAS_NONE)}, value)).value").alias("base")
-    bases = collected(count_values(melt_texts(rows, columns)).groupBy("col_name").agg(base))
+    bases = collected(base_levels(count_values(melt_texts(rows, columns))))
     return (
         melt_texts(rows, columns, keep)
         .join(F.broadcast(bases), "col_name")

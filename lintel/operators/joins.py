@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.storage import checkpoint
+from lintel.storage import checkpoint, stored
 
 # A lookup table is broadcast only within both of these bounds.
 BROADCAST_ROWS = 50_000
@@ -24,9 +24,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     A table that proves small is broadcast. With a larger one, rows with the most frequent keys
     meet their few entries in a broadcast, and only the remaining rows are shuffled.
     """
-    head = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-        whole_table = rows.sparkSession.createDataFrame(head, table.schema)
+    if (whole_table := _if_small(table)) is not None:
         return rows.join(F.broadcast(whole_table), list(keys), "left")
 
     table = checkpoint(table)
@@ -43,6 +41,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return frequent.unionByName(others)
 
 
+def settled(table: DataFrame) -> DataFrame:
+    """A lookup table computed for good: held in the plan if it proves small, and else stored."""
+    whole_table = _if_small(table)
+    return stored(table) if whole_table is None else whole_table
+
+
 def match_template(template: DataFrame, answers: DataFrame, key: str) -> DataFrame:
     """One row per key of either table, with its answer if any, and whether it is `in_template`.
 
@@ -50,3 +54,10 @@ def match_template(template: DataFrame, answers: DataFrame, key: str) -> DataFra
     """
     asked = template.select(key, F.lit(True).alias("in_template"))
     return asked.join(answers, key, "full").fillna({"in_template": False})
+
+
+def _if_small(table: DataFrame) -> DataFrame | None:
+    head = table.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+        return None
+    return table.sparkSession.createDataFrame(head, table.schema)

@@ -40,7 +40,8 @@ def running_totals(
         rows = checkpoint(rows)
         n_rows = rows.count()
         if n_rows > WINDOW_ROWS:
-            return _totals_by_range(rows, keys, order, amounts, n_rows)
+            ranged = cut_into_ranges(rows, [*keys, *order], n_rows)
+            return totals_by_range(ranged, keys, order, amounts, n_rows)
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -52,17 +53,22 @@ def running_totals(
     )
 
 
-def _totals_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], n_rows: int
-) -> DataFrame:
+def cut_into_ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """Add a `range_no` that rises with the order, and that a bounded number of the rows share."""
+    ranged = rows.repartitionByRange(_n_ranges(rows, n_rows), *order)
+    # Range bounds are drawn at random; the checkpoint pins them for all readers.
+    return checkpoint(ranged.withColumn("range_no", F.spark_partition_id()))
+
+
+def _n_ranges(rows: DataFrame, n_rows: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_ranges = max(4 * cores, math.ceil(n_rows / RANGE_ROWS))
-    # Range bounds are drawn at random; the checkpoint pins them for both readers below.
-    ranged = checkpoint(
-        rows.repartitionByRange(n_ranges, *keys, *order).withColumn(
-            "range_no", F.spark_partition_id()
-        )
-    )
+    return max(4 * cores, math.ceil(n_rows / RANGE_ROWS))
+
+
+def totals_by_range(
+    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], n_rows: int
+) -> DataFrame:
+    """`running_totals` of rows that have their `range_no` already."""
     piece = F.struct(*keys, "range_no").alias("_piece")
     group = Window.partitionBy(*keys).orderBy("range_no")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +87,7 @@ def _totals_by_range(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    pieces = ranged.select("*", piece).repartition(n_ranges, "_piece")
+    pieces = ranged.select("*", piece).repartition(_n_ranges(ranged, n_rows), "_piece")
     return pieces.join(offsets, "_piece").select(
         *ranged.columns,
         *((F.sum(a).over(so_far) + F.col(f"_{a}_before")).alias(f"{a}_through") for a in amounts),

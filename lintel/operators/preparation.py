@@ -2,36 +2,41 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.sql import Value, array_of, literal, looked_up, quoted
+from lintel.functions.sql import Value, array_of, quoted
 from lintel.functions.transforms import box_cox, present
 from lintel.operators.columns import (
     assign,
     count_values,
-    melt_features,
+    melt_numbers,
     melt_texts,
     require_columns,
 )
-from lintel.operators.encode import apply_codes, dummy_levels
+from lintel.operators.encode import apply_codes, base_levels, code_of
 from lintel.operators.impute import fill_constants, group_medians, learn_modes
+from lintel.operators.joins import settled
+from lintel.operators.lookups import Lookups
+from lintel.operators.ordering import running_totals
 from lintel.operators.profile import missing_counts, most_frequent, skewed_columns
 from lintel.operators.recipe import ColumnRule, Recipe
-from lintel.runtime import collect_at_most, concurrently, small_table
+from lintel.runtime import concurrently, small_table
 from lintel.storage import Folder
 
 STATE_FILE = "preparation.json"
+MEDIANS_SCHEMA = "col_name STRING, key STRING, value DOUBLE"
+VOCABULARY_SCHEMA = "slot_no INT, feature STRING, col_name STRING, raw_level STRING"
 
-# Levels and groups become constants of the plan, and each level a slot of every feature row.
-# More than this means that a key or free text was declared a category, and learning stops.
-MAX_LEVELS = 20_000
+# In place of a slot: a column's base level, which has no feature, and a level that was never seen.
+BASE_LEVEL, UNSEEN_LEVEL = -1, -2
 
 
 class Feature(NamedTuple):
@@ -46,15 +51,16 @@ class Feature(NamedTuple):
 class Preparation:
     """A recipe with its learned modes, group medians, dummy levels and columns to transform.
 
-    Applying it is a pure projection: no row depends on another, nothing is shuffled, and streams
-    are prepared exactly like tables. The steps are fill, sum, code, Box-Cox and dummies, in order.
+    The steps are fill, sum, code, Box-Cox and dummies, in order. No row depends on another, so
+    streams are prepared exactly like tables. Medians and levels are tables, and there may be any
+    number of them. Only a dense `matrix` needs the list of all features, being as wide as that.
     """
 
     recipe: Recipe
     modes: dict[str, Value]
-    medians: dict[str, dict[str, float]]
-    levels: dict[str, list[str]]
     transformed: list[str]
+    medians: Lookups
+    list_vocabulary: Callable[[], DataFrame]
 
     @classmethod
     def learn(cls, rows: DataFrame, recipe: Recipe) -> Preparation:
@@ -65,7 +71,8 @@ class Preparation:
             lambda learn: learn(rows, recipe),
             [_learn_categories, _learn_medians],
         )
-        learned = cls(recipe, modes, medians, levels, recipe.quantities)
+        vocabulary = partial(_number_features, levels, recipe.quantities)
+        learned = cls(recipe, modes, recipe.quantities, Lookups(medians), vocabulary)
         if recipe.skew_threshold is None:
             return learned
         skewed = skewed_columns(learned.coded(rows), recipe.quantities, recipe.skew_threshold)
@@ -80,29 +87,38 @@ class Preparation:
     def load(cls, folder: Folder) -> Preparation:
         """Read what `save` wrote."""
         state = folder.read_json(STATE_FILE)
-        saved_order, recipe = state.pop("feature_names"), state.pop("recipe")
+        recipe, tables = state["recipe"], folder / state["tables"]
         rules = [ColumnRule(**rule) for rule in recipe.pop("rules")]
-        loaded = cls(Recipe(rules, **recipe), **state)
-        if loaded.feature_names != saved_order:
-            raise ValueError(
-                f"{folder.child(STATE_FILE)} lists features that its levels do not give"
-            )
-        return loaded
+        return cls(
+            Recipe(rules, **recipe),
+            state["modes"],
+            state["transformed"],
+            Lookups(tables.read_table("medians", MEDIANS_SCHEMA)),
+            partial(tables.read_table, "vocabulary", VOCABULARY_SCHEMA),
+        )
 
     def save(self, folder: Folder) -> None:
-        """Write the recipe, everything learned and the feature order as one JSON file."""
-        folder.write_json(STATE_FILE, {**asdict(self), "feature_names": self.feature_names})
+        """Write the learned tables to a new place, then switch to them with one state file."""
+        name = f"preparation-{uuid.uuid4().hex}"
+        tables = {"medians": self.medians.entries, "vocabulary": self.vocabulary}
+        (folder / name).write_tables({key: rows.hint("rebalance") for key, rows in tables.items()})
+        learned = {"modes": self.modes, "transformed": self.transformed, "tables": name}
+        folder.write_json(STATE_FILE, {"recipe": asdict(self.recipe), **learned})
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """Every quantity and learned level with its `slot_no`, by name in code-point order."""
+        return settled(self.list_vocabulary())
+
+    @property
+    def slots(self) -> DataFrame:
+        """The part of the `vocabulary` that has a slot in the matrix."""
+        return self.vocabulary.where("slot_no >= 0")
 
     @cached_property
     def features(self) -> list[Feature]:
-        """The slots of the matrix, by name in code-point order."""
-        quantities = [Feature(name, name) for name in self.recipe.quantities]
-        dummies = [
-            Feature(f"{column}_{level}", column, level)
-            for column, levels in self.levels.items()
-            for level in levels
-        ]
-        return sorted(quantities + dummies)
+        """The `slots` as a list."""
+        return [Feature(*feature) for _, *feature in sorted(self.slots.collect())]
 
     @property
     def feature_names(self) -> list[str]:
@@ -112,43 +128,62 @@ class Preparation:
     def filled(self, rows: DataFrame) -> DataFrame:
         """The rows with gaps filled and sums added; a missing term makes a sum missing."""
         _require_inputs(rows, self.recipe)
-        by_group = {
-            name: f"coalesce({present(quoted(name))}, "
-            f"{looked_up(quoted(self.recipe.median_group), medians)})"
-            for name, medians in self.medians.items()
-        }
+        by_group = self.medians.assign(
+            rows,
+            {name: quoted(self.recipe.median_group) for name in self.recipe.filled_by("group_median")},
+            lambda name, median: f"coalesce({present(quoted(name))}, {median})",
+        )
         sums = {
             name: " + ".join(present(quoted(term)) for term in terms)
             for name, terms in self.recipe.sums.items()
         }
-        filled = fill_constants(assign(rows, by_group), self.recipe.constants | self.modes)
-        return assign(filled, sums)
+        return assign(fill_constants(by_group, self.recipe.constants | self.modes), sums)
 
     def coded(self, rows: DataFrame) -> DataFrame:
         """The `filled` rows with codes in place of the coded columns' levels."""
         return apply_codes(self.filled(rows), self.recipe.level_codes)
 
-    def matrix(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The kept columns and the array `features`. A null or unseen level gives zero dummies."""
-
-        def value(feature: Feature) -> str:
-            source = quoted(feature.column)
-            if feature.level is not None:
-                return f"CAST(CAST({source} AS STRING) <=> {literal(feature.level)} AS DOUBLE)"
-            if feature.name in self.transformed:
-                return box_cox(source, self.recipe.power)
-            return present(source)
+    def sparse(self, rows: DataFrame) -> DataFrame:
+        """The rows with each quantity's final value, and in each dummy column its level's slot."""
+        quantities = {
+            name: box_cox(quoted(name), self.recipe.power)
+            if name in self.transformed
+            else present(quoted(name))
+            for name in self.recipe.quantities
+        }
+        return self._level_slots.assign(
+            assign(self.coded(rows), quantities),
+            {name: quoted(name) for name in self.recipe.treated("dummy")},
+            lambda name, slot: f"coalesce(int({slot}), nvl2({quoted(name)}, {UNSEEN_LEVEL}, NULL))",
+        )
 
-        features = array_of(map(value, self.features), "DOUBLE")
-        return self.coded(rows).selectExpr(*map(quoted, keep), f"{features} AS features")
+    def matrix(self, rows: DataFrame, keep: Sequence[str], audit: bool = False) -> DataFrame:
+        """The kept columns and the array `features`. A null or unseen level gives zero dummies.
+
+        With `audit`, `n_gaps` counts each row's null features and `n_unseen` its unseen levels.
+        """
+        runs, start = [array_of([], "DOUBLE")], 0
+        for column, run in groupby(self.features, lambda it: it.level is not None and it.column):
+            names = [quoted(feature.column) for feature in run]
+            is_dummy = column is not False
+            runs.append(_one_hot(names[0], start, len(names)) if is_dummy else array_of(names, "DOUBLE"))
+            start += len(names)
+        columns = [*map(quoted, keep), f"concat({', '.join(runs)}) AS features"]
+        if audit:
+            gaps = (f"{quoted(name)} IS NULL" for name in self.recipe.quantities)
+            unseen = (f"{quoted(name)} = {UNSEEN_LEVEL}" for name in self.recipe.treated("dummy"))
+            columns += [
+                f"size(filter({array_of(flags, 'BOOLEAN')}, flag -> flag)) AS {name}"
+                for name, flags in (("n_gaps", gaps), ("n_unseen", unseen))
+            ]
+        return self.sparse(rows).selectExpr(*columns)
 
     def remaining_gaps(self, rows: DataFrame) -> DataFrame:
         """`n_missing` per column at the stages 'filled' and 'coded', both from one scan."""
         names = [*self.recipe.inputs, *self.recipe.sums]
         codes = self.recipe.level_codes
         with_codes = assign(
-            self.filled(rows),
-            {f"coded {name}": looked_up(quoted(name), codes[name]) for name in codes},
+            self.filled(rows), {f"coded {name}": code_of(name, codes) for name in codes}
         )
         counts = missing_counts(with_codes, [*names, *(f"coded {name}" for name in codes)])
         report = [("filled", name, name) for name in names]
@@ -161,20 +196,32 @@ class Preparation:
 
     def feature_index(self, rows: DataFrame) -> DataFrame:
         """Every slot with its source, and how many of the rows leave it non-zero or missing."""
-        counts = (
-            melt_features(self.matrix(rows, keep=[]))
-            .where("value IS DISTINCT FROM 0")
-            .groupBy("slot_no")
-            .agg(F.expr("count_if(value <> 0)"), F.expr("count_if(value IS NULL)"))
+        dummies = self.recipe.treated("dummy")
+        is_dummy, value = F.col("col_name").isin(dummies), F.col("value")
+        usage = (
+            melt_numbers(self.sparse(rows), [*self.recipe.quantities, *dummies])
+            .groupBy("col_name", F.when(is_dummy, value).otherwise(0).cast("int").alias("level_slot"))
+            .agg(
+                F.count_if(is_dummy | (value != 0)).alias("n_nonzero"),
+                F.count_if(value.isNull()).alias("n_missing"),
+            )
         )
-        usage = {slot_no: figures for slot_no, *figures in counts.collect()}
-        return small_table(
-            rows.sparkSession,
-            [(no, *feature, *usage.get(no, (0, 0))) for no, feature in enumerate(self.features)],
-            "slot_no INT, feature STRING, col_name STRING, raw_level STRING, "
-            "n_nonzero BIGINT, n_missing BIGINT",
+        slots = self.slots.withColumn("level_slot", F.expr("IF(raw_level IS NULL, 0, slot_no)"))
+        return slots.join(usage, ["col_name", "level_slot"], "left").select(
+            *self.slots.columns, *(F.zeroifnull(n).alias(n) for n in ("n_nonzero", "n_missing"))
         )
 
+    @cached_property
+    def _level_slots(self) -> Lookups:
+        levels = self.vocabulary.where("raw_level IS NOT NULL")
+        return Lookups(levels.selectExpr("col_name", "raw_level AS key", "slot_no AS value"))
+
+
+def _one_hot(slot: str, start: int, width: int) -> str:
+    """The slots from `start` on, with a one at `slot`: a window onto a constant with a single one."""
+    constant = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
+    return f"slice({constant}, least(greatest({start + width + 1} - {slot}, 1), {width + 2}), {width})"
+
 
 def _require_inputs(rows: DataFrame, recipe: Recipe) -> None:
     groups = [recipe.median_group] if recipe.filled_by("group_median") else []
@@ -182,31 +229,43 @@ def _require_inputs(rows: DataFrame, recipe: Recipe) -> None:
     require_columns(rows, needed, "the table to prepare")
 
 
-def _learn_categories(
-    rows: DataFrame, recipe: Recipe
-) -> tuple[dict[str, Value], dict[str, list[str]]]:
-    """The modes and dummy levels, sharing one count of the category columns."""
+def _learn_categories(rows: DataFrame, recipe: Recipe) -> tuple[dict[str, Value], DataFrame]:
+    """The modes and the table of dummy levels, sharing one count of the category columns."""
     dummies, by_mode = recipe.treated("dummy"), recipe.filled_by("mode")
     text_modes = [name for name in by_mode if recipe.types[name] == "string"]
     long = melt_texts(fill_constants(rows, recipe.constants), sorted({*dummies, *text_modes}))
     # Every level of a dummy column is needed, but of the other columns only the most frequent.
-    own_group = F.when(F.col("col_name").isin(dummies), F.col("value")).alias("level")
-    tops = most_frequent(count_values(long).select("*", own_group), ["col_name", "level"])
-
-    counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for top in collect_at_most(tops, MAX_LEVELS, "levels in the dummy columns"):
-        counts[top.col_name][top.value] = top.n_top
-    modes = {
-        name: max(sorted(counts[name]), key=counts[name].get) for name in text_modes if counts[name]
-    }
-    numeric_modes = learn_modes(rows, [name for name in by_mode if name not in text_modes])
-    return modes | numeric_modes, {name: dummy_levels(counts[name]) for name in dummies}
-
-
-def _learn_medians(rows: DataFrame, recipe: Recipe) -> dict[str, dict[str, float]]:
-    def medians(column: str) -> dict[str, float]:
-        group = recipe.median_group
-        found = group_medians(rows, column, group).selectExpr(f"string({quoted(group)})", "median")
-        return dict(sorted(collect_at_most(found, MAX_LEVELS, f"groups in {group}")))
-
-    return {column: medians(column) for column in recipe.filled_by("group_median")}
+    is_dummy = F.col("col_name").isin(dummies)
+    counts = count_values(long).withColumn("level", F.when(is_dummy, F.col("value")))
+    tops = most_frequent(counts, ["col_name", "level"]).selectExpr("col_name", "value", "n_top AS n")
+    tops = settled(tops)
+
+    modes = learn_modes(rows, [name for name in by_mode if name not in text_modes])
+    for top in most_frequent(tops.where(F.col("col_name").isin(text_modes)), ["col_name"]).collect():
+        modes[top.col_name] = top.value
+    return dict(sorted(modes.items())), tops.where(is_dummy).drop("n")
+
+
+def _learn_medians(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    tables = [
+        group_medians(rows, column, recipe.median_group).select(
+            F.lit(column), F.col(quoted(recipe.median_group)).cast("string"), "median"
+        )
+        for column in recipe.filled_by("group_median")
+    ]
+    return settled(reduce(DataFrame.union, tables, small_table(rows.sparkSession, [], MEDIANS_SCHEMA)))
+
+
+def _number_features(levels: DataFrame, quantities: Sequence[str]) -> DataFrame:
+    dummies = levels.join(F.broadcast(base_levels(levels)), "col_name").selectExpr(
+        "concat(col_name, '_', value) AS feature",
+        "col_name",
+        "value AS raw_level",
+        "int(value <> base) AS width",
+    )
+    own = [(name, name, None, 1) for name in quantities]
+    entries = dummies.union(small_table(levels.sparkSession, own, "f STRING, c STRING, r STRING, w INT"))
+    n_entries = levels.count() + len(quantities)
+    return running_totals(entries, [], entries.columns[:3], ["width"], n_entries).selectExpr(
+        f"int(IF(width = 0, {BASE_LEVEL}, width_through - 1)) AS slot_no", *entries.columns[:3]
+    )

@@ -26,18 +26,41 @@ def upsert(table: DataFrame, changes: DataFrame, key: str, version: Sequence[str
     The result keeps the version columns, null where the table had none. Merging into it again is
     therefore safe: neither a repeated nor a late, older version changes a row.
     """
-    both = stack({"table": table, "changes": changes}, "_side")
-    outcome = (
-        "CASE WHEN every(_side = 'table') THEN 'untouched' "
-        "WHEN every(_side = 'changes') THEN 'inserted' ELSE 'updated' END"
+    touched, untouched = split_by_keys(table, changes, [key])
+    both = stack({"table": touched, "changes": changes}, "_side")
+    outcome = F.expr("IF(every(_side = 'changes'), 'inserted', 'updated') AS outcome")
+    merged = both.groupBy(key).agg(_latest(both.drop("_side").columns, version), outcome)
+    return merged.select("_latest.*", "outcome").unionByName(
+        untouched.withColumn("outcome", F.lit("untouched")), allowMissingColumns=True
     )
+
+
+def news_for(merged: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """Only those rows of the result of `upsert` that further changes add or replace."""
+    held, _ = split_by_keys(merged, changes, [key])
+    before = held.select(key, F.struct(*version).alias("_held"), "outcome")
     return (
-        both.groupBy(key)
-        .agg(_latest(both.drop("_side").columns, version), F.expr(outcome).alias("outcome"))
-        .select("_latest.*", "outcome")
+        latest_versions(changes, [key], version)
+        .join(before, key, "left")
+        .where(F.col("_held").isNull() | (F.struct(*version) > F.col("_held")))
+        .withColumn("outcome", F.expr("IF(outcome <> 'inserted', 'updated', 'inserted')"))
+        .select(*map(quoted, merged.columns))
     )
 
 
+def split_by_keys(
+    table: DataFrame, changes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The table's rows whose key is among the changes, and the others.
+
+    Spark broadcasts the keys where the size of the changes' files allows, so that a small change
+    shuffles nothing of a large table.
+    """
+    changed = changes.select(F.struct(*keys).alias("_changed")).distinct()
+    is_changed = F.struct(*keys) == F.col("_changed")
+    return table.join(changed, is_changed, "left_semi"), table.join(changed, is_changed, "left_anti")
+
+
 def _latest(columns: Sequence[str], version: Sequence[str]) -> Column:
     row, age = ", ".join(map(quoted, columns)), ", ".join(map(quoted, version))
     return F.expr(f"max_by(struct({row}), struct({age}))").alias("_latest")

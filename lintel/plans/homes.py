@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import cached_property
 
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from lintel import __version__
 from lintel.functions.transforms import log_label, present
-from lintel.operators.columns import numeric_columns, require_columns
+from lintel.operators.columns import cast_columns, numeric_columns, require_columns
 from lintel.operators.preparation import Preparation
 from lintel.operators.recipe import ColumnRule, Recipe
 from lintel.operators.rows import drop_where, stack
 from lintel.runtime import REPORT_ROWS, collect_at_most
 from lintel.session import tune_for_wide_rows
-from lintel.sources.parquet import fingerprint, read_table
+from lintel.sources.csv import read_csv
+from lintel.sources.parquet import fingerprint, has_table, read_table
 from lintel.storage import Folder, shared_folder
 
 KEY, PRICE = "id", "sale_price"
@@ -38,15 +39,10 @@ FEED_VERSION = ("changed_at", "feed_id")
 # Where a home that was loaded from a delivery came from. These columns are no features.
 PROVENANCE = ("file_id", "line_no")
 
-TABLES = (
-    "homes_train",
-    "homes_score",
-    "price_template",
-    "home_csv_lines",
-    "home_feed",
-    "column_rules",
-    "level_codes",
-)
+# What a preparation and model of the sold homes alone rest on, then with the unsold homes' levels.
+SALES_TABLES = ("homes_train", "column_rules", "level_codes")
+MODEL_TABLES = (*SALES_TABLES, "homes_score")
+TABLES = (*MODEL_TABLES, "price_template", "home_csv_lines", "home_feed")
 
 
 def without_outliers(sold: DataFrame) -> DataFrame:
@@ -62,21 +58,37 @@ def with_label(homes: DataFrame) -> DataFrame:
 class Homes:
     """The input tables in one folder, each opened when it is first used."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, recipe_dir: str | None = None) -> None:
-        self.spark = tune_for_wide_rows(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        recipe_dir: str | None = None,
+        power: float = Recipe.power,
+    ) -> None:
+        self.spark, self.power = tune_for_wide_rows(spark), power
         self.folder = Folder(spark, str(data_dir))
         self._recipe_folder = Folder(spark, str(recipe_dir or data_dir))
 
     def table(self, name: str) -> DataFrame:
-        """One of the input tables, as given."""
-        return read_table(self.folder, name)
-
-    def output(self, job: str, out_dir: str | None) -> Folder:
-        """Where a job writes. The default follows the inputs, so stale state is never resumed."""
+        """One of the input tables as given: in Parquet, or else as CSV of the recipe's types."""
+        if has_table(self.folder, name) or not self.folder.has(f"{name}.csv"):
+            return read_table(self.folder, name)
+        texts = read_csv(self.spark, self.folder.child(f"{name}.csv"), types={})
+        types = {name: kind for name, kind in self.rules.types.items() if name in texts.columns}
+        return cast_columns(texts, types)
+
+    def output(
+        self, job: str, out_dir: str | None, follows: Sequence[str] = (), settings: object = None
+    ) -> Folder:
+        """Where a job writes. The default is the same for every run on this input folder.
+
+        A job that must not reuse what it saved for other rows or settings names the tables that its
+        folder `follows`, and those settings.
+        """
         if out_dir:
             return Folder(self.spark, str(out_dir))
         own_folder = shared_folder(self.spark) / f"lintel-{__version__}"
-        return own_folder / fingerprint(self.folder, TABLES) / job
+        return own_folder / fingerprint(self.folder, follows, settings) / job
 
     @cached_property
     def sold(self) -> DataFrame:
@@ -123,9 +135,8 @@ class Homes:
     def rules(self) -> Recipe:
         """The recipe as far as `column_rules` gives it: types, fills and treatments, no codes."""
         rows = self._settings("column_rules", "col_name", "col_type", "fill_rule", "treatment")
-        return Recipe(
-            [ColumnRule(*row) for row in rows], sums=FLOOR_SUMS, median_group=NEIGHBORHOOD
-        )
+        rules = [ColumnRule(*row) for row in rows]
+        return Recipe(rules, sums=FLOOR_SUMS, median_group=NEIGHBORHOOD, power=self.power)
 
     @cached_property
     def recipe(self) -> Recipe:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,45 +18,82 @@ from lintel.functions.transforms import from_log_label
 from lintel.operators.columns import select_features
 from lintel.operators.folds import FOLD, N_FOLDS, with_balanced_fold, with_stable_fold
 from lintel.operators.preparation import Preparation
+from lintel.operators.recipe import Recipe
 from lintel.operators.rows import ORIGIN
-from lintel.plans.homes import KEY, PRICE, Homes, with_label
+from lintel.plans.homes import KEY, MODEL_TABLES, PRICE, Homes, with_label
 from lintel.runtime import concurrently, small_table, spread
-from lintel.storage import checkpoint
+from lintel.storage import stored
 
-# The settings that the study ends with, and how many of the most important features it keeps.
-FINAL = Settings(n_trees=1400, learning_rate=0.03, max_depth=3, min_leaf=3, subsample=0.6)
-KEPT_FEATURES = 130
+# The study's models of 500 trees and more grow in waves of up to this many. With a wave size of 1
+# they are exact, at some thousands of passes over the homes per model.
+WAVE_SIZE = 64
+
+# The settings that the study ends with.
+FINAL = Settings(
+    n_trees=1400, learning_rate=0.03, max_depth=3, min_leaf=3, subsample=0.6, wave_size=WAVE_SIZE
+)
 
 # Gradient boosting without any penalty or sampling, as the model to compare with.
 PLAIN = Settings(n_trees=100, learning_rate=0.1, max_depth=3, l2=0.0)
 
 
+@dataclass(frozen=True)
+class Setup:
+    """What a model job can be told: its settings, the features to keep, folds and Box-Cox power."""
+
+    settings: Settings = FINAL
+    kept_features: int = 130
+    n_folds: int = N_FOLDS
+    power: float = Recipe.power
+
+
 def labelled_matrix(homes: Homes, preparation: Preparation) -> DataFrame:
     """The features and label of the labelled homes."""
     return preparation.matrix(spread(homes.labelled), keep=[KEY, "label"])
 
 
-def folded_matrix(homes: Homes, preparation: Preparation) -> DataFrame:
-    """`labelled_matrix` with the five equal folds that all trials share."""
-    return preparation.matrix(with_balanced_fold(homes.labelled, KEY), keep=[KEY, FOLD, "label"])
+def folded_matrix(homes: Homes, preparation: Preparation, n_folds: int) -> DataFrame:
+    """`labelled_matrix` with the equal folds that all trials share, dealt on the ids alone."""
+    folds = stored(with_balanced_fold(homes.labelled.select(KEY), KEY, n_folds))
+    folded = stored(spread(homes.labelled).join(folds, KEY))
+    return preparation.matrix(folded, keep=[KEY, FOLD, "label"])
 
 
-def folded_data(homes: Homes) -> AbstractContextManager[TrainingData]:
+def folded_data(homes: Homes, setup: Setup) -> AbstractContextManager[TrainingData]:
     """The prepared and folded homes, held ready for cross-validation."""
     preparation = homes.learn()
-    return training_data(folded_matrix(homes, preparation), preparation.feature_names)
+    matrix = folded_matrix(homes, preparation, setup.n_folds)
+    return training_data(matrix, preparation.feature_names)
 
 
-def fit_final(homes: Homes, preparation: Preparation) -> Model:
-    """The final model on all features of all labelled homes."""
+def fit_final(homes: Homes, preparation: Preparation, settings: Settings) -> Model:
+    """A model on all features of all labelled homes."""
     with training_data(labelled_matrix(homes, preparation), preparation.feature_names) as data:
-        return data.fit(FINAL)
+        return data.fit(settings)
 
 
-def fit_selected(matrix: DataFrame, preparation: Preparation) -> Model:
-    """The final model, refitted on the features that a first fit finds most important."""
+def fit_selected(
+    matrix: DataFrame, preparation: Preparation, setup: Setup
+) -> tuple[Model, tuple[str, ...]]:
+    """A model refitted on the features that a first fit finds most important, and their names."""
     with training_data(matrix, preparation.feature_names) as data:
-        return refit_on_top_features(data, data.fit(FINAL), KEPT_FEATURES)
+        first, k = data.fit(setup.settings), setup.kept_features
+        return refit_on_top_features(data, first, k), first.top_features(k)
+
+
+def saved_model(
+    homes: Homes, out_dir: str | None, setup: Setup, refit: bool = False
+) -> tuple[Preparation, Model]:
+    """The preparation of these tables, and the model on all its features as loaded from storage.
+
+    The model is fitted and saved first, with that preparation, if there is none or on `refit`.
+    """
+    out, preparation = homes.output("boosted_fit", out_dir, MODEL_TABLES, setup), homes.learn()
+    if refit or not Model.is_saved(out):
+        model = fit_final(homes, preparation, setup.settings)
+        preparation.save(out)
+        model.save(out)
+    return preparation, Model.load(out)
 
 
 def price_homes(
@@ -74,49 +112,47 @@ def importance_table(spark: SparkSession, model: Model) -> DataFrame:
     return small_table(spark, rows, "feature STRING, importance DOUBLE, place INT")
 
 
-def boosted_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosted_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, setup: Setup = Setup()
+) -> DataFrame:
     """Fit and save the final model on all features; reloaded, it predicts the labelled homes."""
-    homes = Homes(spark, data_dir)
-    out, preparation = homes.output("boosted_fit", out_dir), homes.learn()
-    fit_final(homes, preparation).save(out)
+    homes = Homes(spark, data_dir, power=setup.power)
+    preparation, model = saved_model(homes, out_dir, setup, refit=True)
     matrix = labelled_matrix(homes, preparation)
-    return Model.load(out).predict(matrix, preparation.feature_names).drop("features")
+    return model.predict(matrix, preparation.feature_names).drop("features")
 
 
 def predict_from_saved_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, setup: Setup = Setup()
 ) -> DataFrame:
     """Price the unsold homes with the model that `boosted_fit` saved, fitting it if need be."""
-    homes = Homes(spark, data_dir)
-    out, preparation = homes.output("boosted_fit", out_dir), homes.learn()
-    if not Model.is_saved(out):
-        fit_final(homes, preparation).save(out)
-    return price_homes(homes.unsold, preparation, Model.load(out), keep=[KEY])
+    homes = Homes(spark, data_dir, power=setup.power)
+    return price_homes(homes.unsold, *saved_model(homes, out_dir, setup), keep=[KEY])
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, setup: Setup = Setup()) -> DataFrame:
     """All prepared features, ranked by the mean gain of the final model's splits on them."""
-    homes = Homes(spark, data_dir)
-    return importance_table(spark, fit_final(homes, homes.learn()))
+    homes = Homes(spark, data_dir, power=setup.power)
+    return importance_table(spark, fit_final(homes, homes.learn(), setup.settings))
 
 
 def selected_feature_matrix(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, setup: Setup = Setup()
 ) -> DataFrame:
     """Write all homes' 130 most important features, best first, for use with any other learner."""
-    homes = Homes(spark, data_dir)
+    homes = Homes(spark, data_dir, power=setup.power)
     out, preparation = homes.output("selected_feature_matrix", out_dir), homes.learn()
-    kept = fit_final(homes, preparation).top_features(KEPT_FEATURES)
+    kept = fit_final(homes, preparation, setup.settings).top_features(setup.kept_features)
     out.write_json("kept_features.json", kept)
     matrix = preparation.matrix(spread(with_label(homes.stacked)), keep=[ORIGIN, KEY, "label"])
     selected = select_features(matrix, preparation.feature_names, kept)
     return out.write_table("selected_matrix", selected)
 
 
-def cv_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_rmse(spark: SparkSession, data_dir: str, setup: Setup = Setup()) -> DataFrame:
     """The five-fold cross-validated error of the final settings on the log price."""
-    with folded_data(Homes(spark, data_dir)) as data:
-        (score,) = Validator(data).score([Trial(FINAL)])
+    with folded_data(Homes(spark, data_dir, power=setup.power), setup) as data:
+        (score,) = Validator(data).score([Trial(setup.settings)])
     rows = [
         (*fold, curve[-1], score.rmse)
         for fold, curve in zip(data.fold_sizes.items(), score.held_out)
@@ -124,13 +160,13 @@ def cv_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "fold INT, n_homes BIGINT, fold_rmse DOUBLE, rmse DOUBLE")
 
 
-def plain_boosting_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def plain_boosting_cv(spark: SparkSession, data_dir: str, setup: Setup = Setup(PLAIN)) -> DataFrame:
     """Cross-validate plain gradient boosting, keeping each home's held-out prediction."""
-    homes = Homes(spark, data_dir)
+    homes = Homes(spark, data_dir, power=setup.power)
     preparation = homes.learn()
-    matrix = checkpoint(folded_matrix(homes, preparation))
+    matrix = folded_matrix(homes, preparation, setup.n_folds)
     with training_data(matrix, preparation.feature_names) as data:
-        fits = dict(zip(data.fold_sizes, data.fit_folds(PLAIN, list(data.fold_sizes))))
+        fits = dict(zip(data.fold_sizes, data.fit_folds(setup.settings, list(data.fold_sizes))))
     rmse = sum(fit.held_out_rmse[-1] for fit in fits.values()) / len(fits)
     predictions = held_out_predictions(
         matrix, data.feature_names, {fold: fit.model for fold, fit in fits.items()}
@@ -138,15 +174,15 @@ def plain_boosting_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.drop("features").withColumn("rmse", F.lit(rmse))
 
 
-def leak_free_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_cv(spark: SparkSession, data_dir: str, setup: Setup = Setup()) -> DataFrame:
     """Cross-validate the whole recipe, learning fills, levels, bins and features in each fold."""
-    homes = Homes(spark, data_dir)
-    recipe, folded = homes.recipe, with_stable_fold(homes.labelled, KEY)
+    homes = Homes(spark, data_dir, power=setup.power)
+    recipe, folded = homes.recipe, with_stable_fold(homes.labelled, KEY, setup.n_folds)
 
     def predict_fold(fold: int) -> DataFrame:
         others, own = folded.where(F.col(FOLD) != fold), folded.where(F.col(FOLD) == fold)
         preparation = Preparation.learn(others, recipe)
-        model = fit_selected(preparation.matrix(others, keep=[KEY, "label"]), preparation)
+        model, _ = fit_selected(preparation.matrix(others, keep=[KEY, "label"]), preparation, setup)
         predicted = model.predict(
             preparation.matrix(own, keep=[FOLD, "label"]), preparation.feature_names
         )

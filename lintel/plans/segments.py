@@ -21,30 +21,33 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.best_split_per_feature(homes.labelled, homes.numeric_features, "label")
 
 
-def pruned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def pruned_tree(
+    spark: SparkSession,
+    data_dir: str,
+    max_depth: int = 5,
+    min_leaf: int = 3,
+    min_gain_per_home: float = 1 / 5000,
+) -> DataFrame:
     """Readable price segments: one regularised tree, grown to depth 5 and pruned backwards."""
     homes = Homes(spark, data_dir)
     tree = exact.pruned_tree(
-        homes.labelled,
-        homes.numeric_features,
-        "label",
-        max_depth=5,
-        min_leaf=3,
-        min_gain_per_row=1 / 5000,
+        homes.labelled, homes.numeric_features, "label", max_depth, min_leaf, min_gain_per_home
     )
     return tree.withColumnRenamed("n_rows", "n_homes")
 
 
-def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_stumps(
+    spark: SparkSession, data_dir: str, n_stumps: int = 25, learning_rate: float = 0.2
+) -> DataFrame:
     """An additive price model of 25 one-split trees, which can be read and reproduced exactly."""
     homes = Homes(spark, data_dir)
     return exact.boosted_stumps(
-        homes.labelled, homes.numeric_features, "label", n_stumps=25, learning_rate=0.2
+        homes.labelled, homes.numeric_features, "label", n_stumps, learning_rate
     )
 
 
 def regularized_boosting(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = REGULARIZED
 ) -> DataFrame:
     """Boost with L1 and L2 penalties and pruning, holding out one fold; predict every home.
 
@@ -59,7 +62,7 @@ def regularized_boosting(
         f"{array_of(map(quoted, names), 'DOUBLE')} AS features",
     )
     with training_data(spread(matrix.where("NOT is_held_out")), names) as data:
-        model = data.fit(REGULARIZED)
+        model = data.fit(settings)
     out = homes.output("regularized_boosting", out_dir)
     model.save(out)
     out.write_table("trees", model.nodes(spark))

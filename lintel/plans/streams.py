@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.boosting.model import Model
+from lintel.operators.columns import assign, without_nan
 from lintel.operators.preparation import Preparation
 from lintel.plans.homes import CLASS, FEED_VERSION, KEY, PRICE, Homes, without_outliers
-from lintel.plans.models import fit_final, price_homes
+from lintel.plans.models import Setup, fit_final, price_homes
 from lintel.sources.live import KeyedTable, LiveTable
-from lintel.sources.parquet import stream_table
+from lintel.sources.parquet import has_table, stream_table
 from lintel.storage import Folder
 from lintel.streaming.deliveries import DeliveryLoader
 from lintel.streaming.monitors import missing_table, missing_writer, ranking_writer
@@ -24,7 +25,10 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     loader = DeliveryLoader(
         homes.output("stream_ingest_csv", out_dir) / "delivered", homes.rules.types, KEY, PRICE
     )
-    catch_up(spark, loader.writer(stream_table(homes.folder, "home_csv_lines")))
+    if has_table(homes.folder, "home_csv_lines"):
+        catch_up(spark, loader.writer(stream_table(homes.folder, "home_csv_lines")))
+    else:
+        catch_up(spark, loader.file_writer(homes.folder.child("deliveries")))
     return loader.tallies()
 
 
@@ -39,13 +43,15 @@ def stream_prepare_feed(
     return out.read_table("features")
 
 
-def stream_score_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, setup: Setup = Setup()
+) -> DataFrame:
     """Keep the predicted price of each home's latest version current as the feed arrives."""
-    homes = Homes(spark, data_dir)
+    homes = Homes(spark, data_dir, power=setup.power)
     out = homes.output("stream_score_feed", out_dir) / "feed_prices"
     preparation = _saved_preparation(homes, out)
     if not Model.is_saved(out):
-        fit_final(homes, preparation).save(out)
+        fit_final(homes, preparation, setup.settings).save(out)
     model = Model.load(out)
 
     def score(versions: DataFrame) -> DataFrame:
@@ -64,7 +70,8 @@ def stream_daily_missing(
     out = homes.output("stream_daily_missing", out_dir) / "daily_missing"
     feed = stream_table(homes.folder, "home_feed")
     features = feed.drop(KEY, "sent_at", *FEED_VERSION).columns
-    versions = feed.where("changed_at IS NOT NULL").dropDuplicates(["feed_id"])
+    flags = {name: f"nvl2({without_nan(feed.schema[name])}, true, NULL)" for name in features}
+    versions = assign(feed, flags).where("changed_at IS NOT NULL").dropDuplicates(["feed_id"])
     dated = versions.withColumn("change_day", F.to_date("changed_at"))
     catch_up(spark, missing_writer(dated, features, "change_day", out))
     gaps = missing_table(out, "change_day").read().where("n_missing > 0")

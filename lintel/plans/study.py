@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -18,6 +18,7 @@ from lintel.operators.preparation import Preparation
 from lintel.operators.profile import table_shapes
 from lintel.plans import (
     distributions,
+    encoding,
     features,
     folding,
     models,
@@ -26,11 +27,11 @@ from lintel.plans import (
     tables,
     tuning,
 )
-from lintel.plans.homes import KEY, PRICE, TABLES, Homes
+from lintel.plans.homes import KEY, MODEL_TABLES, PRICE, Homes
 from lintel.runtime import concurrently
 from lintel.sources.csv import read_export
 from lintel.sources.parquet import fingerprint
-from lintel.storage import Folder
+from lintel.storage import Folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +43,15 @@ EXPLORATION_REPORTS = (
     distributions.normal_columns,
     distributions.price_normal_fit,
     distributions.price_histogram,
+    distributions.price_density_curve,
+    distributions.price_qq_points,
+    distributions.scatter_bins,
+    encoding.class_price_ranking,
+    encoding.text_cardinality,
     features.skewness_profile,
 )
 
 
-def full_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole study: check, profile, prepare, tune, select, compare, predict and write.
-
-    A rerun on the same inputs skips the finished steps, and within a step the finished trials.
-    Returns the size of every report and of the price file.
-    """
-    homes = Homes(spark, data_dir)
-    return Study(homes, homes.output("full_study_run", out_dir), Design()).run()
-
-
 @dataclass(frozen=True)
 class Design:
     """What a study tries: the tuning `stages` from a `start`, against `preset` and `milestones`."""
@@ -64,6 +60,22 @@ class Design:
     stages: Grid = field(default_factory=tuning.STAGES.copy)
     preset: Settings = models.FINAL
     milestones: Mapping[str, Settings] = field(default_factory=tuning.MILESTONES.copy)
+    cutoffs: Sequence[int] = tuning.CUTOFFS
+    kept_features: int = models.Setup.kept_features
+    n_folds: int = models.Setup.n_folds
+    power: float = models.Setup.power
+
+
+def full_study_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: Design = Design()
+) -> DataFrame:
+    """Run the whole study: check, profile, prepare, tune, select, compare, predict and write.
+
+    A rerun on the same inputs skips the finished steps, and within a step the finished trials.
+    Returns the size of every report and of the price file.
+    """
+    homes = Homes(spark, data_dir)
+    return Study(homes, homes.output("full_study_run", out_dir), design).run()
 
 
 class Study:
@@ -73,7 +85,7 @@ class Study:
         self._homes, self._out, self._design = homes, out, design
         self._spark, self._data_dir = homes.spark, homes.folder.path
         self._reports, self._prepared = out / "reports", out / "prepared"
-        self._inputs = f"{fingerprint(homes.folder, TABLES)} {design}"
+        self._inputs = fingerprint(homes.folder, [*MODEL_TABLES, "price_template"], design)
         progress = out.read_json(PROGRESS_FILE) if out.has(PROGRESS_FILE) else {}
         self._finished: list[str] = progress.get(self._inputs, [])
 
@@ -104,12 +116,13 @@ class Study:
         profiling.profile_training_homes(self._spark, self._data_dir, self._reports.path)
 
     def _prepare(self) -> None:
-        features.prepare_features(self._spark, self._data_dir, self._prepared.path)
-        folding.kfold_assign(self._spark, self._data_dir, self._prepared.path)
+        places = self._spark, self._data_dir, self._prepared.path
+        features.prepare_features(*places, self._design.power)
+        folding.kfold_assign(*places, self._design.n_folds)
 
     def _model(self) -> None:
         folds = self._prepared.read_table("folds")
-        matrix = self._prepared.read_table("train_matrix").join(folds, KEY)
+        matrix = stored(self._prepared.read_table("train_matrix").join(folds, KEY))
         with training_data(matrix, Preparation.load(self._prepared).feature_names) as data:
             validator = Validator(data, self._out / "trials")
             self._step("tune", partial(self._tune, validator))
@@ -124,7 +137,9 @@ class Study:
     def _compare(self, validator: Validator) -> None:
         preset_model = validator.data.fit(self._design.preset)
         preset_model.save(self._out / "preset_model")
-        board = tuning.milestone_leaderboard(validator, self._design.milestones, preset_model)
+        board = tuning.milestone_leaderboard(
+            validator, self._design.milestones, preset_model, self._design.kept_features
+        )
         self._reports.write_table("leaderboard", board)
 
     def _select(self, validator: Validator) -> None:
@@ -135,10 +150,10 @@ class Study:
         if tuned_score.rmse < preset_score.rmse:
             model = validator.data.fit(tuned)
         self._reports.write_table("feature_importance", models.importance_table(self._spark, model))
-        self._reports.write_table(
-            "feature_cutoffs", tuning.choose_features(validator, model, self._out)
-        )
-        refit_on_top_features(validator.data, model, models.KEPT_FEATURES).save(self._out)
+        n_kept = self._design.kept_features
+        cutoffs = tuning.choose_features(validator, model, self._design.cutoffs, n_kept, self._out)
+        self._reports.write_table("feature_cutoffs", cutoffs)
+        refit_on_top_features(validator.data, model, n_kept).save(self._out)
 
     def _predict(self) -> None:
         preparation, model = Preparation.load(self._prepared), Model.load(self._out)

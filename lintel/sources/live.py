@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import count
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lintel.operators.versions import latest_versions
+from lintel.operators.versions import latest_versions, split_by_keys
 from lintel.storage import Folder
 
 MANIFEST = "current.json"
 
+# A part is left alone while it is this many times as large as all later parts together.
+TIER_RATIO = 2
+
 
-@dataclass(frozen=True)
 class LiveTable:
     """A table that is replaced as a whole, and may be read while its successor is computed.
 
-    New rows go to a part that is not in use, and a manifest then switches to it in one rename.
+    New rows go to a part with a new number, and a manifest then switches to it in one rename. A part
+    that is switched off stays for its readers until the next one is. It is then removed if this
+    object wrote it; what earlier runs wrote is never touched.
     """
 
-    folder: Folder
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+        self._written: set[str] = set()
+        self._retired: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
@@ -30,9 +36,7 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        manifest = self.folder.read_json(MANIFEST)
-        reader = self.folder.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(*map(self.folder.child, manifest["parts"]))
+        return self._scan(self._parts())
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -41,37 +45,56 @@ class LiveTable:
     def _parts(self) -> list[str]:
         return self.folder.read_json(MANIFEST)["parts"] if self.exists() else []
 
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self.folder.read_json(MANIFEST)["schema"])
+        return self.folder.spark.read.schema(schema).parquet(*map(self.folder.child, parts))
+
     def _publish(self, rows: DataFrame, beside: Sequence[str]) -> None:
         in_use = self._parts()
-        part = next(name for number in count() if (name := f"rows-{number}") not in in_use)
+        part = f"rows-{int(in_use[-1].removeprefix('rows-')) + 1 if in_use else 0}"
         self.folder.write_table(part, rows)
+        self._written.add(part)
         self.folder.write_json(
             MANIFEST, {"parts": [*beside, part], "schema": rows.schema.jsonValue()}
         )
+        if retired := set(in_use).difference(beside):
+            for name in self._retired & self._written:
+                self.folder.discard(name)
+            self._retired = retired
 
 
-@dataclass(frozen=True)
 class KeyedTable(LiveTable):
     """A live table with one row per key: the one with the greatest version.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. Reading settles
-    which version holds, until `compact` stores the settled rows. Repeated and late upserts are
+    An upsert writes only its own rows, and now and then merges them with the latest small parts. A
+    row is thus rewritten a logarithmic number of times. Reading settles which version holds, and
+    shuffles no row of the first part whose key the others lack. Repeated and late upserts are
     harmless, which lets a stream replay a batch after a stop.
     """
 
-    keys: Sequence[str]
-    version: Sequence[str]
-    max_parts: int = 16
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], version: Sequence[str], max_parts: int = 16
+    ) -> None:
+        super().__init__(folder)
+        self.keys, self.version, self.max_parts = keys, version, max_parts
 
     def read(self) -> DataFrame:
-        rows = super().read()
-        return rows if len(self._parts()) == 1 else latest_versions(rows, self.keys, self.version)
+        first, *later = self._parts()
+        if not later:
+            return self._scan([first])
+        changes = self._scan(later)
+        touched, untouched = split_by_keys(self._scan([first]), changes, self.keys)
+        return untouched.union(latest_versions(touched.union(changes), self.keys, self.version))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys, and update the others where the row's version is newer."""
-        self._publish(latest_versions(rows, self.keys, self.version), beside=self._parts())
-        if len(self._parts()) > self.max_parts:
-            self.compact()
+        staying = parts = self._parts()
+        if len(parts) >= self.max_parts:
+            sizes = [sum(size for _, size, _ in self.folder.files(part)) for part in parts]
+            is_large = (size > TIER_RATIO * sum(sizes[at + 1 :]) for at, size in enumerate(sizes[:-1]))
+            staying = parts[: len(list(takewhile(bool, is_large)))]
+            rows = self._scan(parts[len(staying) :]).unionByName(rows)
+        self._publish(latest_versions(rows, self.keys, self.version), beside=staying)
 
     def compact(self) -> None:
         """Store the table as a single part, which any Parquet reader can use as it is."""

@@ -24,12 +24,18 @@ def read_table(folder: Folder, name: str) -> DataFrame:
 def stream_table(folder: Folder, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The table as a stream of its present files and of those added later."""
     # A file stream accepts a single file only by way of a pattern, which suits a folder as well.
-    pattern = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder.child(name)) + ".{parquet}"
+    pattern = as_pattern(folder.child(name)) + ".{parquet}"
     reader = folder.spark.readStream.schema(read_table(folder, name).schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def fingerprint(folder: Folder, names: Iterable[str]) -> str:
-    """A short name for the present state of those of the tables that exist, read from metadata."""
-    versions = [folder.version_of(f"{name}.parquet") for name in names if has_table(folder, name)]
-    return hashlib.sha256("\n".join([folder.path, *versions]).encode()).hexdigest()[:16]
+def as_pattern(path: str) -> str:
+    """The path as a pattern for Spark's readers that matches nothing else."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def fingerprint(folder: Folder, names: Iterable[str], settings: object = None) -> str:
+    """A short name for the folder, the present files of those of its tables, and the settings."""
+    entries = (f"{name}.{kind}" for name in names for kind in ("parquet", "csv"))
+    files = [folder.files(entry) for entry in entries if folder.has(entry)]
+    return hashlib.sha256(repr((folder.path.rstrip("/"), files, settings)).encode()).hexdigest()[:16]

@@ -58,11 +58,24 @@ class Folder:
         found = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def version_of(self, name: str) -> str:
-        """A text that changes when the entry is rewritten or gains files."""
+    def files(self, name: str) -> list[tuple[str, int, int]]:
+        """The path, size and time of the entry, or of every visible file under it."""
         file_system, path = self._resolve(self.child(name))
-        status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
-        return f"{status.getPath().toString()}:{status.getModificationTime()}:{content.getLength()}"
+        found, waiting = [], [file_system.getFileStatus(path)]
+        while waiting:
+            status = waiting.pop()
+            path = status.getPath()
+            if status.isDirectory():
+                inner = file_system.listStatus(path)
+                waiting += [it for it in inner if not it.getPath().getName().startswith(("_", "."))]
+            else:
+                found.append((path.toString(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
+    def discard(self, name: str) -> None:
+        """Remove an entry. This is only for what the caller itself has made in the present run."""
+        file_system, path = self._resolve(self.child(name))
+        file_system.delete(path, True)
 
     def has_table(self, name: str) -> bool:
         """Whether a write of this table ran to its end."""
@@ -155,10 +168,8 @@ def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """`stored` for intermediate tables, in a folder that is made for the block and goes with it."""
-    folder = new_folder(spark, "scratch")
-    file_system, path = folder._resolve(folder.path)
-    file_system.mkdirs(path)
+    shared, name = shared_folder(spark), f"scratch-{uuid.uuid4().hex}"
     try:
-        yield partial(stored, folder=folder)
+        yield partial(stored, folder=shared / name)
     finally:
-        file_system.delete(path, True)
+        shared.discard(name)

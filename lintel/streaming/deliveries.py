@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,13 +15,20 @@ from lintel.sources.deliveries import (
     LINE_COLUMNS,
     headers_of,
     parse_lines,
+    read_lines,
     rejected_lines,
     tally_lines,
     valid_rows,
 )
+from lintel.sources.parquet import as_pattern
 from lintel.storage import Folder
 from lintel.streaming.runner import resumable
 
+log = logging.getLogger(__name__)
+
+FILES_PER_BATCH = 1000
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 @dataclass(frozen=True)
 class DeliveryLoader:
@@ -40,6 +48,20 @@ class DeliveryLoader:
         """The writer that loads a stream of lines."""
         return resumable(lines.select(*LINE_COLUMNS), self.folder).foreachBatch(self.load_batch)
 
+    def file_writer(self, path: str) -> DataStreamWriter:
+        """The writer that loads the files which arrive in a folder, and numbers them as they come."""
+        reader = self.folder.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        arrivals = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).load(as_pattern(path))
+
+        def load_files(files: DataFrame, batch_no: int) -> None:
+            # The source can list a file several times.
+            paths = [as_pattern(found.path) for found in files.distinct().collect()]
+            lines = read_lines(files.sparkSession, paths)
+            numbered = lines.withColumn("file_id", F.col("file_id") + batch_no * FILES_PER_BATCH)
+            self.load_batch(numbered.select(*LINE_COLUMNS), batch_no)
+
+        return resumable(arrivals.select("path"), self.folder).foreachBatch(load_files)
+
     def load_batch(self, lines: DataFrame, batch_no: int) -> None:
         """Load one batch together with the lines that the batch before left waiting."""
         folder = Folder(lines.sparkSession, self.folder.path)
@@ -63,6 +85,8 @@ class DeliveryLoader:
             }
             for name, rows in outputs.items():
                 (folder / name).write_table(partition, rows)
+            if n_waiting := outputs["waiting"].count():
+                log.warning("%d lines in %s wait for a header", n_waiting, folder.child("waiting"))
 
     def tallies(self) -> DataFrame:
         """Per file, the lines loaded, rejected and found empty so far."""

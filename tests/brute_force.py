@@ -1,6 +1,7 @@
 """Slow, direct versions of the statistics and trees, written from their definitions."""
 
 import math
+from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
@@ -135,3 +136,37 @@ def tree(
         below, fitted[side] = tree(part, residuals[side], depth - 1, min_gain, child_no, **options)
         nodes += below
     return leaf if len(nodes) == 3 and split[3] <= min_gain else (nodes, fitted)
+
+
+def tree_mean(nodes, known: dict, background: dict, node_no: int = 1) -> float:
+    """A tree's value if splits on `known` features follow them, and others average the background."""
+    node = nodes.loc[node_no]
+    if node.feature is None:
+        return node.leaf_value
+    left = goes_left(background[node.feature], node.threshold, node.missing_left)
+    left_share = left.mean()
+    if node.feature in known:
+        left_share = float(goes_left(known[node.feature], node.threshold, node.missing_left))
+    sides = ((2 * node_no, left, left_share), (2 * node_no + 1, ~left, 1 - left_share))
+    return sum(
+        share * tree_mean(nodes, known, {name: x[side] for name, x in background.items()}, child)
+        for child, side, share in sides
+        if share
+    )
+
+
+def shapley_values(trees: list, row: dict, background: dict) -> list[float]:
+    """Each feature's mean gain in `tree_mean` over all orders in which features can become known."""
+    values = dict.fromkeys(row, 0.0)
+    for nodes in trees:
+        used = set(nodes.feature.dropna())
+        worth = {
+            frozenset(names): tree_mean(nodes, {name: row[name] for name in names}, background)
+            for size in range(len(used) + 1)
+            for names in combinations(used, size)
+        }
+        for known, before in worth.items():
+            for name in used - known:
+                n_orders = len(used) * math.comb(len(used) - 1, len(known))
+                values[name] += (worth[known | {name}] - before) / n_orders
+    return list(values.values())

@@ -7,7 +7,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from lintel.boosting.settings import Settings
+from lintel.operators import lookups
 from lintel.plans import files, files_sql, streams, streams_sql, tables, tables_sql
+from lintel.plans.homes import Homes
+from lintel.plans.models import Setup
 from lintel.storage import Folder
 from tests.support import assert_same_rows, read, run_sql
 
@@ -29,6 +33,10 @@ class Arrivals:
             self._rows.take(self._parts.pop()), self._target / f"part-{len(self._parts)}.parquet"
         )
 
+    def empty_delivered_files(self) -> None:
+        for part in self._target.iterdir():
+            pq.write_table(self._rows[:0], part)
+
 
 def stop_after_writing(monkeypatch, n_tables: int) -> None:
     """Have the job fail right after it has written that many tables."""
@@ -53,53 +61,91 @@ def stop_after_writing(monkeypatch, n_tables: int) -> None:
     ids=["class_ranking", "daily_missing", "merge"],
 )
 def test_a_table_kept_current_survives_a_stop(
-    spark, rough_dir, tmp_path, out, monkeypatch, job, table, sql
+    spark, rough_dir, tmp_path, monkeypatch, job, table, sql
 ):
     arrivals = Arrivals(rough_dir, tmp_path, table, n_parts=3)
     arrivals.deliver()
-    job(spark, arrivals.data_dir, out.path)
+    job(spark, arrivals.data_dir)
     arrivals.deliver()
     stop_after_writing(monkeypatch, 1)
     with pytest.raises(Exception, match="stopped on purpose"):
-        job(spark, arrivals.data_dir, out.path)
+        job(spark, arrivals.data_dir)
     arrivals.deliver()
-    assert_same_rows(job(spark, arrivals.data_dir, out.path), run_sql(rough_dir, sql))
+    assert_same_rows(job(spark, arrivals.data_dir), run_sql(rough_dir, sql))
 
 
-def test_lines_wait_for_their_header_and_are_loaded_once(
-    spark, rough_dir, tmp_path, out, monkeypatch
-):
+def test_lines_wait_for_their_header_and_are_loaded_once(spark, rough_dir, tmp_path, monkeypatch):
     arrivals = Arrivals(rough_dir, tmp_path, "home_csv_lines", n_parts=3)
+    out = Homes(spark, arrivals.data_dir).output("stream_ingest_csv", None)
     arrivals.deliver()
-    streams.stream_ingest_csv(spark, arrivals.data_dir, out.path)
+    streams.stream_ingest_csv(spark, arrivals.data_dir)
     assert not (out / "delivered").read_table("waiting").isEmpty()
     arrivals.deliver()
     stop_after_writing(monkeypatch, 3)
     with pytest.raises(Exception, match="stopped on purpose"):
-        streams.stream_ingest_csv(spark, arrivals.data_dir, out.path)
+        streams.stream_ingest_csv(spark, arrivals.data_dir)
     arrivals.deliver()
     expected = run_sql(rough_dir, streams_sql.STREAM_INGEST_CSV)
-    assert_same_rows(streams.stream_ingest_csv(spark, arrivals.data_dir, out.path), expected)
+    assert_same_rows(streams.stream_ingest_csv(spark, arrivals.data_dir), expected)
     assert (out / "delivered").read_table("rows").count() == sum(expected["n_loaded"].to_pylist())
     assert (out / "delivered").read_table("quarantine").count() == sum(
         expected["n_rejected"].to_pylist()
     )
 
 
-def test_a_version_repeated_after_a_restart_is_prepared_once(spark, rough_dir, tmp_path, out):
+def test_a_version_repeated_after_a_restart_is_prepared_once(spark, rough_dir, tmp_path, monkeypatch):
+    # The neighborhoods are then joined to the stream, as columns with very many levels are.
+    monkeypatch.setattr(lookups, "INLINE_ENTRIES", (0, 40))
     arrivals = Arrivals(rough_dir, tmp_path, "home_feed", n_parts=2)
     for _ in range(2):
         arrivals.deliver()
-        features = streams.stream_prepare_feed(spark, arrivals.data_dir, out.path)
+        features = streams.stream_prepare_feed(spark, arrivals.data_dir)
     assert_same_rows(features, run_sql(rough_dir, streams_sql.STREAM_PREPARE_FEED))
 
 
+def test_prices_follow_the_feed_without_reading_or_training_again(
+    spark, rough_dir, tmp_path, monkeypatch
+):
+    def current_prices():
+        setup = Setup(Settings(n_trees=2, max_depth=1))
+        return streams.stream_score_feed(spark, arrivals.data_dir, setup=setup)
+
+    arrivals = Arrivals(rough_dir, tmp_path, "home_feed", n_parts=2)
+    arrivals.deliver()
+    current_prices()
+    monkeypatch.delattr(streams, "fit_final")
+    arrivals.empty_delivered_files()
+    arrivals.deliver()
+    stop_after_writing(monkeypatch, 1)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        current_prices()
+    feed = read(rough_dir, "home_feed").sort_values(["changed_at", "feed_id"], na_position="first")
+    assert_same_rows(current_prices().select("id", "feed_id"), feed.groupby("id").feed_id.last().items())
+
+
+def test_a_feed_of_older_versions_changes_nothing(spark, rough_dir, tmp_path):
+    arrivals = Arrivals(rough_dir, tmp_path, "home_feed", n_parts=1)
+    arrivals.deliver()
+    expected = tables.merge_feed_corrections(spark, arrivals.data_dir).toArrow()
+    feed = pq.read_table(f"{rough_dir}/home_feed.parquet").sort_by("changed_at")
+    pq.write_table(feed[:60], f"{arrivals.data_dir}/home_feed.parquet/part-0.parquet")
+    assert_same_rows(tables.merge_feed_corrections(spark, arrivals.data_dir), expected)
+    written = Homes(spark, arrivals.data_dir).output("merge_feed_corrections", None) / "merged_homes"
+    assert [name for name in written.names() if name.startswith("rows-")] == ["rows-0"]
+
+
 def test_deliveries_can_be_plain_files(spark, rough_dir, tmp_path, out):
     data_dir = shutil.copytree(rough_dir, tmp_path / "data", ignore=shutil.ignore_patterns("home*"))
     (data_dir / "deliveries").mkdir()
     lines = read(rough_dir, "home_csv_lines").sort_values("line_no")
-    for file_id, texts in lines.groupby("file_id").line_text:
-        (data_dir / "deliveries" / f"{file_id:03}.csv").write_bytes("".join(texts + "\n").encode())
+    for arriving in np.array_split(sorted(set(lines.file_id)), 2):
+        for file_id in arriving:
+            content = "".join(lines.line_text[lines.file_id == file_id] + "\n")
+            (data_dir / "deliveries" / f"{file_id:03} [a].csv").write_bytes(content.encode())
+        tallies = streams.stream_ingest_csv(spark, str(data_dir))
+    assert_same_rows(
+        tallies.drop("file_id"), run_sql(rough_dir, streams_sql.STREAM_INGEST_CSV).drop_columns("file_id")
+    )
     expected = run_sql(rough_dir, files_sql.INGEST_HOME_CSV).drop_columns("file_id")
     for _ in range(2):
         assert_same_rows(

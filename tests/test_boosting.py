@@ -1,17 +1,21 @@
 """The boosted tree learner, on rows with a planted signal."""
 
+from copy import copy
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from lintel.boosting import training
-from lintel.boosting.growth import Growth
+from lintel.boosting.explain import Explainer
 from lintel.boosting.model import Model
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
+from lintel.boosting.trees import Trees
 from lintel.boosting.tuning import best_trial, stop_early, stopping_point
 from lintel.boosting.validation import Trial, Validator
+from lintel.boosting.waves import Wave
+from lintel.plans import models, segments, tuning
 from lintel.runtime import small_table
 from tests import brute_force
 
@@ -76,9 +80,9 @@ def leaves_by_tree(spark, model: Model, features):
 @pytest.mark.parametrize(
     "penalties", [{"l2": 0.0}, {"l1": 5.0, "l2": 3.0, "min_gain": 40.0, "min_leaf": 25}]
 )
-def test_without_overlap_it_is_sequential_boosting(data, matrix, planted, penalties):
+def test_by_default_it_is_sequential_boosting(data, matrix, planted, penalties):
     features, labels = planted
-    settings = Settings(n_trees=4, learning_rate=0.5, overlap=False, **penalties)
+    settings = Settings(n_trees=4, learning_rate=0.5, **penalties)
     columns = dict(zip(NAMES, features.T))
     options = {name: getattr(settings, name) for name in ("min_gain", "min_leaf", "l1", "l2")}
     thresholds = {
@@ -91,9 +95,35 @@ def test_without_overlap_it_is_sequential_boosting(data, matrix, planted, penalt
     assert predictions(data.fit(settings), matrix) == pytest.approx(expected, abs=1e-5)
 
 
-def test_overlapping_trees_have_exactly_the_sequential_leaf_values(spark, data, matrix, planted):
+@pytest.mark.parametrize("own", [models.PLAIN, tuning.STOPPING, segments.REGULARIZED])
+def test_every_split_of_fifty_trees_is_the_best_on_the_true_residuals(spark, data, planted, own):
     features, labels = planted
-    model = data.fit(Settings(n_trees=60, min_leaf=10, l1=0.5, min_gain=2.0))
+    nodes = data.fit(replace(own, n_trees=50)).nodes(spark).toPandas().dropna(subset="feature")
+    options = {name: getattr(own, name) for name in ("min_gain", "min_leaf", "l1", "l2")}
+    columns, fitted = dict(zip(NAMES, features.T)), np.full(N_ROWS, labels.mean())
+    thresholds = {name: np.unique(brute_force.present(x))[:-1] for name, x in columns.items()}
+    for tree_no in range(1, 51):
+        best, step = brute_force.tree(columns, labels - fitted, 3, thresholds=thresholds, **options)
+        splits = nodes[nodes.tree_no == tree_no]
+        expected = {node_no: gain for node_no, is_leaf, *_, gain in best if not is_leaf}
+        assert dict(zip(splits.node_no, splits.gain)) == pytest.approx(expected, rel=1e-4)
+        fitted += own.learning_rate * step
+
+
+@pytest.mark.parametrize("wave_size", [1, 2])
+def test_an_extreme_label_counts_in_full(spark, wave_size):
+    matrix = spark.range(150_000).selectExpr(
+        "id", "IF(id = 0, 1e6, 1500 * (id % 2)) AS label", "array(id % 2, int(id = 0)) AS features"
+    )
+    with training_data(matrix, ["common", "rare"]) as data:
+        model = data.fit(Settings(n_trees=1, max_depth=1, l2=0, wave_size=wave_size))
+    assert model.top_features(1) == ("rare",)
+    assert model.trees.gain.item() == pytest.approx(5e11, rel=0.002)
+
+
+def test_trees_in_waves_have_exactly_the_sequential_leaf_values(spark, data, matrix, planted):
+    features, labels = planted
+    model = data.fit(Settings(n_trees=60, min_leaf=10, l1=0.5, min_gain=2.0, wave_size=64))
     fitted, sizes = np.full(N_ROWS, labels.mean()), []
     for leaves in leaves_by_tree(spark, model, features):
         sizes.append(len(leaves))
@@ -107,15 +137,15 @@ def test_overlapping_trees_have_exactly_the_sequential_leaf_values(spark, data,
     assert predictions(model, matrix) == pytest.approx(fitted, abs=1e-6)
 
 
-def test_overlap_costs_no_accuracy(data):
+def test_waves_cost_no_accuracy(data):
     settings = Settings(n_trees=30, learning_rate=0.2, max_depth=2)
     overlapping, sequential = Validator(data).score(
-        [Trial(settings), Trial(replace(settings, overlap=False))]
+        [Trial(replace(settings, wave_size=models.WAVE_SIZE)), Trial(settings)]
     )
     assert overlapping.rmse < 1.05 * sequential.rmse
 
 
-def test_overlap_costs_no_accuracy_on_near_copies_of_features(spark):
+def test_waves_cost_no_accuracy_on_near_copies_of_features(spark):
     random = np.random.default_rng(11)
     causes = random.normal(size=(3000, 2))
     features = causes.repeat(12, axis=1) + random.normal(0, 0.25, (3000, 24))
@@ -123,13 +153,13 @@ def test_overlap_costs_no_accuracy_on_near_copies_of_features(spark):
     settings = Settings(n_trees=40, learning_rate=0.2, max_depth=2)
     with training_data(matrix, [f"copy_{number}" for number in range(24)]) as data:
         overlapping, sequential = Validator(data).score(
-            [Trial(settings), Trial(replace(settings, overlap=False))]
+            [Trial(replace(settings, wave_size=models.WAVE_SIZE)), Trial(settings)]
         )
     assert overlapping.rmse < 1.05 * sequential.rmse
 
 
 def test_errors_per_tree_are_those_of_the_shorter_models(data, matrix, planted):
-    settings, held_out = Settings(n_trees=40, subsample=0.6), np.arange(N_ROWS) % 3 == 1
+    settings, held_out = Settings(n_trees=40, subsample=0.6, wave_size=64), np.arange(N_ROWS) % 3 == 1
     fit = data.fit_folds(settings, [0, 1])[1]
     (shorter,) = data.fit_folds(replace(settings, n_trees=17), [1])
     errors = (predictions(shorter.model, matrix) - planted[1]) ** 2
@@ -138,69 +168,98 @@ def test_errors_per_tree_are_those_of_the_shorter_models(data, matrix, planted):
     assert fit.train_rmse[16] == pytest.approx(np.sqrt(errors[~held_out].mean()))
 
 
-def test_held_out_labels_do_not_shape_the_model(spark, data, planted):
-    features, labels = planted
-    scrambled = labels.copy()
-    scrambled[::3] = labels[::3][::-1]
-    with training_data(as_matrix(spark, features, scrambled), NAMES) as other:
-        first, second = (each.fit_folds(Settings(n_trees=10), [0])[0] for each in (data, other))
-    assert np.array_equal(first.model.trees.value, second.model.trees.value)
-    assert first.held_out_rmse[-1] < second.held_out_rmse[-1]
+def assert_same_model(one: Model, other: Model) -> None:
+    assert one.base == other.base
+    assert all(map(np.array_equal, one.thresholds, other.thresholds))
+    assert all(map(np.array_equal, vars(one.trees).values(), vars(other.trees).values()))
+
+
+def test_held_out_rows_do_not_shape_the_model(spark, data, planted):
+    features, labels = (values.copy() for values in planted)
+    features[::3], labels[::3] = 1.05 * np.nan_to_num(features[::3], nan=-3) - 0.2, 90 * labels[::3]
+    features[::6, 0] = np.nan
+    with training_data(as_matrix(spark, features, labels), NAMES) as other:
+        for settings in (Settings(n_trees=3, max_bins=5), Settings(max_bins=5, wave_size=64)):
+            first, second = (each.fit_folds(settings, [0])[0] for each in (data, other))
+            assert_same_model(first.model, second.model)
+            assert max(map(len, first.model.thresholds)) <= 4
+            assert first.held_out_rmse[-1] < second.held_out_rmse[-1]
 
 
-def test_the_cluster_paths_give_the_same_model(data, matrix, monkeypatch):
-    settings = Settings(n_trees=40, subsample=0.5)
+@pytest.mark.parametrize(("n_trees", "wave_size"), [(3, 1), (20, 64)])
+def test_the_cluster_paths_give_the_same_model(data, matrix, monkeypatch, n_trees, wave_size):
+    settings = Settings(n_trees=n_trees, subsample=0.5, wave_size=wave_size)
     expected = data.fit(settings)
     limits = {
         "training.PARTITION_ROWS": (1, 100),
-        "training.BLOCK_ROWS": 40,
-        "training.ABSORBING_COST": (0, 0),
-        "training.ABSORPTIONS_PER_CHECKPOINT": 2,
-        "passes.MERGE_FAN_IN": 2,
-        "passes.COLLECT_BYTES": -1,
+        "rows.BATCH_VALUES": 40 * len(NAMES),
+        "rows.SETTLING_COST": (0, 0),
+        "rows.SETTLINGS_PER_CHECKPOINT": 2,
+        "sequential.COLLECTED_PARTITIONS": 2,
+        "waves.MERGE_FAN_IN": 2,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"lintel.boosting.{name}", value)
     with training_data(matrix.orderBy("label"), NAMES) as spread_out:
         assert spread_out.n_partitions >= 9 and spread_out.signature == data.signature
-        model = spread_out.fit(settings)
-    assert np.array_equal(model.trees.value, expected.trees.value)
-    assert np.array_equal(model.trees.cut, expected.trees.cut)
+        assert_same_model(spread_out.fit(settings), expected)
 
 
 def test_losing_every_cached_block_in_mid_fit_changes_nothing(spark, matrix, monkeypatch):
-    monkeypatch.setattr(training, "ABSORBING_COST", (0, 0))
-    settings = Settings(n_trees=30)
+    monkeypatch.setattr("lintel.boosting.rows.SETTLING_COST", (0, 0))
+    settings = Settings(n_trees=30, wave_size=64)
     with training_data(matrix, NAMES) as data:
         (expected,) = data.fit_folds(settings, [0])
         (disturbed,) = data.fit_folds(settings, [0], stop=lambda errors: spark.catalog.clearCache())
-    assert np.array_equal(disturbed.model.trees.value, expected.model.trees.value)
+    assert_same_model(disturbed.model, expected.model)
 
 
 def test_each_tree_samples_its_own_share_of_the_rows(data):
-    growth = Growth(Settings(learning_rate=0.01, subsample=0.6), data.bins, n_models=1)
-    (wave,) = growth.next_waves()
-    assert set(wave.in_sample.mean(axis=1)) == {0.6}
-    assert len(np.unique(wave.in_sample, axis=0)) == len(wave.in_sample) > 1
-    stumps = Settings(n_trees=40, learning_rate=1e-4, max_depth=1)
-    gains = [data.fit(replace(stumps, subsample=share)).gains.mean() for share in (0.6, 1.0)]
-    assert gains[0] / gains[1] == pytest.approx(0.6, abs=0.05)
+    samples = Wave(0, Trees.unsplit(60), np.zeros(60)).samples(Settings(subsample=0.6))
+    assert set(samples.sum(axis=1)) == {60} and len(np.unique(samples, axis=0)) == 60
+    stumps = Settings(n_trees=20, learning_rate=1e-4, max_depth=1, wave_size=64)
+    whole = data.fit(stumps).trees.gain.mean()
+    for wave_size in (1, 64):
+        gains = data.fit(replace(stumps, subsample=0.6, wave_size=wave_size)).trees.gain
+        assert gains.mean() / whole == pytest.approx(0.6, abs=0.05) and gains.std() > 0.01 * whole
+
+
+def test_explanations_equal_their_definitions(spark, data, matrix, planted):
+    model, features = data.fit(Settings(n_trees=8, min_gain=30, wave_size=64)), planted[0]
+    trees = [own.set_index("node_no") for _, own in model.nodes(spark).toPandas().groupby("tree_no")]
+    background, explainer = dict(zip(NAMES, features.T)), Explainer(model, matrix, NAMES)
+    for row in explainer.contributions(matrix.where("id < 6")).collect():
+        expected = brute_force.shapley_values(trees, dict(zip(NAMES, features[row.id])), background)
+        assert row.contributions == pytest.approx(expected, abs=1e-9)
+
+    curves = explainer.effect_curves(n_parts=4).toPandas()
+    for name, values in background.items():
+        ordered, curve = brute_force.present(values), curves[curves.feature == name]
+        if len(set(ordered)) > 4:
+            ordered = ordered[-(-np.arange(1, 4) * len(ordered) // 4) - 1]
+        means = [
+            model.base + sum(brute_force.tree_mean(tree, {}, changed) for tree in trees)
+            for changed in (background | {name: np.full(N_ROWS, x)} for x in np.unique(ordered))
+        ]
+        assert list(curve.feature_value) == list(np.unique(ordered))
+        assert list(curve.mean_prediction) == pytest.approx(means)
+        assert list(curve.effect) == pytest.approx([mean - means[0] for mean in means], abs=1e-9)
 
 
 def test_importance_finds_the_planted_features(data):
-    importances = dict(data.fit(Settings(n_trees=40)).importances())
+    importances = dict(data.fit(Settings(n_trees=40, wave_size=64)).importances())
     assert set(list(importances)[:4]) == {"a", "b", "gappy", "flag"}
     assert importances["constant"] == importances["empty"] == 0
     assert sum(importances.values()) == pytest.approx(1)
 
 
 def test_a_model_splits_only_on_the_features_it_is_given(data):
-    importances = data.fit(Settings(n_trees=10), features=["b", "noise"]).importances()
+    importances = data.fit(Settings(n_trees=10, wave_size=64), features=["b", "noise"]).importances()
     assert {name for name, importance in importances if importance} == {"b", "noise"}
 
 
 def test_a_saved_model_predicts_the_same_and_refuses_other_features(data, matrix, out):
-    model = data.fit(Settings(n_trees=10))
+    model = data.fit(Settings(n_trees=10, wave_size=64))
     model.save(out)
     loaded = Model.load(out)
     assert loaded.settings == model.settings
@@ -233,8 +292,10 @@ def test_recorded_trials_are_not_fitted_again(data, out, monkeypatch):
 
     monkeypatch.setattr(training.TrainingData, "fit_folds", refuse)
     assert [score.rmse for score in Validator(data, out).score(trials)] == errors
+    changed = copy(data)
+    changed.signature = "other rows"
     for validator, trial in (
-        (Validator(replace(data, signature="other rows"), out), trials[0]),
+        (Validator(changed, out), trials[0]),
         (Validator(data, out), Trial(Settings(n_trees=9))),
         (Validator(data, out), Trial(Settings(n_trees=3), features=("a",))),
     ):
@@ -258,7 +319,7 @@ def test_a_tie_is_no_improvement():
 
 
 @pytest.mark.parametrize(
-    "setting", [{"n_trees": 0}, {"max_depth": 9}, {"subsample": 0}, {"l2": -1}]
+    "setting", [{"n_trees": 0}, {"max_depth": 9}, {"subsample": 0}, {"l2": -1}, {"max_bins": 1}]
 )
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.boosting.exact import best_split_per_feature
+from lintel.boosting.exact import best_split_per_feature, boosted_stumps
 from lintel.operators import joins, ordering
 from lintel.operators.columns import count_values
 from lintel.operators.folds import with_balanced_fold
@@ -77,6 +77,15 @@ def test_the_best_split_is_found_across_ranges(skewed, rows):
     assert_same_rows(found.drop("n_left", "n_right"), [expected])
 
 
+def test_stumps_cut_their_ranges_once_however_many_they_are(skewed, monkeypatch):
+    rows, checkpoint, calls = skewed.withColumnRenamed("value", "y"), ordering.checkpoint, []
+    monkeypatch.setattr(ordering, "checkpoint", lambda it: calls.append(it) or checkpoint(it))
+    stumps = boosted_stumps(rows, ["id"], "y", n_stumps=3, learning_rate=0.5)
+    assert len(calls) == 1
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 1000)
+    assert_same_rows(stumps, boosted_stumps(rows, ["id"], "y", n_stumps=3, learning_rate=0.5))
+
+
 def test_a_lookup_too_large_to_broadcast_keeps_every_row(spark, skewed, rows):
     codes = {"hot": -1, **{f"k{number}": number for number in range(30)}}
     table = small_table(spark, [*codes.items(), (None, 99)], "key STRING, code INT")

@@ -22,7 +22,7 @@ def homes(spark, small_dir) -> Homes:
 def test_the_stages_are_tuned_saved_and_loaded_by_spark(homes, out):
     recipe = homes.recipe.only(["overall_qual", "total_sf", "ms_zoning"])
     rows = homes.labelled.select("id", "label", *recipe.inputs)
-    trees = BoostedTreeRegressor(n_trees=6, max_depth=2)
+    trees = BoostedTreeRegressor(n_trees=6, max_depth=2, wave_size=6)
     search = CrossValidator(
         estimator=Pipeline(stages=[FeaturePreparer(recipe), trees]),
         estimatorParamMaps=ParamGridBuilder().addGrid(trees.learning_rate, [0.01, 0.3]).build(),

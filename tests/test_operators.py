@@ -18,9 +18,9 @@ from lintel.operators import (
     impute,
     normality,
     power,
-    preparation,
     profile,
 )
+from lintel.operators.drift import column_drift
 from lintel.operators.preparation import Preparation
 from lintel.operators.recipe import ColumnRule, Recipe
 from lintel.operators.rows import stack, top_k, unstack
@@ -237,10 +237,36 @@ def test_a_skew_threshold_limits_the_power_transform(table):
     assert learned.transformed == ["area", "both", "grade"]
 
 
-def test_too_many_levels_stop_the_preparation_instead_of_being_cut(table, monkeypatch):
-    monkeypatch.setattr(preparation, "MAX_LEVELS", 3)
-    with pytest.raises(ValueError, match="more than 3 levels"):
-        Preparation.learn(table(RECIPE_ROWS, RECIPE_SCHEMA), RECIPE)
+def test_a_preparation_takes_any_number_of_levels_and_groups(spark, out):
+    rows = spark.range(120_000).selectExpr(
+        "id",
+        "IF(id % 2 = 0, double(id), NULL) AS area",
+        "1 AS rooms",
+        "'Gd' AS grade",
+        "format_string('%05d', id DIV 2) AS zone",
+    )
+    Preparation.learn(rows, RECIPE).save(out)
+    loaded = Preparation.load(out)
+    index = loaded.feature_index(rows).toPandas().sort_values("slot_no")
+    assert list(index.slot_no) == list(range(4 + 59_999))
+    assert list(index.raw_level[4:]) == [f"{zone:05d}" for zone in range(1, 60_000)]
+    assert set(index.n_nonzero[4:]) == {2} and set(index.n_missing) == {0}
+    (features,) = loaded.matrix(rows.where("id = 70001"), keep=[]).first()
+    expected = {0: 70_000, 1: 70_001, 2: 3, 3: 1, 3 + 35_000: 1}
+    assert {slot: value for slot, value in enumerate(features) if value} == expected
+
+
+def test_drift_compares_the_shares_of_present_values(table):
+    schema = "x DOUBLE, t STRING, gone INT"
+    known = table([(1.0, "a", 1), (2.0, "a", 1), (3.0, "", 1), (math.nan, None, 1)], schema)
+    new = table([(2.0, "A", None), (4.0, "", None)], schema)
+    expected = [
+        ("x", "numeric", 25.0, 0.0, 0.5),
+        ("t", "text", 25.0, 0.0, 2 / 3),
+        ("gone", "numeric", 0.0, 100.0, None),
+    ]
+    assert_same_rows(column_drift(known, new, known.columns), expected)
+    assert_same_rows(column_drift(known, new.limit(0), ["t"]), [("t", "text", 25.0, None, None)])
 
 
 def test_a_misspelt_rule_is_refused():

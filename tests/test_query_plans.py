@@ -5,8 +5,9 @@ import re
 import pytest
 
 from lintel.operators.rows import unstack
-from lintel.plans import distributions, features, filling, profiling, tables
-from lintel.plans.homes import SCORE, Homes
+from lintel.operators.versions import upsert
+from lintel.plans import distributions, features, filling, models, profiling, tables
+from lintel.plans.homes import FEED_VERSION, SCORE, Homes
 
 
 @pytest.fixture
@@ -38,6 +39,20 @@ def test_applying_a_preparation_is_a_projection_in_the_jvm(spark, small_dir, pla
     assert set(operators(plan)) <= {"Scan", "ColumnarToRow", "Project"}
 
 
+def test_the_features_that_models_train_on_are_never_shuffled(spark, small_dir, plan_of):
+    homes = Homes(spark, small_dir)
+    plan = plan_of(models.folded_matrix(homes, homes.learn(), n_folds=5))
+    assert set(operators(plan)) <= {"Scan", "ColumnarToRow", "Project"}
+
+
+def test_a_small_feed_shuffles_no_untouched_home(spark, small_dir, plan_of):
+    homes = Homes(spark, small_dir)
+    merged = upsert(homes.unsold, homes.table("home_feed"), "id", FEED_VERSION)
+    plan = plan_of(merged)
+    assert operators(plan).count("BroadcastHashJoin") == 2
+    assert operators(plan.rpartition("LeftAnti")[2]) == ["Project", "Union", "AdaptiveSparkPlan"]
+
+
 def test_one_side_of_a_stack_scans_one_table(spark, small_dir, plan_of):
     plan = plan_of(unstack(Homes(spark, small_dir).stacked, SCORE).where("id = 7"))
     assert len(columns_read(plan)) == 1 and "EqualTo(id,7)" in plan
