@@ -105,8 +105,8 @@ class Layout:
 
     The bin that holds zero gets no slot. The slots run from the bin above it, over the missing bin,
     on to the bin below it. One side of every candidate is then a range of slots, from past
-    `after_slot` to `last_slot`, and the other side is the rest of the node. A candidate's cut counts
-    the grid's thresholds. Candidate 0 leaves a node unsplit.
+    `after_slot` to `last_slot`, and the other side is the rest of the node. A candidate's cut
+    counts the grid's thresholds. Candidate 0 leaves a node unsplit.
     """
 
     slot_of_cell: np.ndarray
@@ -129,8 +129,8 @@ class Layout:
             if len(bins) < 2:
                 continue
             edges, offset = _edges(bins), len(slots) - 1
-            sizes, zero = [n_rows - sum(n for _, n in bins), *(n for _, n in bins)], _zero_bin(edges)
-            cuts = np.searchsorted(shared, edges) + 1
+            sizes = [n_rows - sum(n for _, n in bins), *(n for _, n in bins)]
+            zero, cuts = _zero_bin(edges), np.searchsorted(shared, edges) + 1
             for cut, *sides, after, last in _ranges(sizes, zero):
                 candidates.append((feature, cuts[cut - 1], *sides, offset + after, offset + last))
             gaps = [MISSING_BIN] if sizes[MISSING_BIN] else []

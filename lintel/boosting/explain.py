@@ -8,7 +8,7 @@ kinds of explanation follow exactly from these counts, whose size is that of the
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +84,8 @@ class Explainer:
             bins = to_bins(feature_columns(features, len(thresholds)), thresholds)
             values = np.zeros(bins.shape)
             for leaf, by_pattern in tables:
-                for demand, share in zip(leaf.demands, by_pattern.take(leaf.patterns(bins), axis=1)):
+                shares = by_pattern.take(leaf.patterns(bins), axis=1)
+                for demand, share in zip(leaf.demands, shares):
                     values[demand.feature] += share
             offsets = np.arange(0, values.size + 1, len(values), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, values.T.ravel())
@@ -94,7 +95,7 @@ class Explainer:
     def effect_curves(self, n_parts: int = 20) -> DataFrame:
         """The background's `mean_prediction` with one feature set to each of its points in turn.
 
-        The points are all of a feature's values if it has at most `n_parts`, and otherwise the values
+        The points are all of a feature's values if it has at most `n_parts`, and otherwise those
         that cut it into that many equal parts. `effect` is the change from the first point.
         """
         points = self._points(n_parts)
@@ -123,10 +124,10 @@ class Explainer:
             value = float(trees.value[tree_no, leftmost])
             yield Leaf(tree_no, node_no, value, tuple(demands.values()))
             return
-        feature, cut, missing_left = int(trees.feature[at]), int(trees.cut[at]), trees.missing_left[at]
-        old = demands.get(feature, Demand(feature))
-        left = Demand(feature, old.low, min(old.high, cut), old.takes_missing and bool(missing_left))
-        right = Demand(feature, max(old.low, cut + 1), old.high, old.takes_missing and not missing_left)
+        feature, cut = int(trees.feature[at]), int(trees.cut[at])
+        old, gaps_left = demands.get(feature, Demand(feature)), bool(trees.missing_left[at])
+        left = replace(old, high=min(old.high, cut), takes_missing=old.takes_missing and gaps_left)
+        right = replace(old, low=max(old.low, cut + 1), takes_missing=old.takes_missing > gaps_left)
         for child, demand in enumerate((left, right), 2 * node_no):
             yield from self._walk(tree_no, child, demands | {feature: demand})
 
@@ -167,7 +168,8 @@ class Explainer:
                 split_on = features.index(trees.feature[leaf.tree_no, node_no - 1])
                 shares[split_on] *= own / parent if parent else 0.5
             # These are [demand, pattern, point].
-            is_met = (np.arange(2 ** len(features)) >> np.arange(len(features))[:, None] & 1)[..., None]
+            patterns = np.arange(2 ** len(features))[:, None]
+            is_met = patterns >> np.arange(len(features))[:, None, None] & 1
             mixed = shares + (points + 1) / 2 * (is_met - shares)
             is_self = np.eye(len(features), dtype=bool)[..., None, None]
             others = np.where(is_self, 1, mixed).prod(axis=1)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lintel.boosting.bins import TOTAL_SLOT, Grid, Layout
-from lintel.boosting.trees import Trees, feature_columns, to_bins
+from lintel.boosting.trees import Trees, bin_type, feature_columns, to_bins
 from lintel.runtime import ship_with_tasks
 from lintel.storage import checkpoint
 
@@ -57,8 +57,9 @@ class Batch:
         self.cells = np.zeros((len(table), lengths.max()), np.intp)
         self.cells[np.arange(lengths.max()) < lengths[:, None]] = cells
         feature = np.repeat(np.arange(-1, len(zero_bin)), np.diff(first_cell, prepend=0))
-        bin_no = (np.arange(len(feature)) - first_cell[feature]).astype(np.uint16)
-        self.bins = np.repeat(zero_bin.astype(np.uint16)[:, None], len(table), axis=1)
+        narrow = bin_type(np.diff(first_cell).max())
+        bin_no = (np.arange(len(feature)) - first_cell[feature]).astype(narrow)
+        self.bins = np.repeat(zero_bin.astype(narrow)[:, None], len(table), axis=1)
         places = (feature * len(table)).take(cells) + np.arange(len(table)).repeat(lengths)
         self.bins.ravel()[places] = bin_no.take(cells)
 

@@ -1,7 +1,7 @@
 """Gradient boosting one tree after another, with every split chosen on the true residuals.
 
 A tree level is one aggregation: the count and the residual sum per model, node and slot. All models
-share it. Only the smaller child of a split is summed, since its sibling is the rest of their parent,
+share it. Only the smaller child of a split is summed, since its sibling is the rest of the parent,
 and the last level's sums give the leaf values too.
 """
 

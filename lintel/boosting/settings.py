@@ -16,8 +16,8 @@ class Settings:
     shrunk toward zero by `l1`. Trees grow to full depth and are then pruned from the leaves up,
     wherever a split gains `min_gain` or less. A feature is cut into at most `max_bins` bins.
 
-    With a `wave_size` of 1, every split is the best one on the true residuals, at `max_depth` passes
-    over the rows per tree. A larger one lets that many trees start in one pass, on estimated
+    With a `wave_size` of 1, every split is the best one on the true residuals, at `max_depth`
+    passes per tree. A larger one lets that many trees start in one pass, on estimated
     residuals and with `subsample` rounded to a percent; see `waves`.
     """
 

@@ -51,7 +51,7 @@ class Fit:
 def training_data(
     matrix: DataFrame, feature_names: Sequence[str], key: str = "id"
 ) -> Iterator[TrainingData]:
-    """Hold the labelled rows of a matrix (key, `label`, `features`, optionally `fold`) for training.
+    """Hold the labelled rows of a matrix (key, `label`, `features`, optionally `fold`) to fit on.
 
     The key decides which trees sample a row, and is no feature.
     """

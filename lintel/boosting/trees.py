@@ -27,9 +27,14 @@ def feature_columns(features: pa.ListArray, width: int) -> np.ndarray:
     return features.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T
 
 
+def bin_type(n_bins: int) -> np.dtype:
+    """The narrowest type for bins up to that number, which makes routing rows fastest."""
+    return np.min_scalar_type(n_bins)
+
+
 def to_bins(columns: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
     """The [feature, row] bins of the values: k for a value up to the feature's k-th threshold."""
-    bins = np.empty(columns.shape, np.uint16)
+    bins = np.empty(columns.shape, bin_type(max(map(len, thresholds)) + 1))
     for feature, (values, edges) in enumerate(zip(np.ascontiguousarray(columns), thresholds)):
         bins[feature] = np.where(np.isnan(values), MISSING_BIN, np.searchsorted(edges, values) + 1)
     return bins
@@ -87,8 +92,8 @@ class Trees:
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The [tree, row] leaf that each row of a [feature, row] bin matrix reaches."""
         # Subtracting one wraps the missing bin around, which puts it right of every cut.
-        wrap = (~self.missing_left).astype(np.uint16)[..., None]
-        cut = self.cut[..., None] - wrap
+        wrap = (~self.missing_left).astype(bins.dtype)[..., None]
+        cut = self.cut.clip(max=np.iinfo(bins.dtype).max).astype(bins.dtype)[..., None] - wrap
         node = np.zeros((len(self), bins.shape[1]), np.uint8)
         for level in range(self.depth):
             goes_right = np.zeros(node.shape, bool)

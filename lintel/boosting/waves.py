@@ -82,7 +82,7 @@ class Wave:
 def boost_in_waves(
     rows: FitRows, splitters: Sequence[Splitter]
 ) -> Iterator[tuple[list[Trees], np.ndarray]]:
-    """After each pass: all models' trees, and the new [model, tree, (training, held out)] errors."""
+    """After each pass: all models' trees and the new [model, tree, (training, held out)] errors."""
     settings = splitters[0].settings
     fewest, most = (round(rate / settings.learning_rate) for rate in WAVE_RATE_RANGE)
     finished = [Trees.unsplit(0, settings.max_depth) for _ in splitters]
@@ -101,8 +101,9 @@ def boost_in_waves(
         for model, own in enumerate(waves):
             waves[model] = []
             for part, wave in enumerate(own, 1):
-                largest = outcome[model, part].pop("largest")
-                trees = Trees(*(it.reshape(len(largest), -1) for it in outcome[model, part].values()))
+                arrays = outcome[model, part]
+                largest = arrays.pop("largest")
+                trees = Trees(*(it.reshape(len(largest), -1) for it in arrays.values()))
                 trees = replace(trees, cut=trees.cut.astype(np.uint16))
                 if wave.draft.depth == settings.max_depth:
                     finished[model] += trees
@@ -140,9 +141,9 @@ def _pass(
 
     def advanced(table: pa.Table) -> pa.Table:
         model, totals = table["model"][0].as_py(), totals_of(table)
-        errors = replace(Trees.unsplit(0), value=totals[model, 0][1]), np.zeros(0, int)
-        in_order = [totals[model, part] for part in range(1, len(totals))]
-        outcomes = [errors, *_advance(splitters[model], waves[model], totals[model, 0][0], in_order)]
+        (by_group, errors), *in_order = (totals[model, part] for part in range(len(totals)))
+        outcomes = [(replace(Trees.unsplit(0), value=errors), np.zeros(0, int))]
+        outcomes += _advance(splitters[model], waves[model], by_group, in_order)
         return pa.Table.from_batches(
             _as_row((model, part), **vars(trees) | {"cut": trees.cut.astype(np.int32)}, largest=top)
             for part, (trees, top) in enumerate(outcomes)
@@ -169,8 +170,8 @@ def _pass(
 
 
 def _as_row(key: tuple[int, int], **arrays: np.ndarray) -> pa.RecordBatch:
-    lists = {name: pa.ListArray.from_arrays([0, it.size], it.ravel()) for name, it in arrays.items()}
-    return pa.record_batch({"model": key[:1], "part": key[1:], **lists})
+    lists = (pa.ListArray.from_arrays([0, it.size], it.ravel()) for it in arrays.values())
+    return pa.record_batch({"model": key[:1], "part": key[1:], **dict(zip(arrays, lists))})
 
 
 def _rows_of(table: pa.Table) -> Iterator[tuple[tuple[int, int], dict[str, np.ndarray]]]:
@@ -322,8 +323,9 @@ class _Claims:
         self._variance = shares * (1 - shares)
         self._sizes = by_group.sum(axis=0)
         self._n_zeros = self._sizes[TOTAL_SLOT] - np.add.reduceat(self._sizes, self._starts)
-        self._surplus = by_group - by_group[:, TOTAL_SLOT, None] * layout.slot_share
-        self._range_surplus = splitter.in_range(self._surplus).T.copy()
+        surplus = by_group - by_group[:, TOTAL_SLOT, None] * layout.slot_share
+        self._surplus = surplus.astype(np.float32)
+        self._range_surplus = splitter.in_range(surplus).T.copy()
         self._noise = LEAST_CORRELATION * np.linalg.norm(self._range_surplus, axis=1)
         self._feature = np.searchsorted(self._starts, splitter.candidates["last_slot"], "right") - 1
 
@@ -349,7 +351,8 @@ class _Claims:
     def _carry_over(self, chosen: np.ndarray, lifts: np.ndarray) -> None:
         """Keep later trees from taking the same signal through other, correlated features."""
         lifted = lifts @ self._range_surplus[chosen]
-        shared = lifted @ self._surplus
+        # A product this small would only be slowed by the threads of the matrix library.
+        shared = np.einsum("g,gs", lifted.astype(np.float32), self._surplus).astype(float)
         is_alike = abs(self._splitter.in_range(shared)) > self._noise * np.linalg.norm(lifted)
         follows = np.zeros(len(self._starts), bool)
         follows[self._feature[is_alike]] = True

@@ -77,7 +77,7 @@ def job_options(job: Callable[..., DataFrame], given: Mapping[str, Any]) -> dict
             used.add(name)
             return given[name]
         if is_dataclass(value):
-            return replace(value, **{field: changed(field, it) for field, it in vars(value).items()})
+            return replace(value, **{key: changed(key, it) for key, it in vars(value).items()})
         if isinstance(value, Mapping):
             return {key: changed(None, it) for key, it in value.items()}
         return value
@@ -119,7 +119,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         default=[],
         type=_setting,
         metavar="NAME=VALUE",
-        help="a setting of the job, such as n_trees=300 or cutoffs=[50,100]; values are JSON or text",
+        help="a setting of the job, such as n_trees=300 or cutoffs=[50,100], in JSON or as text",
     )
     options = parser.parse_args(arguments)
     job = known[options.job]

@@ -42,7 +42,8 @@ def column_drift(known: DataFrame, new: DataFrame, columns: Sequence[str]) -> Da
         return f"abs({' - '.join(shares)})"
 
     is_text = F.col("col_name").isin(texts)
-    distance = F.when(is_text, F.expr(f"sum({gap('')}) / 2")).otherwise(F.expr(f"max({gap('_through')})"))
+    by_level, by_order = F.expr(f"sum({gap('')}) / 2"), F.expr(f"max({gap('_through')})")
+    distance = F.when(is_text, by_level).otherwise(by_order)
     report = totals.groupBy("col_name").agg(
         *(
             F.expr(f"try_divide(100D * sum({side} - n_{side}), sum({side})) AS {side}_missing_pct")

@@ -140,7 +140,7 @@ def rank_encode_out_of_fold(
 
 
 def base_levels(levels: DataFrame) -> DataFrame:
-    """Per `col_name`, the `base` that gets no 0/1 feature: `HAS_NONE`, or else the least `value`."""
+    """Per `col_name`, the `base` that gets no 0/1 feature: `HAS_NONE`, or the least `value`."""
     base = F.expr(f"min(struct(value <> {literal(HAS_NONE)}, value)).value").alias("base")
     return levels.groupBy("col_name").agg(base)
 

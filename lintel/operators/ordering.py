@@ -66,7 +66,11 @@ def _n_ranges(rows: DataFrame, n_rows: int) -> int:
 
 
 def totals_by_range(
-    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], n_rows: int
+    ranged: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Sequence[str],
+    n_rows: int,
 ) -> DataFrame:
     """`running_totals` of rows that have their `range_no` already."""
     piece = F.struct(*keys, "range_no").alias("_piece")

@@ -128,9 +128,10 @@ class Preparation:
     def filled(self, rows: DataFrame) -> DataFrame:
         """The rows with gaps filled and sums added; a missing term makes a sum missing."""
         _require_inputs(rows, self.recipe)
+        group = self.recipe.median_group
         by_group = self.medians.assign(
             rows,
-            {name: quoted(self.recipe.median_group) for name in self.recipe.filled_by("group_median")},
+            {name: quoted(group) for name in self.recipe.filled_by("group_median")},
             lambda name, median: f"coalesce({present(quoted(name))}, {median})",
         )
         sums = {
@@ -165,8 +166,10 @@ class Preparation:
         runs, start = [array_of([], "DOUBLE")], 0
         for column, run in groupby(self.features, lambda it: it.level is not None and it.column):
             names = [quoted(feature.column) for feature in run]
-            is_dummy = column is not False
-            runs.append(_one_hot(names[0], start, len(names)) if is_dummy else array_of(names, "DOUBLE"))
+            if column is False:
+                runs.append(array_of(names, "DOUBLE"))
+            else:
+                runs.append(_one_hot(names[0], start, len(names)))
             start += len(names)
         columns = [*map(quoted, keep), f"concat({', '.join(runs)}) AS features"]
         if audit:
@@ -198,9 +201,10 @@ class Preparation:
         """Every slot with its source, and how many of the rows leave it non-zero or missing."""
         dummies = self.recipe.treated("dummy")
         is_dummy, value = F.col("col_name").isin(dummies), F.col("value")
+        level_slot = F.when(is_dummy, value).otherwise(0).cast("int").alias("level_slot")
         usage = (
             melt_numbers(self.sparse(rows), [*self.recipe.quantities, *dummies])
-            .groupBy("col_name", F.when(is_dummy, value).otherwise(0).cast("int").alias("level_slot"))
+            .groupBy("col_name", level_slot)
             .agg(
                 F.count_if(is_dummy | (value != 0)).alias("n_nonzero"),
                 F.count_if(value.isNull()).alias("n_missing"),
@@ -218,9 +222,10 @@ class Preparation:
 
 
 def _one_hot(slot: str, start: int, width: int) -> str:
-    """The slots from `start` on, with a one at `slot`: a window onto a constant with a single one."""
+    """The slots from `start` on, with a one at `slot`: a window onto a constant array."""
     constant = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
-    return f"slice({constant}, least(greatest({start + width + 1} - {slot}, 1), {width + 2}), {width})"
+    first = f"least(greatest({start + width + 1} - {slot}, 1), {width + 2})"
+    return f"slice({constant}, {first}, {width})"
 
 
 def _require_inputs(rows: DataFrame, recipe: Recipe) -> None:
@@ -237,12 +242,12 @@ def _learn_categories(rows: DataFrame, recipe: Recipe) -> tuple[dict[str, Value]
     # Every level of a dummy column is needed, but of the other columns only the most frequent.
     is_dummy = F.col("col_name").isin(dummies)
     counts = count_values(long).withColumn("level", F.when(is_dummy, F.col("value")))
-    tops = most_frequent(counts, ["col_name", "level"]).selectExpr("col_name", "value", "n_top AS n")
-    tops = settled(tops)
+    tops = most_frequent(counts, ["col_name", "level"])
+    tops = settled(tops.selectExpr("col_name", "value", "n_top AS n"))
 
     modes = learn_modes(rows, [name for name in by_mode if name not in text_modes])
-    for top in most_frequent(tops.where(F.col("col_name").isin(text_modes)), ["col_name"]).collect():
-        modes[top.col_name] = top.value
+    winners = most_frequent(tops.where(F.col("col_name").isin(text_modes)), ["col_name"])
+    modes |= {top.col_name: top.value for top in winners.collect()}
     return dict(sorted(modes.items())), tops.where(is_dummy).drop("n")
 
 
@@ -253,7 +258,8 @@ def _learn_medians(rows: DataFrame, recipe: Recipe) -> DataFrame:
         )
         for column in recipe.filled_by("group_median")
     ]
-    return settled(reduce(DataFrame.union, tables, small_table(rows.sparkSession, [], MEDIANS_SCHEMA)))
+    none = small_table(rows.sparkSession, [], MEDIANS_SCHEMA)
+    return settled(reduce(DataFrame.union, tables, none))
 
 
 def _number_features(levels: DataFrame, quantities: Sequence[str]) -> DataFrame:
@@ -264,7 +270,8 @@ def _number_features(levels: DataFrame, quantities: Sequence[str]) -> DataFrame:
         "int(value <> base) AS width",
     )
     own = [(name, name, None, 1) for name in quantities]
-    entries = dummies.union(small_table(levels.sparkSession, own, "f STRING, c STRING, r STRING, w INT"))
+    schema = "feature STRING, col_name STRING, raw_level STRING, width INT"
+    entries = dummies.union(small_table(levels.sparkSession, own, schema))
     n_entries = levels.count() + len(quantities)
     return running_totals(entries, [], entries.columns[:3], ["width"], n_entries).selectExpr(
         f"int(IF(width = 0, {BASE_LEVEL}, width_through - 1)) AS slot_no", *entries.columns[:3]

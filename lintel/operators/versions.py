@@ -58,7 +58,7 @@ def split_by_keys(
     """
     changed = changes.select(F.struct(*keys).alias("_changed")).distinct()
     is_changed = F.struct(*keys) == F.col("_changed")
-    return table.join(changed, is_changed, "left_semi"), table.join(changed, is_changed, "left_anti")
+    return table.join(changed, is_changed, "semi"), table.join(changed, is_changed, "anti")
 
 
 def _latest(columns: Sequence[str], version: Sequence[str]) -> Column:

@@ -20,9 +20,9 @@ TIER_RATIO = 2
 class LiveTable:
     """A table that is replaced as a whole, and may be read while its successor is computed.
 
-    New rows go to a part with a new number, and a manifest then switches to it in one rename. A part
-    that is switched off stays for its readers until the next one is. It is then removed if this
-    object wrote it; what earlier runs wrote is never touched.
+    New rows go to a part with a new number, and a manifest then switches to it in one rename. A
+    part that is switched off stays for its readers until the next one is. It is then removed if
+    this object wrote it; what earlier runs wrote is never touched.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -91,7 +91,7 @@ class KeyedTable(LiveTable):
         staying = parts = self._parts()
         if len(parts) >= self.max_parts:
             sizes = [sum(size for _, size, _ in self.folder.files(part)) for part in parts]
-            is_large = (size > TIER_RATIO * sum(sizes[at + 1 :]) for at, size in enumerate(sizes[:-1]))
+            is_large = (size > TIER_RATIO * sum(sizes[n:]) for n, size in enumerate(sizes[:-1], 1))
             staying = parts[: len(list(takewhile(bool, is_large)))]
             rows = self._scan(parts[len(staying) :]).unionByName(rows)
         self._publish(latest_versions(rows, self.keys, self.version), beside=staying)

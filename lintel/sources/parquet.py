@@ -38,4 +38,5 @@ def fingerprint(folder: Folder, names: Iterable[str], settings: object = None) -
     """A short name for the folder, the present files of those of its tables, and the settings."""
     entries = (f"{name}.{kind}" for name in names for kind in ("parquet", "csv"))
     files = [folder.files(entry) for entry in entries if folder.has(entry)]
-    return hashlib.sha256(repr((folder.path.rstrip("/"), files, settings)).encode()).hexdigest()[:16]
+    state = repr((folder.path.rstrip("/"), files, settings))
+    return hashlib.sha256(state.encode()).hexdigest()[:16]

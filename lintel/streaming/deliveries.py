@@ -49,7 +49,7 @@ class DeliveryLoader:
         return resumable(lines.select(*LINE_COLUMNS), self.folder).foreachBatch(self.load_batch)
 
     def file_writer(self, path: str) -> DataStreamWriter:
-        """The writer that loads the files which arrive in a folder, and numbers them as they come."""
+        """The writer that loads the files which arrive in a folder, and numbers them in turn."""
         reader = self.folder.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         arrivals = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).load(as_pattern(path))
 

@@ -139,7 +139,7 @@ def tree(
 
 
 def tree_mean(nodes, known: dict, background: dict, node_no: int = 1) -> float:
-    """A tree's value if splits on `known` features follow them, and others average the background."""
+    """A tree's value if splits on `known` features follow them, and others take the mean."""
     node = nodes.loc[node_no]
     if node.feature is None:
         return node.leaf_value
@@ -156,7 +156,7 @@ def tree_mean(nodes, known: dict, background: dict, node_no: int = 1) -> float:
 
 
 def shapley_values(trees: list, row: dict, background: dict) -> list[float]:
-    """Each feature's mean gain in `tree_mean` over all orders in which features can become known."""
+    """Each feature's mean gain in `tree_mean` over all orders of learning the features."""
     values = dict.fromkeys(row, 0.0)
     for nodes in trees:
         used = set(nodes.feature.dropna())

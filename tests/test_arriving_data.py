@@ -93,7 +93,9 @@ def test_lines_wait_for_their_header_and_are_loaded_once(spark, rough_dir, tmp_p
     )
 
 
-def test_a_version_repeated_after_a_restart_is_prepared_once(spark, rough_dir, tmp_path, monkeypatch):
+def test_a_version_repeated_after_a_restart_is_prepared_once(
+    spark, rough_dir, tmp_path, monkeypatch
+):
     # The neighborhoods are then joined to the stream, as columns with very many levels are.
     monkeypatch.setattr(lookups, "INLINE_ENTRIES", (0, 40))
     arrivals = Arrivals(rough_dir, tmp_path, "home_feed", n_parts=2)
@@ -120,7 +122,8 @@ def test_prices_follow_the_feed_without_reading_or_training_again(
     with pytest.raises(Exception, match="stopped on purpose"):
         current_prices()
     feed = read(rough_dir, "home_feed").sort_values(["changed_at", "feed_id"], na_position="first")
-    assert_same_rows(current_prices().select("id", "feed_id"), feed.groupby("id").feed_id.last().items())
+    latest = feed.groupby("id").feed_id.last()
+    assert_same_rows(current_prices().select("id", "feed_id"), latest.items())
 
 
 def test_a_feed_of_older_versions_changes_nothing(spark, rough_dir, tmp_path):
@@ -130,8 +133,8 @@ def test_a_feed_of_older_versions_changes_nothing(spark, rough_dir, tmp_path):
     feed = pq.read_table(f"{rough_dir}/home_feed.parquet").sort_by("changed_at")
     pq.write_table(feed[:60], f"{arrivals.data_dir}/home_feed.parquet/part-0.parquet")
     assert_same_rows(tables.merge_feed_corrections(spark, arrivals.data_dir), expected)
-    written = Homes(spark, arrivals.data_dir).output("merge_feed_corrections", None) / "merged_homes"
-    assert [name for name in written.names() if name.startswith("rows-")] == ["rows-0"]
+    written = Homes(spark, arrivals.data_dir).output("merge_feed_corrections", None)
+    assert [name for name in (written / "merged_homes").names() if "rows-" in name] == ["rows-0"]
 
 
 def test_deliveries_can_be_plain_files(spark, rough_dir, tmp_path, out):
@@ -143,9 +146,8 @@ def test_deliveries_can_be_plain_files(spark, rough_dir, tmp_path, out):
             content = "".join(lines.line_text[lines.file_id == file_id] + "\n")
             (data_dir / "deliveries" / f"{file_id:03} [a].csv").write_bytes(content.encode())
         tallies = streams.stream_ingest_csv(spark, str(data_dir))
-    assert_same_rows(
-        tallies.drop("file_id"), run_sql(rough_dir, streams_sql.STREAM_INGEST_CSV).drop_columns("file_id")
-    )
+    expected = run_sql(rough_dir, streams_sql.STREAM_INGEST_CSV).drop_columns("file_id")
+    assert_same_rows(tallies.drop("file_id"), expected)
     expected = run_sql(rough_dir, files_sql.INGEST_HOME_CSV).drop_columns("file_id")
     for _ in range(2):
         assert_same_rows(

@@ -159,7 +159,8 @@ def test_waves_cost_no_accuracy_on_near_copies_of_features(spark):
 
 
 def test_errors_per_tree_are_those_of_the_shorter_models(data, matrix, planted):
-    settings, held_out = Settings(n_trees=40, subsample=0.6, wave_size=64), np.arange(N_ROWS) % 3 == 1
+    settings = Settings(n_trees=40, subsample=0.6, wave_size=64)
+    held_out = np.arange(N_ROWS) % 3 == 1
     fit = data.fit_folds(settings, [0, 1])[1]
     (shorter,) = data.fit_folds(replace(settings, n_trees=17), [1])
     errors = (predictions(shorter.model, matrix) - planted[1]) ** 2
@@ -226,7 +227,8 @@ def test_each_tree_samples_its_own_share_of_the_rows(data):
 
 def test_explanations_equal_their_definitions(spark, data, matrix, planted):
     model, features = data.fit(Settings(n_trees=8, min_gain=30, wave_size=64)), planted[0]
-    trees = [own.set_index("node_no") for _, own in model.nodes(spark).toPandas().groupby("tree_no")]
+    nodes = model.nodes(spark).toPandas().set_index("node_no")
+    trees = [own for _, own in nodes.groupby("tree_no")]
     background, explainer = dict(zip(NAMES, features.T)), Explainer(model, matrix, NAMES)
     for row in explainer.contributions(matrix.where("id < 6")).collect():
         expected = brute_force.shapley_values(trees, dict(zip(NAMES, features[row.id])), background)
@@ -254,7 +256,7 @@ def test_importance_finds_the_planted_features(data):
 
 
 def test_a_model_splits_only_on_the_features_it_is_given(data):
-    importances = data.fit(Settings(n_trees=10, wave_size=64), features=["b", "noise"]).importances()
+    importances = data.fit(Settings(n_trees=10, wave_size=64), ["b", "noise"]).importances()
     assert {name for name, importance in importances if importance} == {"b", "noise"}
 
 

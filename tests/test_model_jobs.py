@@ -98,7 +98,7 @@ def test_selection_and_leaderboard_follow_the_importances(spark, tables, short_r
     assert board.rmse["grid_selected"] == round(kept.rmse, 5)
 
 
-def test_nothing_of_a_fold_reaches_the_recipe_that_holds_it_out(spark, tables, tmp_path, monkeypatch):
+def test_nothing_of_a_fold_reaches_the_recipe_without_it(spark, tables, tmp_path, monkeypatch):
     fold_of = dict(zip(*run_sql(tables, folding_sql.STABLE_FOLD_ASSIGN).to_pandas().values.T[:2]))
     changed = shutil.copytree(tables, tmp_path / "data")
     sold = read(tables, "homes_train")
@@ -152,7 +152,8 @@ def test_a_new_batch_is_priced_from_the_saved_state_alone(spark, tables, tmp_pat
 
 
 def test_the_error_on_new_sales_is_that_of_their_prices(spark, tables, out):
-    priced = batches.price_new_batch(spark, tables, setup=SHORT).where("origin = 'train'").toPandas()
+    priced = batches.price_new_batch(spark, tables, setup=SHORT).toPandas()
+    priced = priced[priced.origin == "train"]
     sales = files.load_deliveries(Homes(spark, tables), out).labelled.toPandas().merge(priced)
     known = Homes(spark, tables).labelled.toPandas()
     baseline = sales.neighborhood.map(known.groupby("neighborhood").label.mean())
