@@ -27,6 +27,9 @@ from lintel.storage import Store, scratch, stored
 BLOCK_WEIGHT = 2**18
 LEAST_WEIGHT = 2**10
 
+# How often a node's anchor is replaced by that anchor's own, which draws a crowd together.
+ANCHOR_JUMPS = 2
+
 # N-grams are hashed in slices whose products stay in the processor's cache.
 SLICE_NGRAMS = 512
 
@@ -172,12 +175,15 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _routes(nodes: DataFrame, store: Store) -> DataFrame:
     """Each node that shares a bucket, with its home `block` and the blocks of its `partners`.
 
-    Nodes gather around their smallest partner, and a crowd is dealt into several blocks.
+    Nodes gather around an anchor, at first their smallest partner. A crowd fills several blocks.
     """
     entries = nodes.selectExpr("node", "n_ngrams", "explode(bands) AS bucket")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     members = store(entries.join(store(buckets.where("n > 1").drop("n")), "bucket"))
     anchored = store(members.groupBy("node", "n_ngrams").agg(F.min("leader").alias("anchor")))
+    for _ in range(ANCHOR_JUMPS):
+        onward = anchored.join(anchored.selectExpr("node AS anchor", "anchor AS next"), "anchor")
+        anchored = store(onward.selectExpr("node", "n_ngrams", "next AS anchor"))
     weight = F.sum(F.greatest("n_ngrams", F.lit(LEAST_WEIGHT)))
     crowds = store(anchored.groupBy("anchor").agg(F.ceil(weight / BLOCK_WEIGHT).alias("n_blocks")))
     homes = anchored.join(crowds, "anchor").selectExpr(
