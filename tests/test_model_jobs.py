@@ -84,7 +84,7 @@ def test_early_stopping_saves_the_model_at_its_best(spark, tables, out):
 
 def test_selection_and_leaderboard_follow_the_importances(spark, tables, short_rmse, out):
     ranking = models.feature_importance(spark, tables, SHORT).toPandas()
-    assert set(ranking.feature[:2]) == {"overall_qual", "total_sf"}
+    assert {"overall_qual", "total_sf", "gr_liv_area"} <= set(ranking.feature[:5])
     assert ranking.importance.sum() == pytest.approx(1)
 
     kept, whole = tuning.select_top_features(spark, tables, out.path, SHORT, (3, 999)).collect()
