@@ -68,7 +68,7 @@ def near_duplicate_vectors(
         )
         usable = vectors.where("vector IS NOT NULL")
         distinct = store(
-            usable.groupBy("vector").agg(F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies"))
+            usable.groupBy("vector").agg(F.expr("min(vec_id) node"), F.expr("count(*) copies"))
         )
         nodes = distinct.selectExpr("node", "copies", "vector.*", "size(vector.embedding) n_dims")
         reports = (

@@ -70,7 +70,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces need `doc_id`, `piece` and a `length` from 1 to `capacity`. They are dealt by hash into
     groups of bounded size, each a fair sample of the lengths, and only their lengths go to the
     task that packs a group. Equal lengths are taken in order of id, and repeated rows are packed
-    once each. Columns named like the added ones are replaced, and an empty table gives an empty one.
+    once each. Columns named like the added ones are replaced; an empty table gives an empty one.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     numbered = stored(rows.withColumn("number", F.monotonically_increasing_id()))
@@ -152,7 +152,7 @@ class WordEncoder(dict):
         self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split())) and all(
             token.split() == [token] for token in added
         )
-        # A tokenizer that only lower-cases plain letters and splits stops off them allows shortcuts.
+        # A tokenizer that only lower-cases plain letters and splits stops off allows shortcuts.
         letters = string.ascii_letters
         self._is_plain = not any(token[-1] in f"{letters}.," for token in added) and all(
             self._ids(letters + stop) == self._model_ids(letters) + self._ids(stop) for stop in ".,"

@@ -240,7 +240,7 @@ def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _describe(content: bytes) -> tuple[list[int], int, bool]:
-    """What the library does not tell: the kinds of the pieces and the model, and its prefix rule."""
+    """What the library does not tell: the kinds of pieces and model, and the prefix rule."""
     model = _fields(content)
     trainer, normalizer = (_fields(b"".join(model[number])) for number in (2, 3))
     kinds = [[NORMAL, *_fields(piece)[3]][-1] for piece in model[1]]

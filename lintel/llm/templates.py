@@ -172,7 +172,7 @@ def _template(table: pa.Table) -> pa.Table:
     )
 
 
-def _fixed_texts(members: Sequence[SimpleNamespace], tokens: dict[int, SimpleNamespace]) -> list[int]:
+def _fixed_texts(members: list[SimpleNamespace], tokens: dict[int, SimpleNamespace]) -> list[int]:
     """The texts of a valid class that can be taken for part of the template."""
     by_path, fixed = defaultdict(list), []
     for token in members:

@@ -31,7 +31,8 @@ def with_edits(generator: random.Random, words: list[str], n_edits: int) -> list
     """The words with so many replaced, inserted or left out."""
     words = list(words)
     for _ in range(n_edits):
-        at, (n_old, n_new) = generator.randrange(len(words)), generator.choice([(1, 1), (0, 1), (1, 0)])
+        at = generator.randrange(len(words))
+        n_old, n_new = generator.choice([(1, 1), (0, 1), (1, 0)])
         words[at : at + n_old] = made_up_words(generator, n_new)
     return words
 
@@ -51,7 +52,8 @@ def odd_rows(texts=ODD_TEXTS) -> list[tuple]:
 def corpus(spark, rows):
     """Rows of (doc_id, text) in several partitions, with the `CLASHING` columns."""
     extras = (f"'{name}' AS `{name}`" for name in CLASHING)
-    return small_table(spark, rows, "doc_id BIGINT, text STRING").repartition(3).selectExpr("*", *extras)
+    documents = small_table(spark, rows, "doc_id BIGINT, text STRING")
+    return documents.repartition(3).selectExpr("*", *extras)
 
 
 def smallest_reachable(nodes, links) -> dict:

@@ -48,7 +48,8 @@ def brute_force(rows: list[tuple], rule: LineRule) -> list[tuple]:
         for doc_id, text in rows
         for number, line in enumerate(text.split("\n"))
     }
-    prints, masks = {place: simhash(line) for place, line in normalised.items() if line}, rule.masks()
+    prints = {place: simhash(line) for place, line in normalised.items() if line}
+    masks = rule.masks()
     links = [
         (a, b)
         for a, b in combinations(prints, 2)
@@ -69,7 +70,7 @@ def brute_force(rows: list[tuple], rule: LineRule) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def variants() -> list[tuple]:
-    """Lines with edited copies, and with shuffled ones that share their SimHash but are not alike."""
+    """Lines with edited copies, and shuffled ones that share their SimHash but are unlike."""
     generator, pool = random.Random(1), ["", "---", "---"]
     for _ in range(12):
         words = made_up_words(generator, generator.choice([3, 25, 45]))

@@ -53,7 +53,11 @@ def test_documents_link_as_all_pairs_do(spark, monkeypatch, block_weight):
     generator.shuffle(texts)
     rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts, -5)]
     sets = {doc_id: five_grams(text) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    links = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
     found = similar_documents(corpus(spark, rows)).select("doc_id", "n_links", "class_id", "kept")
     assert_same_rows(found, classes(sets, links))
 
@@ -104,7 +108,8 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_links(spark):
     vectors = np.vstack([firsts, firsts + generator.normal(0, 0.2, firsts.shape)])
     labels = np.zeros(len(vectors), int)
     true = set(chain(*cosine_links(vectors, labels)))
-    rows = near_duplicate_vectors(vector_table(spark, vectors, labels)).where("n_links > 0").collect()
+    found = near_duplicate_vectors(vector_table(spark, vectors, labels))
+    rows = found.where("n_links > 0").collect()
     assert 1000 < len(true) < 2000
     assert {row.vec_id for row in rows} <= true and len(rows) >= 0.99 * len(true)
 

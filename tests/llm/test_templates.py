@@ -24,15 +24,16 @@ def test_a_template_is_deduced_where_no_tag_or_name_helps(spark):
 
     copied = [line(4), line(30), line(30)]
     for n in range(30):
-        # A third of the pages are one article, some share a line, and one is shorter than its advert.
+        # A third of the pages are one article, some share a line, and one is very short.
         title, *body = copied if n % 3 == 0 else [line(4), *(line(40) for _ in range(1 + n % 4))]
         body = ["Brief."] if n == 1 else body + ["A line that many articles have."] * (n % 2)
         advert = f"<div class='k'>{line(12)}</div>"
-        replies = "".join(f"<div class='u'><h4>{line(2)}</h4><p>{line(45)}</p></div>" for _ in range(n % 7))
+        replies = (f"<div class='u'><h4>{line(2)}</h4><p>{line(45)}</div>" for _ in range(n % 7))
         html = (
-            f"<div class='t'>Welcome to the site</div>{advert * (n % 2)}<div class='m'><h1>{title}</h1>"
-            f"<p>{'<p>'.join(body)}<p>Sign up for our letter.</p><div class='s'>Tell a friend</div></div>"
-            f"{advert * (1 - n % 2)}<div class='c'>{replies}</div><div class='z'>{'Small print. ' * 200}</div>"
+            f"<div class='t'>Welcome to the site</div>{advert * (n % 2)}"
+            f"<div class='m'><h1>{title}</h1><p>{'<p>'.join(body)}<p>Sign up for our letter.</p>"
+            f"<div class='s'>Tell a friend</div></div>{advert * (1 - n % 2)}"
+            f"<div class='c'>{''.join(replies)}</div><div class='z'>{'Small print. ' * 200}</div>"
         )
         cases.append((n, f"https://Site.example:80/{n}", html, "\n".join([title, *body])))
     alike = "<article><h1>Same</h1><p>On every page.</p></article>"
@@ -41,9 +42,10 @@ def test_a_template_is_deduced_where_no_tag_or_name_helps(spark):
 
 
 def test_pages_without_a_template(spark):
-    furnished = """<!DOCTYPE html><title>Tab</title><script>var t = "</p>";</script><style>p {}</style>
+    furnished = """<!DOCTYPE html><title>Tab</title><script>var t = "</p>";</script>
+        <style>p {}</style>
         <header><h1>Site</h1></header><nav><a href="/?a>b">Home</a></nav><!-- <p>hidden</p> -->
-        <div class="cookie-notice">We use cookies and say so at great length, as is the custom.</div>
+        <div class="cookie-notice">We use cookies and say so at great length.</div>
         <div class="page has-sidebar"><article><header><h1>A &amp; B</h1></header>
         <p>One <b>bo</b>ld,\n  <a href="x">linked</a> &#233;&lt;p&gt;<br>Two <button>Like</button>
         <div class="ad">Buy</div><ul><li>1 < 2<li>3</ul><form><label>Mail</label></form>
@@ -55,12 +57,12 @@ def test_pages_without_a_template(spark):
         "": "",
         "just text": "just text",
         "<nav>Only a menu</nav>": "",
-        "<h1>Title</h1><div><p>The whole of the story.</div><div>x</div>": "Title\nThe whole of the story.",
+        "<h1>Top</h1><div><p>The whole story.</div><div>x</div>": "Top\nThe whole story.",
         "<form><main><p>Inside</p></main></form>": "Inside",
         f"</div><p>Cut &#{'9' * 5000}; off<a href='": "Cut � off",
         "<div>" * 20_000 + "Deep": "Deep",
         "<article>" + "<p>Again</p>" * 30_000: "\n".join(["Again"] * 30_000),
     }
     cases = [(n, f"http://host{n}.example", *case) for n, case in enumerate(texts.items())]
-    cases += 2 * [(None, None, "<p>Nowhere</p>", "Nowhere"), (0, "no host", "<p>Twice</p>", "Twice")]
+    cases += 2 * [(None, None, "<p>Nowhere", "Nowhere"), (0, "no host", "<p>Twice", "Twice")]
     assert_extracted(spark, cases)

@@ -76,14 +76,14 @@ def test_a_unigram_model_takes_the_path_of_the_highest_score():
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text: str, score: float, kind: int = 1) -> bytes:
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     # A made-up model, whose scores add up exactly.
     generator = random.Random(8)
     texts = {"".join(generator.choices("abc▁", k=generator.randint(1, 4))) for _ in range(150)}
     listed = b"".join(piece(text, -generator.randint(1, 800) / 64) for text in sorted(texts))
     content = piece("<unk>", 0, kind=2) + listed + field(3, field(1, b"identity"))
-    samples = ["".join(generator.choices("aabbcc z", k=generator.randint(0, 30))) for _ in range(500)]
+    samples = ["".join(generator.choices("aabbcc z", k=n % 31)) for n in range(500)]
     library = SentencePieceProcessor(model_proto=content)
     assert PieceModel(content).encode(samples).to_pylist() == library.encode(samples)
 
