@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lintel.boosting.bins import TOTAL_SLOT, Grid, Layout
 from lintel.boosting.trees import Trees, bin_type, feature_columns, to_bins
@@ -35,6 +37,8 @@ SETTLING_COST = (400, 10_000_000)
 # Each settling lengthens the lineage of the rows; after this many it is cut.
 SETTLINGS_PER_CHECKPOINT = 12
 
+_parsed = cache(StructType.fromDDL)
+
 
 @dataclass(frozen=True)
 class Target:
@@ -53,15 +57,16 @@ class Batch:
         self.table = table
         self.folds, self.labels = table["fold"].to_numpy(), table["label"].to_numpy()
         lengths = table["cells"].value_lengths().to_numpy()
-        cells = table["cells"].flatten().to_numpy().astype(np.intp)
-        self.cells = np.zeros((len(table), lengths.max()), np.intp)
+        cells = table["cells"].flatten().to_numpy()
+        self.cells = np.zeros((len(table), lengths.max()), cells.dtype)
         self.cells[np.arange(lengths.max()) < lengths[:, None]] = cells
         feature = np.repeat(np.arange(-1, len(zero_bin)), np.diff(first_cell, prepend=0))
         narrow = bin_type(np.diff(first_cell).max())
         bin_no = (np.arange(len(feature)) - first_cell[feature]).astype(narrow)
         self.bins = np.repeat(zero_bin.astype(narrow)[:, None], len(table), axis=1)
-        places = (feature * len(table)).take(cells) + np.arange(len(table)).repeat(lengths)
-        self.bins.ravel()[places] = bin_no.take(cells)
+        places = (feature * len(table))[cells]
+        places += np.arange(len(table)).repeat(lengths)
+        self.bins.ravel()[places] = bin_no[cells]
 
     def fitted(self, model: int, recent: Trees) -> np.ndarray:
         """The sum of a model's settled and `recent` trees."""
@@ -135,7 +140,7 @@ class FitRows:
             tables = _evened(batches, len(zero_bin))
             yield from measure(Batch(table, first_cell, zero_bin) for table in tables)
 
-        return self._rows.mapInArrow(measured, schema)
+        return self._rows.mapInArrow(measured, _parsed(schema))
 
     def recent(self, finished: Sequence[Trees]) -> list[Trees]:
         """Each model's finished trees that `fitted` lacks, after settling them if that pays."""

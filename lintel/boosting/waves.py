@@ -32,6 +32,7 @@ from lintel.boosting.settings import Settings
 from lintel.boosting.splits import Splitter
 from lintel.boosting.trees import Trees
 from lintel.runtime import ship_with_tasks
+from lintel.storage import freeing_shuffles
 
 ship_with_tasks(__name__)
 
@@ -166,7 +167,8 @@ def _pass(
     def advance_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from advanced(pa.Table.from_batches(batches)).to_batches()
 
-    return dict(_rows_of(by_model.mapInArrow(advance_partition, TREES_SCHEMA).toArrow()))
+    with freeing_shuffles(sums.sparkSession):
+        return dict(_rows_of(by_model.mapInArrow(advance_partition, TREES_SCHEMA).toArrow()))
 
 
 def _as_row(key: tuple[int, int], **arrays: np.ndarray) -> pa.RecordBatch:

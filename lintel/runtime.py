@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,10 @@ REPORT_ROWS = 200_000
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For each session and setting that blocks have changed: its earlier value, once per open block.
+_overridden: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = threading.Lock()
+
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect state that has to be small, and fail instead of truncating it when it is not."""
@@ -69,18 +74,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply session settings for a block. Threads that apply the same ones may overlap."""
+    with _overriding:
+        for name, value in settings.items():
+            _overridden.setdefault((spark, name), []).append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overriding:
+            for name in settings:
+                if (before := _overridden[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
+                if not _overridden[spark, name]:
+                    del _overridden[spark, name]
 
 
 def concurrently(

@@ -10,7 +10,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -154,6 +154,11 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose queries remove their shuffle files as they end, instead of much later."""
+    return configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write the rows as a new table in the shared folder, and free the shuffle files behind them.
 
@@ -161,7 +166,7 @@ def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     broadcast only if it is small, and otherwise has its frequent keys split by adaptive execution.
     """
     spark = rows.sparkSession
-    with configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+    with freeing_shuffles(spark):
         return (folder or shared_folder(spark)).write_table(f"table-{uuid.uuid4().hex}", rows)
 
 
