@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lintel.llm.columns import ROW_KEY, beside_rows, let, row_key
 from lintel.llm.components import connected_components
+from lintel.llm.edits import are_similar
+from lintel.runtime import configured
 from lintel.storage import Store, scratch, stored
 
 OCCURRENCE = [*ROW_KEY, "line_no"]
@@ -18,6 +21,12 @@ BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
 # A bucket is compared in slices of about this many lines, which different tasks can take.
 SLICE_LINES = 2048
 
+# Up to this many lines per key of a covering table, those tables screen the lines first.
+SCREENED_PER_KEY = 32
+
+# The keys of at most this many lines, of 16 bytes each, are broadcast to pick out their documents.
+BROADCAST_LINES = 2_000_000
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -39,10 +48,18 @@ class LineRule:
             raise ValueError(f"{self} is out of range")
 
     def masks(self) -> list[int]:
-        """For each choice of blocks, its bits as a signed 64-bit number."""
+        """For each choice of equal blocks, its bits as a signed 64-bit number."""
+        return [sum(chosen) for chosen in combinations(self._block_masks(), self.equal_blocks)]
+
+    def covering_masks(self) -> list[int]:
+        """Fewer and shorter keys: one half of the blocks holds at least half of the equal ones."""
+        halves = self._block_masks()[::2], self._block_masks()[1::2]
+        size = (self.equal_blocks + 1) // 2
+        return [sum(chosen) for half in halves for chosen in combinations(half, size)]
+
+    def _block_masks(self) -> list[int]:
         values = [2**bit for bit in range(63)] + [-(2**63)]
-        blocks = [sum(values[first :: self.blocks]) for first in range(self.blocks)]
-        return [sum(chosen) for chosen in combinations(blocks, self.equal_blocks)]
+        return [sum(values[first :: self.blocks]) for first in range(self.blocks)]
 
 
 def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -58,7 +75,7 @@ def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     table gives an empty one. Lines of any length are compared whole.
     """
     with scratch(documents.sparkSession) as store:
-        occurrences = store(fingerprints(documents))
+        occurrences = _suspects(fingerprints(documents, store), rule, store)
         lines = store(
             occurrences.groupBy("digest", "simhash")
             .agg(F.min(F.struct(*OCCURRENCE)).alias("first"))
@@ -81,36 +98,76 @@ def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     return beside_rows(documents, removed).select(row.alias("row")).select("row.*")
 
 
-def fingerprints(documents: DataFrame) -> DataFrame:
+def fingerprints(documents: DataFrame, store: Store) -> DataFrame:
     """Each line that has a word, with the `digest` of its words and their `simhash`.
 
-    A bit of the SimHash is set if it is in the hashes of most of the line's distinct words. Votes
-    are summed before the shuffle, two bits to a 64-bit counter.
+    A bit of the SimHash is set if it is in the hashes of most of the line's distinct words.
     """
     lines = documents.select(*row_key(), "text").select(
         *ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    votes = (
-        lines.select(*OCCURRENCE, _words(F.col("line")).alias("words"))
-        .withColumn("digest", F.xxhash64("words"))
-        .select(*OCCURRENCE, "digest", F.explode(F.array_distinct("words")).alias("word"))
-        .select(*OCCURRENCE, "digest", F.xxhash64("word").alias("bits"))
-    )
-    counters = [F.expr(f"sum(shiftright(bits, {n}) & {2**32 + 1}) AS c{n}") for n in range(32)]
+    parts = lines.select(*OCCURRENCE, _parts(F.col("line")).alias("words"))
+    keys = [*OCCURRENCE, "digest"]
+    # Narrow counters may wrap around; the lines where they could are counted again in wide ones.
+    with configured(documents.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        voted = store(_majorities(parts.withColumn("digest", F.xxhash64("words")), keys, 16))
+    overflowing = voted.where("simhash IS NULL")
+    if overflowing.isEmpty():
+        return voted
+    wanted = overflowing.distinct().withColumn("node", F.struct(*keys))
+    recounted = _majorities(_words_of(documents, wanted).select("node.*", "words"), keys, 32)
+    return voted.where("simhash IS NOT NULL").union(store(recounted))
+
+
+def _majorities(lines: DataFrame, keys: Sequence[str], lane_bits: int) -> DataFrame:
+    """The `simhash` of each line's `words`, or null if a lane cannot hold their number.
+
+    Votes are summed before the shuffle, with several lanes to a 64-bit counter. Adding a bias to a
+    lane carries into its top bit just if it holds a majority.
+    """
+    ones, top = sum(2**bit for bit in range(0, 64, lane_bits)), lane_bits - 1
+    votes = lines.select(*keys, F.explode(F.array_distinct("words")).alias("word"))
+    counters = [F.expr(f"sum(shiftright(bits, {n}) & {ones}) AS c{n}") for n in range(lane_bits)]
     majorities = " | ".join(
-        f"shiftleft(shiftrightunsigned(half - (c{n} & {2**32 - 1}), 63), {n})"
-        f" | shiftleft(shiftrightunsigned(half - shiftright(c{n}, 32), 63), {n + 32})"
-        for n in range(32)
+        f"shiftleft(shiftright(c{n} + bias, {top - 1}) & {ones}, {n})" for n in range(lane_bits)
     )
     return (
-        votes.groupBy(*OCCURRENCE, "digest")
-        .agg(F.shiftright(F.count("*"), 1).alias("half"), *counters)
-        .select(*OCCURRENCE, "digest", F.expr(majorities).alias("simhash"))
+        votes.where("word != ''")
+        .select(*keys, F.xxhash64("word").alias("bits"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n"), *counters)
+        .withColumn("bias", F.expr(f"({2 ** (top - 1) - 1} - shiftright(n, 1)) * {ones}"))
+        .select(*keys, F.expr(f"IF(n < {2**top}, {majorities}, NULL) AS simhash"))
     )
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), BETWEEN_WORDS), "")
+def _parts(line: Column) -> Column:
+    """A line's normalised words, with an empty one at either end that has no word."""
+    return F.split(F.lower(line), BETWEEN_WORDS)
+
+
+def _suspects(occurrences: DataFrame, rule: LineRule, store: Store) -> DataFrame:
+    """The occurrences, less those that certainly have no equal or similar line.
+
+    Most lines are alone, and a few tables of short keys show that more cheaply than all the tables
+    of the rule. With too many lines for such keys the screen is left out, which changes no result.
+    """
+    masks = rule.covering_masks()
+    key_bits = min((mask % 2**64).bit_count() for mask in masks)
+    if occurrences.count() > SCREENED_PER_KEY << min(key_bits, 24):
+        return occurrences
+    prints = store(occurrences.groupBy("simhash").count())
+    entries = prints.select("simhash", _buckets(masks))
+    distance = F.expr("bit_count(simhash ^ other)")
+    is_near = F.expr("bucket = other_bucket") & distance.between(1, rule.max_distance)
+    near = entries.join(entries.toDF("other", "other_bucket"), is_near, "left_semi")
+    suspects = near.select("simhash").union(prints.where("count > 1").select("simhash"))
+    return store(occurrences.join(suspects.hint("shuffle_hash"), "simhash", "left_semi"))
+
+
+def _buckets(masks: Sequence[int]) -> Column:
+    keys = (f"xxhash64({n}, simhash & BIGINT('{mask}'))" for n, mask in enumerate(masks))
+    return F.expr(f"explode(array({', '.join(keys)})) AS bucket")
 
 
 def _without(lines: Column, numbers: Column) -> Column:
@@ -127,7 +184,8 @@ def _similar_groups(
     variants in linear work. Only pairs that this leaves in different groups are compared after it.
     """
     members = _bucket_members(lines, rule, store)
-    words = store(_words_of(documents, lines.join(members.select("node").distinct(), "node")))
+    compared = store(lines.join(members.select("node").distinct(), "node"))
+    words = store(_words_of(documents, compared))
 
     def verified(pairs: DataFrame) -> DataFrame:
         is_near = F.expr("bit_count(simhash ^ other_simhash)") <= rule.max_distance
@@ -144,11 +202,7 @@ def _similar_groups(
 
 def _bucket_members(lines: DataFrame, rule: LineRule, store: Store) -> DataFrame:
     """The lines of each bucket that has several, beside its leader as the `other` line."""
-    keys = (
-        F.xxhash64(F.lit(number), F.col("simhash").bitwiseAND(F.lit(mask)))
-        for number, mask in enumerate(rule.masks())
-    )
-    entries = lines.select("node", F.explode(F.array(*keys)).alias("bucket"))
+    entries = lines.select("node", _buckets(rule.masks()))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n"))
     leaders = store(
         ends.where("n > 1")
@@ -186,52 +240,24 @@ def _pairs_across_groups(members: DataFrame, store: Store) -> DataFrame:
 def _words_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The normalised words of the lines, read from their documents."""
     wanted = lines.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("lines"))
-    texts = documents.select(*row_key(), "text").join(wanted.hint("shuffle_hash"), ROW_KEY)
-
-    def picked(parts: Column) -> Column:
-        return F.transform(
-            "lines",
-            lambda line: F.struct(
-                line["node"].alias("node"), _words(parts[line["line_no"]]).alias("words")
-            ),
-        )
-
-    once = texts.dropDuplicates(ROW_KEY)
-    return once.select(F.inline(let(F.split("text", "\n"), picked)))
+    texts = documents.select(*row_key(), "text")
+    if lines.count() <= BROADCAST_LINES:
+        texts = texts.join(F.broadcast(lines.select(*ROW_KEY)), ROW_KEY, "left_semi")
 
+    def picked(all_lines: Column) -> Column:
+        def with_words(line: Column) -> Column:
+            words = F.array_remove(_parts(all_lines[line["line_no"]]), "")
+            return F.struct(line["node"].alias("node"), words.alias("words"))
 
-def _similar_pairs(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (`a`, `b`) whose lines, as words with single spaces, are few enough edits apart.
+        return F.transform("lines", with_words)
 
-    The edit distance takes quadratic time, so two exact shortcuts come first: replacing words in
-    place bounds it from above, and equal words at either end do not change it.
-    """
-    left, right = F.col("left"), F.col("right")
-    longer = F.greatest(*(F.length(F.array_join(side, " ")) for side in (left, right)))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    rewriting = F.expr(
-        """aggregate(
-             zip_with(left, right, (x, y) ->
-               IF(x <=> y, 0, greatest(length(x), length(y)) + INT(x IS NULL OR y IS NULL))),
-             0, (total, cost) -> total + cost)"""
-    )
-    fewer = F.least(F.size(left), F.size(right))
+    once = texts.join(wanted.hint("shuffle_hash"), ROW_KEY).dropDuplicates(ROW_KEY)
+    return once.select(F.inline(let(F.split("text", "\n"), picked)))
 
-    def n_equal(one: Column, other: Column) -> Column:
-        equal = F.zip_with(one, other, lambda x, y: x.eqNullSafe(y))
-        return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
-    head = n_equal(left, right)
-    tail = F.least(n_equal(F.reverse(left), F.reverse(right)), fewer - head)
-    middles = (
-        F.array_join(F.array_append(F.slice(side, head + 1, F.size(side) - head - tail), ""), " ")
-        for side in (left, right)
-    )
-    is_similar = F.when(rewriting <= allowed, True).otherwise(
-        F.call_function("levenshtein", *middles, allowed) >= 0
-    )
+def _similar_pairs(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
     both = pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
-    return both.where(is_similar).select("a", "b")
+    return both.where(are_similar(F.col("left"), F.col("right"), min_similarity)).select("a", "b")
 
 
 def _later_variants(lines: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
