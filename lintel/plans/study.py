@@ -75,14 +75,15 @@ def full_study_run(
     Returns the size of every report and of the price file.
     """
     homes = Homes(spark, data_dir)
-    return Study(homes, homes.output("full_study_run", out_dir), design).run()
+    out, record = homes.output("full_study_run", out_dir), tuning.trial_record(homes, out_dir)
+    return Study(homes, out, record, design).run()
 
 
 class Study:
     """The study's steps. Each takes what it needs from the outputs of those before it."""
 
-    def __init__(self, homes: Homes, out: Folder, design: Design) -> None:
-        self._homes, self._out, self._design = homes, out, design
+    def __init__(self, homes: Homes, out: Folder, record: Folder, design: Design) -> None:
+        self._homes, self._out, self._record, self._design = homes, out, record, design
         self._spark, self._data_dir = homes.spark, homes.folder.path
         self._reports, self._prepared = out / "reports", out / "prepared"
         self._inputs = fingerprint(homes.folder, [*MODEL_TABLES, "price_template"], design)
@@ -124,7 +125,7 @@ class Study:
         folds = self._prepared.read_table("folds")
         matrix = stored(self._prepared.read_table("train_matrix").join(folds, KEY))
         with training_data(matrix, Preparation.load(self._prepared).feature_names) as data:
-            validator = Validator(data, self._out / "trials")
+            validator = Validator(data, self._record)
             self._step("tune", partial(self._tune, validator))
             self._step("compare", partial(self._compare, validator))
             self._step("select", partial(self._select, validator))
