@@ -90,6 +90,8 @@ def out_of_fold_power(
             best[key] = float(grid[peak])
             if _possible_excess(curve, peak) > tolerance:
                 brackets[key] = (grid[left], grid[right])
+    if brackets:
+        raise ValueError(f"no power within a tolerance of {tolerance} for {sorted(brackets)}")
 
     estimates = [
         (*key, groups[key].n_values if key in groups else 0, best.get(key))
