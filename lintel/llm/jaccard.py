@@ -116,12 +116,11 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min(first).alias("first"), F.count("*").alias("copies"))
             .select("digest", "copies", "first.*")
         )
-        routes = _routes(nodes, store).join(nodes.drop("digest", "n_ngrams"), "node")
+        routes = store(_routes(nodes, store)).join(nodes.drop("digest", "n_ngrams"), "node")
         reports = (
             texts.withColumnRenamed("doc_id", "node")
             .join(routes.hint("shuffle_hash"), ["node", "version"])
-            .dropDuplicates(["node", "version"])
-            .selectExpr("node", "copies", "bands", "text", "block", "explode(partners) AS partner")
+            .dropDuplicates(["node", "version", "partner"])
             .selectExpr(
                 "node",
                 "copies",
@@ -173,7 +172,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _routes(nodes: DataFrame, store: Store) -> DataFrame:
-    """Each node that shares a bucket, with its home `block` and the blocks of its `partners`.
+    """Each node that shares a bucket, with its home `block`, once for each `partner` block.
 
     Nodes gather around an anchor, at first their smallest partner. A crowd fills several blocks.
     """
@@ -189,13 +188,14 @@ def _routes(nodes: DataFrame, store: Store) -> DataFrame:
     homes = anchored.join(crowds, "anchor").selectExpr(
         "node", "concat(anchor, '.', pmod(xxhash64(node), n_blocks)) AS block"
     )
-    housed = store(members.select("bucket", "node").join(homes, "node"))
-    present = store(housed.groupBy("bucket", F.col("block").alias("partner")).count())
+    housed = members.select("bucket", "node").join(homes, "node")
+    present = store(housed.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes")))
     return (
-        housed.join(present, "bucket")
-        .where("partner != block OR count > 1")
-        .groupBy("node", "block")
-        .agg(F.collect_set("partner").alias("partners"))
+        present.join(present.selectExpr("bucket", "block AS partner"), "bucket")
+        .where("partner != block OR size(nodes) > 1")
+        .groupBy("block", "partner")
+        .agg(F.expr("array_distinct(flatten(collect_set(nodes))) AS nodes"))
+        .selectExpr("explode(nodes) AS node", "block", "partner")
     )
 
 
