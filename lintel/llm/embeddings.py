@@ -1,9 +1,15 @@
-"""Near-duplicate vectors by sorted projection passes (Charikar, 2002)."""
+"""Near-duplicate vectors by sorted projection passes (Charikar, 2002).
+
+The passes sort and compare sign hashes alone. A vector itself travels only to the tiles in which a
+neighbour's hash is close to its own, so one without a near copy costs a few bytes per pass.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.llm.classes import TILE_REPORT, classes_of, tile_report
-from lintel.operators.ordering import rank_within
+from lintel.operators.ordering import running_totals
 from lintel.storage import Store, scratch, stored
 
 HASH_BITS = 62
@@ -20,6 +26,7 @@ TILE_SIDE = 1024
 
 # Only vectors of one label and length are compared, so each has its own order in each pass.
 ORDER = ["pass_no", "label", "n_dims"]
+TILE = [*ORDER, "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -28,20 +35,34 @@ class Passes:
 
     Each pass sorts the vectors by their signs under its own random projections and compares each
     with the next `window` ones. A crowd of near copies overflows any window, so vectors that agree
-    on the first `run_bits` signs are compared however far apart they are. That alone finds a pair
-    at angle t with probability 1 - (1 - (1 - t / pi) ** run_bits) ** n_passes: by default 0.993 at
-    cosine 0.98 and 0.9997 at 0.99, at any size.
+    on the first `run_bits` signs are compared however far apart they are. Two of them meet unless
+    they differ in more signs than all but `screen_miss` of the pairs at the threshold would.
+
+    The runs alone find a pair at angle t with probability about
+    1 - (1 - (1 - t / pi) ** run_bits) ** n_passes: by default 0.993 at cosine 0.98 and 0.9997 at
+    0.99, at any size.
     """
 
     n_passes: int = 16
     window: int = 64
     run_bits: int = 20
     seed: int = 0
+    screen_miss: float = 0.001
 
     def __post_init__(self):
-        if self.n_passes < 1 or self.window < 0 or not 0 <= self.run_bits <= HASH_BITS:
+        is_valid = self.n_passes > 0 and self.window >= 0 and 0 <= self.run_bits <= HASH_BITS
+        if not is_valid or not 0 <= self.screen_miss < 1:
             raise ValueError(f"{self} is out of range")
 
+    def max_distance(self, min_cosine: float) -> int:
+        """The most signs of a hash in which two vectors may differ and still meet."""
+        flip = math.acos(min_cosine) / math.pi
+        chances = (
+            math.comb(HASH_BITS, n) * flip**n * (1 - flip) ** (HASH_BITS - n)
+            for n in range(HASH_BITS, 0, -1)
+        )
+        return HASH_BITS - sum(tail < self.screen_miss for tail in accumulate(chances))
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.98, passes: Passes = Passes()
@@ -52,40 +73,53 @@ def near_duplicate_vectors(
     cosine in double precision is at least `min_cosine`. Equal vectors are compared as one.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
-    non-finite component. Rows that share an id are one vector, the least usable one among them.
-    Rows without an id give one row, unlinked and kept. Other columns are ignored, and an empty
-    table gives an empty one.
+    non-finite component. Rows that share an id are one vector; if several usable ones differ, a
+    hash picks one. Rows without an id give one row, unlinked and kept. Other columns are ignored,
+    and an empty table gives an empty one.
     """
-    is_usable = F.expr(
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
+    vectors = rows.where(
         """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
            AND forall(embedding, x -> x IS NOT NULL AND abs(x) < DOUBLE('Infinity'))"""
+    ).selectExpr(
+        "*",
+        "size(embedding) AS n_dims",
+        "array(xxhash64(label, embedding), xxhash64(embedding, label)) AS digest",
     )
+    max_distance = passes.max_distance(min_cosine)
     with scratch(embeddings.sparkSession) as store:
-        vectors = store(
-            embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-                F.min(F.when(is_usable, F.struct("label", "embedding"))).alias("vector")
-            )
+        signed = store(
+            _signatures(vectors, passes)
+            .groupBy("vec_id")
+            .agg(F.min(F.struct("digest", "label", "n_dims", "hashes")).alias("one"))
+            .select("vec_id", "one.*")
+        )
+        first = F.struct(F.col("vec_id").alias("node"), "label", "n_dims", "hashes")
+        nodes = store(
+            signed.groupBy("digest")
+            .agg(F.min(first).alias("first"), F.count("*").alias("copies"))
+            .select("digest", "copies", "first.*")
         )
-        usable = vectors.where("vector IS NOT NULL")
-        distinct = store(
-            usable.groupBy("vector").agg(F.expr("min(vec_id) node"), F.expr("count(*) copies"))
+        tiles = _tiles(_ranked(nodes, store), passes, store)
+        candidates = store(
+            tiles.groupBy(*TILE).applyInArrow(lambda it: _screen(it, max_distance), tiles.schema)
         )
-        nodes = distinct.selectExpr("node", "copies", "vector.*", "size(vector.embedding) n_dims")
         reports = (
-            _tiles(nodes, _places(nodes, passes, store))
-            .groupBy(*ORDER, "low", "high")
-            .applyInArrow(lambda tile: _compare(tile, min_cosine), TILE_REPORT)
+            _with_vectors(candidates, nodes, vectors)
+            .groupBy(*TILE)
+            .applyInArrow(lambda it: _verify(it, max_distance, min_cosine), TILE_REPORT)
         )
-        members = usable.join(distinct, "vector").select("vec_id", "node", "copies")
-        loners = vectors.where("vector IS NULL").select("vec_id", "vec_id", F.lit(1))
-        classes = stored(classes_of(members.union(loners), store(reports), store))
+        members = signed.join(nodes, "digest").select("vec_id", "node", "copies")
+        loners = rows.select("vec_id").distinct().join(signed, "vec_id", "left_anti")
+        everyone = members.union(loners.select("vec_id", "vec_id", F.lit(1)))
+        classes = stored(classes_of(everyone, store(reports), store))
     return classes.selectExpr(
         "vec_id", "n_links", "class_id AS component_id", "vec_id <=> class_id AS kept"
     )
 
 
-def _places(nodes: DataFrame, passes: Passes, store: Store) -> DataFrame:
-    """Per node and in pass order: its `rank`, and the `first` and `last` rank that it meets."""
+def _signatures(vectors: DataFrame, passes: Passes) -> DataFrame:
+    """Replace each `embedding` by its `hashes`, one for each pass."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,69 +131,105 @@ def _places(nodes: DataFrame, passes: Passes, store: Store) -> DataFrame:
                 keys = alike.drop_columns("embedding")
                 yield keys.append_column("hashes", listed.cast(pa.list_(pa.int64())))
 
-    keyed = nodes.select("node", "label", "n_dims", "embedding")
-    schema = f"{keyed.drop('embedding').schema.toDDL()}, hashes array<long>"
-    entries = keyed.mapInArrow(hashed, schema).selectExpr(
-        "node", "label", "n_dims", "posexplode(hashes) AS (pass_no, hash)"
+    schema = f"{vectors.drop('embedding').schema.toDDL()}, hashes array<long>"
+    return vectors.mapInArrow(hashed, schema)
+
+
+def _ranked(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each node's `hash` in each pass, and its `rank` in all the orders laid end to end."""
+    order = [*ORDER, "hash", "node"]
+    ranged = store(
+        nodes.selectExpr("node", "label", "n_dims", "posexplode(hashes) AS (pass_no, hash)")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(*order, "spark_partition_id() AS part", "monotonically_increasing_id() AS id")
     )
-    ranked = store(
-        rank_within(entries, ORDER, ["hash", "node"], "rank").select(
-            *ORDER, "node", "rank", F.shiftright("hash", HASH_BITS - passes.run_bits).alias("run")
-        )
+    parts = ranged.groupBy("part").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
+    shifts = running_totals(parts, [], ["part"], ["n"]).selectExpr(
+        "part", "n_through - n - first_id AS shift"
     )
+    return ranged.join(store(shifts), "part").selectExpr(*order, "id + shift AS rank")
+
+
+def _tiles(ranked: DataFrame, passes: Passes, store: Store) -> DataFrame:
+    """Each place with the `last` rank in its reach, once per pair of stretches that it needs."""
+    ranked = ranked.withColumn("run", F.shiftright("hash", HASH_BITS - passes.run_bits))
     runs = ranked.groupBy(*ORDER, "run").agg(F.min("rank").alias("lo"), F.max("rank").alias("hi"))
     overflowing = store(runs.where(F.col("hi") - F.col("lo") > passes.window))
-    place = F.struct(
-        "pass_no",
-        "rank",
-        F.greatest(F.least(F.col("rank") - passes.window, "lo"), F.lit(1)).alias("first"),
-        F.greatest(F.col("rank") + passes.window, "hi").alias("last"),
-    )
+    place = [*ORDER, "node", "hash", "rank"]
     return (
         ranked.join(overflowing, [*ORDER, "run"], "left")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(place)).alias("places"))
+        .selectExpr(
+            *place,
+            f"greatest(least(rank - {passes.window:d}, lo), 0) AS first",
+            f"greatest(rank + {passes.window:d}, hi) AS last",
+            f"rank DIV {TILE_SIDE} AS own",
+        )
+        .selectExpr("*", f"explode(sequence(first DIV {TILE_SIDE}, last DIV {TILE_SIDE})) AS other")
+        .selectExpr(
+            *place, "last", "own", "least(own, other) AS low", "greatest(own, other) AS high"
+        )
     )
 
 
-def _tiles(nodes: DataFrame, places: DataFrame) -> DataFrame:
-    """Each vector once for every pair of stretches, `low` and `high`, in which it meets others."""
-    carried = ["node", "copies", "label", "n_dims", "embedding"]
-    visits = nodes.join(places, "node").selectExpr(
-        *carried, "places.rank AS ranks", "places.last AS lasts", "inline(places)"
+def _with_vectors(candidates: DataFrame, nodes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Give each candidate its vector, and its places in the `earlier` passes where it met any."""
+    wanted = (
+        candidates.groupBy("node")
+        .agg(F.collect_set(F.struct("pass_no", "rank", "last", "hash")).alias("places"))
+        .join(nodes.select("node", "digest", "copies"), "node")
     )
-    return visits.selectExpr(
-        "*",
-        f"rank DIV {TILE_SIDE} AS own",
-        f"explode(sequence(first DIV {TILE_SIDE}, last DIV {TILE_SIDE})) AS other",
-    ).selectExpr(
-        *carried,
-        "ranks",
-        "lasts",
-        "pass_no",
-        "own",
-        "least(own, other) AS low",
-        "greatest(own, other) AS high",
+    fetched = (
+        vectors.selectExpr("vec_id AS node", "digest", "embedding")
+        .join(wanted, ["node", "digest"])
+        .dropDuplicates(["node", "digest"])
     )
+    return candidates.join(fetched, "node").selectExpr(
+        *candidates.columns,
+        "copies",
+        "embedding",
+        "filter(places, place -> place.pass_no < pass_no) AS earlier",
+    )
+
+
+def _meetings(tile: pa.Table, max_distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's low and of its high stretch, and which [low, high] pairs meet."""
+    rank, last, signs, own = (tile[name].to_numpy() for name in ("rank", "last", "hash", "own"))
+    lows, highs = (np.flatnonzero(own == tile[side][0].as_py()) for side in ("low", "high"))
+    in_reach = (rank[lows, None] < rank[highs]) & (rank[highs] <= last[lows, None])
+    is_close = np.bitwise_count(signs[lows, None] ^ signs[highs]) <= max_distance
+    return lows, highs, in_reach & is_close
 
 
-def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Verify a tile's pairs. A pair counts in the first pass where it meets, so passes add up."""
+def _screen(tile: pa.Table, max_distance: int) -> pa.Table:
+    """The rows of a tile that meet another."""
+    lows, highs, meet = _meetings(tile, max_distance)
+    return tile.take(np.union1d(lows[meet.any(axis=1)], highs[meet.any(axis=0)]))
+
+
+def _verify(tile: pa.Table, max_distance: int, min_cosine: float) -> pa.Table:
+    """Measure a tile's pairs. A pair counts in the first pass where it meets, so passes add up."""
     tile = tile.sort_by("node").combine_chunks()
-    pass_no, low, high = (tile[name][0].as_py() for name in ("pass_no", "low", "high"))
-    ranks, lasts = (_matrix(tile[name].chunk(0)).T for name in ("ranks", "lasts"))
-    vectors, own = _unit_vectors(tile["embedding"].chunk(0)), tile["own"].to_numpy()
-    lows, highs = np.flatnonzero(own == low), np.flatnonzero(own == high)
-    later = ranks[pass_no, highs]
-    in_reach = (ranks[pass_no, lows, None] < later) & (later <= lasts[pass_no, lows, None])
-    left, right = np.nonzero(in_reach & (vectors[lows] @ vectors[highs].T >= min_cosine))
+    lows, highs, meet = _meetings(tile, max_distance)
+    vectors = _unit_vectors(tile["embedding"].chunk(0))
+    left, right = np.nonzero(meet & (vectors[lows] @ vectors[highs].T >= min_cosine))
     left, right = lows[left], highs[right]
-    for rank, last in zip(ranks[:pass_no], lasts):
+    for rank, last, signs in _places_by_pass(tile["earlier"].chunk(0)):
         unmet = (rank[left] > last[right]) | (rank[right] > last[left])
+        unmet |= np.bitwise_count(signs[left] ^ signs[right]) > max_distance
         left, right = left[unmet], right[unmet]
     return tile_report(tile["node"].to_numpy(), tile["copies"].to_numpy(), left, right)
 
 
+def _places_by_pass(places: pa.ListArray) -> np.ndarray:
+    """The [pass, (rank, last, hash), row] places; a row without one reaches no rank."""
+    pass_no, *facts = (field.to_numpy() for field in places.flatten().flatten())
+    by_pass = np.zeros((pass_no.max(initial=-1) + 1, len(facts), len(places)), np.int64)
+    by_pass[:, 1] = -1
+    by_pass[pass_no, :, places.value_parent_indices().to_numpy()] = np.column_stack(facts)
+    return by_pass
+
+
 def _sign_hashes(vectors: np.ndarray, passes: Passes) -> np.ndarray:
     generator = np.random.default_rng(passes.seed)
     planes = generator.standard_normal((passes.n_passes, vectors.shape[1], HASH_BITS))
@@ -168,11 +238,7 @@ def _sign_hashes(vectors: np.ndarray, passes: Passes) -> np.ndarray:
 
 
 def _unit_vectors(lists: pa.Array) -> np.ndarray:
-    vectors = _matrix(lists).astype(np.float64)
+    vectors = lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)

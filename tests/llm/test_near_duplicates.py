@@ -11,7 +11,7 @@ import pytest
 from lintel.llm import embeddings, jaccard
 from lintel.llm.embeddings import Passes, near_duplicate_vectors
 from lintel.llm.jaccard import Similarity, drop_near_duplicates, similar_documents
-from lintel.runtime import small_table
+from lintel.runtime import configured, small_table
 from tests.llm.corpora import (
     CLASHING,
     ODD_TEXTS,
@@ -114,6 +114,27 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_links(spark):
     assert {row.vec_id for row in rows} <= true and len(rows) >= 0.99 * len(true)
 
 
+def test_the_screen_loses_no_more_than_its_share_of_pairs_at_the_threshold():
+    flips = np.random.default_rng(8).binomial(
+        embeddings.HASH_BITS, math.acos(0.98) / math.pi, 1_000_000
+    )
+    allowed = Passes().max_distance(0.98)
+    assert np.mean(flips > allowed) < Passes().screen_miss <= np.mean(flips >= allowed)
+    assert Passes(screen_miss=0).max_distance(0.98) == embeddings.HASH_BITS
+
+
+def test_links_count_once_across_ranges_and_passes_that_screen_them_out(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE_SIDE", 32)
+    generator = np.random.default_rng(9)
+    centres = generator.normal(size=(20, 48)).repeat(5, axis=0)
+    vectors = centres + generator.normal(0, 0.13, centres.shape)
+    labels = np.zeros(len(vectors), int)
+    passes = Passes(n_passes=21, window=len(vectors), screen_miss=0.5)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = near_duplicate_vectors(vector_table(spark, vectors, labels), passes=passes)
+    assert_same_rows(found, classes(range(len(vectors)), cosine_links(vectors, labels)))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(2 * unusable)]
