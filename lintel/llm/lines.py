@@ -33,9 +33,10 @@ class LineRule:
     """When two different normalised lines are linked.
 
     Their 64-bit SimHashes must agree on `equal_blocks` of `blocks` blocks. By the pigeonhole
-    principle they do whenever at most `blocks - equal_blocks` bits differ, and often up to
-    `max_distance` bits, beyond which lines are not compared. Then one minus their edit distance
-    over the longer length must reach `min_similarity`.
+    principle they do whenever at most `blocks - equal_blocks` bits differ. So do lines with a word
+    in every block that differ in at most that many distinct words. Beyond `max_distance` differing
+    bits, lines are not compared. Then one minus their edit distance over the longer length must
+    reach `min_similarity`.
     """
 
     blocks: int = 6
@@ -49,15 +50,16 @@ class LineRule:
 
     def masks(self) -> list[int]:
         """For each choice of equal blocks, its bits as a signed 64-bit number."""
-        return [sum(chosen) for chosen in combinations(self._block_masks(), self.equal_blocks)]
+        return [sum(chosen) for chosen in combinations(self.block_masks(), self.equal_blocks)]
 
     def covering_masks(self) -> list[int]:
         """Fewer and shorter keys: one half of the blocks holds at least half of the equal ones."""
-        halves = self._block_masks()[::2], self._block_masks()[1::2]
+        halves = self.block_masks()[::2], self.block_masks()[1::2]
         size = (self.equal_blocks + 1) // 2
         return [sum(chosen) for half in halves for chosen in combinations(half, size)]
 
-    def _block_masks(self) -> list[int]:
+    def block_masks(self) -> list[int]:
+        """The bits of each block."""
         values = [2**bit for bit in range(63)] + [-(2**63)]
         return [sum(values[first :: self.blocks]) for first in range(self.blocks)]
 
@@ -75,7 +77,7 @@ def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     table gives an empty one. Lines of any length are compared whole.
     """
     with scratch(documents.sparkSession) as store:
-        occurrences = _suspects(fingerprints(documents, store), rule, store)
+        occurrences = _suspects(fingerprints(documents, rule, store), rule, store)
         lines = store(
             occurrences.groupBy("digest", "simhash")
             .agg(F.min(F.struct(*OCCURRENCE)).alias("first"))
@@ -98,10 +100,12 @@ def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     return beside_rows(documents, removed).select(row.alias("row")).select("row.*")
 
 
-def fingerprints(documents: DataFrame, store: Store) -> DataFrame:
+def fingerprints(documents: DataFrame, rule: LineRule, store: Store) -> DataFrame:
     """Each line that has a word, with the `digest` of its words and their `simhash`.
 
-    A bit of the SimHash is set if it is in the hashes of most of the line's distinct words.
+    The projection is sparse: a distinct word votes with its hash on the bits of one block only,
+    which its hash picks. An edit then disturbs the blocks of the words that it touches and no
+    others, where dense votes would scatter flipped bits over all blocks of a short line.
     """
     lines = documents.select(*row_key(), "text").select(
         *ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
@@ -110,34 +114,54 @@ def fingerprints(documents: DataFrame, store: Store) -> DataFrame:
     keys = [*OCCURRENCE, "digest"]
     # Narrow counters may wrap around; the lines where they could are counted again in wide ones.
     with configured(documents.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        voted = store(_majorities(parts.withColumn("digest", F.xxhash64("words")), keys, 16))
+        voted = store(_majorities(parts.withColumn("digest", F.xxhash64("words")), keys, rule, 16))
     overflowing = voted.where("simhash IS NULL")
     if overflowing.isEmpty():
         return voted
     wanted = overflowing.distinct().withColumn("node", F.struct(*keys))
-    recounted = _majorities(_words_of(documents, wanted).select("node.*", "words"), keys, 32)
+    recounted = _majorities(_words_of(documents, wanted).select("node.*", "words"), keys, rule, 32)
     return voted.where("simhash IS NOT NULL").union(store(recounted))
 
 
-def _majorities(lines: DataFrame, keys: Sequence[str], lane_bits: int) -> DataFrame:
-    """The `simhash` of each line's `words`, or null if a lane cannot hold their number.
+def _majorities(lines: DataFrame, keys: Sequence[str], rule: LineRule, lane_bits: int) -> DataFrame:
+    """The `simhash` of each line's `words`, or null if a lane cannot hold their votes.
 
-    Votes are summed before the shuffle, with several lanes to a 64-bit counter. Adding a bias to a
-    lane carries into its top bit just if it holds a majority.
+    Votes are summed before the shuffle, with several lanes to a 64-bit counter: 2 for a set bit, 0
+    for a clear one and 1 outside the word's block. Adding a bias to a lane carries into its bit
+    `top` just if it holds a majority. Spare bits of a block's least hash break its ties. A block
+    without a word takes its bits from the whole line, so short lines do not crowd into one bucket.
+    A repeated row votes several times, which changes no majority, minimum or mean.
     """
-    ones, top = sum(2**bit for bit in range(0, 64, lane_bits)), lane_bits - 1
-    votes = lines.select(*keys, F.explode(F.array_distinct("words")).alias("word"))
-    counters = [F.expr(f"sum(shiftright(bits, {n}) & {ones}) AS c{n}") for n in range(lane_bits)]
-    majorities = " | ".join(
-        f"shiftleft(shiftright(c{n} + bias, {top - 1}) & {ones}, {n})" for n in range(lane_bits)
+    shifts, top = range(lane_bits), lane_bits - 2
+    ones = sum(2**bit for bit in range(0, 64, lane_bits))
+    blocks = [f"BIGINT('{mask}')" for mask in rule.block_masks()]
+    own_block = f"array({', '.join(blocks)})[int(pmod(xxhash64(bits), {rule.blocks}))]"
+    counters = (
+        f"sum((shiftright(yes, {n}) & {ones}) + (shiftright(not_no, {n}) & {ones})) AS c{n}"
+        for n in shifts
     )
+    whole_line = "xxhash64(min(bits), sum(shiftright(bits, 32)) DIV count(*))"
+    ties = " | ".join(
+        f"(coalesce(shiftright(min(IF(block = {block}, bits, NULL)), 1), {whole_line}) & {block})"
+        for block in blocks
+    )
+
+    def carried(bias: str) -> str:
+        bits = (f"shiftleft(shiftright(c{n} + {bias}, {top}) & {ones}, {n})" for n in shifts)
+        return f"({' | '.join(bits)})"
+
+    simhash = f"{carried('to_win')} | ({carried('to_draw')} & ties)"
     return (
-        votes.where("word != ''")
+        lines.select(*keys, F.explode(F.array_distinct("words")).alias("word"))
+        .where("word != ''")
         .select(*keys, F.xxhash64("word").alias("bits"))
+        .withColumn("block", F.expr(own_block))
+        .selectExpr("*", "bits & block AS yes", "bits | ~block AS not_no")
         .groupBy(*keys)
-        .agg(F.count("*").alias("n"), *counters)
-        .withColumn("bias", F.expr(f"({2 ** (top - 1) - 1} - shiftright(n, 1)) * {ones}"))
-        .select(*keys, F.expr(f"IF(n < {2**top}, {majorities}, NULL) AS simhash"))
+        .agg(F.count("*").alias("n"), F.expr(ties).alias("ties"), *map(F.expr, counters))
+        .withColumn("to_draw", F.expr(f"({2**top} - n) * {ones}"))
+        .withColumn("to_win", F.col("to_draw") - ones)
+        .select(*keys, F.expr(f"IF(n < {2**top}, {simhash}, NULL) AS simhash"))
     )
 
 

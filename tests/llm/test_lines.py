@@ -1,7 +1,10 @@
 """Line deduplication, against a comparison of all pairs of lines."""
 
+import math
 import random
 import re
+import struct
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -28,9 +31,29 @@ from tests.support import assert_same_rows
 SPARK_HASH_SEED = 42
 
 
-def simhash(line: str) -> int:
-    hashes = [xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in set(line.split())]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+def spark_hash(*values: str | int) -> int:
+    seed = SPARK_HASH_SEED
+    for value in values:
+        content = value.encode() if isinstance(value, str) else struct.pack("<q", value)
+        seed = xxh64_intdigest(content, seed)
+    return (seed + 2**63) % 2**64 - 2**63
+
+
+def simhash(line: str, n_blocks: int = LineRule.blocks) -> int:
+    hashes = [spark_hash(word) for word in set(line.split())]
+    voters = [[] for _ in range(n_blocks)]
+    for h in hashes:
+        voters[spark_hash(h) % n_blocks].append(h)
+    mean = math.trunc(Fraction(sum(h >> 32 for h in hashes), len(hashes)))
+    whole_line = spark_hash(min(hashes), mean)
+
+    def is_set(bit: int) -> bool:
+        if not (own := voters[bit % n_blocks]):
+            return bool(whole_line >> bit & 1)
+        lead = sum(1 if h >> bit & 1 else -1 for h in own)
+        return lead > 0 if lead else bool(min(own) >> (bit + 1) & 1)
+
+    return sum(is_set(bit) << bit for bit in range(64))
 
 
 def is_similar(one: str, other: str, least: float) -> bool:
@@ -94,6 +117,25 @@ def test_one_occurrence_stays_of_each_connected_group(spark, variants, monkeypat
     assert not runs_python(cleaned)
 
 
+def test_one_changed_word_is_nearly_always_caught_and_other_lines_stay(spark):
+    generator = random.Random(8)
+    originals = [made_up_words(generator, generator.randint(25, 60)) for _ in range(300)]
+    edited = [[*words[:9], "changed", *words[10:]] for words in originals]
+    rows = [(n, "\n".join(map(" ".join, text))) for n, text in enumerate([originals, edited])]
+    removed = dict(dedup_lines(corpus(spark, rows)).select("doc_id", "removed_lines").collect())
+    assert removed[0] == [] and len(removed[1]) >= 0.97 * len(edited)
+
+
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(blocks=4, equal_blocks=2)])
+def test_packed_votes_give_the_plain_simhash_even_for_repeated_rows(spark, rule):
+    texts = [" ".join(f"w{n}x{at}" for at in range(n)) for n in (*range(1, 40), 16_383, 16_384)]
+    rows = [*enumerate(texts), *enumerate(texts[:20])]
+    with scratch(spark) as store:
+        prints = lines.fingerprints(corpus(spark, rows), rule, store).collect()
+    found = [(row.doc_order, row.simhash % 2**64) for row in prints]
+    assert_same_rows(found, [(n, simhash(text, rule.blocks)) for n, text in enumerate(texts)])
+
+
 def test_odd_rows(spark):
     long_line = " ".join(f"w{number}" for number in range(70_000))
     rows = [
