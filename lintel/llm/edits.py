@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lintel.llm.columns import let
 
+# The distance is sought in bands of these shares of the allowed one, since most variants are close.
+BAND_SHARES = (1 / 64, 1 / 16, 1 / 4, 1.0)
+
 
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two arrays of words, joined by spaces, have at least that edit similarity.
@@ -18,18 +21,23 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
 
     def decide(lengths: Column) -> Column:
         allowed = F.floor(F.array_max(lengths) * (1 - min_similarity) + 1e-9).cast("int")
-        distance = let(
-            _middles(left, right), lambda it: F.call_function("levenshtein", it[0], it[1], allowed)
-        )
         return (
             F.when(F.abs(lengths[0] - lengths[1]) > allowed, False)
             .when(_upper_bound(left, right) <= allowed, True)
-            .otherwise(distance >= 0)
+            .otherwise(let(_middles(left, right), lambda texts: _are_within(texts, allowed)))
         )
 
     return let(F.array(*(F.length(F.concat_ws(" ", side)) for side in (left, right))), decide)
 
 
+def _are_within(texts: Column, allowed: Column) -> Column:
+    def fits(share: Column) -> Column:
+        band = (allowed * share).cast("int")
+        return F.call_function("levenshtein", texts[0], texts[1], band) >= 0
+
+    return F.exists(F.lit(list(BAND_SHARES)), fits)
+
+
 def _upper_bound(left: Column, right: Column) -> Column:
     """The cost of replacing whole words, with the surplus ones inserted at one best place."""
     n_paired, n_surplus = F.least(F.size(left), F.size(right)), F.abs(F.size(left) - F.size(right))
