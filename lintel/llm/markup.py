@@ -47,7 +47,13 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_STATE_NAME = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*")
+# Names such as page-with-sidebar or comments-open tell an element's state, and not its part.
+_STATE_NAME = re.compile(
+    r"""(?<!\S)(?: (?:has|is|no|with|tag|category)[-_]\S*
+                 | \S*[-_](?:open|closed)(?!\S))
+        | [-_](?:has|with|without)[-_]\S*""",
+    re.VERBOSE,
+)
 
 
 @dataclass(eq=False)

@@ -56,6 +56,8 @@ def test_pages_without_a_template(spark):
         None: "",
         "": "",
         "just text": "just text",
+        "<div class='page-with-sidebar'><article class='post comments-open'><p>Story": "Story",
+        "<p>Story</p><div class='sidebar-with-links'><p>Much longer than that</div>": "Story",
         "<nav>Only a menu</nav>": "",
         "<h1>Top</h1><div><p>The whole story.</div><div>x</div>": "Top\nThe whole story.",
         "<form><main><p>Inside</p></main></form>": "Inside",
