@@ -11,6 +11,11 @@ from lintel.llm.columns import let
 BAND_SHARES = (1 / 64, 1 / 16, 1 / 4, 1.0)
 
 
+def allowed_edits(length: Column, min_similarity: float) -> Column:
+    """The greatest edit distance of similar lines, if the longer one has that length."""
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two arrays of words, joined by spaces, have at least that edit similarity.
 
@@ -20,7 +25,7 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """
 
     def decide(lengths: Column) -> Column:
-        allowed = F.floor(F.array_max(lengths) * (1 - min_similarity) + 1e-9).cast("int")
+        allowed = allowed_edits(F.array_max(lengths), min_similarity)
         return (
             F.when(F.abs(lengths[0] - lengths[1]) > allowed, False)
             .when(_upper_bound(left, right) <= allowed, True)

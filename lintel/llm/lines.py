@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.llm import grams
 from lintel.llm.columns import ROW_KEY, beside_rows, let, row_key
 from lintel.llm.components import connected_components
-from lintel.llm.edits import are_similar
+from lintel.llm.edits import allowed_edits, are_similar
 from lintel.runtime import configured
 from lintel.storage import Store, scratch, stored
 
 OCCURRENCE = [*ROW_KEY, "line_no"]
+MEMBER = ["node", "simhash", "length"]
 BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
 
 # A bucket is compared in slices of about this many lines, which different tasks can take.
@@ -32,11 +35,10 @@ BROADCAST_LINES = 2_000_000
 class LineRule:
     """When two different normalised lines are linked.
 
-    Their 64-bit SimHashes must agree on `equal_blocks` of `blocks` blocks. By the pigeonhole
-    principle they do whenever at most `blocks - equal_blocks` bits differ. So do lines with a word
-    in every block that differ in at most that many distinct words. Beyond `max_distance` differing
-    bits, lines are not compared. Then one minus their edit distance over the longer length must
-    reach `min_similarity`.
+    One minus their edit distance over the longer length must reach `min_similarity`. Lines are
+    compared if they meet by their characters (see `grams`), or if their 64-bit SimHashes agree on
+    `equal_blocks` of `blocks` blocks and differ in at most `max_distance` bits. By the pigeonhole
+    principle the blocks agree whenever at most `blocks - equal_blocks` bits differ.
     """
 
     blocks: int = 6
@@ -77,7 +79,7 @@ def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     table gives an empty one. Lines of any length are compared whole.
     """
     with scratch(documents.sparkSession) as store:
-        occurrences = _suspects(fingerprints(documents, rule, store), rule, store)
+        occurrences = fingerprints(documents, rule, store)
         lines = store(
             occurrences.groupBy("digest", "simhash")
             .agg(F.min(F.struct(*OCCURRENCE)).alias("first"))
@@ -107,10 +109,7 @@ def fingerprints(documents: DataFrame, rule: LineRule, store: Store) -> DataFram
     which its hash picks. An edit then disturbs the blocks of the words that it touches and no
     others, where dense votes would scatter flipped bits over all blocks of a short line.
     """
-    lines = documents.select(*row_key(), "text").select(
-        *ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    parts = lines.select(*OCCURRENCE, _parts(F.col("line")).alias("words"))
+    parts = _split_lines(documents)
     keys = [*OCCURRENCE, "digest"]
     # Narrow counters may wrap around; the lines where they could are counted again in wide ones.
     with configured(documents.sparkSession, {"spark.sql.ansi.enabled": "false"}):
@@ -165,28 +164,35 @@ def _majorities(lines: DataFrame, keys: Sequence[str], rule: LineRule, lane_bits
     )
 
 
+def _split_lines(documents: DataFrame) -> DataFrame:
+    lines = documents.select(*row_key(), "text").select(
+        *ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    )
+    return lines.select(*OCCURRENCE, _parts(F.col("line")).alias("words"))
+
+
 def _parts(line: Column) -> Column:
     """A line's normalised words, with an empty one at either end that has no word."""
     return F.split(F.lower(line), BETWEEN_WORDS)
 
 
-def _suspects(occurrences: DataFrame, rule: LineRule, store: Store) -> DataFrame:
-    """The occurrences, less those that certainly have no equal or similar line.
+def _suspects(lines: DataFrame, rule: LineRule, store: Store) -> DataFrame:
+    """The lines, less those whose SimHash is certainly close to that of no other.
 
     Most lines are alone, and a few tables of short keys show that more cheaply than all the tables
     of the rule. With too many lines for such keys the screen is left out, which changes no result.
     """
     masks = rule.covering_masks()
     key_bits = min((mask % 2**64).bit_count() for mask in masks)
-    if occurrences.count() > SCREENED_PER_KEY << min(key_bits, 24):
-        return occurrences
-    prints = store(occurrences.groupBy("simhash").count())
+    if lines.count() > SCREENED_PER_KEY << min(key_bits, 24):
+        return lines
+    prints = store(lines.groupBy("simhash").count())
     entries = prints.select("simhash", _buckets(masks))
     distance = F.expr("bit_count(simhash ^ other)")
     is_near = F.expr("bucket = other_bucket") & distance.between(1, rule.max_distance)
     near = entries.join(entries.toDF("other", "other_bucket"), is_near, "left_semi")
     suspects = near.select("simhash").union(prints.where("count > 1").select("simhash"))
-    return store(occurrences.join(suspects.hint("shuffle_hash"), "simhash", "left_semi"))
+    return store(lines.join(suspects.hint("shuffle_hash"), "simhash", "left_semi"))
 
 
 def _buckets(masks: Sequence[int]) -> Column:
@@ -207,34 +213,58 @@ def _similar_groups(
     Each line is first compared with the leader of each of its buckets, which connects a crowd of
     variants in linear work. Only pairs that this leaves in different groups are compared after it.
     """
-    members = _bucket_members(lines, rule, store)
-    compared = store(lines.join(members.select("node").distinct(), "node"))
-    words = store(_words_of(documents, compared))
+    text = F.concat_ws(" ", F.array_remove("words", ""))
+    texts = _split_lines(documents).select(*OCCURRENCE, text.alias("text"))
+    firsts = lines.select(*OCCURRENCE, "node").hint("shuffle_hash")
+    signed = grams.signatures(texts.join(firsts, OCCURRENCE), store)
+    tables = _bucket_entries(lines, signed, rule, store)
+    members = reduce(DataFrame.unionByName, (_bucket_members(table, store) for table in tables))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        is_near = F.expr("bit_count(simhash ^ other_simhash)") <= rule.max_distance
-        near = pairs.where(is_near).selectExpr("node AS a", "other AS b").distinct()
+        near = store(_candidates(pairs, signed, rule, store))
+        ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        words = store(_words_of(documents, store(lines.join(ends, "node"))))
         return _similar_pairs(near, words, rule.min_similarity)
 
     roots = connected_components(verified(members.where("node != other")), store)
     grouped = members.join(roots, "node", "left").select(
-        "bucket", "node", "simhash", F.coalesce("root", "node").alias("root")
+        "bucket", *MEMBER, F.coalesce("root", "node").alias("root")
     )
     bridges = verified(_pairs_across_groups(store(grouped), store))
     return connected_components(bridges.union(roots), store)
 
 
-def _bucket_members(lines: DataFrame, rule: LineRule, store: Store) -> DataFrame:
+def _bucket_entries(
+    lines: DataFrame, signed: DataFrame, rule: LineRule, store: Store
+) -> Iterator[DataFrame]:
+    """Tables of the lines in each `bucket`. Outside the buckets of SimHashes, `simhash` is null."""
+    lengths = signed.where(F.col("width") == grams.WIDE_GRAM).select("node", "length")
+    suspects = store(_suspects(lines, rule, store).join(lengths, "node").select(*MEMBER))
+    yield suspects.select(*MEMBER, _buckets(rule.masks()))
+    for entries in grams.bucket_entries(signed, rule.min_similarity):
+        yield entries.withColumn("simhash", F.lit(None).cast("long"))
+
+
+def _bucket_members(entries: DataFrame, store: Store) -> DataFrame:
     """The lines of each bucket that has several, beside its leader as the `other` line."""
-    entries = lines.select("node", _buckets(rule.masks()))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-    leaders = store(
-        ends.where("n > 1")
-        .join(lines.selectExpr("node AS other", "simhash AS other_simhash"), "other")
-        .drop("n")
+    leader = (
+        F.min("node").alias("other"),
+        *(F.min_by(name, "node").alias(f"other_{name}") for name in ("simhash", "length")),
     )
-    members = entries.join(leaders.hint("shuffle_hash"), "bucket")
-    return store(members.join(lines.select("node", "simhash"), "node"))
+    ends = entries.groupBy("bucket").agg(*leader, F.count("*").alias("n"))
+    leaders = store(ends.where("n > 1").drop("n"))
+    return store(entries.join(leaders.hint("shuffle_hash"), "bucket"))
+
+
+def _candidates(pairs: DataFrame, signed: DataFrame, rule: LineRule, store: Store) -> DataFrame:
+    """The distinct pairs of bucket members that are worth an edit distance, as (`a`, `b`)."""
+    allowed = allowed_edits(F.greatest("length", "other_length"), rule.min_similarity)
+    pairs = pairs.where(F.expr("abs(length - other_length)") <= allowed)
+    ends = "least(node, other) AS a", "greatest(node, other) AS b"
+    by_words = pairs.where(F.expr("bit_count(simhash ^ other_simhash)") <= rule.max_distance)
+    by_characters = store(pairs.where("simhash IS NULL").selectExpr(*ends).distinct())
+    plausible = grams.plausible_pairs(by_characters, signed, rule.min_similarity)
+    return by_words.selectExpr(*ends).union(plausible).distinct()
 
 
 def _pairs_across_groups(members: DataFrame, store: Store) -> DataFrame:
@@ -254,6 +284,7 @@ def _pairs_across_groups(members: DataFrame, store: Store) -> DataFrame:
         "bucket",
         "node AS other",
         "simhash AS other_simhash",
+        "length AS other_length",
         "root AS other_root",
         "explode(sequence(0, n_slices - 1)) AS slice",
     )

@@ -5,6 +5,7 @@ import random
 import re
 import struct
 from fractions import Fraction
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -56,7 +57,10 @@ def simhash(line: str, n_blocks: int = LineRule.blocks) -> int:
     return sum(is_set(bit) << bit for bit in range(64))
 
 
+@cache
 def is_similar(one: str, other: str, least: float) -> bool:
+    if min(len(one), len(other)) / max(len(one), len(other)) < least - 1e-12:
+        return False
     row = places = np.arange(len(other) + 1)
     characters = np.array(list(other))
     for n, character in enumerate(one, 1):
@@ -71,16 +75,13 @@ def brute_force(rows: list[tuple], rule: LineRule) -> list[tuple]:
         for doc_id, text in rows
         for number, line in enumerate(text.split("\n"))
     }
-    prints = {place: simhash(line) for place, line in normalised.items() if line}
-    masks = rule.masks()
+    places = [place for place, line in normalised.items() if line]
     links = [
         (a, b)
-        for a, b in combinations(prints, 2)
-        if (differing := prints[a] ^ prints[b]).bit_count() <= rule.max_distance
-        and any(differing & mask == 0 for mask in masks)
-        and is_similar(normalised[a], normalised[b], rule.min_similarity)
+        for a, b in combinations(places, 2)
+        if is_similar(normalised[a], normalised[b], rule.min_similarity)
     ]
-    gone = {place for place, root in smallest_reachable(prints, links).items() if place != root}
+    gone = {place for place, root in smallest_reachable(places, links).items() if place != root}
     return [
         (
             doc_id,
@@ -126,6 +127,22 @@ def test_one_changed_word_is_nearly_always_caught_and_other_lines_stay(spark):
     assert removed[0] == [] and len(removed[1]) >= 0.97 * len(edited)
 
 
+def test_lines_go_however_many_of_their_words_differ(spark):
+    # The lines, and their misspellings, are made up for the test.
+    generator = random.Random(5)
+    pairs = [("lantern", "lanterns"), ("harbour lights", "harbor light")]
+    for n_words in [8, 16, 40, 120, 300] * 8:
+        words = made_up_words(generator, n_words)
+        pairs.append((" ".join(words), " ".join(with_edits(generator, words, n_words // 9 or 1))))
+        line = "".join(made_up_words(generator, n_words))
+        pairs.append((line, "".join("x" if at % 40 == 9 else it for at, it in enumerate(line))))
+    pairs = [pair for pair in pairs if is_similar(*pair, 0.8)]
+    assert len(pairs) > 75
+    rows = [(n, "\n".join(text)) for n, text in enumerate(zip(*pairs))]
+    removed = dict(dedup_lines(corpus(spark, rows)).select("doc_id", "removed_lines").collect())
+    assert removed == {0: [], 1: list(range(len(pairs)))}
+
+
 @pytest.mark.parametrize("rule", [LineRule(), LineRule(blocks=4, equal_blocks=2)])
 def test_packed_votes_give_the_plain_simhash_even_for_repeated_rows(spark, rule):
     texts = [" ".join(f"w{n}x{at}" for at in range(n)) for n in (*range(1, 40), 16_383, 16_384)]
