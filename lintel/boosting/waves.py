@@ -51,6 +51,10 @@ LEAST_CORRELATION = 0.25
 # One task adds up the sums of at most this many others.
 MERGE_FAN_IN = 16
 
+# A partition's sums are megabytes in every pass. Only those of a single model on this few
+# partitions are collected; otherwise they stay on the executors, which send back just the trees.
+COLLECTED_PARTITIONS = 2
+
 # A model's part 0 is its counts by group and its newest errors; further parts are its waves.
 SUMS_SCHEMA = "model BIGINT, part BIGINT, counts ARRAY<{}>, sums ARRAY<DOUBLE>"
 TREES_SCHEMA = (
@@ -152,7 +156,7 @@ def _pass(
 
     schema = SUMS_SCHEMA.format("INT" if count_type is np.int32 else "BIGINT")
     sums, n_sources = rows.map(summed, schema), rows.n_partitions
-    if len(splitters) == 1 and n_sources <= MERGE_FAN_IN:
+    if len(splitters) == 1 and n_sources <= COLLECTED_PARTITIONS:
         return dict(_rows_of(advanced(sums.toArrow())))
     sums = sums.withColumn("source", F.spark_partition_id())
     while n_sources > MERGE_FAN_IN:

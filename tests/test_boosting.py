@@ -206,6 +206,23 @@ def test_the_cluster_paths_give_the_same_model(data, matrix, monkeypatch, n_tree
         assert_same_model(spread_out.fit(settings), expected)
 
 
+def test_waves_over_several_partitions_send_back_only_trees(data, matrix, monkeypatch):
+    settings = Settings(n_trees=8, subsample=0.5, wave_size=64)
+    expected = data.fit(settings)
+    to_arrow, columns = type(matrix).toArrow, set()
+
+    def watched(rows):
+        columns.update(rows.columns)
+        return to_arrow(rows)
+
+    monkeypatch.setattr("lintel.boosting.training.PARTITION_ROWS", (N_ROWS, N_ROWS // 4))
+    monkeypatch.setattr(type(matrix), "toArrow", watched)
+    with training_data(matrix, NAMES) as spread_out:
+        assert spread_out.n_partitions == 4
+        assert_same_model(spread_out.fit(settings), expected)
+    assert "cut" in columns and "sums" not in columns
+
+
 def test_losing_every_cached_block_in_mid_fit_changes_nothing(spark, matrix, monkeypatch):
     monkeypatch.setattr("lintel.boosting.rows.SETTLING_COST", (0, 0))
     settings = Settings(n_trees=30, wave_size=64)
