@@ -14,12 +14,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lintel.functions.sql import literal, quoted
+from lintel.functions.sql import array_of, literal, quoted
 from lintel.functions.transforms import present
 from lintel.operators import ordering
-from lintel.operators.columns import melt_numbers
+from lintel.operators.columns import melt_features, melt_numbers
 from lintel.runtime import cached, small_table, spread
-from lintel.storage import checkpoint
+from lintel.storage import checkpoint, revisions
 
 L2 = 1.0
 
@@ -37,7 +37,7 @@ def best_split_per_feature(rows: DataFrame, features: Sequence[str], label: str)
     residuals = rows.selectExpr(
         "*", "1 AS node_no", f"{quoted(label)} - {literal(mean)} AS residual"
     )
-    return _best(_candidates(residuals, features), per="feature").select(
+    return _best(_candidates(_per_value(residuals, features)), per="feature").select(
         "feature", "threshold", "missing_left", "n_left", "n_right", "gain"
     )
 
@@ -61,7 +61,8 @@ def pruned_tree(
         level = training.selectExpr("*", "1 AS node_no", f"_label - {literal(mean)} AS residual")
         totals = _repeated_totals(training, features, n_rows)
         for _ in range(max_depth):
-            found = _best(_candidates(level, features, min_leaf, totals), per="node_no").collect()
+            candidates = _candidates(_per_value(level, features), min_leaf, totals)
+            found = _best(candidates, per="node_no").collect()
             if not found:
                 break
             splits.update({split.node_no: split for split in found})
@@ -84,19 +85,24 @@ def pruned_tree(
 def boosted_stumps(
     rows: DataFrame, features: Sequence[str], label: str, n_stumps: int, learning_rate: float
 ) -> DataFrame:
-    """Boost one-split trees from the mean label; one row per stump, with the error it leaves."""
+    """Boost one-split trees from the mean label; one row per stump, with the error it leaves.
+
+    The residuals are summed per feature value once. After that, each stump corrects those sums from
+    the rows on its smaller side.
+    """
     stumps = []
-    with cached(_training_rows(rows, features, label)) as training:
+    with (
+        cached(_training_rows(rows, features, label)) as training,
+        revisions(rows.sparkSession) as store,
+    ):
         labels = training.selectExpr("count(*)", "avg(_label)", "var_pop(_label)")
         n_rows, mean, variance = labels.first()
-        terms = [f"double({literal(mean)})"]
         totals = _repeated_totals(training, features, n_rows)
+        residual = f"_label - {literal(mean)} AS residual"
+        per_value = _per_value(training.selectExpr("*", "1 AS node_no", residual), features)
         for number in range(1, n_stumps + 1):
-            # Unlike a plain sum, this stays out of the aggregation's generated code, which is then
-            # the same for every stump and is compiled once.
-            residual = f"aggregate(array({', '.join(terms)}), _label, (rest, term) -> rest - term)"
-            residuals = training.selectExpr("*", "1 AS node_no", f"{residual} AS residual")
-            found = _best(_candidates(residuals, features, totals=totals), per="node_no").collect()
+            per_value = store(per_value)
+            found = _best(_candidates(per_value, totals=totals), per="node_no").collect()
             if not found:
                 break
             split, values = found[0], []
@@ -105,7 +111,7 @@ def boosted_stumps(
                 # The fall in squared error follows from the side's sums, without another pass.
                 variance -= value * (2 * total - n * value) / n_rows
                 values.append(value)
-            terms.append(f"IF({_goes_left(split)}, {literal(values[0])}, {literal(values[1])})")
+            per_value = _after_stump(per_value, training, features, split, *values)
             rmse = math.sqrt(max(variance, 0.0))
             stumps.append(
                 (number, split.feature, split.threshold, split.missing_left, *values, rmse)
@@ -145,21 +151,55 @@ def _repeated_totals(training: DataFrame, features: Sequence[str], n_rows: int)
     return totals
 
 
-def _candidates(
-    residuals: DataFrame,
-    features: Sequence[str],
-    min_leaf: int = 1,
-    totals: Totals = ordering.running_totals,
-) -> DataFrame:
-    """Every candidate of every node with its gain, from running totals over distinct values."""
-    per_value = (
+def _per_value(residuals: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The number `n` of rows and their residual `sum`, per node, feature and value."""
+    return (
         melt_numbers(residuals, features, keep=["node_no", "residual"])
         .groupBy("node_no", "col_name", "value")
         .agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS sum"))
+    )
+
+
+def _after_stump(
+    per_value: DataFrame,
+    training: DataFrame,
+    features: Sequence[str],
+    split: Row,
+    left_value: float,
+    right_value: float,
+) -> DataFrame:
+    """The sums net of a stump: all rows lose one side's value, the other side's rows the rest."""
+    is_left = split.n_left <= split.n_right
+    own, common = (left_value, right_value) if is_left else (right_value, left_value)
+    values = array_of((present(quoted(name)) for name in features), "DOUBLE")
+    smaller = training.where(f"{_goes_left(split)} = {is_left}").selectExpr(f"{values} AS features")
+    corrections = (
+        melt_features(smaller)
+        .groupBy("slot_no", "value")
+        .count()
         .selectExpr(
-            "*", "IF(value IS NULL, n, 0) AS n_missing", "IF(value IS NULL, sum, 0) AS sum_missing"
+            "1 AS node_no",
+            f"{array_of(map(literal, features), 'STRING')}[slot_no] AS col_name",
+            "value",
+            "0L AS n",
+            f"count * double({literal(common - own)}) AS sum",
         )
     )
+    return (
+        per_value.withColumn("sum", F.col("sum") - F.col("n") * common)
+        .unionByName(corrections)
+        .groupBy("node_no", "col_name", "value")
+        .agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+    )
+
+
+def _candidates(
+    per_value: DataFrame, min_leaf: int = 1, totals: Totals = ordering.running_totals
+) -> DataFrame:
+    """Every candidate of every node with its gain, from running totals over distinct values."""
+    per_value = per_value.selectExpr(
+        "*", "IF(value IS NULL, n, 0) AS n_missing", "IF(value IS NULL, sum, 0) AS sum_missing"
+    )
     # Null sorts first, so the running totals count the missing values on the left.
     amounts = ["n", "sum", "n_missing", "sum_missing"]
     running = totals(per_value, ["node_no", "col_name"], ["value"], amounts)
