@@ -17,7 +17,7 @@ from lintel.llm import lines
 from lintel.llm.components import connected_components
 from lintel.llm.edits import are_similar
 from lintel.llm.lines import LineRule, dedup_lines
-from lintel.runtime import small_table
+from lintel.runtime import configured, small_table
 from lintel.storage import scratch
 from tests.llm.corpora import (
     CLASHING,
@@ -118,6 +118,22 @@ def test_one_occurrence_stays_of_each_connected_group(spark, variants, monkeypat
     assert not runs_python(cleaned)
 
 
+def test_a_crowd_of_variants_in_many_lengths_is_linked_in_linear_work(spark, monkeypatch):
+    generator, n_lines, n_compared = random.Random(6), 1200, []
+    words, repeats = made_up_words(generator, 8), (2, 3, 4, 6, 8, 11, 15, 20)
+    texts = [" ".join([*words * repeats[n % 8], f"w{n:04}"]) for n in range(n_lines)]
+    similar_pairs = lines._similar_pairs
+
+    def counted(pairs, *rest):
+        n_compared.append(pairs.count())
+        return similar_pairs(pairs, *rest)
+
+    monkeypatch.setattr(lines, "_similar_pairs", counted)
+    cleaned = dedup_lines(corpus(spark, list(enumerate(texts))))
+    assert_same_rows(cleaned.where("text != ''").select("doc_id"), [(n,) for n in range(8)])
+    assert sum(n_compared) < 10 * n_lines
+
+
 def test_one_changed_word_is_nearly_always_caught_and_other_lines_stay(spark):
     generator = random.Random(8)
     originals = [made_up_words(generator, generator.randint(25, 60)) for _ in range(300)]
@@ -191,6 +207,17 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     assert 100 < sum(found) < 350
 
 
+def test_words_are_not_shuffled_once_for_each_pair(spark):
+    texts = [(n, ["alike" * 9 if n < 5 else f"{n}" * 40, f"{n}"]) for n in range(9)]
+    words = small_table(spark, texts, "node BIGINT, words ARRAY<STRING>")
+    pairs = small_table(spark, combinations(range(9), 2), "a BIGINT, b BIGINT")
+    with configured(spark, lines.BY_BLOCK):
+        links = lines._similar_pairs(pairs, words, 0.8)
+        plan = links._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(links, list(combinations(range(5), 2)))
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(4).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(300, 400)), (500, 500)]
