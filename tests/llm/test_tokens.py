@@ -46,6 +46,14 @@ def test_a_tokenizer_of_another_kind_is_refused(spark):
         token_counts.count_tokens(corpus(spark, []), vocabulary_path(PACKING_VOCABULARY))
 
 
+def test_packing_loads_its_tokenizer_only_in_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(packing, "Tokenizer", None)
+    packing.tokenize_pieces(corpus(spark, []), vocabulary_path(PACKING_VOCABULARY), 8, 1)
+    (tmp_path / "other.json").write_text('{"words": []}')
+    with pytest.raises(ValueError, match="no tokenizer"):
+        packing.tokenize_pieces(corpus(spark, []), str(tmp_path / "other.json"), 8, 1)
+
+
 def test_piece_ids_and_their_decoding_equal_the_librarys(spark):
     path = vocabulary_path(PIECE_MODEL)
     library = SentencePieceProcessor(model_file=path)
