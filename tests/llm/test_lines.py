@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from lintel.llm import lines
 from lintel.llm.components import connected_components
-from lintel.llm.edits import are_similar
+from lintel.llm.edits import are_similar, letter_counts, may_be_similar
 from lintel.llm.lines import LineRule, dedup_lines
 from lintel.runtime import configured, small_table
 from lintel.storage import scratch
@@ -207,6 +207,32 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     assert 100 < sum(found) < 350
 
 
+def test_letter_counts_rule_out_only_unlike_lines(spark):
+    generator, pairs = random.Random(7), [(["äöü", "日本語"], ["äöü", "日本人"])]
+    for n_new in range(300):
+        words = made_up_words(generator, 12)
+        pairs.append((words, [*words[n_new % 6 :], *["ñéß日9"] * (n_new % 6)]))
+    table = small_table(spark, pairs, "a ARRAY<STRING>, b ARRAY<STRING>")
+    is_open = may_be_similar(letter_counts(F.col("a")), letter_counts(F.col("b")), 0.8)
+    ruled_out = table.where(~is_open).collect()
+    assert len(ruled_out) > 100
+    assert not any(is_similar(" ".join(a), " ".join(b), 0.8) for a, b in ruled_out)
+
+
+def test_no_pair_of_lines_is_compared_twice(spark, monkeypatch):
+    generator, compared, similar_pairs = random.Random(9), [], lines._similar_pairs
+    words = made_up_words(generator, 40)
+    texts = [" ".join(generator.sample(words, len(words))) for _ in range(6)]
+
+    def recorded(pairs, *rest):
+        compared.extend(pairs.collect())
+        return similar_pairs(pairs, *rest)
+
+    monkeypatch.setattr(lines, "_similar_pairs", recorded)
+    assert dedup_lines(corpus(spark, list(enumerate(texts)))).where("text = ''").isEmpty()
+    assert len(compared) == len(set(compared)) == math.comb(len(texts), 2)
+
+
 def test_words_are_not_shuffled_once_for_each_pair(spark):
     texts = [(n, ["alike" * 9 if n < 5 else f"{n}" * 40, f"{n}"]) for n in range(9)]
     words = small_table(spark, texts, "node BIGINT, words ARRAY<STRING>")
