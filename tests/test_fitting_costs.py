@@ -1,10 +1,13 @@
 """The work that fitting boosted trees spends on each row, on made-up features."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lintel.boosting import waves
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
+from lintel.boosting.trees import Trees
 from tests.support import assert_same_rows
 
 NAMES, N_ROWS = ["grade", "flag"], 2000
@@ -29,3 +32,22 @@ def test_rows_list_only_their_unusual_values(matrix):
         n_listed = rows.agg(F.sum(F.size("cells"))).first()[0]
     assert n_listed == sum((n % 20 < 4) + (n % 7 == 0) for n in range(N_ROWS))
     assert model.predict(matrix, NAMES).where("abs(prediction - label) > 1e-5").isEmpty()
+
+
+@pytest.mark.parametrize(("depth", "n_runs"), [(1, 2), (2, 3), (3, 4), (4, 7)])
+def test_shared_rows_are_counted_for_several_trees_at_once(monkeypatch, depth, n_runs):
+    random, n_trees, n_leaves, widths = np.random.default_rng(3), 7, 2**depth, []
+    wave = waves.Wave(0, Trees.unsplit(n_trees, depth), np.zeros(n_trees, int))
+    leaves = random.integers(n_leaves, size=(n_trees, N_ROWS), dtype=np.uint8)
+    stratum, crossed = random.integers(waves.N_STRATA, size=N_ROWS), waves._crossed
+    samples = wave.samples(Settings(subsample=0.6))
+    visited = list(map(np.flatnonzero, samples[:, stratum] & (leaves > 0)))
+    monkeypatch.setattr(waves, "_crossed", lambda *it: widths.append(len(it[2].T)) or crossed(*it))
+    shared, _ = waves._leaf_sums(wave, leaves, visited, stratum, 1.0 * samples, np.ones(N_ROWS))
+    is_in = np.eye(n_leaves)[leaves]
+    expected = [
+        (is_in[tree].T * samples[tree, stratum]) @ np.hstack(is_in[: tree + 1])
+        for tree in range(n_trees)
+    ]
+    assert np.array_equal(shared, np.concatenate([it.ravel() for it in expected]))
+    assert max(widths) == n_runs
