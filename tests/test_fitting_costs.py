@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.boosting import waves
+from lintel.boosting.rows import FitRows
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
 from lintel.boosting.trees import Trees
@@ -51,3 +52,18 @@ def test_shared_rows_are_counted_for_several_trees_at_once(monkeypatch, depth, n
     ]
     assert np.array_equal(shared, np.concatenate([it.ravel() for it in expected]))
     assert max(widths) == n_runs
+
+
+def test_trees_are_settled_once_their_replays_add_up(matrix, monkeypatch):
+    recent, n_replayed = FitRows.recent, []
+
+    def counted(*arguments):
+        trees = recent(*arguments)
+        n_replayed.append(len(trees[0]))
+        return trees
+
+    monkeypatch.setattr("lintel.boosting.rows.SETTLING_COST", (8, 0))
+    monkeypatch.setattr(FitRows, "recent", counted)
+    with training_data(matrix.coalesce(2), NAMES) as data:
+        data.fit(Settings(n_trees=6, max_depth=2))
+    assert n_replayed == [0, 1, 2, 0, 1, 2, 0]
