@@ -67,3 +67,12 @@ def test_trees_are_settled_once_their_replays_add_up(matrix, monkeypatch):
     with training_data(matrix.coalesce(2), NAMES) as data:
         data.fit(Settings(n_trees=6, max_depth=2))
     assert n_replayed == [0, 1, 2, 0, 1, 2, 0]
+
+
+def test_every_core_gets_an_equal_share_of_uneven_splits(spark, matrix, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("lintel.boosting.training.PARTITION_ROWS", (1, N_ROWS / (cores + 0.5)))
+    with training_data(matrix, NAMES) as data:
+        rows, *_ = data._binning(Settings.max_bins)
+        sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 2 * cores and max(sizes) < 2 * N_ROWS / len(sizes)
