@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.boosting import waves
+from lintel.boosting import bins, waves
 from lintel.boosting.rows import FitRows
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
@@ -76,3 +76,9 @@ def test_every_core_gets_an_equal_share_of_uneven_splits(spark, matrix, monkeypa
         rows, *_ = data._binning(Settings.max_bins)
         sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 2 * cores and max(sizes) < 2 * N_ROWS / len(sizes)
+
+
+def test_values_are_counted_before_they_become_rows(matrix):
+    counts, keys = bins._value_counts(matrix.coalesce(2), len(NAMES)), ["fold", "slot_no", "value"]
+    values = matrix.selectExpr("fold", "posexplode(features) AS (slot_no, value)").dropna()
+    assert_same_rows(counts, values.groupBy(*keys).count().collect())
