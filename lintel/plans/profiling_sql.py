@@ -23,13 +23,15 @@ SELECT ms_sub_class, col_name, count(number) AS n_values, avg(number) AS mean_va
 FROM kept_numbers JOIN kept USING (id)
 WHERE ms_sub_class IS NOT NULL AND col_name <> 'ms_sub_class' GROUP BY ALL"""
 
+# Values count from their minimum, since `corr` loses digits on those that lie far from zero.
 _WITH_MATRIX = f"""{WITH_HOMES},
+lows AS (SELECT *, min(number) OVER (PARTITION BY col_name) AS low FROM kept_numbers),
 matrix AS (
     SELECT col_a, col_b, count(x) AS n_pairs, {PEARSON} AS r
     FROM (SELECT a.col_name AS col_a, b.col_name AS col_b,
-                 CASE WHEN b.number IS NOT NULL THEN a.number END AS x,
-                 CASE WHEN a.number IS NOT NULL THEN b.number END AS y
-          FROM kept_numbers a JOIN kept_numbers b USING (id))
+                 CASE WHEN b.number IS NOT NULL THEN a.number - a.low END AS x,
+                 CASE WHEN a.number IS NOT NULL THEN b.number - b.low END AS y
+          FROM lows a JOIN lows b USING (id))
     GROUP BY col_a, col_b)"""
 
 CORRELATION_MATRIX = f"{_WITH_MATRIX} SELECT * FROM matrix"
