@@ -5,6 +5,9 @@ sum of the trees that each model has settled so far. Labels and leaf values are
 tiny unit. Their sums are then exact in any order, so a model does not depend on how rows are
 partitioned or on which tasks had to be repeated. (Beyond about a hundred million rows, a sum can be
 rounded in its last digits.)
+
+Spark hands an array to Python one element at a time, and a binary value in a single copy. Arrays
+that are handed over in every pass are therefore kept as the bytes of their numbers.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lintel.boosting.bins import TOTAL_SLOT, Grid, Layout
@@ -25,7 +29,7 @@ from lintel.storage import checkpoint
 
 ship_with_tasks(__name__)
 
-BINNED_SCHEMA = "key_hash BIGINT, fold INT, label DOUBLE, cells ARRAY<{}>"
+BINNED_SCHEMA = "key_hash BIGINT, fold INT, label DOUBLE, cells {}"
 
 # A task works on about this many feature values at a time.
 BATCH_VALUES = 2**22
@@ -53,34 +57,51 @@ class Target:
     layout: Layout
 
 
-class Batch:
-    """Some binned rows as arrays: padded [row, entry] `cells`, and [feature, row] `bins`.
+def as_binary(numbers: np.ndarray, offsets: Sequence[int]) -> pa.BinaryArray:
+    """A column with the bytes of the numbers between each offset and the next."""
+    starts = pa.array(np.asarray(offsets, np.int64) * numbers.itemsize, pa.int32())
+    buffers = [None, starts.buffers()[1], pa.py_buffer(numbers.ravel())]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts) - 1, buffers)
+
 
-    The rows are ordered by their `lengths`, so that a run of them can leave out most padding.
-    """
+def from_binary(column: pa.Array, kind: type[np.number]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column made by `as_binary`, and how many each row has."""
+    _, offsets, content = (wide := column.cast(pa.large_binary())).buffers()
+    starts, size = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset), kind().itemsize
+    return np.frombuffer(content[starts[0] : starts[-1]], kind), np.diff(starts) // size
+
+
+class Batch:
+    """Some `compact` rows as arrays: padded [row, entry] `cells`, and [feature, row] `bins`."""
 
     def __init__(
         self, table: pa.RecordBatch, first_cell: np.ndarray, usual_bin: np.ndarray
     ) -> None:
-        self.table = table = table.take(table["cells"].value_lengths().to_numpy().argsort())
+        self.table, self.n_cells, n_rows = table, first_cell[-1], len(table)
         self.folds, self.labels = table["fold"].to_numpy(), table["label"].to_numpy()
-        self.lengths = lengths = table["cells"].value_lengths().to_numpy()
-        cells = table["cells"].flatten().to_numpy()
-        self.cells = np.zeros((len(table), lengths.max()), cells.dtype)
-        self.cells[np.arange(lengths.max()) < lengths[:, None]] = cells
+        cells, self.lengths = from_binary(table["cells"], _cell_type(self.n_cells))
+        width = self.lengths.max()
+        self.cells = np.zeros((n_rows, width), cells.dtype)
+        self.cells[np.tri(width + 1, width, -1, bool).take(self.lengths, axis=0)] = cells
         feature = np.repeat(np.arange(-1, len(usual_bin)), np.diff(first_cell, prepend=0))
         narrow = bin_type(np.diff(first_cell).max())
         bin_no = (np.arange(len(feature)) - first_cell[feature]).astype(narrow)
-        self.bins = np.repeat(usual_bin.astype(narrow)[:, None], len(table), axis=1)
-        places = (feature * len(table)).take(cells)
-        places += np.arange(len(table)).repeat(lengths)
-        self.bins.ravel()[places] = bin_no.take(cells)
+        self.bins = np.empty((len(usual_bin), n_rows), narrow)
+        self.bins[:] = usual_bin.astype(narrow)[:, None]
+        first_place, offsets = feature * n_rows, np.append(0, self.lengths.cumsum())
+        for start in range(0, n_rows, SUMMED_ROWS):
+            end = min(start + SUMMED_ROWS, n_rows)
+            own = cells[offsets[start] : offsets[end]].astype(np.intp)
+            places = first_place.take(own, mode="wrap")
+            places += np.arange(start, end).repeat(self.lengths[start:end])
+            self.bins.ravel()[places] = bin_no.take(own, mode="wrap")
 
     def fitted(self, model: int, recent: Trees) -> np.ndarray:
         """The sum of a model's settled and `recent` trees."""
         total = recent.total(self.bins)
         if "fitted" in self.table.schema.names:
-            total += self.table["fitted"].flatten().to_numpy().reshape(len(total), -1)[:, model]
+            settled, _ = from_binary(self.table["fitted"], np.float64)
+            total += settled.reshape(len(total), -1)[:, model]
         return total
 
     def residuals(self, model: int, target: Target, recent: Trees) -> np.ndarray:
@@ -111,7 +132,7 @@ class Slots:
         offsets = (node * self._layout.n_slots).astype(np.min_scalar_type(found.size))[:, None]
         for start in range(0, len(rows), SUMMED_ROWS):
             run = slice(start, start + SUMMED_ROWS)
-            width = self._lengths[rows[run][-1]]
+            width = self._lengths.take(rows[run]).max()
             places = self._slots.take(rows[run], axis=0)[:, :width] + offsets[run]
             np.add.at(found.ravel(), places.ravel().astype(np.intp), amounts[run].repeat(width))
         found[:, TOTAL_SLOT] = 0
@@ -134,11 +155,29 @@ def binned(matrix: DataFrame, grid: Grid) -> DataFrame:
             listed = pa.ListArray.from_arrays(offsets, cells.astype(cell_type))
             yield batch.drop_columns("features").append_column("cells", listed)
 
-    return matrix.mapInArrow(encode, BINNED_SCHEMA.format(name))
+    return matrix.mapInArrow(encode, BINNED_SCHEMA.format(f"ARRAY<{name}>"))
+
+
+def compact(rows: DataFrame, grid: Grid) -> DataFrame:
+    """Binned rows with binary `cells`, ordered by their number so that batches need few pads."""
+    cell_type = _cell_type(grid.first_cell[-1])
+
+    def converted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, offsets = batch["cells"].flatten().to_numpy(), batch["cells"].offsets.to_numpy()
+            column = as_binary(cells.astype(cell_type), offsets - offsets[0])
+            yield batch.drop_columns("cells").append_column("cells", column)
+
+    ordered = rows.sortWithinPartitions(F.size("cells"))
+    return ordered.mapInArrow(converted, BINNED_SCHEMA.format("BINARY"))
+
+
+def _cell_type(n_cells: int) -> type[np.number]:
+    return np.min_scalar_type(n_cells).type
 
 
 class FitRows:
-    """The rows as one fit sees them, with its finished trees; use it in a `with` block."""
+    """The `compact` rows of one fit, with its finished trees; use it in a `with` block."""
 
     def __init__(self, rows: DataFrame, n_rows: int, n_partitions: int, grid: Grid) -> None:
         self.n_partitions = n_partitions
@@ -177,11 +216,10 @@ class FitRows:
         def settled(batches: Iterable[Batch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 fitted = np.column_stack([batch.fitted(*model) for model in enumerate(recent)])
-                offsets = np.arange(0, fitted.size + 1, len(recent), dtype=np.int32)
-                column = pa.ListArray.from_arrays(offsets, fitted.ravel())
+                column = as_binary(fitted, np.arange(0, fitted.size + 1, len(recent)))
                 yield batch.table.select(range(4)).append_column("fitted", column)
 
-        rows = self.map(settled, f"{self._shared.schema.toDDL()}, fitted ARRAY<DOUBLE>")
+        rows = self.map(settled, f"{self._shared.schema.toDDL()}, fitted BINARY")
         self._n_settled, self._n_settlings = len(finished[0]), self._n_settlings + 1
         self._n_replayed = 0
         if self._n_settlings % SETTLINGS_PER_CHECKPOINT == 0:
@@ -197,11 +235,12 @@ class FitRows:
 
 
 def _evened(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    n_rows, waiting = max(BATCH_VALUES // width, 1), None
+    n_rows, waiting = max(BATCH_VALUES // width, 1), []
     for batch in batches:
-        waiting = pa.concat_batches([waiting, batch]) if waiting else batch
-        while len(waiting) >= n_rows:
-            yield waiting[:n_rows]
-            waiting = waiting[n_rows:]
+        while len(batch) >= (n_lacking := n_rows - sum(map(len, waiting))):
+            yield pa.concat_batches([*waiting, batch[:n_lacking]])
+            waiting, batch = [], batch[n_lacking:]
+        if batch:
+            waiting.append(batch)
     if waiting:
-        yield waiting
+        yield pa.concat_batches(waiting)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.boosting import bins, waves
-from lintel.boosting.rows import FitRows
+from lintel.boosting.rows import FitRows, as_binary, from_binary
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
 from lintel.boosting.trees import Trees
@@ -82,3 +82,23 @@ def test_values_are_counted_before_they_become_rows(matrix):
     counts, keys = bins._value_counts(matrix.coalesce(2), len(NAMES)), ["fold", "slot_no", "value"]
     values = matrix.selectExpr("fold", "posexplode(features) AS (slot_no, value)").dropna()
     assert_same_rows(counts, values.groupBy(*keys).count().collect())
+
+
+def test_passes_read_no_array_columns(matrix, monkeypatch):
+    map_rows, columns = FitRows.map, {}
+
+    def watched(rows, *arguments):
+        columns.update(rows._rows.dtypes)
+        return map_rows(rows, *arguments)
+
+    monkeypatch.setattr("lintel.boosting.rows.SETTLING_COST", (0, 0))
+    monkeypatch.setattr(FitRows, "map", watched)
+    with training_data(matrix.coalesce(2), NAMES) as data:
+        data.fit(Settings(n_trees=2, max_depth=1))
+    assert columns["cells"] == columns["fitted"] == "binary"
+
+
+def test_a_slice_of_a_binary_column_gives_its_own_numbers():
+    column = as_binary(np.arange(7, dtype=np.uint16), [0, 2, 2, 5, 7])
+    numbers, lengths = from_binary(column[1:3], np.uint16)
+    assert (numbers.tolist(), lengths.tolist()) == ([2, 3, 4], [0, 3])
