@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.boosting import bins, waves
-from lintel.boosting.rows import FitRows, as_binary, from_binary
+from lintel.boosting.rows import FitRows, as_binary, from_binary, tally
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
 from lintel.boosting.trees import Trees
@@ -102,3 +102,17 @@ def test_a_slice_of_a_binary_column_gives_its_own_numbers():
     column = as_binary(np.arange(7, dtype=np.uint16), [0, 2, 2, 5, 7])
     numbers, lengths = from_binary(column[1:3], np.uint16)
     assert (numbers.tolist(), lengths.tolist()) == ([2, 3, 4], [0, 3])
+
+
+@pytest.mark.parametrize("bits", [20, 40])
+def test_one_addition_gives_exact_counts_and_sums(bits):
+    random, unit = np.random.default_rng(5), 2.0**-27
+    entries = random.integers(1, 4, (N_ROWS, 2), np.uint8) + np.array([0, 3], np.uint8)
+    lengths, node = random.integers(3, size=(2, N_ROWS))
+    entries[np.arange(2) >= lengths[:, None]] = 0
+    residuals, rows = random.integers(-(2**bits), 2**bits, N_ROWS) * unit, np.arange(300, N_ROWS)
+    expected = np.zeros((2, 3, 7))
+    for row in rows:
+        for entry in {0, *entries[row]}:
+            expected[:, node[row], entry] += 1, residuals[row]
+    assert np.array_equal(tally(entries, lengths, rows, residuals, unit, node, (3, 7)), expected)
