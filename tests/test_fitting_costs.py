@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.boosting import bins, waves
-from lintel.boosting.rows import FitRows, as_binary, from_binary, tally
+from lintel.boosting.rows import Batch, FitRows, Slots, as_binary, from_binary, tally
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
 from lintel.boosting.trees import Trees
@@ -116,3 +116,17 @@ def test_one_addition_gives_exact_counts_and_sums(bits):
         for entry in {0, *entries[row]}:
             expected[:, node[row], entry] += 1, residuals[row]
     assert np.array_equal(tally(entries, lengths, rows, residuals, unit, node, (3, 7)), expected)
+
+
+def test_sums_over_shared_cells_give_each_fold_its_own_histograms(matrix):
+    with training_data(matrix.coalesce(2), NAMES) as data:
+        rows, grid, targets = data._cached_binning(3)
+        (table,) = rows.toArrow().combine_chunks().to_batches()
+    batch = Batch(table, grid.first_cell, grid.usual_bin)
+    node = np.arange(N_ROWS) % 2
+    for fold, target in targets.items():
+        own = np.flatnonzero(batch.folds != fold)
+        left = batch.residuals(0, target, Trees.unsplit(0))
+        found = tally(batch.cells, batch.lengths, own, left, target.unit, node, (2, batch.n_cells))
+        expected = Slots(batch, target).histograms(own, left, node, 2)
+        assert np.array_equal(target.layout.by_slot(found), expected)
