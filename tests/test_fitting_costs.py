@@ -130,3 +130,19 @@ def test_sums_over_shared_cells_give_each_fold_its_own_histograms(matrix):
         found = tally(batch.cells, batch.lengths, own, left, target.unit, node, (2, batch.n_cells))
         expected = Slots(batch, target).histograms(own, left, node, 2)
         assert np.array_equal(target.layout.by_slot(found), expected)
+
+
+def test_the_sums_of_a_wave_are_shuffled_as_whole_values(matrix, monkeypatch):
+    map_rows, columns = FitRows.map, {}
+
+    def watched(*arguments):
+        sums = map_rows(*arguments)
+        columns.update(sums.dtypes)
+        return sums
+
+    monkeypatch.setattr(FitRows, "map", watched)
+    with training_data(matrix.coalesce(2), NAMES) as data:
+        settings = Settings(n_trees=4, max_depth=2, wave_size=4)
+        (collected,), (shuffled, _) = (data.fit_folds(settings, it) for it in ([0], [0, 1]))
+    assert columns["counts"] == columns["sums"] == "binary"
+    assert np.array_equal(collected.model.trees.value, shuffled.model.trees.value)
