@@ -146,3 +146,19 @@ def test_the_sums_of_a_wave_are_shuffled_as_whole_values(matrix, monkeypatch):
         (collected,), (shuffled, _) = (data.fit_folds(settings, it) for it in ([0], [0, 1]))
     assert columns["counts"] == columns["sums"] == "binary"
     assert np.array_equal(collected.model.trees.value, shuffled.model.trees.value)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 8])
+def test_a_rule_that_many_nodes_share_is_decided_once(depth):
+    random, trees = np.random.default_rng(depth), Trees.unsplit(5, depth)
+    row_bins = random.integers(4, size=(2, 43), dtype=np.uint8)
+    trees.feature[:], trees.missing_left[:] = random.integers(2, size=(2, *trees.cut.shape))
+    trees.cut[:] = random.integers(1, 3, trees.cut.shape)
+    expected = np.zeros((5, 43), int)
+    for tree, row, level in np.ndindex(5, 43, depth):
+        at = tree, 2**level - 1 + expected[tree, row]
+        own = row_bins[trees.feature[at], row]
+        goes_right = own > trees.cut[at] if own else not trees.missing_left[at]
+        expected[tree, row] += expected[tree, row] + goes_right
+    assert np.array_equal(trees.leaves(row_bins), expected)
+    assert len(trees._decisions(row_bins)[0]) <= 8
