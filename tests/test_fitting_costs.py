@@ -162,3 +162,14 @@ def test_a_rule_that_many_nodes_share_is_decided_once(depth):
         expected[tree, row] += expected[tree, row] + goes_right
     assert np.array_equal(trees.leaves(row_bins), expected)
     assert len(trees._decisions(row_bins)[0]) <= 8
+
+
+def test_trees_share_the_lookup_of_their_samples():
+    random = np.random.default_rng(6)
+    wave = waves.Wave(0, Trees.unsplit(19, 2), random.integers(4, size=19))
+    leaves = random.integers(4, size=(19, N_ROWS), dtype=np.uint8)
+    stratum = random.integers(waves.N_STRATA + 1, size=N_ROWS)
+    samples = wave.samples(Settings(subsample=0.6))
+    expected = samples[:, stratum] & (leaves != wave.largest[:, None])
+    found = waves._visited(leaves, wave.largest, stratum, samples)
+    assert [it.tolist() for it in found] == [np.flatnonzero(it).tolist() for it in expected]
