@@ -173,3 +173,12 @@ def test_trees_share_the_lookup_of_their_samples():
     expected = samples[:, stratum] & (leaves != wave.largest[:, None])
     found = waves._visited(leaves, wave.largest, stratum, samples)
     assert [it.tolist() for it in found] == [np.flatnonzero(it).tolist() for it in expected]
+
+
+def test_deep_trees_are_settled_sooner(matrix, monkeypatch):
+    monkeypatch.setattr("lintel.boosting.rows.SETTLING_COST", (8, 0))
+    with training_data(matrix.coalesce(2), NAMES) as data:
+        rows, grid, _ = data._cached_binning(Settings.max_bins)
+        for depth, n_replayed in {3: 4, 6: 0}.items():
+            with FitRows(rows, data.n_rows, data.n_partitions, grid) as fit_rows:
+                assert len(fit_rows.recent([Trees.unsplit(4, depth)])[0]) == n_replayed
