@@ -8,7 +8,7 @@ from lintel.boosting import bins, waves
 from lintel.boosting.rows import Batch, FitRows, Slots, as_binary, from_binary, tally
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
-from lintel.boosting.trees import Trees
+from lintel.boosting.trees import Trees, to_bins
 from tests.support import assert_same_rows
 
 NAMES, N_ROWS = ["grade", "flag"], 2000
@@ -182,3 +182,10 @@ def test_deep_trees_are_settled_sooner(matrix, monkeypatch):
         for depth, n_replayed in {3: 4, 6: 0}.items():
             with FitRows(rows, data.n_rows, data.n_partitions, grid) as fit_rows:
                 assert len(fit_rows.recent([Trees.unsplit(4, depth)])[0]) == n_replayed
+
+
+def test_few_thresholds_are_compared_without_a_search(monkeypatch):
+    values = np.tile([np.nan, -np.inf, 0, 0.5, 1, np.inf], (2, 50))
+    monkeypatch.delattr(np, "searchsorted")
+    found = to_bins(values, [np.array([0.0, 1.0]), np.array([])])
+    assert found.tolist() == [[0, 1, 1, 2, 2, 3] * 50, [0, 1, 1, 1, 1, 1] * 50]
