@@ -134,6 +134,34 @@ def test_a_crowd_of_variants_in_many_lengths_is_linked_in_linear_work(spark, mon
     assert sum(n_compared) < 10 * n_lines
 
 
+@pytest.mark.parametrize("slice_lines", [lines.SLICE_LINES, 16])
+def test_lines_that_share_a_passage_are_linked_without_listing_their_pairs(
+    spark, monkeypatch, slice_lines
+):
+    generator, n_listed, similar_pairs = random.Random(10), [], lines._similar_pairs
+    passage = " ".join(made_up_words(generator, 40))
+    openings = [" ".join(made_up_words(generator, 14 + n % 10)) for n in range(400)]
+    texts = [f"{opening} {passage}" for opening in openings]
+
+    def counted(pairs, *rest):
+        n_listed.append(pairs.count())
+        return similar_pairs(pairs, *rest)
+
+    monkeypatch.setattr(lines, "_similar_pairs", counted)
+    monkeypatch.setattr(lines, "SLICE_LINES", slice_lines)
+    # The passage that two lines end with adds nothing to their distance.
+    starts = [(n, openings[n], len(text)) for n, text in enumerate(texts)]
+    one = small_table(spark, starts, "a BIGINT, start STRING, length INT")
+    pairs = one.join(one.toDF("b", "other", "other_length"), F.expr("a < b"))
+    links = pairs.where("5 * levenshtein(start, other) <= greatest(length, other_length)")
+    roots = smallest_reachable(range(len(texts)), links.select("a", "b").collect())
+    expected = [(root,) for root in set(roots.values())]
+    assert 100 < len(expected) < 380
+    cleaned = dedup_lines(corpus(spark, list(enumerate(texts))))
+    assert_same_rows(cleaned.where("text != ''").select("doc_id"), expected)
+    assert sum(n_listed) < 20 * len(texts)
+
+
 def test_one_changed_word_is_nearly_always_caught_and_other_lines_stay(spark):
     generator = random.Random(8)
     originals = [made_up_words(generator, generator.randint(25, 60)) for _ in range(300)]
