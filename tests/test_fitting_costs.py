@@ -189,3 +189,13 @@ def test_few_thresholds_are_compared_without_a_search(monkeypatch):
     monkeypatch.delattr(np, "searchsorted")
     found = to_bins(values, [np.array([0.0, 1.0]), np.array([])])
     assert found.tolist() == [[0, 1, 1, 2, 2, 3] * 50, [0, 1, 1, 1, 1, 1] * 50]
+
+
+@pytest.mark.parametrize(("wave_size", "is_measured"), [(1, False), (4096, True)])
+def test_only_batches_that_may_be_large_are_measured(spark, matrix, wave_size, is_measured):
+    setting, during = "spark.sql.execution.arrow.maxBytesPerBatch", set()
+    before, settings = spark.conf.get(setting), Settings(2, max_depth=1, wave_size=wave_size)
+    with training_data(matrix.coalesce(2), NAMES) as data:
+        data.fit_folds(settings, [0], stop=lambda _: during.add(spark.conf.get(setting)))
+    assert during == {before if is_measured else str(2**31 - 1)}
+    assert spark.conf.get(setting) == before
