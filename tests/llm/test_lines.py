@@ -162,6 +162,39 @@ def test_lines_that_share_a_passage_are_linked_without_listing_their_pairs(
     assert sum(n_listed) < 20 * len(texts)
 
 
+def test_the_joins_of_a_crowd_emit_no_more_rows_than_it_has_lines(spark):
+    generator, n_joined = random.Random(11), []
+    passage = made_up_words(generator, 30)
+    # The first 70 lines are alike, and 60 of them are a group already. The last two are alike too.
+    texts = [[*made_up_words(generator, 1 if n < 70 else 30), *passage] for n in range(119)]
+    texts.append([*texts[-1], "too"])
+    words = small_table(spark, enumerate(texts), "node BIGINT, words ARRAY<STRING>")
+    known = {"bucket": 0, "simhash": 0, "largest": 0, "n_crowd_slices": 2}
+
+    def joined_rows(plan) -> int:
+        below = sum(joined_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+        is_join = "Join" in plan.nodeName()
+        return below + (plan.metrics().apply("numOutputRows").value() if is_join else 0)
+
+    def counted(rows):
+        found = rows.collect()
+        n_joined.append(joined_rows(rows._jdf.queryExecution().executedPlan()))
+        return spark.createDataFrame(found, rows.schema)
+
+    sketch = (F.lit(0).cast("long").alias(name) for name in lines.grams.SKETCH)
+    crowd = (
+        words.selectExpr("node", "length(concat_ws(' ', words)) AS length")
+        .withColumns({name: F.lit(value) for name, value in known.items()})
+        .withColumn("root", F.expr("IF(node < 60, 0, node)"))
+        .withColumn("outline", F.struct("length", F.lit("").alias("short"), *sketch))
+    )
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        links = lines._crowd_links(crowd, words, LineRule(), counted).collect()
+    assert max(n_joined) <= len(texts)
+    expected = [*combinations([0, *range(60, 70)], 2), (118, 119)]
+    assert sorted(tuple(sorted(link)) for link in links) == expected
+
+
 def test_one_changed_word_is_nearly_always_caught_and_other_lines_stay(spark):
     generator = random.Random(8)
     originals = [made_up_words(generator, generator.randint(25, 60)) for _ in range(300)]
