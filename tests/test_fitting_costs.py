@@ -1,11 +1,12 @@
 """The work that fitting boosted trees spends on each row, on made-up features."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lintel.boosting import bins, waves
-from lintel.boosting.rows import Batch, FitRows, Slots, as_binary, from_binary, tally
+from lintel.boosting.rows import Batch, FitRows, Slots, _evened, as_binary, from_binary, tally
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
 from lintel.boosting.trees import Trees, to_bins
@@ -199,3 +200,11 @@ def test_only_batches_that_may_be_large_are_measured(spark, matrix, wave_size, i
         data.fit_folds(settings, [0], stop=lambda _: during.add(spark.conf.get(setting)))
     assert during == {before if is_measured else str(2**31 - 1)}
     assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("width", [2, 200])
+def test_histograms_are_set_up_for_few_batches_of_bounded_size(width):
+    arriving = pa.table({"key_hash": np.arange(160_000)}).to_batches(10_000)
+    batches = list(_evened(arriving, width))
+    assert len(batches) == 2
+    assert pa.concat_batches(batches) == pa.concat_batches(arriving)
