@@ -2,7 +2,8 @@
 
 A leaf asks something of each of the few features on its path. A row's pattern at that leaf says
 which of those features it satisfies. One aggregation counts the rows per leaf and pattern, and both
-kinds of explanation follow exactly from these counts, whose size is that of the model.
+kinds of explanation follow exactly from these counts, whose size is that of the model. Rows are
+visited once for a whole branch of leaves.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from lintel.runtime import ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
+# The turns that a row takes at the splits of a branch fit into one byte.
+BRANCH_SPLITS = 8
+
 
 @dataclass(frozen=True)
 class Demand:
@@ -48,12 +52,25 @@ class Leaf:
     value: float
     demands: tuple[Demand, ...]
 
-    def patterns(self, bins: np.ndarray) -> np.ndarray:
-        """For each row of a [feature, row] matrix, a bit for each demand that it meets."""
-        patterns = np.zeros(bins.shape[1], np.uint8)
-        for demand in reversed(self.demands):
-            patterns += patterns + demand.is_met(bins[demand.feature])
-        return patterns
+    def path(self) -> dict[tuple[int, int], bool]:
+        """For the (tree, node) of each split above the leaf, whether the leaf is on its left."""
+        below = (self.node_no >> up for up in range(self.node_no.bit_length() - 1))
+        return {(self.tree_no, node_no // 2): node_no % 2 == 0 for node_no in below}
+
+
+@dataclass(frozen=True)
+class Branch:
+    """Consecutive leaves under a few `splits`, with the [leaf, turns] `patterns` of a row."""
+
+    splits: tuple[Demand, ...]
+    patterns: np.ndarray
+
+    def turns(self, bins: np.ndarray) -> np.ndarray:
+        """For each row of a [feature, row] matrix, a bit for each split that sends it left."""
+        turns = np.zeros(bins.shape[1], np.uint8)
+        for split in reversed(self.splits):
+            turns += turns + split.is_met(bins[split.feature]).view(np.uint8)
+        return turns
 
 
 class Explainer:
@@ -63,6 +80,7 @@ class Explainer:
         model.require_features(feature_names)
         self._model, self._background = model, background.select("features")
         self._leaves = [leaf for no in range(len(model.trees)) for leaf in self._walk(no, 1, {})]
+        self._branches = list(self._gather_branches())
         self._counts = self._count_patterns()
         self._n_rows = self._counts[0].sum()
         if not self._n_rows:
@@ -77,16 +95,16 @@ class Explainer:
         splits average their sides by the background rows in them. The values add up to the
         prediction less `mean_prediction`.
         """
-        tables, thresholds = list(self._shapley_tables()), self._model.thresholds
+        tables, thresholds = list(self._branch_tables()), self._model.thresholds
 
         @F.arrow_udf("array<double>")
         def shapley_values(features: pa.Array) -> pa.Array:
             bins = to_bins(feature_columns(features, len(thresholds)), thresholds)
             values = np.zeros(bins.shape)
-            for leaf, by_pattern in tables:
-                shares = by_pattern.take(leaf.patterns(bins), axis=1)
-                for demand, share in zip(leaf.demands, shares):
-                    values[demand.feature] += share
+            for branch, by_feature in tables:
+                turns = branch.turns(bins).astype(np.intp)
+                for feature, by_turns in by_feature.items():
+                    values[feature] += by_turns.take(turns, mode="wrap")
             offsets = np.arange(0, values.size + 1, len(values), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, values.T.ravel())
 
@@ -131,23 +149,62 @@ class Explainer:
         for child, demand in enumerate((left, right), 2 * node_no):
             yield from self._walk(tree_no, child, demands | {feature: demand})
 
+    def _gather_branches(self) -> Iterator[Branch]:
+        leaves, nodes = [], set()
+        for leaf in self._leaves:
+            if len(nodes.union(leaf.path())) > BRANCH_SPLITS:
+                yield self._branch(leaves, sorted(nodes))
+                leaves, nodes = [], set()
+            leaves.append(leaf)
+            nodes.update(leaf.path())
+        yield self._branch(leaves, sorted(nodes))
+
+    def _branch(self, leaves: Sequence[Leaf], nodes: Sequence[tuple[int, int]]) -> Branch:
+        trees, turns = self._model.trees, np.arange(2 ** len(nodes))
+        splits = tuple(
+            Demand(int(trees.feature[at]), 1, int(trees.cut[at]), bool(trees.missing_left[at]))
+            for at in ((tree_no, node_no - 1) for tree_no, node_no in nodes)
+        )
+        patterns = np.empty((len(leaves), len(turns)), np.uint8)
+        for leaf, own in zip(leaves, patterns):
+            features, unmet = [demand.feature for demand in leaf.demands], 0
+            for node, is_left in leaf.path().items():
+                bit = nodes.index(node)
+                unmet |= (turns >> bit & 1 != is_left) << features.index(splits[bit].feature)
+            own[:] = 2 ** len(features) - 1 - unmet
+        return Branch(splits, patterns)
+
     def _count_patterns(self) -> list[np.ndarray]:
-        leaves, thresholds = self._leaves, self._model.thresholds
-        starts = np.cumsum([0, *(2 ** len(leaf.demands) for leaf in leaves)])
+        branches, thresholds = self._branches, self._model.thresholds
+        starts = np.cumsum([0, *(2 ** len(branch.splits) for branch in branches)])
 
         def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(starts[-1], np.int64)
             for batch in batches:
                 bins = to_bins(feature_columns(batch["features"], len(thresholds)), thresholds)
-                for leaf, own in zip(leaves, np.split(counts, starts[1:-1])):
-                    own += np.bincount(leaf.patterns(bins), minlength=len(own))
-            yield pa.record_batch({"pattern_no": np.flatnonzero(counts), "n": counts[counts > 0]})
+                for branch, own in zip(branches, np.split(counts, starts[1:-1])):
+                    own += np.bincount(branch.turns(bins), minlength=len(own))
+            yield pa.record_batch({"turns_no": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-        partial = self._background.mapInArrow(counted, "pattern_no BIGINT, n BIGINT")
-        numbers, totals = partial.groupBy("pattern_no").sum("n").toArrow().columns
+        partial = self._background.mapInArrow(counted, "turns_no BIGINT, n BIGINT")
+        numbers, totals = partial.groupBy("turns_no").sum("n").toArrow().columns
         counts = np.zeros(starts[-1], np.int64)
         counts[numbers.to_numpy()] = totals.to_numpy()
-        return np.split(counts, starts[1:-1])
+        return [
+            np.bincount(patterns, by_turns).astype(np.int64)
+            for branch, by_turns in zip(branches, np.split(counts, starts[1:-1]))
+            for patterns in branch.patterns
+        ]
+
+    def _branch_tables(self) -> Iterator[tuple[Branch, dict[int, np.ndarray]]]:
+        """For each branch, what its leaves together give to each feature, by a row's turns."""
+        by_leaf = self._shapley_tables()
+        for branch in self._branches:
+            by_feature: dict[int, np.ndarray] = {}
+            for patterns, (leaf, by_pattern) in zip(branch.patterns, by_leaf):
+                for demand, shares in zip(leaf.demands, by_pattern.take(patterns, axis=1)):
+                    by_feature[demand.feature] = by_feature.get(demand.feature, 0) + shares
+            yield branch, by_feature
 
     def _shapley_tables(self) -> Iterator[tuple[Leaf, np.ndarray]]:
         """For each leaf, what it gives to each demand's feature at each pattern.
