@@ -144,6 +144,16 @@ class Trees:
         total = np.zeros(bins.shape[1])
         for start in range(0, len(self), _TREES_AT_ONCE):
             some = self[start : start + _TREES_AT_ONCE]
-            for tree, leaf in enumerate(some.leaves(bins)):
-                total += some.values_at(tree, leaf)
+            total += some.total_at(some.leaves(bins))
+        return total
+
+    def total_at(self, leaves: np.ndarray) -> np.ndarray:
+        """`total` from [tree, row] leaves. Trees whose leaves fit into one byte share a lookup."""
+        total, at_once = np.zeros(leaves.shape[1]), 8 // max(self.depth, 1)
+        for first in range(0, len(self), at_once):
+            combined, values = leaves[first], self.value[first]
+            for tree in range(first + 1, min(first + at_once, len(self))):
+                combined = combined * 2**self.depth + leaves[tree]
+                values = np.add.outer(values, self.value[tree])
+            total += values.take(combined, mode="wrap")
         return total

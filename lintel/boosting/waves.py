@@ -237,8 +237,7 @@ def _statistics(
         routes = wave, leaves, visited, stratum, samples.astype(float)
         if wave.draft.depth == settings.max_depth:
             yield _leaf_sums(*routes, residuals)
-            for tree, leaf in enumerate(leaves):
-                drafted -= wave.draft.values_at(tree, leaf)
+            drafted -= wave.draft.total_at(leaves)
         else:
             yield _node_sums(*routes, drafted, slots, target.layout.n_slots)
 
