@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,21 +85,26 @@ class Batch:
         self.table, self.n_cells, n_rows = table, first_cell[-1], len(table)
         self.folds, self.labels = table["fold"].to_numpy(), table["label"].to_numpy()
         cells, self.lengths = from_binary(table["cells"], _cell_type(self.n_cells))
-        width = self.lengths.max()
-        self.cells = np.zeros((n_rows, width), cells.dtype)
-        self.cells[np.tri(width + 1, width, -1, bool).take(self.lengths, axis=0)] = cells
+        self.cells = np.zeros((n_rows, self.lengths.max()), cells.dtype)
         feature = np.repeat(np.arange(-1, len(usual_bin)), np.diff(first_cell, prepend=0))
         narrow = bin_type(np.diff(first_cell).max())
         bin_no = (np.arange(len(feature)) - first_cell[feature]).astype(narrow)
         self.bins = np.empty((len(usual_bin), n_rows), narrow)
         self.bins[:] = usual_bin.astype(narrow)[:, None]
         first_place, offsets = feature * n_rows, np.append(0, self.lengths.cumsum())
-        for start in range(0, n_rows, SUMMED_ROWS):
-            end = min(start + SUMMED_ROWS, n_rows)
-            own = cells[offsets[start] : offsets[end]].astype(np.intp)
+        for run, listed in self.blocks():
+            block = self.cells[run, listed]
+            block[:] = cells[offsets[run.start] : offsets[run.stop]].reshape(block.shape)
+            own = block.astype(np.intp)
             places = first_place.take(own, mode="wrap")
-            places += np.arange(start, end).repeat(self.lengths[start:end])
-            self.bins.ravel()[places] = bin_no.take(own, mode="wrap")
+            places += np.arange(run.start, run.stop)[:, None]
+            self.bins.ravel()[places.ravel()] = bin_no.take(own.ravel(), mode="wrap")
+
+    def blocks(self) -> Iterator[tuple[slice, slice]]:
+        """The `cells` without their padding, as short runs of rows that list equally many."""
+        changes, n_rows = np.flatnonzero(np.diff(self.lengths, append=-1)) + 1, len(self.lengths)
+        for start, end in pairwise(np.union1d(changes, np.arange(0, n_rows, SUMMED_ROWS))):
+            yield slice(start, end), slice(self.lengths[start])
 
     def fitted(self, model: int, recent: Trees) -> np.ndarray:
         """The sum of a model's settled and `recent` trees."""
@@ -124,7 +130,9 @@ class Slots:
 
     def __init__(self, batch: Batch, target: Target) -> None:
         self._layout, self._unit, self._lengths = target.layout, target.unit, batch.lengths
-        self._slots = target.layout.slot_of_cell.take(batch.cells, mode="wrap")
+        self._slots = np.full_like(batch.cells, TOTAL_SLOT, target.layout.slot_of_cell.dtype)
+        for block in batch.blocks():
+            self._slots[block] = target.layout.slot_of_cell.take(batch.cells[block], mode="wrap")
 
     def histograms(
         self, rows: np.ndarray, residuals: np.ndarray, node: np.ndarray, n_nodes: int

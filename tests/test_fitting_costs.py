@@ -1,12 +1,23 @@
 """The work that fitting boosted trees spends on each row, on made-up features."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lintel.boosting import bins, waves
-from lintel.boosting.rows import Batch, FitRows, Slots, _evened, as_binary, from_binary, tally
+from lintel.boosting.rows import (
+    Batch,
+    FitRows,
+    Slots,
+    Target,
+    _evened,
+    as_binary,
+    from_binary,
+    tally,
+)
 from lintel.boosting.settings import Settings
 from lintel.boosting.training import training_data
 from lintel.boosting.trees import Trees, to_bins
@@ -208,3 +219,24 @@ def test_histograms_are_set_up_for_few_batches_of_bounded_size(width):
     batches = list(_evened(arriving, width))
     assert len(batches) == 2
     assert pa.concat_batches(batches) == pa.concat_batches(arriving)
+
+
+def test_cells_are_unpacked_in_short_blocks():
+    random, width, n_rows = np.random.default_rng(8), 30, 20_000
+    features = [[(0.0, 2), (1.0, 1), (2.0, 1)]] * width
+    grid = bins.Grid.of([features])
+    layout = bins.Layout.of(features, 4, grid)
+    expected = random.integers(1, 4, (n_rows, width))
+    expected[:5], expected[5:5000] = grid.usual_bin, 3
+    is_listed = expected != grid.usual_bin
+    cells = (expected + grid.first_cell[:-1])[is_listed].astype(np.uint8)
+    column = as_binary(cells, np.append(0, is_listed.sum(axis=1).cumsum()))
+    table = pa.record_batch({"fold": [0] * n_rows, "label": np.zeros(n_rows), "cells": column})
+    batch = Batch(table, grid.first_cell, grid.usual_bin)
+    tracemalloc.start()
+    slots = Slots(batch, Target(0, 0.0, 1.0, layout))._slots
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(batch.bins.T, expected)
+    assert np.array_equal(slots, layout.slot_of_cell[batch.cells])
+    assert peak < 3 * slots.nbytes
